@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from heliovane.analytics.pooling import name_index, with_both_resources, with_names
-from heliovane.functions import named, over, times
+from heliovane.analytics.pooling import name_index, name_means, with_both_resources, with_names
+from heliovane.functions import ALL_ROWS, ROWS_SO_FAR, named, over, times
 from heliovane.functions.measures import RESOURCES, SOLAR, WIND, per_measure, renewable_score
 from heliovane.operators.ordering import top_per_group, with_preceding
 from heliovane.operators.series import on_the_hour
@@ -28,17 +28,24 @@ def wind_distribution(locations: DataFrame, readings: DataFrame) -> DataFrame:
     return bins.selectExpr("*", f"n_hours / {total} AS share", f"{at_least} / {total} AS exceedance_share")
 
 
-def exact_percentiles(locations: DataFrame, readings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+def exact_percentiles(
+    locations: DataFrame, readings: DataFrame, percents: Sequence[int] = PERCENTS, values_per_task: int = 2_000_000
+) -> DataFrame:
     """Exact, linearly interpolated percentiles of solar and of wind per name.
 
-    Equal values are counted together, and a distributed running count gives each its positions in the order.
-    So no task holds all the values of a name.
+    Equal values are counted together, and a running count gives each its positions in the order. If some name has
+    more than `values_per_task` readings, that count is cut into ranges of values that many tasks share.
     """
-    values = with_names(readings, locations).selectExpr("name", per_measure(RESOURCES, value=lambda m: m.column))
-    counts = stage(values.where("value IS NOT NULL").groupBy("name", "measure", "value").agg(*named(n="count(*)")))
     group = ["name", "measure"]
-    sizes = counts.groupBy(*group).agg(*named(n_values="sum(n)"))
-    placed = with_preceding(counts, "n_below", "sum", "n", order="value", by=group).join(sizes, group)
+    values = with_names(readings, locations).selectExpr("name", per_measure(RESOURCES, value=lambda m: m.column))
+    counts = values.where("value IS NOT NULL").groupBy(*group, "value").agg(*named(n="count(*)"))
+    sizes = name_means(locations, readings, RESOURCES)
+    sizes = sizes.selectExpr("name", per_measure(RESOURCES, n_values=lambda m: f"n_{m.label}"))
+    if sizes.where(f"n_values > {values_per_task}").isEmpty():
+        below, everything = (f"sum(n) {over(group, 'value', frame)}" for frame in (ROWS_SO_FAR, ALL_ROWS))
+        placed = counts.selectExpr("*", f"{below} - n AS n_below", f"{everything} AS n_values")
+    else:
+        placed = with_preceding(stage(counts), "n_below", "sum", "n", order="value", by=group).join(sizes, group)
 
     def value_at(position: str) -> str:
         return f"max(value) FILTER (WHERE n_below <= {position})"

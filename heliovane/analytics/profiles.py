@@ -85,7 +85,7 @@ def monthly_rollup(locations: DataFrame, readings: DataFrame) -> DataFrame:
 def local_time_profile(locations: DataFrame, readings: DataFrame) -> DataFrame:
     """Mean solar and wind per location and hour on its own clock. A timezone that is no IANA name counts as UTC."""
     clocks = locations.selectExpr("id AS location_id", f"{_shifted_zone(locations.sparkSession)} AS zone")
-    shifted = "hour(convert_timezone('UTC', zone, try_cast(timestamp_utc AS TIMESTAMP_NTZ)))"
+    shifted = f"hour(convert_timezone('UTC', zone, {times.TYPED_TIME}))"
     local_hour = f"IF(zone IS NULL, {times.HOUR_OF_DAY}, {shifted})"
     hours = on_the_hour(readings).join(clocks, "location_id").groupBy("location_id", *named(local_hour=local_hour))
     return hours.agg(*named(n_hours="count(*)", **{measure.mean: f"avg({measure.column})" for measure in RESOURCES}))

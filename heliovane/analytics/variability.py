@@ -6,6 +6,7 @@ from heliovane.analytics.pooling import INDEX, with_both_resources
 from heliovane.functions import EARLIER_ROWS, ROWS_SO_FAR, named, over, times
 from heliovane.functions.measures import RESOURCES, SOLAR, WIND, has, per_measure, renewable_score
 from heliovane.operators.series import BLOCK, IN_OWN_BLOCK, hourly_series, in_blocks, runs
+from heliovane.schemas import READING_KEY
 
 # An hour is low if wind (m/s) and solar (W/m²) are both below these. A spell needs this many low hours in a row.
 LOW_WIND, LOW_SOLAR = 3, 100
@@ -46,14 +47,15 @@ def low_resource_spells(
 
 def rolling_index(readings: DataFrame, hours: int = 24) -> DataFrame:
     """For every reading, the renewable index of its location over the trailing `hours` of the clock."""
-    paired = [f"IF({has(*RESOURCES)}, {measure.column}, NULL) AS {measure.label}" for measure in RESOURCES]
-    series = in_blocks(hourly_series(readings, "timestamp_utc", *paired), look_back=hours - 1)
+    # Plain sums of values that are never null are the cheapest thing that a sliding frame can compute.
+    terms = {"n": "1"} | {measure.label: measure.column for measure in RESOURCES}
+    counted = (f"IF({has(*RESOURCES)}, coalesce({value}, 0D), 0D) AS {name}" for name, value in terms.items())
+    series = in_blocks(hourly_series(readings, "timestamp_utc", *counted), look_back=hours - 1)
     trailing = over(BLOCK, "hour_no", f"RANGE BETWEEN {hours - 1} PRECEDING AND CURRENT ROW")
-    means = series.selectExpr(
-        "*", f"count(solar) {trailing} AS n_hours", *(f"avg({m.label}) {trailing} AS {m.mean}" for m in RESOURCES)
-    )
-    return means.where(IN_OWN_BLOCK).selectExpr(
-        "location_id", "timestamp_utc", "n_hours", SOLAR.mean, WIND.mean, f"{renewable_score()} AS {INDEX}"
+    sums = series.selectExpr("*", *(f"sum({name}) {trailing} AS sum_{name}" for name in terms)).where(IN_OWN_BLOCK)
+    means = [f"try_divide(sum_{measure.label}, sum_n) AS {measure.mean}" for measure in RESOURCES]
+    return sums.selectExpr(*READING_KEY, "bigint(sum_n) AS n_hours", *means).selectExpr(
+        "*", f"{renewable_score()} AS {INDEX}"
     )
 
 
@@ -65,9 +67,11 @@ def firming_storage(readings: DataFrame) -> DataFrame:
     """
     output = f"greatest({renewable_score(SOLAR.column, WIND.column)}, 0) AS output"
     series = in_blocks(hourly_series(with_both_resources(readings), output))
+    # The means and the running sums both read this one shuffle, so the readings are scanned once.
+    series = series.where("location_id IS NOT NULL AND block IS NOT NULL").repartition(*BLOCK)
 
     whole = over(["location_id"])
-    sizes = series.groupBy(*BLOCK).agg(*named(n="count(*)", total="sum(output)"))
+    sizes = series.groupBy(*BLOCK).agg(*named(n="count(hour_no)", total="sum(output)"))
     means = sizes.selectExpr(*BLOCK, f"sum(total) {whole} / sum(n) {whole} AS mean_output").where("mean_output > 0")
 
     so_far = over(BLOCK, "hour_no", ROWS_SO_FAR)

@@ -5,6 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns that are named after their keywords."""
@@ -17,10 +21,6 @@ def over(partition: Iterable[str], order: str = "", frame: str = "") -> str:
     return f"OVER ({keys and f'PARTITION BY {keys}'} {order and f'ORDER BY {order}'} {frame})"
 
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-
-
 def comparable(value: str) -> str:
     """A mean cut to six decimals, so that the order of summation cannot decide a comparison."""
     return f"round({value}, 6)"

@@ -4,7 +4,7 @@ None of them depends on the session's time zone, and none raises on malformed te
 """
 
 # Spark's cast checks the digits, the calendar and the clock, but forgives padding, signs, short fields and
-# suffixes. Pinning the length, both ends and the separators rules these out at half the cost of a full pattern.
+# suffixes. Pinning the length, both ends and the separators rules these out for less than a full pattern costs.
 _LAYOUT = (
     "octet_length(timestamp_utc) = 16 AND timestamp_utc >= '0' AND timestamp_utc < ':'"
     " AND instr(timestamp_utc, '-') = 5 AND instr(timestamp_utc, 'T') = 11"
@@ -15,7 +15,6 @@ _CAST = "try_cast(timestamp_utc AS TIMESTAMP_NTZ)"
 
 IS_REAL_TIME = f"({_LAYOUT} AND {_ANY_MINUTES} AND {_CAST} IS NOT NULL)"
 IS_WHOLE_HOUR = f"({_LAYOUT} AND {_NO_MINUTES} AND {_CAST} IS NOT NULL)"
-
 # The typed time, or null unless the text is a real time.
 TYPED_TIME = f"IF({_LAYOUT} AND {_ANY_MINUTES}, {_CAST}, NULL)"
 

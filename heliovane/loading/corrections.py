@@ -2,40 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from heliovane.functions import named, times
+from heliovane.functions import named
 from heliovane.functions.measures import MEASURE_COLUMNS, MEASURES, per_measure
 from heliovane.loading.offers import usable
-from heliovane.operators.keys import absent_from
 from heliovane.schemas import READING_KEY
-from heliovane.session import stage
-from heliovane.sources.store import Origin, WeatherStore, in_months
+from heliovane.sources.store import WeatherStore
 
-CORRECTION = Origin("correction")
 
-
-def _offered_and_stored(offers: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per key of the usable `offers`, each measure as first offered, as last offered with a value, and as stored."""
-    offered = offers.groupBy(*READING_KEY).agg(
-        *named(
-            arrival="max(seq)",
-            **{f"first_{name}": f"min_by({name}, seq)" for name in MEASURE_COLUMNS},
-            **{f"latest_{name}": f"max_by({name}, seq) FILTER (WHERE {name} IS NOT NULL)" for name in MEASURE_COLUMNS},
-        )
-    )
-    stored = readings.selectExpr(*READING_KEY, "true AS is_stored", *(f"{m} AS stored_{m}" for m in MEASURE_COLUMNS))
-    return offered.join(stored, list(READING_KEY), "left")
+def _offered_values(offers: DataFrame) -> DataFrame:
+    """Per key of some usable offers, each measure as it was first offered and as it was last offered with a value."""
+    first = {f"first_{name}": f"min_by({name}, seq)" for name in MEASURE_COLUMNS}
+    latest = {f"latest_{name}": f"max_by({name}, seq) FILTER (WHERE {name} IS NOT NULL)" for name in MEASURE_COLUMNS}
+    return offers.groupBy(*READING_KEY).agg(*named(last_seq="max(seq)", **first, **latest))
 
 
 def ignored_corrections(offers: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per location and measure, how many kept values the latest offers would have filled or changed, and by how much."""
-    values = _offered_and_stored(usable(offers), readings).selectExpr(
-        "location_id",
-        per_measure(
-            MEASURES,
-            kept=lambda m: f"IF(is_stored, stored_{m.column}, first_{m.column})",
-            latest=lambda m: f"latest_{m.column}",
-        ),
+    """Per location and measure, how many kept values the latest offers would fill or change, and by how much."""
+    stored = readings.selectExpr("*", "true AS is_stored")
+    compared = per_measure(
+        MEASURES, kept=lambda m: f"IF(is_stored, {m.column}, first_{m.column})", latest=lambda m: f"latest_{m.column}"
     )
+    values = _offered_values(usable(offers)).join(stored, list(READING_KEY), "left").selectExpr("location_id", compared)
     lost = values.where("latest IS NOT NULL AND kept IS DISTINCT FROM latest")
     return lost.groupBy("location_id", "measure").agg(
         *named(
@@ -50,20 +37,22 @@ def ignored_corrections(offers: DataFrame, readings: DataFrame) -> DataFrame:
 def merge_corrections(store: WeatherStore, offers: DataFrame) -> DataFrame:
     """Let each measure's latest non-null offer take the place of the stored value, and add the unknown keys.
 
-    Only months with a change are rewritten, in one commit. Returns the changed readings with their `action`,
-    'inserted' or 'updated'.
+    The months on offer are rewritten in one commit, in which each changed reading names this merge as its origin.
+    Returns those readings as written, with their `action`: 'inserted' or 'updated'.
     """
-    offers = usable(offers)
-    merged = _offered_and_stored(offers, store.create().readings.near(offers)).selectExpr(
-        "*", *(f"coalesce(latest_{name}, stored_{name}) AS {name}" for name in MEASURE_COLUMNS)
-    )
-    differs = " OR ".join(f"{name} IS DISTINCT FROM stored_{name}" for name in MEASURE_COLUMNS)
-    changes = stage(
-        merged.where(f"is_stored IS NULL OR {differs}").selectExpr(
-            *READING_KEY, "IF(is_stored, 'updated', 'inserted') AS action", *MEASURE_COLUMNS, "arrival"
-        )
+    table, offers = store.create().readings, usable(offers)
+    this_merge = f"merge_{table.latest().number + 1}_"
+    near, rest = table.split(offers)
+
+    differs = " OR ".join(f"coalesce(latest_{name}, {name}) IS DISTINCT FROM {name}" for name in MEASURE_COLUMNS)
+    action = f"CASE WHEN origin IS NULL THEN 'inserted' WHEN {differs} THEN 'updated' END"
+    compared = near.join(_offered_values(offers), list(READING_KEY), "full").selectExpr("*", f"{action} AS action")
+    merged = compared.selectExpr(
+        *READING_KEY,
+        *(f"coalesce(latest_{name}, {name}) AS {name}" for name in MEASURE_COLUMNS),
+        f"IF(action IS NULL, origin, concat('{this_merge}', action)) AS origin",
+        "IF(action IS NULL, arrival, last_seq) AS arrival",
     )
-    if months := [row[0] for row in changes.selectExpr(times.month_of()).distinct().collect()]:
-        untouched = absent_from(in_months(store.readings.read(), months), changes, READING_KEY)
-        store.readings.replace(untouched.unionByName(CORRECTION.label(changes), allowMissingColumns=True))
-    return changes.drop("arrival")
+    written = table.replace(merged.union(rest.selectExpr(*merged.columns)))
+    changed = written.where(f"startswith(origin, '{this_merge}')")
+    return changed.selectExpr(*READING_KEY, "substring_index(origin, '_', -1) AS action", *MEASURE_COLUMNS)

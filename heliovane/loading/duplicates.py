@@ -29,7 +29,7 @@ def merge_readings(readings: DataFrame, id_map: DataFrame) -> DataFrame:
         "canonical_id AS location_id", "location_id AS source_id", *others
     )
     untouched = readings.join(merged, "location_id", "left_anti").selectExpr("*", "location_id AS source_id")
-    kept = untouched.unionByName(first_per_key(moved, READING_KEY, ["id"]))
+    kept = untouched.unionByName(first_per_key(moved, READING_KEY, ["id", "source_id"]))
     return kept.selectExpr(*readings.columns, "source_id")
 
 

@@ -63,27 +63,23 @@ def number_additions(offers: DataFrame, readings: DataFrame) -> DataFrame:
 def audit_loads(offers: DataFrame, readings: DataFrame) -> DataFrame:
     """Account for every delivered row of each `load_id`: repeated, rejected, stored already, beaten or inserted.
 
-    Winners are counted apart from the other classes, so the offers of one key never have to meet in one task.
+    Distinct offers are counted as bits in words of 64 neighbouring `seq` values, which shrinks that shuffle as
+    much. Winners are counted apart, so the offers of one key never have to meet in one task.
     """
-    distinct = offers.groupBy("seq", "load_id", *READING_KEY).agg(*named(copies="count(*)"))
-    stored = readings.selectExpr(*READING_KEY, "true AS is_stored")
-    classes = distinct.join(stored, list(READING_KEY), "left").selectExpr("*", f"{IS_USABLE} AS is_usable")
-    loads = classes.groupBy("load_id").agg(
-        *named(
-            n_delivered="sum(copies)",
-            n_repeated="sum(copies - 1)",
-            n_rejected="count_if(NOT is_usable)",
-            n_already_stored="count_if(is_usable AND is_stored)",
-            n_new="count_if(is_usable AND is_stored IS NULL)",
-        )
-    )
+    stored = readings.where(IS_USABLE).selectExpr(*READING_KEY, "true AS is_stored")
+    fate = f"CASE WHEN is_stored THEN 'stored' WHEN {IS_USABLE} THEN 'new' ELSE 'rejected' END"
+    words = offers.join(stored, list(READING_KEY), "left").groupBy("load_id", *named(fate=fate, word="seq >> 6"))
+    words = words.agg(*named(n_rows="count(*)", n_offers="bit_count(bit_or(shiftleft(1L, int(seq & 63))))"))
+    fates = {f"n_{fate}": f"sum(IF(fate = '{fate}', n_offers, 0))" for fate in ("rejected", "stored", "new")}
+    loads = words.groupBy("load_id").agg(*named(n_delivered="sum(n_rows)", n_repeated="sum(n_rows - n_offers)", **fates))
+
     winners = additions(offers, readings, "load_id").groupBy("load_id").agg(*named(n_won="count(*)"))
     return loads.join(winners, "load_id", "left").selectExpr(
         "load_id",
         "n_delivered",
         "n_repeated",
         "n_rejected",
-        "n_already_stored",
+        "n_stored AS n_already_stored",
         "n_new - coalesce(n_won, 0) AS n_offered_before",
         "coalesce(n_won, 0) AS n_inserted",
     )

@@ -16,26 +16,20 @@ FIRST_DAY = date(2024, 1, 1)
 LAST_DAY = date(2025, 1, 1)
 
 
-def as_calls(requests: DataFrame) -> DataFrame:
-    """Requests (`site_seq`, `lat`, `lon`, `start_date`, `end_date`) as the parameters that the archive takes."""
+def site_requests(sites: DataFrame, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
+    """The parameters of one call for the whole range, per entry that has coordinates."""
     variables = ",".join(measure.variable for measure in MEASURES)
-    return requests.selectExpr(
+    return sites.where(HAS_COORDINATES).selectExpr(
         "site_seq",
         "lat AS latitude",
         "lon AS longitude",
         f"'{variables}' AS hourly",
-        "start_date",
-        "end_date",
+        f"DATE'{start}' AS start_date",
+        f"DATE'{end}' AS end_date",
         "'UTC' AS timezone",
     )
 
 
-def site_requests(sites: DataFrame, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
-    """One call for the whole range per entry that has coordinates."""
-    located = sites.where(HAS_COORDINATES)
-    return as_calls(located.selectExpr("*", f"DATE'{start}' AS start_date", f"DATE'{end}' AS end_date"))
-
-
 def split_requests(requests: DataFrame, max_days: int) -> DataFrame:
     """Cut long requests into consecutive ones of at most `max_days`, which bounds the size of an answer."""
     pieces = requests.selectExpr("*", f"explode(sequence(0, datediff(end_date, start_date), {max_days})) AS skipped")

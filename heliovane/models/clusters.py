@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ def cluster_wind_shapes(readings: DataFrame, folder: str, k: int = CLUSTERS, see
         members = shapes.selectExpr("*", "0 AS cluster", "0D AS distance")
     else:
         model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(shapes.select(array_to_vector("shape").alias("features")))
-        members = _settle(shapes, [centre.tolist() for centre in model.clusterCenters()], k)
+        members = _settle(shapes, np.unique(np.round(model.clusterCenters(), 12), axis=0).tolist(), k)
     means = members.groupBy("cluster").agg(*named(n_locations="count(*)", shape=_MEAN_SHAPE))
     publish(means, f"{folder}/cluster_shapes")
     return members.selectExpr("location_id", "n_values", "cluster", "distance")

@@ -11,17 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovane.functions import clamp, named, over, times
+from heliovane.functions import EARLIER_ROWS, ROWS_SO_FAR, clamp, named, over, times
 from heliovane.functions.measures import Measure
-from heliovane.operators.series import BLOCK, IN_OWN_BLOCK, hourly_series, in_blocks
-from heliovane.session import concurrently
+from heliovane.operators.series import BLOCK, BLOCK_HOURS, IN_OWN_BLOCK, hourly_series, in_blocks
+from heliovane.session import concurrently, shuffled_by
 from heliovane.sources.table import publish, read_published
 
 TEST_FROM = date(2024, 10, 1)
-HISTORY_DAYS = 14
+HISTORY_DAYS = 21
+# Older values count less in a mean: their weight falls by a factor of e in this many hours.
+SHORT_MEMORY_HOURS, LONG_MEMORY_HOURS = 18, 240
 
-# `usual` is the recent mean at the same hour of the day. `recent` is the mean of the last day that is known,
-# and `level` the usual value over that day.
+# `usual` is the long mean at the same hour of the day. `recent` and `level` are the short and the long mean of all hours.
 FEATURES = {
     "persistence": "persistence",
     "usual": "usual",
@@ -51,7 +52,7 @@ class ForecastModel(NamedTuple):
 
     def predict(self, readings: DataFrame, start: date) -> DataFrame:
         """Actual, persistence and forecast value of each hour from `start` on that has a value a day earlier."""
-        history = readings.where(f"timestamp_utc >= '{start - timedelta(HISTORY_DAYS + 2)}'")
+        history = readings.where(f"timestamp_utc >= '{start - timedelta(HISTORY_DAYS)}'")
         wanted = examples(history, self.measure).where(f"hour_no >= unix_date(DATE'{start}') * 24")
         correction = " + ".join(f"{weight!r}D * ({FEATURES[name]})" for name, weight in self.weights.items())
         unit = self.measure.unit
@@ -67,19 +68,30 @@ class ForecastModel(NamedTuple):
 def examples(readings: DataFrame, measure: Measure) -> DataFrame:
     """Each plausible value (`actual`) with what was known 24 hours before it, if that hour has a value too."""
     series = hourly_series(readings.where(measure.is_plausible), f"{measure.column} AS actual")
-    series = in_blocks(series, look_back=24 * (HISTORY_DAYS + 1)).repartition(*BLOCK)
-    series = series.selectExpr("*", "pmod(hour_no, 24) AS hour")
-    same_hour = [*BLOCK, "hour"]
-
-    last_days = over(same_hour, "hour_no", f"RANGE {24 * (HISTORY_DAYS - 1)} PRECEDING")
-    known = series.selectExpr("*", f"avg(actual) {last_days} AS usual", f"count(*) {last_days} AS n_days")
-    last_day = over(BLOCK, "hour_no", "RANGE 23 PRECEDING")
-    known = known.selectExpr("*", f"avg(actual) {last_day} AS recent", f"avg(usual) {last_day} AS level")
-
-    state = "struct(hour_no AS known_at, actual AS persistence, usual, n_days, recent, level)"
-    paired = known.selectExpr("*", f"lag({state}) {over(same_hour, 'hour_no')} AS before")
-    paired = paired.where(f"before.known_at = hour_no - 24 AND {IN_OWN_BLOCK}")
-    return paired.selectExpr("location_id", "hour_no", "actual", "before.*")
+    series = shuffled_by(in_blocks(series, look_back=24 * HISTORY_DAYS), *BLOCK)
+    in_order, same_hour = over(BLOCK, "hour_no", ROWS_SO_FAR), over([*BLOCK, "hour"], "hour_no", EARLIER_ROWS)
+
+    def fading_mean(hours: int, window: str) -> str:
+        # Weights that grow with time make a fading mean a ratio of running sums. A block is too short for overflow.
+        weight = f"exp((hour_no - block * {BLOCK_HOURS}) / {hours})"
+        return f"sum(actual * {weight}) {window} / sum({weight}) {window}"
+
+    known = series.selectExpr(
+        "*",
+        "pmod(hour_no, 24) AS hour",
+        f"{fading_mean(SHORT_MEMORY_HOURS, in_order)} AS recent",
+        f"{fading_mean(LONG_MEMORY_HOURS, in_order)} AS level",
+    )
+    day_before = {"known_at": "hour_no", "persistence": "actual", "recent": "recent", "level": "level"}
+    paired = known.selectExpr(
+        *BLOCK,
+        "hour_no",
+        "actual",
+        *(f"last({column}) {same_hour} AS {name}" for name, column in day_before.items()),
+        f"{fading_mean(LONG_MEMORY_HOURS, same_hour)} AS usual",
+        f"count(*) {same_hour} AS n_days",
+    )
+    return paired.where(f"known_at = hour_no - 24 AND {IN_OWN_BLOCK}")
 
 
 def fit_forecast(readings: DataFrame, measure: Measure, before: date) -> ForecastModel:

@@ -5,14 +5,16 @@ how far the locations around it were from their normals at that very hour. Neigh
 one and a wide one to fall back on, so locations are never paired.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from heliovane.analytics.quality import LONGEST_SHORT_HOLE
 from heliovane.functions import geo, named, over, times
-from heliovane.functions.measures import MEASURES, per_measure
+from heliovane.functions.measures import MEASURES, Measure, per_measure
 from heliovane.operators.proximity import as_points
 from heliovane.operators.series import hourly_series
-from heliovane.session import stage
+from heliovane.session import concurrently, stage
 from heliovane.sources.table import publish
 
 AREA_WIDTHS_KM = (100, 450)
@@ -26,6 +28,7 @@ _SLOT = ["location_id", "period", "hour"]
 _POOL = ["area_km", "area", "hour_no"]
 _CASE = ["measure", "area_km", "support"]
 _SLOT_OF_HOUR = (f"floor(hour_no / {24 * PERIOD_DAYS}) AS period", "pmod(hour_no, 24) AS hour")
+_DAY_OF_HOUR = "floor(hour_no / 24) AS day_no"
 
 
 def plausible_series(readings: DataFrame) -> DataFrame:
@@ -59,31 +62,27 @@ def outage_hours(series: DataFrame, longer_than: int = LONGEST_SHORT_HOLE) -> Da
 def estimate_hours(locations: DataFrame, series: DataFrame, wanted: DataFrame, model_path: str) -> DataFrame:
     """Add to the `wanted` (`location_id`, `measure`, `hour_no`) their `normal`, `n_neighbours` and `estimate`.
 
-    The model is learned from `series` and published at `model_path`. Hours of a location that has no value of the
-    measure at all get no row.
+    The model is learned where it is used, from `series` in the areas and on the days of the wanted hours, and is
+    published at `model_path`. Hours of a location that has no value of the measure at all get no row.
     """
-    series = series.selectExpr("*", *_SLOT_OF_HOUR)
-    normals = stage(_normals(series))
-    areas = _areas(locations)
-    pools = stage(_pooled_anomalies(series, normals, areas))
-    pools = pools.selectExpr(*_POOL, per_measure(MEASURES, **{k: _of(k) for k in ("n", "total", "squares")}))
+    series, areas = series.selectExpr("*", *_SLOT_OF_HOUR), _areas(locations)
+    wanted, normals = concurrently(series.sparkSession, lambda: stage(wanted), lambda: stage(_normals(series)))
+    needed = wanted.selectExpr("location_id", _DAY_OF_HOUR).join(areas, "location_id").drop("location_id").distinct()
+    pools = stage(_pooled_anomalies(series, normals, areas.join(needed, ["area_km", "area"])))
     shares = publish(_learn_shares(pools), model_path)
 
     key = ["location_id", "measure", "hour_no"]
-    wanted = stage(wanted)
-    around = wanted.join(areas, "location_id").join(pools.where("n > 0"), [*_POOL, "measure"])
-    around = around.selectExpr("*", f"least(n, {MANY_NEIGHBOURS}) AS support").join(shares, _CASE)
-    corrections = around.groupBy(*key).agg(
-        *named(correction="max_by(share * total / n, struct(explained, area_km))", n_used="max_by(n, struct(explained, area_km))")
-    )
-
-    estimated = _with_normal(wanted, normals).join(corrections, key, "left")
-    lowest, highest = (_by_measure(end) for end in ("lowest", "highest"))
+    around = wanted.join(areas, "location_id").join(pools, [*_POOL, "measure"])
+    around = around.selectExpr("*", f"least(n, {MANY_NEIGHBOURS}) AS support").join(shares, _CASE, "left")
+    # The area that explains most is used. Where nothing could be learned, it is the narrowest, at face value.
+    best = "max_by(struct(coalesce(share, 1) * total / n AS correction, n), struct(explained, -area_km))"
+    estimated = _with_normal(wanted, normals).join(around.groupBy(*key).agg(*named(best=best)), key, "left")
+    lowest, highest = _by_measure(lambda m: m.lowest), _by_measure(lambda m: m.highest)
     return estimated.selectExpr(
         *wanted.columns,
         "normal",
-        "coalesce(n_used, 0) AS n_neighbours",
-        f"least(greatest(normal + coalesce(correction, 0), {lowest}), {highest}) AS estimate",
+        "coalesce(best.n, 0) AS n_neighbours",
+        f"least(greatest(normal + coalesce(best.correction, 0), {lowest}), {highest}) AS estimate",
     )
 
 
@@ -117,12 +116,8 @@ def backtest_imputation(
     )
 
 
-def _of(prefix: str):
-    return lambda measure: f"{prefix}_{measure.label}"
-
-
-def _by_measure(attribute: str) -> str:
-    return "CASE measure " + " ".join(f"WHEN '{m.label}' THEN {getattr(m, attribute)}" for m in MEASURES) + " END"
+def _by_measure(value: Callable[[Measure], int]) -> str:
+    return "CASE measure " + " ".join(f"WHEN '{measure.label}' THEN {value(measure)}" for measure in MEASURES) + " END"
 
 
 def _normals(series: DataFrame) -> DataFrame:
@@ -139,7 +134,7 @@ def _normals(series: DataFrame) -> DataFrame:
 def _with_normal(wanted: DataFrame, normals: DataFrame) -> DataFrame:
     """Add the `normal`. Deep inside a very long outage it is that of the whole record, by hour or else overall."""
     normals = normals.join(wanted.selectExpr("location_id").distinct(), "location_id")
-    normals = normals.selectExpr(*_SLOT, per_measure(MEASURES, of_period=_of("normal")))
+    normals = normals.selectExpr(*_SLOT, per_measure(MEASURES, of_period=lambda m: f"normal_{m.label}"))
     of_hour = normals.groupBy("location_id", "measure", "hour").agg(*named(of_hour="avg(of_period)"))
     overall = of_hour.groupBy("location_id", "measure").agg(*named(overall="avg(of_hour)"))
     return (
@@ -158,15 +153,16 @@ def _areas(locations: DataFrame) -> DataFrame:
     return points.selectExpr("location_id", f"stack({len(AREA_WIDTHS_KM)}, {cells}) AS (area_km, area)")
 
 
-def _pooled_anomalies(series: DataFrame, normals: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per area and hour, the count, the sum and the sum of squares of each measure's departures from normal."""
-    sums = {}
-    for measure in MEASURES:
-        anomaly = f"({measure.label} - normal_{measure.label})"
-        sums[f"n_{measure.label}"] = f"count({anomaly})"
-        sums[f"total_{measure.label}"] = f"sum({anomaly})"
-        sums[f"squares_{measure.label}"] = f"sum({anomaly} * {anomaly})"
-    return series.join(normals, _SLOT).join(areas, "location_id").groupBy(*_POOL).agg(*named(**sums))
+def _pooled_anomalies(series: DataFrame, normals: DataFrame, members: DataFrame) -> DataFrame:
+    """Per area, hour and `measure`: the number `n`, the `total` and the summed `squares` of departures from normal.
+
+    `members` lists the locations and days that count towards each area.
+    """
+    hours = series.selectExpr("*", _DAY_OF_HOUR).join(members, ["location_id", "day_no"]).join(normals, _SLOT)
+    sums = "struct(count({0}) AS n, sum({0}) AS total, sum(pow({0}, 2)) AS squares)"
+    pools = hours.groupBy(*_POOL).agg(*named(**{m.label: sums.format(f"{m.label} - normal_{m.label}") for m in MEASURES}))
+    long_form = pools.selectExpr(*_POOL, per_measure(MEASURES, sums=lambda m: m.label))
+    return long_form.selectExpr(*_POOL, "measure", "sums.*").where("n > 0")
 
 
 def _learn_shares(pools: DataFrame) -> DataFrame:

@@ -8,6 +8,12 @@ from heliovane.schemas import REQUEST_KEY
 from heliovane.session import work_folder
 from heliovane.sources.archive import fetch, recorded_archive, remote_archive
 from heliovane.sources.inputs import Inputs
+from heliovane.sources.store import WeatherStore
+from heliovane.sources.table import Table
+
+
+def _call_log(spark: SparkSession, out_dir: str | None) -> Table:
+    return WeatherStore(spark, work_folder(spark, out_dir)).call_log
 
 
 def _outcomes(saved: DataFrame) -> DataFrame:
@@ -42,13 +48,13 @@ def archive_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Send the logged requests to a replay of the archive, save the answers and show how each call ended."""
     recorded = Inputs(spark, data_dir).responses
     requests = recorded.selectExpr(*REQUEST_KEY).distinct()
-    return _outcomes(fetch(requests, recorded_archive(recorded), f"{work_folder(spark, out_dir)}/archive_responses"))
+    return _outcomes(fetch(requests, recorded_archive(recorded), _call_log(spark, out_dir)))
 
 
 def archive_fetch_live(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Call the remote archive for every listed site, save the answers and show how each call ended."""
     requests = planning.site_requests(Inputs(spark, data_dir).sites)
-    return _outcomes(fetch(requests, remote_archive(), f"{work_folder(spark, out_dir)}/archive_responses"))
+    return _outcomes(fetch(requests, remote_archive(), _call_log(spark, out_dir)))
 
 
 def payload_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

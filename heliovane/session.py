@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Weather compresses so well that a few megabytes of it are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Recording the Python call site of every expression takes longer than many a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -88,3 +92,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the cluster is set up to spread a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`, which for a plain scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def shuffled_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle at full width, ahead of work that is costly for its bytes. Spark would merge partitions by size."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)

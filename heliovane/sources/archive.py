@@ -79,18 +79,17 @@ def _replay(request: dict, timeout: float) -> tuple[int, str | None]:
 
 
 def fetch(
-    requests: DataFrame, archive: Archive, log_path: str, timeout: float = TIMEOUT_SECONDS, tasks: int | None = None
+    requests: DataFrame, archive: Archive, log: Table, timeout: float = TIMEOUT_SECONDS, tasks: int | None = None
 ) -> DataFrame:
     """Send every request once, append answers and failures to the call log, and return them as saved.
 
     A failed call is logged and stops nothing. At most `tasks` times the archive's `threads_per_task` calls are
     under way at a time. The calls of a lost task are sent again, but logged once.
     """
-    spark = requests.sparkSession
-    log = Table(spark, log_path, schemas.RESPONSES)
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     prepared = archive.prepare(requests) if archive.prepare else requests
     send = partial(_send_all, archive.connect, archive.threads_per_task, timeout)
-    answers = prepared.repartition(tasks or spark.sparkContext.defaultParallelism, *REQUEST_KEY).mapInArrow(send, _ANSWERS)
+    answers = prepared.repartition(tasks, *REQUEST_KEY).mapInArrow(send, _ANSWERS)
     first_id = highest(log.read(), "response_id") + 1
     return log.append(answers.selectExpr("*", f"{first_id}L + monotonically_increasing_id() AS response_id"))
 

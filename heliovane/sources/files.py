@@ -28,7 +28,3 @@ class Folder:
         """Write a new file, and fail if it exists."""
         with closing(self._file_system.create(self._child(name), False)) as stream:
             stream.write(text.encode())
-
-    def read(self, name: str) -> str:
-        with closing(self._file_system.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()

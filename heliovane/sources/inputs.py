@@ -1,11 +1,13 @@
 """Readers for input files, always with a declared schema."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from heliovane import schemas
+from heliovane.sources.store import WeatherStore
 
 # A stream works off a backlog in batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -32,7 +34,11 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as a Parquet file or folder called NAME.parquet."""
+    """A folder that holds each input table as a Parquet file or folder called NAME.parquet.
+
+    The folder of a `WeatherStore` will do as well for locations and readings. A reading's `id` is then its number
+    in the load that brought it.
+    """
 
     spark: SparkSession
     folder: str
@@ -55,11 +61,15 @@ class Inputs:
     @property
     def locations(self) -> DataFrame:
         """The sites that earlier loads registered."""
+        if self._store:
+            return self._store.locations.read().selectExpr(*schemas.LOCATIONS.names)
         return self._read("locations", schemas.LOCATIONS)
 
     @property
     def readings(self) -> DataFrame:
         """The readings that earlier loads stored, one per location and time text."""
+        if self._store:
+            return self._store.readings.read().withColumnRenamed("arrival", "id").selectExpr(*schemas.READINGS.names)
         return self._read("weather_hourly", schemas.READINGS)
 
     @property
@@ -70,6 +80,10 @@ class Inputs:
     def offer_stream(self) -> DataFrame:
         return self._stream("raw_readings", schemas.OFFERS)
 
+    @cached_property
+    def _store(self) -> WeatherStore | None:
+        return WeatherStore(self.spark, self.folder) if WeatherStore.exists(self.spark, self.folder) else None
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 

@@ -11,9 +11,11 @@ from heliovane import schemas
 from heliovane.functions import times
 from heliovane.operators.keys import absent_from, first_per_key
 from heliovane.schemas import READING_KEY
-from heliovane.session import materialize
+from heliovane.session import estimated_bytes, materialize
 from heliovane.sources.table import Table
 
+# Reading a table of up to this size costs less than finding out which part of it a batch needs.
+SMALL_TABLE_BYTES = 128 * 2**20
 # A batch's footprint is broadcast only up to this many pairs of location and month, 12 bytes of data each.
 BROADCAST_FOOTPRINT_ROWS = 1_000_000
 
@@ -63,27 +65,33 @@ class Origin(NamedTuple):
 
 
 class ReadingTable(Table):
-    """Readings, unique by location and time text, partitioned by month and sorted by location within files."""
+    """Readings, unique by location and time text, partitioned by month."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = schemas.STORED_READINGS):
         super().__init__(spark, path, schema, key=READING_KEY, partition="obs_month")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return super()._conform(with_month(rows)).sortWithinPartitions("obs_month", "location_id")
+        return super()._conform(with_month(rows))
 
-    def near(self, batch: DataFrame) -> DataFrame:
-        """A part of the table that holds every stored row with the location and month of some row of `batch`.
+    def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Whole months of the table in two parts, of which the first has all rows that can match rows of `batch`.
 
-        Only the batch's months are read, and unless the batch is huge only its locations reach a shuffle.
+        Only the batch's months are read, and unless the batch is huge the first part holds only its locations.
         """
-        if not self.commits():
-            return self.read()
+        stored = self.read()
+        if estimated_bytes(stored) <= SMALL_TABLE_BYTES:
+            return stored, stored.limit(0)
         footprint = materialize(with_month(batch).selectExpr("location_id", "obs_month").distinct())
         size, months = footprint.selectExpr("count(*)", "collect_set(obs_month)").first()
-        stored = in_months(self.read(), months)
+        stored = in_months(stored, months)
         if size > BROADCAST_FOOTPRINT_ROWS:
-            return stored
-        return stored.join(F.broadcast(footprint), ["location_id", "obs_month"], "left_semi")
+            return stored, stored.limit(0)
+        near, rest = (stored.join(F.broadcast(footprint), footprint.columns, how) for how in ("left_semi", "left_anti"))
+        return near, rest
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """A part of the table that has every row with the location and month of some row of `batch`."""
+        return self.split(batch)[0]
 
     def insert_absent(self, readings: DataFrame) -> DataFrame:
         """Append, and return, those of some readings with unique keys that are not stored yet."""
@@ -103,12 +111,24 @@ class ReadingTable(Table):
 
 
 class WeatherStore:
-    """The tables `locations` and `weather_hourly` under one folder, with quarantine tables beside them."""
+    """The tables `locations` and `weather_hourly` under one folder, with quarantines and a call log beside them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
         self.locations = Table(spark, f"{folder}/locations", schemas.STORED_LOCATIONS, key=["id"])
         self.readings = ReadingTable(spark, f"{folder}/weather_hourly")
+        self.call_log = Table(spark, f"{folder}/archive_responses", schemas.RESPONSES)
+
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        return Table(spark, f"{folder}/locations", schemas.STORED_LOCATIONS).exists()
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "WeatherStore":
+        """An existing store. A mistyped folder is an error, not an empty store."""
+        if not cls.exists(spark, folder):
+            raise FileNotFoundError(f"There is no store at {folder}.")
+        return cls(spark, folder)
 
     def create(self) -> "WeatherStore":
         """Create both tables if they are absent. Existing rows are kept."""

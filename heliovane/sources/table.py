@@ -20,6 +20,7 @@ APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 UPSERTS_BEFORE_COMPACTION = 16
 
 _MARKERS = "_commits"
+_SCHEMA_NOTE = "_schema.json"
 
 
 class Commit(NamedTuple):
@@ -44,8 +45,11 @@ class Table:
 
     def create(self) -> None:
         """Make the table, with a note of its schema for other readers, unless it exists. Rows are kept."""
-        if "_schema.json" not in self._folder.names():
-            self._folder.create("_schema.json", self.schema.json())
+        if not self.exists():
+            self._folder.create(_SCHEMA_NOTE, self.schema.json())
+
+    def exists(self) -> bool:
+        return not {_SCHEMA_NOTE, _MARKERS}.isdisjoint(self._folder.names())
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -67,8 +71,9 @@ class Table:
         later = commits[len(earlier) :]
         if any(commit.kind == REPLACE for commit in later):
             return self._rows(commits).drop("commit"), self._rows(earlier).drop("commit")
-        upserted = self._scan([f"commit={commit.number}" for commit in later if commit.kind == UPSERT])
-        removed = self._rows(earlier).join(upserted, [*self.key, *self._partition_columns], "left_semi")
+        removed = self._scan([])
+        if upserts := [f"commit={commit.number}" for commit in later if commit.kind == UPSERT]:
+            removed = self._rows(earlier).join(self._scan(upserts), [*self.key, *self._partition_columns], "left_semi")
         return self._rows(later).drop("commit"), removed.selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:

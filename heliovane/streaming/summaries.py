@@ -110,7 +110,7 @@ class LiveDailySummary(FirstOfferSummary):
         super().__init__(spark, folder, temperature_c="double", received_at="timestamp_ntz")
         self.daily = Table(spark, f"{folder}/daily", self._DAILY, key=["location_id", "day"], partition="obs_month")
         self._late = Table(spark, f"{folder}/late_readings", self.ledger.schema, key=READING_KEY)
-        self._is_late = f"received_at > try_cast(timestamp_utc AS TIMESTAMP_NTZ) + INTERVAL '{late_after_hours}' HOUR"
+        self._is_late = f"received_at > {times.TYPED_TIME} + INTERVAL '{late_after_hours}' HOUR"
 
     def refresh(self) -> None:
         concurrently(self.spark, self._refresh_days, self._refresh_late_readings)

@@ -1,5 +1,6 @@
 """Helpers shared by the tests: building small tables, and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -7,7 +8,9 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +37,12 @@ def hour(number: float, start: datetime = datetime(2024, 1, 1)) -> str:
     return (start + timedelta(hours=number)).isoformat(timespec="minutes")
 
 
+def payload(times: Sequence[str | None], winds: Sequence[float | None]) -> str:
+    """A made-up answer of the archive with the given times and winds."""
+    others = dict.fromkeys(["temperature_2m", "shortwave_radiation"], [1.0] * len(times))
+    return json.dumps({"hourly": {"time": times, "wind_speed_10m": winds, **others}})
+
+
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
@@ -59,7 +68,7 @@ def query(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:
         for name in TABLES:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            database.sql(f"FROM read_parquet('{folder}/{name}.parquet', can_have_nan = true)").create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -91,8 +100,24 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_as_stated(result: DataFrame, plan: str, folder: str) -> None:
-    """The result has the names, types and rows that the plan's SQL gives."""
-    actual, expected = result.toArrow(), stated_result(plan, folder)
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, and then by the rounded doubles."""
+    exact = [column for column in table.columns if column.type != pa.float64()]
+    keys = exact + [pc.round(column, 5) for column in table.columns if column.type == pa.float64()]
+    keys = pa.table({str(place): key for place, key in enumerate(keys)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def assert_as_stated(result: DataFrame | pa.Table, plan: str, folder: str) -> None:
+    """The result has the names, types and rows that the plan's SQL gives, with doubles compared to nine digits."""
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, stated_result(plan, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(actual, expected)
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for got, wanted in zip(actual.columns, expected.columns):
+        if got.type == pa.float64():
+            same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+        else:
+            same = pc.equal(got, wanted).fill_null(True).to_numpy()
+        wrong = np.flatnonzero(~same | (got.is_null().to_numpy() != wanted.is_null().to_numpy()))[:3]
+        assert not len(wrong), f"{rows_of(actual.take(wrong))} is not {rows_of(expected.take(wrong))}"
