@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from heliovane.analytics.pooling import name_index, name_means, with_both_resources, with_names
+from heliovane.analytics.pooling import name_index, with_both_resources, with_names
+from heliovane.analytics.reports import TOP_HOURS
 from heliovane.functions import ALL_ROWS, ROWS_SO_FAR, named, over, times
-from heliovane.functions.measures import RESOURCES, SOLAR, WIND, per_measure, renewable_score
-from heliovane.operators.ordering import top_per_group, with_preceding
+from heliovane.functions.measures import RESOURCES, SOLAR, WIND, Measure, has, per_measure, renewable_score
+from heliovane.operators.ordering import top_per_group, with_running
 from heliovane.operators.series import on_the_hour
+from heliovane.schemas import READING_KEY
 from heliovane.session import stage
 
 PERCENTS = (10, 50, 90, 99)
@@ -39,27 +41,26 @@ def exact_percentiles(
     group = ["name", "measure"]
     values = with_names(readings, locations).selectExpr("name", per_measure(RESOURCES, value=lambda m: m.column))
     counts = values.where("value IS NOT NULL").groupBy(*group, "value").agg(*named(n="count(*)"))
-    sizes = name_means(locations, readings, RESOURCES)
-    sizes = sizes.selectExpr("name", per_measure(RESOURCES, n_values=lambda m: f"n_{m.label}"))
-    if sizes.where(f"n_values > {values_per_task}").isEmpty():
-        below, everything = (f"sum(n) {over(group, 'value', frame)}" for frame in (ROWS_SO_FAR, ALL_ROWS))
-        placed = counts.selectExpr("*", f"{below} - n AS n_below", f"{everything} AS n_values")
+    sizes = with_names(readings.groupBy("location_id").count(), locations).groupBy("name").agg(*named(n="sum(count)"))
+    if sizes.where(f"n > {values_per_task}").isEmpty():
+        so_far, overall = (f"sum(n) {over(group, 'value', frame)}" for frame in (ROWS_SO_FAR, ALL_ROWS))
+        placed = counts.selectExpr("*", f"{so_far} - n AS earlier", f"{overall} AS overall")
     else:
-        placed = with_preceding(stage(counts), "n_below", "sum", "n", order="value", by=group).join(sizes, group)
+        placed = with_running(stage(counts), "sum", "n", order="value", by=group)
 
     def value_at(position: str) -> str:
-        return f"max(value) FILTER (WHERE n_below <= {position})"
+        return f"max(value) FILTER (WHERE earlier <= {position})"
 
     percentiles = {}
     for percent in percents:
-        hundredths = f"({percent} * (n_values - 1))"
+        hundredths = f"({percent} * (overall - 1))"
         lower, upper = value_at(f"{hundredths} DIV 100"), value_at(f"{hundredths} DIV 100 + 1")
         percentiles[f"p{percent}"] = f"{lower} + ({upper} - {lower}) * ({hundredths} % 100) / 100"
-    return placed.groupBy(*group, "n_values").agg(*named(**percentiles))
+    return placed.groupBy(*group, "overall").agg(*named(**percentiles)).withColumnRenamed("overall", "n_values")
 
 
 def monthly_quantiles(readings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Approximate quantiles of solar and of wind per month over all locations, from one pass with mergeable sketches."""
+    """Approximate quantiles of solar and of wind per month over all locations, from mergeable sketches."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     summary = f"struct(count({{0}}) n_values, percentile_approx({{0}}, array({shares}), {QUANTILE_ACCURACY}) quantiles)"
     months = on_the_hour(readings).groupBy(*named(obs_month=times.month_of()))
@@ -86,23 +87,18 @@ def index_from_sample(locations: DataFrame, readings: DataFrame, sample: DataFra
     return name_index(locations, readings).selectExpr("name", "n_hours").join(estimates, "name")
 
 
-def top_hours_per_name(locations: DataFrame, readings: DataFrame, k: int = 10) -> DataFrame:
+def top_hours_per_name(locations: DataFrame, readings: DataFrame, k: int = TOP_HOURS) -> DataFrame:
     """Each name's `k` sunniest and `k` windiest readings. Ties go to the lower time text, then the lower location.
 
     Each location's own best readings are found first, so only those are joined and compared by name.
     """
     order = "value DESC, timestamp_utc, location_id"
-    solar, wind = (
-        top_per_group(
-            readings.selectExpr(f"'{m.label}' AS measure", "location_id", "timestamp_utc", f"{m.column} AS value").where(
-                "value IS NOT NULL"
-            ),
-            ["location_id"],
-            order,
-            k,
-        )
-        for m in RESOURCES
-    )
-    entrants = with_names(solar.union(wind).drop("position"), locations)
+
+    def best_of_locations(measure: Measure) -> DataFrame:
+        values = readings.where(has(measure)).selectExpr(*READING_KEY, f"{measure.column} AS value")
+        best = top_per_group(values, ["location_id"], order, k)
+        return best.selectExpr(f"'{measure.label}' AS measure", *values.columns)
+
+    entrants = with_names(best_of_locations(SOLAR).union(best_of_locations(WIND)), locations)
     best = top_per_group(entrants, ["name", "measure"], order, k)
     return best.selectExpr("name", "measure", "position", "location_id", "timestamp_utc", "value")

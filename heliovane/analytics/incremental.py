@@ -8,7 +8,7 @@ from heliovane.functions import named
 from heliovane.functions.measures import RESOURCES, SOLAR, WIND, renewable_score
 from heliovane.loading.offers import FEED, additions
 from heliovane.operators.keys import present_in
-from heliovane.session import concurrently
+from heliovane.session import concurrently, materialize
 from heliovane.sources.store import ReadingTable
 from heliovane.sources.table import Table
 
@@ -40,9 +40,11 @@ class IndexSummary:
         seen, latest = self.table.latest().mark, source.latest().number
         if seen < latest:
             added, removed = source.changes_since(seen)
-            changes = self._totals(added).union(self._totals(removed, sign=-1))
-            before = present_in(self.table.read(), changes, ["name"]).selectExpr(*changes.columns)
-            self.table.upsert(self._summed(changes.union(before)), mark=latest)
+            totals = self._summed(self._totals(added).union(self._totals(removed, sign=-1)))
+            if self.table.commits():
+                changes = materialize(totals)
+                totals = self._summed(changes.unionByName(present_in(self.table.read(), changes, ["name"])))
+            self.table.upsert(totals, mark=latest)
 
     def _totals(self, readings: DataFrame, sign: int = 1) -> DataFrame:
         sums = {f"sum_{measure.label}": f"{sign} * sum({measure.column})" for measure in RESOURCES}

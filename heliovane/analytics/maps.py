@@ -11,10 +11,15 @@ REGION_DEGREES = 10
 REGION = ("region_lat", "region_lon")
 
 
+def _cell_corner(degrees: int) -> list[str]:
+    """Latitude and longitude, lowered to multiples of `degrees`. An absurdly large coordinate gives null."""
+    return [f"try_cast(double(floor({axis} / {degrees})) * {degrees} AS INT)" for axis in ("latitude", "longitude")]
+
+
 def regions_of(locations: DataFrame, degrees: int = REGION_DEGREES) -> DataFrame:
     """Each `location_id` with the south-west corner of its map region."""
-    corners = (f"int(floor({axis} / {degrees}) * {degrees})" for axis in ("latitude", "longitude"))
-    return locations.selectExpr("id AS location_id", *(f"{corner} AS {name}" for corner, name in zip(corners, REGION)))
+    south, west = _cell_corner(degrees)
+    return locations.selectExpr("id AS location_id", f"{south} AS region_lat", f"{west} AS region_lon")
 
 
 def regional_series(locations: DataFrame, readings: DataFrame, degrees: int = REGION_DEGREES) -> DataFrame:
@@ -26,10 +31,14 @@ def regional_series(locations: DataFrame, readings: DataFrame, degrees: int = RE
 
 def resource_map(locations: DataFrame, readings: DataFrame) -> DataFrame:
     """The renewable index of each one-degree cell over all its readings, and the cell's best location."""
-    cells = location_index(locations, readings).groupBy(
-        *named(cell_lat="int(floor(latitude))", cell_lon="int(floor(longitude))")
-    )
-    best = f"min_by(location_id, struct(-{comparable(INDEX)}, location_id))"
-    return cells.agg(*named(n_locations="count(*)", best_location_id=best, **pooled(RESOURCES))).selectExpr(
-        "cell_lat", "cell_lon", "n_locations", "n_solar AS n_hours", f"{renewable_score()} AS {INDEX}", "best_location_id"
+    south, west = _cell_corner(1)
+    cells = location_index(locations, readings).groupBy(*named(cell_lat=south, cell_lon=west))
+    means = pooled(RESOURCES)
+    return cells.agg(
+        *named(
+            n_locations="count(*)",
+            n_hours=means["n_solar"],
+            combined_renewable_index=renewable_score(means[SOLAR.mean], means[WIND.mean]),
+            best_location_id=f"min_by(location_id, struct(-{comparable(INDEX)}, location_id))",
+        )
     )

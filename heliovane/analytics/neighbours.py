@@ -7,6 +7,7 @@ from heliovane.functions import correlation, geo, named
 from heliovane.functions.geo import AXES
 from heliovane.functions.measures import WIND, has
 from heliovane.operators import proximity
+from heliovane.operators.keys import join_figures
 from heliovane.operators.proximity import as_points, in_reach, pairs_within
 from heliovane.operators.series import day_vectors, shared_hours
 from heliovane.session import materialize
@@ -26,7 +27,8 @@ def _site_points(sites: DataFrame, *columns: str) -> DataFrame:
 
 def nearest_locations(sites: DataFrame, locations: DataFrame, k: int = 3, radius_m: int = SEARCH_RADIUS_M) -> DataFrame:
     """For each site entry, the `k` nearest locations within the radius. The lower id wins at equal distance."""
-    found = proximity.nearest(_site_points(sites, "site_seq AS probe"), as_points(locations, "id AS target"), radius_m, k)
+    probes, targets = _site_points(sites, "site_seq AS probe"), as_points(locations, "id AS target")
+    found = proximity.nearest(probes, targets, radius_m, k)
     return found.selectExpr("probe AS site_seq", "position", "target AS location_id", "distance_m")
 
 
@@ -58,7 +60,7 @@ def estimate_sites(
     estimates = terms.groupBy("lat", "lon").agg(
         *named(n_found="sum(n_locations)", estimated_index="sum(weight * index_sum) / sum(weight * n_locations)")
     )
-    return entries.join(estimates, ["lat", "lon"], "left").selectExpr(
+    return join_figures(entries, estimates, ["lat", "lon"], "left").selectExpr(
         "site_seq", "coalesce(n_found, 0) AS n_neighbours", "estimated_index"
     )
 

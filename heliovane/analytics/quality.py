@@ -55,13 +55,11 @@ def interpolate_holes(readings: DataFrame, longest: int = LONGEST_SHORT_HOLE) ->
     series = in_blocks(hourly_series(readings, *MEASURE_COLUMNS), look_back=longest + 1).selectExpr("*", *bounds)
 
     after_holes = series.where(IN_OWN_BLOCK).where(" OR ".join(f"{m.label}_hole > 0" for m in MEASURES))
-    holes = after_holes.selectExpr(
-        "location_id",
-        "hour_no",
-        per_measure(
-            MEASURES, before=lambda m: f"{m.label}_before", after=lambda m: m.column, gap_hours=lambda m: f"{m.label}_hole"
-        ),
-    ).where(f"after IS NOT NULL AND gap_hours BETWEEN 1 AND {longest}")
+    ends = per_measure(
+        MEASURES, before=lambda m: f"{m.label}_before", after=lambda m: m.column, gap_hours=lambda m: f"{m.label}_hole"
+    )
+    holes = after_holes.selectExpr("location_id", "hour_no", ends)
+    holes = holes.where(f"after IS NOT NULL AND gap_hours BETWEEN 1 AND {longest}")
     return holes.selectExpr("*", "explode(sequence(1, gap_hours)) AS step").selectExpr(
         "location_id",
         "measure",

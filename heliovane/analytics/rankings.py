@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from heliovane.analytics.pooling import INDEX, location_totals, name_index, names_of, pooled
 from heliovane.analytics.reports import hours_above_peaks
 from heliovane.functions import comparable, named, over
-from heliovane.functions.measures import RESOURCES, SOLAR, WIND, WIND_WEIGHT, renewable_score
+from heliovane.functions.measures import RESOURCES, WIND_WEIGHT, renewable_score
 from heliovane.operators.keys import present_in
-from heliovane.operators.ordering import with_preceding, with_rank
+from heliovane.operators.ordering import with_rank, with_running
 from heliovane.session import materialize
 
 TRIED_WIND_WEIGHTS = (25, 50, 100, 200, 400)
@@ -58,8 +58,7 @@ def pareto_sites(locations: DataFrame, readings: DataFrame) -> DataFrame:
     means = name_index(locations, readings).drop(INDEX)
     levels = materialize(means.selectExpr("*", *(f"{comparable(m.mean)} AS {m.label}" for m in RESOURCES)))
     windiest = levels.groupBy("solar").agg(*named(wind="max(wind)"))
-    compared = with_preceding(windiest, "sunnier_wind", "max", "wind", order="-solar")
-    front = compared.where("sunnier_wind IS NULL OR wind > sunnier_wind")
+    front = with_running(windiest, "max", "wind", order="-solar").where("earlier IS NULL OR wind > earlier")
     return present_in(levels, front, ["solar", "wind"]).selectExpr(*means.columns)
 
 
@@ -70,7 +69,7 @@ def site_scorecard(locations: DataFrame, readings: DataFrame) -> DataFrame:
     names = materialize(sums.groupBy("name").agg(*named(n_locations="count(*)", **pooled(RESOURCES), **peaks)))
 
     card, columns = names, ["name", "n_locations"]
-    for measure in (SOLAR, WIND):
+    for measure in RESOURCES:
         label = measure.label
         ranks = with_rank(names.where(f"n_{label} > 0").selectExpr("name", measure.mean), measure.mean)
         leaders = hours_above_peaks(locations, readings, names, measure).agg(F.collect_list("name")).scalar()

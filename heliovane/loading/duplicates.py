@@ -39,10 +39,10 @@ def merge_duplicates(locations: DataFrame, readings: DataFrame, folder: str, lin
     Returns the map with the number of each location's own readings that were kept and dropped.
     """
     id_map = publish(canonical_ids(locations, link_m), f"{folder}/id_map")
-    canonical = present_in(locations, id_map.where("location_id = canonical_id").selectExpr("location_id AS id"), ["id"])
+    canonical = id_map.where("location_id = canonical_id").selectExpr("location_id AS id")
     _, kept = concurrently(
         locations.sparkSession,
-        lambda: publish(canonical, f"{folder}/locations"),
+        lambda: publish(present_in(locations, canonical, ["id"]), f"{folder}/locations"),
         lambda: publish(merge_readings(readings, id_map), f"{folder}/weather_hourly"),
     )
     before = readings.groupBy("location_id").agg(*named(n_before="count(*)"))

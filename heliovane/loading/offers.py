@@ -71,7 +71,9 @@ def audit_loads(offers: DataFrame, readings: DataFrame) -> DataFrame:
     words = offers.join(stored, list(READING_KEY), "left").groupBy("load_id", *named(fate=fate, word="seq >> 6"))
     words = words.agg(*named(n_rows="count(*)", n_offers="bit_count(bit_or(shiftleft(1L, int(seq & 63))))"))
     fates = {f"n_{fate}": f"sum(IF(fate = '{fate}', n_offers, 0))" for fate in ("rejected", "stored", "new")}
-    loads = words.groupBy("load_id").agg(*named(n_delivered="sum(n_rows)", n_repeated="sum(n_rows - n_offers)", **fates))
+    loads = words.groupBy("load_id").agg(
+        *named(n_delivered="sum(n_rows)", n_repeated="sum(n_rows - n_offers)", **fates)
+    )
 
     winners = additions(offers, readings, "load_id").groupBy("load_id").agg(*named(n_won="count(*)"))
     return loads.join(winners, "load_id", "left").selectExpr(

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from heliovane.functions import geo, is_number, named
-from heliovane.operators.keys import absent_from, highest
+from heliovane.operators.keys import absent_from, highest, join_figures
 from heliovane.operators.ordering import cut_points, with_ids
 from heliovane.schemas import SITE_KEY
 from heliovane.session import concurrently, materialize
@@ -39,7 +39,7 @@ def check_entries(sites: DataFrame) -> DataFrame:
                       WHEN first_seq IS NULL THEN 'off_globe'
                       WHEN first_seq < site_seq THEN 'repeated'
                       ELSE 'ok' END"""
-    matched = sites.join(first.agg(*named(first_seq="min(site_seq)")), ["name", "lat", "lon"], "left")
+    matched = join_figures(sites, first.agg(*named(first_seq="min(site_seq)")), ["name", "lat", "lon"], "left")
     return matched.selectExpr(*sites.columns, f"{status} AS status", "first_seq")
 
 
@@ -57,7 +57,7 @@ def screen_site_list(sites: DataFrame, folder: str) -> DataFrame:
 def look_up(entries: DataFrame, locations: DataFrame) -> DataFrame:
     """The complete entries that are registered, with the `location_id` and `timezone` of their lowest match."""
     lowest = locations.groupBy(*SITE_KEY).agg(*named(location_id="min(id)", timezone="min_by(timezone, id)"))
-    return entries.join(lowest, list(SITE_KEY))
+    return join_figures(entries, lowest, SITE_KEY)
 
 
 def register(store: WeatherStore, wanted: DataFrame, origin: Origin, last_id: Callable[[], int]) -> DataFrame:
@@ -69,7 +69,7 @@ def register(store: WeatherStore, wanted: DataFrame, origin: Origin, last_id: Ca
     stored = store.locations.read()
     if (premature := origin.premature_rows(store.locations, stored, wanted)) is not None:
         store.locations.upsert(origin.label(arrived_earlier(wanted, premature, SITE_KEY, "id")))
-    new = materialize(absent_from(wanted, stored, SITE_KEY))
+    new = materialize(absent_from(wanted, stored.selectExpr(*SITE_KEY).distinct(), SITE_KEY))
     if not (cuts := cut_points(new, "site_seq")):
         return stored.limit(0)
     return store.locations.append(origin.label(with_ids(new, "site_seq", last_id(), cuts)))

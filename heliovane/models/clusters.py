@@ -42,7 +42,8 @@ def cluster_wind_shapes(readings: DataFrame, folder: str, k: int = CLUSTERS, see
     if shapes.isEmpty():
         members = shapes.selectExpr("*", "0 AS cluster", "0D AS distance")
     else:
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(shapes.select(array_to_vector("shape").alias("features")))
+        vectors = shapes.select(array_to_vector("shape").alias("features"))
+        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
         members = _settle(shapes, np.unique(np.round(model.clusterCenters(), 12), axis=0).tolist(), k)
     means = members.groupBy("cluster").agg(*named(n_locations="count(*)", shape=_MEAN_SHAPE))
     publish(means, f"{folder}/cluster_shapes")

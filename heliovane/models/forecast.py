@@ -22,7 +22,7 @@ HISTORY_DAYS = 21
 # Older values count less in a mean: their weight falls by a factor of e in this many hours.
 SHORT_MEMORY_HOURS, LONG_MEMORY_HOURS = 18, 240
 
-# `usual` is the long mean at the same hour of the day. `recent` and `level` are the short and the long mean of all hours.
+# `recent` and `level` are the short and the long mean of all hours, `usual` the long mean at the same hour of the day.
 FEATURES = {
     "persistence": "persistence",
     "usual": "usual",
@@ -44,7 +44,8 @@ class ForecastModel(NamedTuple):
     weights: dict[str, float]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        publish(spark.createDataFrame(pa.table(dict(feature=[*self.weights], weight=[*self.weights.values()]))).coalesce(1), path)
+        weights = pa.table({"feature": list(self.weights), "weight": list(self.weights.values())})
+        publish(spark.createDataFrame(weights), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, measure: Measure) -> "ForecastModel":

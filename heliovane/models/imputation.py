@@ -55,7 +55,10 @@ def outage_hours(series: DataFrame, longer_than: int = LONGEST_SHORT_HOLE) -> Da
         "location_id", per_measure(MEASURES, before=lambda m: f"before_{m.label}", after=lambda m: f"min_{m.label}")
     )
     return holes.where(f"after - before - 1 > {longer_than}").selectExpr(
-        "location_id", "measure", "after - before - 1 AS gap_hours", "explode(sequence(before + 1, after - 1)) AS hour_no"
+        "location_id",
+        "measure",
+        "after - before - 1 AS gap_hours",
+        "explode(sequence(before + 1, after - 1)) AS hour_no",
     )
 
 
@@ -123,12 +126,12 @@ def _by_measure(value: Callable[[Measure], int]) -> str:
 def _normals(series: DataFrame) -> DataFrame:
     """Each measure's normal per location, period and hour of the day, also for empty periods next to full ones."""
     sums = {f"{name}_{m.label}": f"{name}({m.label})" for m in MEASURES for name in ("sum", "count")}
-    blend = ", ".join(f"struct(period + {shift} AS blended, {weight} AS weight)" for shift, weight in PERIOD_WEIGHTS.items())
-    shared = series.groupBy(*_SLOT).agg(*named(**sums)).selectExpr("*", f"inline(array({blend}))")
+    blend = ", ".join(f"{shift}, {weight}" for shift, weight in PERIOD_WEIGHTS.items())
+    shared = series.groupBy(*_SLOT).agg(*named(**sums)).selectExpr("*", f"explode(map({blend})) AS (shift, weight)")
     means = {
         f"normal_{m.label}": f"try_divide(sum(weight * sum_{m.label}), sum(weight * count_{m.label}))" for m in MEASURES
     }
-    return shared.groupBy("location_id", *named(period="blended"), "hour").agg(*named(**means))
+    return shared.groupBy("location_id", *named(period="period + shift"), "hour").agg(*named(**means))
 
 
 def _with_normal(wanted: DataFrame, normals: DataFrame) -> DataFrame:
@@ -160,7 +163,9 @@ def _pooled_anomalies(series: DataFrame, normals: DataFrame, members: DataFrame)
     """
     hours = series.selectExpr("*", _DAY_OF_HOUR).join(members, ["location_id", "day_no"]).join(normals, _SLOT)
     sums = "struct(count({0}) AS n, sum({0}) AS total, sum(pow({0}, 2)) AS squares)"
-    pools = hours.groupBy(*_POOL).agg(*named(**{m.label: sums.format(f"{m.label} - normal_{m.label}") for m in MEASURES}))
+    pools = hours.groupBy(*_POOL).agg(
+        *named(**{m.label: sums.format(f"{m.label} - normal_{m.label}") for m in MEASURES})
+    )
     long_form = pools.selectExpr(*_POOL, per_measure(MEASURES, sums=lambda m: m.label))
     return long_form.selectExpr(*_POOL, "measure", "sums.*").where("n > 0")
 

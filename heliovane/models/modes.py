@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from heliovane.analytics.maps import REGION, REGION_DEGREES, regions_of
-from heliovane.functions import geo, named, over, times
+from heliovane.functions import comparable, geo, named, over, times
 from heliovane.functions.measures import RESOURCES, per_measure
 from heliovane.operators.series import on_the_hour
 from heliovane.session import materialize
@@ -35,14 +35,15 @@ def regional_anomalies(locations: DataFrame, readings: DataFrame) -> DataFrame:
 
     Only days with all 24 plausible values count, since missing hours would pass for weather.
     """
-    means = {
-        m.label: f"IF(count_if({m.is_plausible}) = 24, avg({m.column}), NULL)" for m in RESOURCES
-    }
+    means = {m.label: f"IF(count_if({m.is_plausible}) = 24, avg({m.column}), NULL)" for m in RESOURCES}
     days = on_the_hour(readings).groupBy("location_id", *named(day_no=times.DAY_NUMBER)).agg(*named(**means))
+
+    def each_resource(rows: DataFrame, template: str) -> DataFrame:
+        return rows.selectExpr("location_id", "day_no", *(f"{template.format(label)} AS {label}" for label in means))
+
     season = over(["location_id"], "day_no", f"RANGE BETWEEN {SEASON_DAYS} PRECEDING AND {SEASON_DAYS} FOLLOWING")
-    departures = days.selectExpr("location_id", "day_no", *(f"{m} - avg({m}) {season} AS {m}" for m in means))
-    spread = {m: f"sqrt(avg({m} * {m}) {over(['location_id'])})" for m in means}
-    scaled = departures.selectExpr("location_id", "day_no", *(f"IF({spread[m]} > 1e-9, {m} / {spread[m]}, NULL) AS {m}" for m in means))
+    departures = each_resource(days, comparable("{0} - avg({0}) " + season))
+    scaled = each_resource(departures, "try_divide({0}, sqrt(avg({0} * {0}) OVER (PARTITION BY location_id)))")
 
     placed = scaled.join(regions_of(locations.where(geo.is_on_globe())), "location_id")
     values = placed.selectExpr(*REGION, "day_no", per_measure(RESOURCES, value=lambda m: m.label))
@@ -57,8 +58,9 @@ def weather_modes(locations: DataFrame, readings: DataFrame, folder: str, k: int
     """
     anomalies = materialize(regional_anomalies(locations, readings).selectExpr("*", f"{_VARIABLE} AS variable"))
     days = anomalies.groupBy("day_no").agg(*named(variables="collect_list(variable)", values="collect_list(anomaly)"))
-    products = days.mapInArrow(_products, "i int, j int, product double").groupBy("i", "j")
-    loadings = readings.sparkSession.createDataFrame(_leading(products.agg(*named(product="sum(product)")).toArrow(), k))
+    shares = days.mapInArrow(_products, "i int, j int, product double")
+    products = shares.groupBy("i", "j").agg(*named(product="sum(product)")).toArrow()
+    loadings = readings.sparkSession.createDataFrame(_leading(products, k))
 
     amplitudes = anomalies.join(loadings, "variable").groupBy("mode", *named(day="date_from_unix_date(day_no)"))
     publish(amplitudes.agg(*named(amplitude="sum(anomaly * loading)")), f"{folder}/mode_amplitudes")

@@ -12,7 +12,9 @@ from heliovane.sources.table import publish
 
 TYPICAL_DAYS = 4
 
-_ASSIGNED = "location_id long, day_no int, solar array<double>, wind array<double>, chosen int, distance double, weight long"
+_ASSIGNED = (
+    "location_id long, day_no int, solar array<double>, wind array<double>, chosen int, distance double, weight long"
+)
 # Distances are computed in slices of at most this many, so memory does not grow with the square of a record.
 _DISTANCES_AT_ONCE = 2_000_000
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from heliovane.functions import named
 from heliovane.functions.geo import AXES, EARTH_RADIUS_M, is_on_globe
+from heliovane.operators.keys import join_figures
 from heliovane.operators.proximity import as_points, best_within
 from heliovane.session import materialize
 
@@ -24,10 +25,12 @@ def location_groups(places: DataFrame, radius_m: int, **figures: str) -> DataFra
 
     A place whose `latitude` and `longitude` are off the globe is a group of its own.
     """
-    on_globe = linked_groups(as_points(places, "*"), radius_m).selectExpr(*places.columns, "true AS on_globe", "component")
-    off_globe = places.where(f"NOT {is_on_globe()}").selectExpr("*", "false", "location_id")
-    members, group = materialize(on_globe.union(off_globe)), ["on_globe", "component"]
-    return members.join(members.groupBy(*group).agg(*named(**figures)), group).selectExpr("location_id", *figures)
+    linked = linked_groups(as_points(places, "*"), radius_m)
+    alone = places.where(f"NOT {is_on_globe()}").selectExpr("*", "false AS on_globe", "location_id AS component")
+    members = materialize(alone.union(linked.selectExpr(*places.columns, "true", "component")))
+    group = ["on_globe", "component"]
+    per_group = members.groupBy(*group).agg(*named(**figures))
+    return join_figures(members, per_group, group).selectExpr("location_id", *figures)
 
 
 def linked_groups(points: DataFrame, radius_m: int) -> DataFrame:

@@ -32,6 +32,15 @@ def present_in(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFra
     return rows.join(known.selectExpr(*key), list(key), "left_semi")
 
 
+def join_figures(rows: DataFrame, figures: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, of which very many may share a key, to an aggregate with one row per key.
+
+    Spark splits a hot key over several tasks only if both sides come straight from a shuffle. An aggregate is
+    partitioned by its key already and would get none, so it is rebalanced first.
+    """
+    return rows.join(figures.hint("rebalance"), list(key), how)
+
+
 def highest(rows: DataFrame, column: str) -> int:
     """The highest id in a column, or 0 without rows."""
     return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0]

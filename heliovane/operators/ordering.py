@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from heliovane.functions import EARLIER_ROWS, comparable, named, over
+from heliovane.functions import ALL_ROWS, EARLIER_ROWS, comparable, named, over
 from heliovane.session import shuffle_width
 
 # Up to this k, Spark cuts every task's share of a group to k rows by itself before it shuffles.
@@ -36,36 +36,31 @@ def _in_ranges(rows: DataFrame, order: str, cuts: Sequence[float]) -> DataFrame:
 
 
 def _carry(ranged: DataFrame, by: Sequence[str], aggregate: str, value: str) -> DataFrame:
-    """Per group and range, `aggregate(value)` over all earlier ranges. The window holds one row per range."""
+    """Per group and range, `aggregate(value)` over the earlier ranges and over all. Windows hold a row per range."""
     totals = ranged.groupBy(*by, "_range").agg(*named(_total=f"{aggregate}({value})"))
-    return totals.selectExpr(*by, "_range", f"{aggregate}(_total) {over(by, '_range', EARLIER_ROWS)} AS _carry")
+    earlier, overall = (f"{aggregate}(_total) {over(by, '_range', frame)}" for frame in (EARLIER_ROWS, ALL_ROWS))
+    return totals.selectExpr(*by, "_range", f"{earlier} AS _carry", f"{overall} AS overall")
 
 
-def with_preceding(
-    rows: DataFrame,
-    name: str,
-    aggregate: str,
-    value: str,
-    order: str,
-    by: Sequence[str] = (),
-    cuts: Sequence[float] | None = None,
+def with_running(
+    rows: DataFrame, aggregate: str, value: str, order: str, by: Sequence[str] = (), cuts: Sequence[float] = ()
 ) -> DataFrame:
-    """Add the 'sum' or 'max' of `value` over the rows of the same group that come earlier by `order`.
+    """Add the 'sum' or 'max' of `value` over the group's rows that come `earlier` by `order`, and `overall`.
 
-    `order` is numeric and unique within a group. The first row gets a sum of 0 and a null maximum.
+    `order` is numeric and unique within a group. The first row gets an earlier sum of 0 and a null maximum.
     `rows` are read up to three times, so materialize them if they are costly.
     """
     combined = {"sum": "coalesce(_carry, 0) + coalesce(_local, 0)", "max": "greatest(_carry, _local)"}[aggregate]
-    ranged = _in_ranges(rows, order, cut_points(rows, order) if cuts is None else cuts)
+    ranged = _in_ranges(rows, order, cuts or cut_points(rows, order))
     local = ranged.selectExpr("*", f"{aggregate}({value}) {over([*by, '_range'], order, EARLIER_ROWS)} AS _local")
     joined = local.join(_carry(ranged, by, aggregate, value), [*by, "_range"])
-    return joined.selectExpr(*rows.columns, f"{combined} AS {name}")
+    return joined.selectExpr(*rows.columns, f"{combined} AS earlier", "overall")
 
 
-def with_ids(rows: DataFrame, order: str, after: int = 0, cuts: Sequence[float] | None = None) -> DataFrame:
+def with_ids(rows: DataFrame, order: str, after: int = 0, cuts: Sequence[float] = ()) -> DataFrame:
     """Add `id`: consecutive numbers from `after` + 1 that rise with the unique numeric column `order`."""
-    counted = with_preceding(rows, "_earlier", "sum", "1L", order, cuts=cuts)
-    return counted.selectExpr(f"{after}L + _earlier + 1 AS id", *rows.columns)
+    counted = with_running(rows, "sum", "1L", order, cuts=cuts)
+    return counted.selectExpr(f"{after}L + earlier + 1 AS id", *rows.columns)
 
 
 def with_rank(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

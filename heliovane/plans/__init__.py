@@ -7,16 +7,18 @@ session's `spark.checkpoint.dir`. Where plain SQL can state a plan's result, `sq
 from importlib.resources import files
 from string import Template
 
+_SQL = files(__name__) / "sql"
+
 
 def equivalent_sql(name: str) -> str:
     """The DuckDB statement for a plan, over views named like the input tables.
 
-    `$part` in a statement stands for the subquery in `sql/parts/part.sql`.
+    `$part` in a statement stands for the subquery or expression in `sql/parts/part.sql`.
     """
-    template = Template(files(__name__).joinpath("sql", *f"{name}.sql".split("/")).read_text(encoding="utf-8"))
+    template = Template((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
     return template.substitute({part: f"({equivalent_sql(f'parts/{part}')})" for part in template.get_identifiers()})
 
 
 def plans_with_sql() -> list[str]:
     """The names of the plans that have an `equivalent_sql`."""
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).joinpath("sql").iterdir() if file.is_file())
+    return sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())

@@ -7,7 +7,8 @@ WITH places AS (
 ),
 offered AS (
     SELECT * FROM $loaded_readings
-    JOIN (SELECT name, latitude, longitude, min(id) AS location_id FROM places GROUP BY ALL) USING (name, latitude, longitude)
+    JOIN (SELECT name, latitude, longitude, min(id) AS location_id FROM places GROUP BY ALL)
+    USING (name, latitude, longitude)
 ),
 readings AS (
     SELECT location_id, wind_speed_ms, false AS added FROM weather_hourly

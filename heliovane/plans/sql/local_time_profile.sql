@@ -1,6 +1,7 @@
 WITH iana AS (
     SELECT name FROM pg_timezone_names()
-    WHERE NOT regexp_full_match(name, 'SystemV/.*|[A-Z]{2}T') OR name IN ('CET', 'EET', 'EST', 'HST', 'MET', 'MST', 'WET')
+    WHERE NOT regexp_full_match(name, 'SystemV/.*|[A-Z]{2}T')
+       OR name IN ('CET', 'EET', 'EST', 'HST', 'MET', 'MST', 'WET')
 ),
 clocks AS (SELECT id, if(timezone IN (FROM iana), timezone, 'UTC') AS zone FROM locations)
 SELECT location_id, hour(timezone(zone, timezone('UTC', t)))::INT AS local_hour, count(*) AS n_hours,

@@ -7,6 +7,7 @@ matched AS (
     SELECT * FROM $entries JOIN (FROM locations UNION ALL BY NAME FROM created) USING (name, latitude, longitude)
     QUALIFY id = min(id) OVER (PARTITION BY site_seq)
 )
-SELECT site_seq, CASE WHEN id IS NULL THEN 'refused' WHEN site_seq = first_seq THEN 'created' ELSE 'found' END AS status,
+SELECT site_seq,
+       CASE WHEN id IS NULL THEN 'refused' WHEN site_seq = first_seq THEN 'created' ELSE 'found' END AS status,
        id AS location_id, timezone
 FROM sites LEFT JOIN matched USING (site_seq)

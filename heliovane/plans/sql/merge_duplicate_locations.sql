@@ -1,6 +1,7 @@
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT a.id AS one, b.id AS other
-    FROM locations a JOIN locations b ON b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01 WHERE $distance <= 100
+    FROM locations a JOIN locations b ON b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01
+    WHERE $distance <= 100
 ),
 reached (location_id, member) AS (
     SELECT id, id FROM locations WHERE id NOT IN (SELECT one FROM links WHERE other < one)

@@ -79,7 +79,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan that feeds costly work. A large scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * 2 * 2**20 else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -53,10 +53,13 @@ class LatestConditions(StreamJob):
 
     output_mode = "update"
 
+    _LATEST = schemas.declare(
+        location_id="long", timestamp_utc="string", seq="long", **dict.fromkeys(MEASURE_COLUMNS, "double")
+    )
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = dict(location_id="long", timestamp_utc="string", seq="long", **dict.fromkeys(MEASURE_COLUMNS, "double"))
-        self.table = Table(spark, f"{folder}/latest", schemas.declare(**columns), key=["location_id"])
+        self.table = Table(spark, f"{folder}/latest", self._LATEST, key=["location_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         measures = ", ".join(MEASURE_COLUMNS)
@@ -83,7 +86,9 @@ class HighWindEpisodes(StreamJob):
         location_id="long", start_time="string", end_time="string", n_times="long", peak_wind_ms="double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, strong: float = STRONG_WIND, lull_hours: int = LONGEST_LULL_HOURS):
+    def __init__(
+        self, spark: SparkSession, folder: str, strong: float = STRONG_WIND, lull_hours: int = LONGEST_LULL_HOURS
+    ):
         super().__init__(spark, folder)
         self.strong, self.lull_hours = strong, lull_hours
         self.strong_times = Table(spark, f"{folder}/strong_times", self._STRONG)

@@ -13,7 +13,7 @@ from heliovane.analytics.incremental import IndexSummary
 from heliovane.analytics.pooling import with_names
 from heliovane.analytics.reports import TOP_HOURS, best_hours
 from heliovane.functions import named, over, times
-from heliovane.functions.measures import RESOURCES, SOLAR, WIND
+from heliovane.functions.measures import SOLAR, WIND, Measure
 from heliovane.loading.offers import by_arrival
 from heliovane.operators.keys import present_in
 from heliovane.schemas import READING_KEY
@@ -78,15 +78,17 @@ class LiveTopHours(FirstOfferSummary):
         if not present_in(displaced, holders, READING_KEY).isEmpty():
             # An earlier offer has taken the place of a reading on a board, so the runners-up are needed again.
             entrants, holders = self.ledger.read(), holders.limit(0)
-
-        def board(measure) -> DataFrame:
-            kept = holders.where(f"measure = '{measure.label}'").selectExpr("name", *READING_KEY, f"value AS {measure.column}")
-            best = best_hours(with_names(entrants, self.locations).selectExpr(*kept.columns).union(kept), measure, self.k)
-            return best.selectExpr(f"'{measure.label}' AS measure", "name", *READING_KEY, f"{measure.column} AS value")
-
+        leaders = self._leaders(SOLAR, entrants, holders).union(self._leaders(WIND, entrants, holders))
         position = f"row_number() {over(['measure'], 'value DESC, name, timestamp_utc, location_id')} AS position"
-        boards = DataFrame.union(*map(board, RESOURCES)).selectExpr("*", position)
-        self.boards.replace(boards, mark=self.ledger.latest().number)
+        self.boards.replace(leaders.selectExpr("*", position), mark=self.ledger.latest().number)
+
+    def _leaders(self, measure: Measure, entrants: DataFrame, holders: DataFrame) -> DataFrame:
+        """The best of a board's present holders and the new readings."""
+        shown = ("name", *READING_KEY)
+        old = holders.where(f"measure = '{measure.label}'").selectExpr(*shown, "value")
+        new = with_names(entrants, self.locations).selectExpr(*shown, measure.column)
+        best = best_hours(new.union(old), measure, self.k)
+        return best.selectExpr(f"'{measure.label}' AS measure", *shown, f"{measure.column} AS value")
 
     def result(self) -> DataFrame:
         return self.boards.read()
@@ -117,12 +119,13 @@ class LiveDailySummary(FirstOfferSummary):
 
     def _refresh_days(self) -> None:
         """Recompute the days that have changed from their first offers."""
-        readings = self.ledger.read()
+        readings, day = self.ledger.read(), f"{times.DAY} AS day"
         if seen := self.daily.latest().mark:
             changed, _ = self.ledger.changes_since(seen)
-            nearby, changed = (rows.selectExpr("*", f"{times.DAY} AS date") for rows in (self.ledger.near(changed), changed))
-            readings = present_in(nearby, changed.selectExpr("location_id", "date").distinct(), ["location_id", "date"])
-        days = readings.selectExpr("*", f"{self._is_late} AS is_late").groupBy("obs_month", "location_id", *named(day=times.DAY))
+            changed_days = changed.selectExpr("location_id", day).distinct()
+            nearby = self.ledger.near(changed).selectExpr("*", day)
+            readings = present_in(nearby, changed_days, changed_days.columns).drop("day")
+        days = readings.selectExpr("*", day, f"{self._is_late} AS is_late").groupBy("obs_month", "location_id", "day")
         figures = named(
             n_on_time="count_if(NOT is_late)",
             n_late="count_if(is_late)",

@@ -70,8 +70,9 @@ def _readings(dice: random.Random) -> list[tuple]:
     rows = []
     for location in [row[0] for row in LOCATIONS if row[0] != 13] + [ORPHAN]:
         absent = {1: range(BLOCK_EDGE - 3, BLOCK_EDGE + 3), 2: range(BLOCK_EDGE - 7, BLOCK_EDGE), 5: range(20, 80)}
-        numbers = [n for n in range(HOURS) if n not in absent.get(location, ()) and (location < 6 or dice.random() < 0.9)]
-        numbers = range(HOURS) if location == 12 else numbers
+        numbers = [n for n in range(HOURS) if n not in absent.get(location, ())]
+        if location > 5 and location != 12:
+            numbers = [n for n in numbers if dice.random() < 0.9]
         rows += [(location, _text(n), *_values(dice, location, n)) for n in [*numbers, 0.5, -2000, 7200]]
         rows += [(location, text, *_values(dice, location, 0)) for text in dice.sample(MALFORMED_TIMES, 5)]
     dice.shuffle(rows)
@@ -101,7 +102,8 @@ def _sites() -> list[tuple]:
 def _body(dice: random.Random) -> str | None:
     if dice.random() < 0.25:
         broken = ['{"hourly": []}', '{"hourly": {"wind_speed_10m": ["2.5"]}}', '{"hourly": {"time": 3}}', '{"hour']
-        return dice.choice([None, "", "[]", "null", "{} trailing", "<html>Closed</html>", "{}", '{"hourly": null}', *broken])
+        no_objects = [None, "", "[]", "null", "{} trailing", "<html>Closed</html>"]
+        return dice.choice(["{}", '{"hourly": null}', *broken, *no_objects])
     numbers = [dice.choice([*range(HOURS - 6, HOURS + 6), 700, 1500]) for _ in range(dice.randrange(12))]
     hourly = {"time": [dice.choice([*MALFORMED_TIMES, None]) if dice.random() < 0.1 else _text(n) for n in numbers]}
     for variable in ("temperature_2m", "wind_speed_10m", "shortwave_radiation"):

@@ -92,9 +92,9 @@ def _is_close(a: object, b: object) -> bool:
     return a == b
 
 
-def assert_same_rows(actual, expected, ordered: bool = False) -> None:
-    """Equal rows, with doubles compared to nine digits."""
-    actual, expected = (rows_of(rows) if ordered else sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
+def assert_same_rows(actual, expected) -> None:
+    """Equal rows in any order, with doubles compared to nine digits."""
+    actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"{got} is not {wanted}"
     assert len(actual) == len(expected)

@@ -18,10 +18,11 @@ def folder(request, odd_folder):
 
 def test_quantiles_are_values_within_half_a_point_of_their_rank(spark, folder):
     hours = query(equivalent_sql("parts/hourly"), folder).to_pandas()
-    hours = hours.assign(month=hours.t.dt.year * 100 + hours.t.dt.month, solar=hours.solar_rad_wm2, wind=hours.wind_speed_ms)
+    hours = hours.rename(columns={"solar_rad_wm2": "solar", "wind_speed_ms": "wind"})
+    hours["month"] = hours.t.dt.year * 100 + hours.t.dt.month
     groups = dict(list(hours.melt("month", ["solar", "wind"]).dropna().groupby(["month", "variable"]).value))
     result = rows_of(reports.approx_resource_quantiles(spark, folder))
-    assert sorted(row[:3] for row in result) == [(*key, percent) for key in sorted(groups) for percent in (10, 50, 90, 99)]
+    assert sorted(row[:3] for row in result) == [(*key, p) for key in sorted(groups) for p in (10, 50, 90, 99)]
     for month, measure, percent, n, value in result:
         values = groups[month, measure]
         assert n == len(values) and (values == value).any()
@@ -30,8 +31,10 @@ def test_quantiles_are_values_within_half_a_point_of_their_rank(spark, folder):
 
 
 def test_feed_coverage_is_close_and_ignores_repeats(spark, folder):
-    exact = f"""SELECT coalesce(month, 0), count(*), count(DISTINCT location_id), count(DISTINCT (location_id, timestamp_utc))
-                FROM (SELECT *, replace(left(timestamp_utc, 7), '-', '')::INT AS month FROM ({equivalent_sql("parts/usable")}))
+    exact = f"""SELECT coalesce(month, 0), count(*), count(DISTINCT location_id),
+                       count(DISTINCT (location_id, timestamp_utc))
+                FROM (SELECT *, replace(left(timestamp_utc, 7), '-', '')::INT AS month
+                      FROM ({equivalent_sql("parts/usable")}))
                 GROUP BY ROLLUP (month) ORDER BY 1"""
     offers = Inputs(spark, folder).offers
     expected, actual = np.array(rows_of(query(exact, folder))), np.array(sorted(rows_of(feed_coverage(offers))))
@@ -46,7 +49,8 @@ def test_the_sample_is_repeatable_and_estimates_the_index(spark, folder, tmp_pat
                FROM (SELECT location_id AS id, solar_rad_wm2 + 100 * wind_speed_ms AS score FROM weather_hourly)
                JOIN locations USING (id) WHERE score IS NOT NULL GROUP BY 1"""
     estimates = sorted(rows_of(reports.sampled_renewable_index(spark, folder, tmp_path)))
-    for (*counts, estimate), (name, n, mean, spread) in zip(estimates, sorted(rows_of(query(exact, folder))), strict=True):
+    truths = sorted(rows_of(query(exact, folder)))
+    for (*counts, estimate), (name, n, mean, spread) in zip(estimates, truths, strict=True):
         assert counts == [name, n, min(n, 200)]
         assert abs(estimate - mean) <= 1e-6 + (n > 200) * 4 * spread / 200**0.5
 

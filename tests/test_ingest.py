@@ -22,8 +22,8 @@ def store(spark, tmp_path):
 
 def load(store, sites, answers):
     """Load answers, given as (site_seq, status, body), for sites numbered from 1."""
-    day = date(2024, 1, 1)
-    rows = [(n, site, day, day, datetime(2024, 1, 2), status, body, None) for n, (site, status, body) in enumerate(answers)]
+    day, fetched = date(2024, 1, 1), datetime(2024, 1, 2)
+    rows = [(n, site, day, day, fetched, status, body, None) for n, (site, status, body) in enumerate(answers)]
     listed = [(number, *site) for number, site in enumerate(sites, start=1)]
     return ingest(store, frame(store.spark, listed, schemas.SITES), frame(store.spark, rows, schemas.RESPONSES))
 
@@ -38,7 +38,8 @@ def test_the_first_reading_wins_within_an_answer_and_across_loads(store):
     report = load(store, [("Alpha", 10.00001, 20.0), ALPHA], [(2, 200, later), (1, 200, "{}")])
 
     assert_same_rows(winds(store), [(1, hour(0), 2.0), (1, hour(1), None), (1, hour(-9000), 9.0)])
-    assert_same_rows(store.locations.read().select("id", "latitude", "timezone"), [(1, 10.0, "UTC"), (2, 10.00001, "UTC")])
+    locations = store.locations.read().select("id", "latitude", "timezone")
+    assert_same_rows(locations, [(1, 10.0, "UTC"), (2, 10.00001, "UTC")])
     assert (report.new_locations.count(), report.new_readings.count()) == (1, 1)
 
 

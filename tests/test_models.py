@@ -71,12 +71,17 @@ def test_clusters_hold_the_locations_nearest_to_their_means(spark, folder, tmp_p
     distances = np.linalg.norm(shapes.to_numpy()[:, None] - centres, axis=2)
     assert np.allclose(distances[np.arange(len(shapes)), result.cluster], result.distance, atol=1e-9)
     assert (distances.argmin(axis=1) == result.cluster).mean() >= 0.99
-    assert np.allclose([row.shape for row in read_published(spark, tmp_path / "cluster_shapes").sort("cluster").collect()], centres)
+    published = read_published(spark, tmp_path / "cluster_shapes").sort("cluster").collect()
+    assert np.allclose([row.shape for row in published], centres)
 
 
 def test_there_are_as_many_clusters_as_distinct_shapes(spark, tmp_path):
     peaks = [3] * 40 + [9, 15]
-    rows = [(id, hour(h), None, (1 + id % 3) * (1.1 + (h == peak)), None) for id, peak in enumerate(peaks) for h in range(24)]
+    rows = [
+        (id, hour(h), None, (1 + id % 3) * (1.1 + (h == peak)), None)
+        for id, peak in enumerate(peaks)
+        for h in range(24)
+    ]
     clusters = cluster_wind_shapes(readings_frame(spark, rows), tmp_path).groupBy("cluster").count()
     assert sorted(size for _, size in rows_of(clusters)) == [1, 1, 40]
 
@@ -155,7 +160,8 @@ def test_imputation_fills_exactly_the_long_holes(spark, odd_folder):
                 SELECT location_id, measure, gap, sum(gap)::BIGINT
                 FROM (SELECT *, h - lag(h) OVER (PARTITION BY location_id, measure ORDER BY h) - 1 AS gap FROM v)
                 WHERE gap > 6 GROUP BY ALL"""
-    filled = learning.long_gap_imputation(spark, odd_folder).where("value BETWEEN -90 AND 1500").drop("value").distinct()
+    filled = learning.long_gap_imputation(spark, odd_folder).where("value BETWEEN -90 AND 1500")
+    assert filled.select("location_id", "measure", "timestamp_utc").distinct().count() == filled.count()
     assert_same_rows(filled.groupBy("location_id", "measure", "gap_hours").count(), query(holes, odd_folder))
 
 

@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 
 from heliovane.operators.keys import first_per_key
-from heliovane.operators.ordering import top_per_group, with_ids, with_preceding, with_rank
+from heliovane.operators.ordering import top_per_group, with_ids, with_rank, with_running
 from heliovane.operators.series import runs
 from heliovane.schemas import declare
 from tests.support import assert_same_rows, frame
@@ -34,8 +34,9 @@ def test_ids_follow_integers_that_doubles_cannot_tell_apart(spark):
 
 
 def test_running_maximum_crosses_ranges(spark, scores):
-    running = with_preceding(frame(spark, scores, SCORES), "best", "max", "score", order="id")
-    assert_same_rows(running.select("id", "best"), enumerate([None, *accumulate((row[2] for row in scores[:-1]), max)]))
+    running = with_running(frame(spark, scores, SCORES), "max", "score", order="id")
+    *earlier, overall = [None, *accumulate((row[2] for row in scores), max)]
+    assert_same_rows(running.select("id", "earlier", "overall"), [(*row, overall) for row in enumerate(earlier)])
 
 
 @pytest.mark.parametrize("k", [3, 1100])

@@ -8,6 +8,7 @@ from heliovane.sources.table import read_published
 from tests.support import assert_same_rows, frame, rows_of
 
 GOOD = ["{}", ' {"hourly": null}\n', '{"hourly": {"time": null, "other": 3}}', '{"Hourly": 3}', '{"elevation": NaN}']
+NO_NUMBERS = ['"2.5"', '"NaN"', '""', "true", "[1]", "Infinity"]
 BAD = [
     None,
     "",
@@ -23,7 +24,7 @@ BAD = [
     '{"hourly": []}',
     '{"hourly": ""}',
     '{"hourly": {"time": "2024-01-01T00:00"}}',
-    *(f'{{"hourly": {{"wind_speed_10m": [1, {element}]}}}}' for element in ('"2.5"', '"NaN"', '""', "true", "[1]", "Infinity")),
+    *(f'{{"hourly": {{"wind_speed_10m": [1, {element}]}}}}' for element in NO_NUMBERS),
 ]
 
 
@@ -43,8 +44,9 @@ def test_nan_becomes_null_without_shifting_values_or_touching_text(spark):
     body = r"""{"timezone": "a \" NaN", "hourly": {"time": ["NaN", null, "c", "d"], "temperature_2m": [NaN, 1, 2],
                "wind_speed_10m": [3, NaN, 4.5, 5], "shortwave_radiation": [null, NaN, NaN]}}"""
     hours = flatten(decode(responses(spark, [body])), "timezone").drop("response_id")
-    zone = 'a " NaN'
-    assert rows_of(hours) == [(0, zone, "NaN", None, 3, None), (1, zone, None, 1, None, None), (2, zone, "c", 2, 4.5, None)]
+    assert hours.first().timezone == 'a " NaN'
+    expected = [(0, "NaN", None, 3, None), (1, None, 1, None, None), (2, "c", 2, 4.5, None)]
+    assert rows_of(hours.drop("timezone")) == expected
 
 
 def test_a_very_long_body_is_decoded_whole(spark):
@@ -52,4 +54,5 @@ def test_a_very_long_body_is_decoded_whole(spark):
     numbers = "[" + "1.5," * (n - 1) + "NaN]"
     arrays = ", ".join(f'"{name}": {numbers}' for name in ("temperature_2m", "wind_speed_10m", "shortwave_radiation"))
     body = '{"hourly": {"time": [' + ",".join(['"2024-01-01T00:00"'] * n) + "], " + arrays + "}}"
-    assert flatten(decode(responses(spark, [body]))).selectExpr("count(*)", "count(wind_speed_ms)").first() == (n, n - 1)
+    hours = flatten(decode(responses(spark, [body])))
+    assert hours.selectExpr("count(*)", "count(wind_speed_ms)").first() == (n, n - 1)

@@ -59,12 +59,14 @@ def test_profiles_are_in_utc_and_in_order(tables):
 
 def test_index_uses_only_readings_with_both_resources(tables):
     assert rows_of(Reports(*tables).renewable_index()) == [("Beta", 200, 4, 600), ("Alpha", 200, 3, 500)]
-    assert rows_of(Reports(*tables).renewable_index(wind_weight=0.5)) == [("Beta", 200, 4, 202), ("Alpha", 200, 3, 201.5)]
+    lighter = Reports(*tables).renewable_index(wind_weight=0.5)
+    assert rows_of(lighter) == [("Beta", 200, 4, 202), ("Alpha", 200, 3, 201.5)]
     assert_same_rows(rankings.renewable_ranking(*tables).select("rank", "name"), [(1, "Beta"), (2, "Alpha")])
 
 
 def test_peak_is_that_of_the_means(tables):
-    assert_same_rows(profiles.peak_hour(*tables, SOLAR), [("Alpha", 19, 600.0), ("Beta", 19, 300.0), ("Delta", 19, 100.0)])
+    expected = [("Alpha", 19, 600.0), ("Beta", 19, 300.0), ("Delta", 19, 100.0)]
+    assert_same_rows(profiles.peak_hour(*tables, SOLAR), expected)
 
 
 def test_compared_profiles_leave_gaps_empty(tables):

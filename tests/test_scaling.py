@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from heliovane.operators.keys import join_figures
 from heliovane.plans.catalog import PLANS
 from heliovane.session import shared_folder
 from tests.support import assert_as_stated, sample_folder
@@ -62,11 +63,22 @@ def test_storage_need_scans_the_readings_once(cluster):
 @pytest.mark.parametrize("plan", ["site_scorecard", "load_audit", "gap_interpolation", "solar_diurnal_profile"])
 def test_results_do_not_depend_on_session_settings(spark, odd_folder, plan):
     session = spark.newSession()
-    for name, value in {"shuffle.partitions": "37", "ansi.enabled": "false", "session.timeZone": "Asia/Kathmandu"}.items():
+    settings = {"shuffle.partitions": "37", "ansi.enabled": "false", "session.timeZone": "Asia/Kathmandu"}
+    for name, value in settings.items():
         session.conf.set(f"spark.sql.{name}", value)
     assert_as_stated(PLANS[plan](session, odd_folder), plan, odd_folder)
 
 
+def test_a_hot_key_is_split_when_its_figures_are_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "20k")
+    rows = session.range(0, 100_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, -1) AS key")
+    assert "skew=true" in executed(join_figures(rows, rows.groupBy("key").count(), ["key"]))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

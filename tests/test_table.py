@@ -31,7 +31,7 @@ def test_an_unfinished_write_is_never_seen(table):
     table.append(rows(table, (1, "a", 1)))
     with pytest.raises(PySparkException):
         table.replace(table.read().selectExpr("id", "string(raise_error('stop')) AS value", "part"))
-    rows(table, (2, "written but not committed", 1)).write.parquet(f"{table.path}/commit=3", partitionBy=table.partition)
+    rows(table, (2, "never committed", 1)).write.parquet(f"{table.path}/commit=3", partitionBy=table.partition)
     table.append(rows(table, (3, "c", 2)))
     assert_same_rows(table.read(), [(1, "a", 1), (3, "c", 2)])
     assert f"{table.path}/commit=3" in table.obsolete_folders()
