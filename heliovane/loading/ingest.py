@@ -18,7 +18,7 @@ from heliovane.loading.offers import IS_USABLE, unusable
 from heliovane.loading.payloads import decode, flatten
 from heliovane.operators.keys import highest
 from heliovane.schemas import SITE_KEY
-from heliovane.session import cached, concurrently, shuffled_by
+from heliovane.session import cached, concurrently
 from heliovane.sources.store import Origin, WeatherStore
 
 ARCHIVE = Origin("archive")
@@ -84,7 +84,7 @@ class Load:
         Ids are joined to whole answers, which are dealt out evenly before they become hours, whatever their site.
         """
         ids = site_list.look_up(self._entries, self._store.locations.read()).selectExpr("site_seq", "location_id")
-        return flatten(shuffled_by(self._answers.join(ids, "site_seq"), "response_id"), "location_id")
+        return flatten(self._answers.join(ids, "site_seq").repartition("response_id"), "location_id")
 
     def _last_location_id(self) -> int:
         """Ids that only orphaned readings still use are not given out again. This load's origin has no orphans."""

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.random import Generator
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,10 +18,11 @@ CLUSTERS = 5
 # Clusters are final once no more than this share of the locations is nearer to another cluster's mean.
 STRAY_SHARE = 0.005
 
-_HOURS = range(24)
-_MEAN_SHAPE = "array(" + ", ".join(f"avg(shape[{hour}])" for hour in _HOURS) + ")"
+_POINTS_PER_CLUSTER = 20
+_RESTARTS = 50
+_MEAN_SHAPE = "array(" + ", ".join(f"avg(shape[{hour}])" for hour in range(24)) + ")"
 # Shapes that are nearer than this differ only by rounding.
-_SAME_SHAPE = 1e-12
+_SAME_SHAPE = 1e-10
 
 Centres = Sequence[Sequence[float]]
 
@@ -42,38 +44,74 @@ def cluster_wind_shapes(readings: DataFrame, folder: str, k: int = CLUSTERS, see
     if shapes.isEmpty():
         members = shapes.selectExpr("*", "0 AS cluster", "0D AS distance")
     else:
-        vectors = shapes.select(array_to_vector("shape").alias("features"))
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
-        members = _settle(shapes, np.unique(np.round(model.clusterCenters(), 12), axis=0).tolist(), k)
+        members = _settle(shapes, _starting_centres(shapes, k, seed), k)
     means = members.groupBy("cluster").agg(*named(n_locations="count(*)", shape=_MEAN_SHAPE))
     publish(means, f"{folder}/cluster_shapes")
     return members.selectExpr("location_id", "n_values", "cluster", "distance")
 
 
-def _distances(centres: Centres) -> str:
-    """The array of distances from `shape` to each centre."""
+def _starting_centres(shapes: DataFrame, k: int, seed: int) -> Centres:
+    """K-means easily sticks in a poor optimum, and restarts over all the data are dear.
+
+    So MLlib first condenses the shapes to a fixed number of weighted points, and the restarts run on those.
+    """
+    vectors = shapes.select(array_to_vector("shape").alias("features"))
+    # The default solver fails if there are fewer shapes than centres.
+    model = KMeans(k=_POINTS_PER_CLUSTER * k, seed=seed, maxIter=3, solver="row").fit(vectors)
+    points = np.round(model.clusterCenters(), 12)
+    weights = np.array(model.summary.clusterSizes[: len(points)])
+    dice = np.random.default_rng(seed)
+    tries = (_weighted_k_means(points[weights > 0], weights[weights > 0], k, dice) for _ in range(_RESTARTS))
+    return min(tries)[1]
+
+
+def _weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, dice: Generator) -> tuple[float, Centres]:
+    """The cost and the centres of one run from a k-means++ start."""
+
+    def squares(centres: Centres) -> np.ndarray:
+        return np.square(points[:, None] - np.array(centres)).sum(axis=2)
+
+    centres, odds = [], weights
+    while len(centres) < k and odds.any():
+        centres.append(points[dice.choice(len(points), p=odds / odds.sum())].tolist())
+        odds = weights * squares(centres).min(axis=1)
+    while True:
+        nearest = squares(centres).argmin(axis=1)
+        groups = (nearest == number for number in np.unique(nearest))
+        means = [np.average(points[group], axis=0, weights=weights[group]).tolist() for group in groups]
+        if (cost := weights @ squares(means).min(axis=1)) >= weights @ squares(centres).min(axis=1):
+            return cost, means
+        centres = means
+
+
+def _with_nearest(shapes: DataFrame, centres: Centres, name: str) -> DataFrame:
+    """Add the number of the nearest centre as `name`, and the distances to all centres as NAME_distances."""
     points = ", ".join("array(" + ", ".join(f"{value!r}D" for value in centre) + ")" for centre in centres)
     squares = "zip_with(shape, centre, (a, b) -> (a - b) * (a - b))"
-    return f"transform(array({points}), centre -> sqrt(aggregate({squares}, 0D, (total, term) -> total + term)))"
+    distances = f"transform(array({points}), centre -> sqrt(aggregate({squares}, 0D, (total, term) -> total + term)))"
+    nearest = f"int(array_position({name}_distances, array_min({name}_distances))) - 1"
+    return shapes.selectExpr("*", f"{distances} AS {name}_distances").selectExpr("*", f"{nearest} AS {name}")
 
 
 def _settle(shapes: DataFrame, centres: Centres, k: int) -> DataFrame:
-    """Continue from MLlib's centres until hardly any location strays and no cluster is needlessly missing.
+    """Lloyd's passes over all shapes, until hardly any location strays and no cluster is needlessly missing.
 
-    MLlib stops on the movement of the centres, and can return fewer clusters than there are distinct shapes.
+    One aggregation both judges the present clusters against their means and yields the means of the next ones.
     """
+    groups = _with_nearest(shapes, centres, "next").groupBy("next").agg(*named(mean=_MEAN_SHAPE)).collect()
+    means = [group.mean for group in sorted(groups)]
     while True:
-        measured = shapes.selectExpr("*", f"{_distances(centres)} AS to_centres")
-        members = measured.selectExpr("*", "int(array_position(to_centres, array_min(to_centres))) - 1 AS cluster")
-        means = [mean for _, mean in sorted(members.groupBy("cluster").agg(*named(mean=_MEAN_SHAPE)).collect())]
-        if len(means) == len(centres):
-            members = members.selectExpr("*", f"{_distances(means)} AS to_means")
-            members = members.selectExpr("*", "to_means[cluster] AS distance")
-            strays, farthest, outlier = members.selectExpr(
-                f"avg(int(distance > array_min(to_means) + {_SAME_SHAPE}))", "max(distance)", "max_by(shape, distance)"
-            ).first()
-            if len(means) < k and farthest > _SAME_SHAPE:
-                means.append(outlier)
-            elif strays <= STRAY_SHARE:
-                return members
-        centres = means
+        members = _with_nearest(_with_nearest(shapes, centres, "cluster"), means, "next")
+        figures = named(
+            mean=_MEAN_SHAPE,
+            size="count(*)",
+            strays="count_if(next != cluster)",
+            farthest="max(struct(array_min(next_distances) AS distance, shape))",
+        )
+        are_own_means = len(groups) == len(centres) == len(means)
+        groups = sorted(members.groupBy("next").agg(*figures).collect())
+        centres, means = means, [group.mean for group in groups]
+        if len(means) < k and (farthest := max(group.farthest for group in groups)).distance > _SAME_SHAPE:
+            means.append(farthest.shape)
+        elif are_own_means and sum(group.strays - STRAY_SHARE * group.size for group in groups) <= 0:
+            return materialize(members.selectExpr(*shapes.columns, "cluster", "next_distances[cluster] AS distance"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliovane.functions import EARLIER_ROWS, ROWS_SO_FAR, clamp, named, over, times
 from heliovane.functions.measures import Measure
 from heliovane.operators.series import BLOCK, BLOCK_HOURS, IN_OWN_BLOCK, hourly_series, in_blocks
-from heliovane.session import concurrently, shuffled_by
+from heliovane.session import concurrently
 from heliovane.sources.table import publish, read_published
 
 TEST_FROM = date(2024, 10, 1)
@@ -69,7 +69,7 @@ class ForecastModel(NamedTuple):
 def examples(readings: DataFrame, measure: Measure) -> DataFrame:
     """Each plausible value (`actual`) with what was known 24 hours before it, if that hour has a value too."""
     series = hourly_series(readings.where(measure.is_plausible), f"{measure.column} AS actual")
-    series = shuffled_by(in_blocks(series, look_back=24 * HISTORY_DAYS), *BLOCK)
+    series = in_blocks(series, look_back=24 * HISTORY_DAYS)
     in_order, same_hour = over(BLOCK, "hour_no", ROWS_SO_FAR), over([*BLOCK, "hour"], "hour_no", EARLIER_ROWS)
 
     def fading_mean(hours: int, window: str) -> str:

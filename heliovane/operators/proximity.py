@@ -4,22 +4,22 @@ Both sides carry the columns x, y and z. *Probes* ask, and *targets* are found.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 
 from heliovane.functions import geo, named
 from heliovane.functions.geo import AXES
-from heliovane.operators.keys import absent_from
+from heliovane.operators.keys import absent_from, join_figures, present_in
 from heliovane.operators.ordering import top_per_group
-from heliovane.session import materialize
+from heliovane.session import materialize, spread
 
 # A cell with more targets than this is searched through its subdivisions instead of point by point.
-CROWD = 48
-_SPLITS_PER_AXIS = 4
+CROWD = 128
+_SPLITS_PER_AXIS = 8
 
 _PROBE = ("probe", "probe_x", "probe_y", "probe_z")
-_CELL = ["cell", "layer"]
 _CONTEST = ["probe", "layer"]
 
 # Aggregates for the bounding box of a set of points, and a probe's squared chords to a point and to such a box.
@@ -81,55 +81,67 @@ def best_within(
 
     Returns `probe`, `layer`, `target`, `distance_m` and `position` from 1.
 
-    Crowds are searched by branch and bound. A crowded cell shows only its leader, the target that comes first
-    by priority. A probe enters the cell's subdivisions only if that priority, at the distance of the cell's
-    bounding box, could beat what the probe has found. So a probe meets a bounded number of targets per cell,
-    and a million copies of one place are never paired with each other.
+    Where no cell is crowded, probes simply meet the few targets of their cells. Otherwise the search is by branch
+    and bound, so a million copies or near copies of one place are never paired with each other.
     """
-    visits, members, found = _visits(probes, radius_m), _in_cells(targets, radius_m), None
+    members = _in_cells(targets, radius_m)
 
-    def best_with(shown: DataFrame) -> DataFrame:
-        met = in_reach(visits.join(shown, "cell").where(allowed), radius_m)
-        met = met.selectExpr(*_CONTEST, "target", "distance_m", f"{cost} AS cost")
-        return top_per_group(met if found is None else met.unionByName(found.drop("position")), _CONTEST, "cost", k)
+    def scored(met: DataFrame) -> DataFrame:
+        return in_reach(met.where(allowed), radius_m).selectExpr(*_CONTEST, "target", "distance_m", f"{cost} AS cost")
 
-    while not members.groupBy(*_CELL).count().where(f"count > {CROWD}").isEmpty():
-        crowds = materialize(_crowds(members))
-        shown = absent_from(members, crowds, _CELL).unionByName(crowds.selectExpr(*members.columns))
-        found = materialize(best_with(shown))
+    def best(candidates: list[DataFrame]) -> DataFrame:
+        return top_per_group(reduce(DataFrame.union, candidates), _CONTEST, "cost", k)
 
+    if members.groupBy("cell", "layer").count().where(f"count > {CROWD}").isEmpty():
+        return best([scored(_visits(probes, radius_m).join(members, "cell"))]).drop("cost")
+
+    # Of the targets on one very spot, only the first k can win anything.
+    members = top_per_group(members, ["layer", *AXES], "priority, target", k)
+    visits, candidates = _visits(spread(probes), radius_m), []
+    while True:
+        members = materialize(_subdivide(members))
+        cells = materialize(_summaries(members))
+
+        # Each part of a visited cell first shows only its leader, the target that comes first by priority.
+        met = visits.selectExpr(*_PROBE, "cell AS parent").join(cells, "parent").where(allowed)
+        found = materialize(best([*candidates, scored(met)]))
+
+        # A probe enters a part if the leader's priority, at the distance of the part's box, beats what it has found.
         to_beat = found.where(f"position = {k}").selectExpr(*_CONTEST, "cost AS to_beat")
-        reached = in_reach(visits.join(crowds, "cell").where(allowed), radius_m, TO_NEAR_SIDE)
-        promising = reached.join(to_beat, _CONTEST, "left").where(f"to_beat IS NULL OR {cost} < to_beat")
-        entered = materialize(promising.selectExpr(*_PROBE, *_CELL))
-        if entered.isEmpty():
-            return found.drop("cost")
-
-        divided = materialize(_subdivide(members, crowds.join(entered, _CELL, "left_semi")))
-        parts = divided.selectExpr(*_CELL, "part").distinct()
-        visits = entered.join(parts, _CELL).selectExpr(*_PROBE, "part AS cell")
-        members = divided.drop("cell").withColumnRenamed("part", "cell")
-    return best_with(members).drop("cost")
-
-
-def _crowds(members: DataFrame) -> DataFrame:
-    """Each crowded cell with its bounding box and the columns of its leader."""
-    cells = members.groupBy(*_CELL).agg(
-        *named(size="count(*)", leader="min(struct(priority, target, x, y, z))", **BOUNDING_BOX)
+        hopes = in_reach(met.where("size > 1"), radius_m, TO_NEAR_SIDE).join(to_beat, _CONTEST, "left")
+        entered = hopes.where(f"to_beat IS NULL OR {cost} < to_beat").selectExpr(*_PROBE, "cell", "size")
+
+        # There it meets the other targets if they are few. A part that is still crowded is divided again.
+        followers = absent_from(members, cells, ["target"])
+        last_level = cells.where(f"size > {CROWD}").isEmpty()
+        entered = entered if last_level else materialize(entered)
+        candidates = [found.drop("position"), scored(entered.where(f"size <= {CROWD}").join(followers, "cell"))]
+        visits = entered.where(f"size > {CROWD}")
+        if last_level or visits.isEmpty():
+            return best(candidates).drop("cost")
+        members = present_in(followers, visits.selectExpr("cell").distinct(), ["cell"])
+
+
+def _subdivide(members: DataFrame) -> DataFrame:
+    """Move the members to parts of their cell, which becomes their `parent`. A cell that is not crowded stays whole.
+
+    Cells are cut at quantiles along each axis, so parts shrink at a steady rate however lumpy the crowd is.
+    """
+    shares = ", ".join(f"{part / _SPLITS_PER_AXIS}D" for part in range(1, _SPLITS_PER_AXIS))
+    cuts = {f"cuts_{axis}": f"percentile_approx({axis}, array({shares}), 100)" for axis in AXES}
+    crowds = members.groupBy("cell", "layer").agg(*named(size="count(*)", **cuts)).where(f"size > {CROWD}")
+    slabs = ", ".join(f"coalesce(aggregate(cuts_{a}, 0L, (n, cut) -> n + bigint(sign({a} - cut))), 0)" for a in AXES)
+    return join_figures(members, crowds, ["cell", "layer"], "left").selectExpr(
+        "cell AS parent", f"concat(cell, array(layer, {slabs})) AS cell", "layer", "priority", "target", *AXES
     )
-    return cells.where(f"size > {CROWD}").selectExpr(*_CELL, "leader.*", *BOUNDING_BOX)
 
 
-def _subdivide(members: DataFrame, crowds: DataFrame) -> DataFrame:
-    """The members of crowded cells, less the leaders, each with the `part` of the bounding box that holds it."""
-    extent = "greatest(" + ", ".join(f"max_{axis} - min_{axis}" for axis in AXES) + ")"
-    steps = ", ".join(
-        f"least(floor(try_divide({_SPLITS_PER_AXIS} * ({axis} - min_{axis}), {extent})), {_SPLITS_PER_AXIS - 1})"
-        for axis in AXES
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each cell with its `size`, its bounding box and the columns of its leader."""
+    cells = members.groupBy("parent", "cell", "layer").agg(
+        *named(size="count(*)", leader="min(struct(priority, target, x, y, z))", **BOUNDING_BOX)
     )
-    boxes = crowds.selectExpr(*_CELL, "target AS leader", *BOUNDING_BOX)
-    followers = members.join(boxes, _CELL).where("target != leader")
-    return followers.selectExpr(*members.columns, f"concat(cell, array(layer, {steps})) AS part")
+    return cells.selectExpr("parent", "cell", "layer", "size", "leader.*", *BOUNDING_BOX)
 
 
 def nearest(probes: DataFrame, targets: DataFrame, radius_m: int, k: int) -> DataFrame:

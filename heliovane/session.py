@@ -97,8 +97,3 @@ def shuffle_width(spark: SparkSession) -> int:
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`, which for a plain scan is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def shuffled_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle at full width, ahead of work that is costly for its bytes. Spark would merge partitions by size."""
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys)

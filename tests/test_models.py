@@ -75,15 +75,16 @@ def test_clusters_hold_the_locations_nearest_to_their_means(spark, folder, tmp_p
     assert np.allclose([row.shape for row in published], centres)
 
 
-def test_there_are_as_many_clusters_as_distinct_shapes(spark, tmp_path):
-    peaks = [3] * 40 + [9, 15]
+@pytest.mark.parametrize("alike", [1, 40])
+def test_there_are_as_many_clusters_as_distinct_shapes(spark, tmp_path, alike):
+    peaks = [3] * alike + [9, 15]
     rows = [
         (id, hour(h), None, (1 + id % 3) * (1.1 + (h == peak)), None)
         for id, peak in enumerate(peaks)
         for h in range(24)
     ]
     clusters = cluster_wind_shapes(readings_frame(spark, rows), tmp_path).groupBy("cluster").count()
-    assert sorted(size for _, size in rows_of(clusters)) == [1, 1, 40]
+    assert sorted(size for _, size in rows_of(clusters)) == [1, 1, alike]
 
 
 def test_typical_days_are_medoids_of_their_nearest_days(spark, folder, tmp_path):
