@@ -42,7 +42,7 @@ def merge_corrections(store: WeatherStore, offers: DataFrame) -> DataFrame:
     """
     table, offers = store.create().readings, usable(offers)
     this_merge = f"merge_{table.latest().number + 1}_"
-    near, rest = table.split(offers)
+    near, rest = table.split_months(offers)
 
     differs = " OR ".join(f"coalesce(latest_{name}, {name}) IS DISTINCT FROM {name}" for name in MEASURE_COLUMNS)
     action = f"CASE WHEN origin IS NULL THEN 'inserted' WHEN {differs} THEN 'updated' END"

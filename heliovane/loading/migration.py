@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from heliovane.functions import named, times
 from heliovane.functions.measures import MEASURE_COLUMNS, MEASURES
 from heliovane.loading.offers import IS_USABLE, unusable
-from heliovane.operators.keys import absent_from
+from heliovane.operators.keys import absent_from, present_in
+from heliovane.schemas import SITE_KEY
 from heliovane.session import concurrently
 from heliovane.sources.store import Origin, WeatherStore
 
@@ -17,8 +18,12 @@ def _with_lineage(rows: DataFrame) -> DataFrame:
 
 
 def copy_locations(store: WeatherStore, locations: DataFrame) -> WeatherStore:
-    """Add the locations whose id is not stored yet, with their ids unchanged."""
-    store.locations.append(_with_lineage(absent_from(locations, store.locations.read(), ["id"])))
+    """Add the locations that are not stored yet, with their ids unchanged. An id that means another site raises."""
+    stored = store.locations.read()
+    new = absent_from(locations, stored, ["id", *SITE_KEY])
+    if clash := present_in(new, stored, ["id"]).first():
+        raise ValueError(f"The store uses id {clash.id} for another site than {clash.name!r}.")
+    store.locations.append(_with_lineage(new))
     return store
 
 
@@ -30,16 +35,15 @@ def copy_readings(store: WeatherStore, readings: DataFrame) -> WeatherStore:
 
 def copy_tables(store: WeatherStore, locations: DataFrame, readings: DataFrame) -> WeatherStore:
     """Make the store a faithful copy of both tables."""
-    store.create()
-    concurrently(store.spark, lambda: copy_locations(store, locations), lambda: copy_readings(store, readings))
-    return store
+    return copy_readings(copy_locations(store.create(), locations), readings)
 
 
 def import_tables(store: WeatherStore, locations: DataFrame, readings: DataFrame) -> WeatherStore:
     """Like `copy_tables`, but readings without a real time go to the quarantine `malformed_readings`."""
+    copy_locations(store.create(), locations)
     concurrently(
         store.spark,
-        lambda: copy_tables(store, locations, readings.where(IS_USABLE)),
+        lambda: copy_readings(store, readings.where(IS_USABLE)),
         lambda: store.set_aside("malformed_readings", unusable(readings)),
     )
     return store

@@ -17,6 +17,8 @@ from heliovane.operators.series import hourly_series
 from heliovane.session import concurrently, stage
 from heliovane.sources.table import publish
 
+# A longer silence is no outage but the end of one record, with another one after it.
+LONGEST_OUTAGE_HOURS = 366 * 24
 AREA_WIDTHS_KM = (100, 450)
 # Normals are means over periods of this many days, blended with the periods before and after by these weights.
 PERIOD_DAYS = 15
@@ -54,7 +56,7 @@ def outage_hours(series: DataFrame, longer_than: int = LONGEST_SHORT_HOLE) -> Da
     holes = linked.selectExpr(
         "location_id", per_measure(MEASURES, before=lambda m: f"before_{m.label}", after=lambda m: f"min_{m.label}")
     )
-    return holes.where(f"after - before - 1 > {longer_than}").selectExpr(
+    return holes.where(f"after - before - 1 BETWEEN {longer_than + 1} AND {LONGEST_OUTAGE_HOURS}").selectExpr(
         "location_id",
         "measure",
         "after - before - 1 AS gap_hours",

@@ -123,8 +123,8 @@ class LiveDailySummary(FirstOfferSummary):
         if seen := self.daily.latest().mark:
             changed, _ = self.ledger.changes_since(seen)
             changed_days = changed.selectExpr("location_id", day).distinct()
-            nearby = self.ledger.near(changed).selectExpr("*", day)
-            readings = present_in(nearby, changed_days, changed_days.columns).drop("day")
+            nearby, _ = self.ledger.split_months(changed)
+            readings = present_in(nearby.selectExpr("*", day), changed_days, changed_days.columns).drop("day")
         days = readings.selectExpr("*", day, f"{self._is_late} AS is_late").groupBy("obs_month", "location_id", "day")
         figures = named(
             n_on_time="count_if(NOT is_late)",

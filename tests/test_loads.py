@@ -6,7 +6,7 @@ import pytest
 
 from heliovane import schemas
 from heliovane.loading.corrections import merge_corrections
-from heliovane.loading.migration import copy_readings
+from heliovane.loading.migration import copy_locations, copy_readings
 from heliovane.loading.offers import load_offers
 from heliovane.plans.catalog import PLANS
 from heliovane.sources import store as store_module
@@ -15,7 +15,13 @@ from heliovane.sources.store import WeatherStore
 from heliovane.sources.table import read_published
 from tests.support import assert_as_stated, assert_same_rows, frame, hour, readings_frame, rows_of, stated_result
 
-JUNE = 4000
+STORED = [
+    (1, hour(0), 1.0, None, 1.0),
+    (1, "2024-01-20T00:00", 2.0, 2.0, 2.0),
+    (1, "2024-06-01T00:00", 3.0, 3.0, 3.0),
+    (2, hour(0), 4.0, 4.0, 4.0),
+    (2, "junk", 5.0, 5.0, 5.0),
+]
 
 
 @pytest.fixture(params=[0, 1000], ids=["huge batch", "small batch"])
@@ -23,8 +29,7 @@ def large_store(request, spark, tmp_path, monkeypatch):
     """A store that is treated as too large to read whole."""
     monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(store_module, "BROADCAST_FOOTPRINT_ROWS", request.param)
-    stored = [(1, hour(0), 1.0, None, 1.0), (1, hour(JUNE), 2.0, 2.0, 2.0), (2, hour(0), 3.0, 3.0, 3.0)]
-    return copy_readings(WeatherStore(spark, tmp_path), readings_frame(spark, [*stored, (2, "junk", 4.0, 4.0, 4.0)]))
+    return copy_readings(WeatherStore(spark, tmp_path), readings_frame(spark, STORED))
 
 
 def offers(spark):
@@ -36,13 +41,23 @@ def contents(store):
     return store.readings.read().select(*schemas.READINGS.names[1:])
 
 
-def test_a_load_reads_only_the_months_on_offer(spark, large_store):
+def test_a_load_reads_only_the_times_on_offer(spark, large_store):
     before = rows_of(contents(large_store))
-    assert {row.obs_month for row in large_store.readings.near(offers(spark)).collect()} == {202401}
+    assert {row.timestamp_utc for row in large_store.readings.near(offers(spark)).collect()} == {hour(0)}
     assert load_offers(large_store, offers(spark)).count() == 1
     assert_same_rows(contents(large_store), [*before, (1, hour(1), None, None, None)])
 
 
+def test_copying_again_adds_nothing_not_even_malformed_times(spark, large_store):
+    assert_same_rows(contents(copy_readings(large_store, readings_frame(spark, STORED))), STORED)
+
+
+def test_an_import_refuses_an_id_that_means_another_site(spark, tmp_path):
+    store = copy_locations(WeatherStore(spark, tmp_path), frame(spark, [(1, "A", 1.0, 1.0, "UTC")], schemas.LOCATIONS))
+    with pytest.raises(ValueError, match="id 1 for another site"):
+        copy_locations(store, frame(spark, [(1, "B", 1.0, 1.0, "UTC")], schemas.LOCATIONS))
+
+
 def test_a_merge_rewrites_only_the_months_on_offer_and_keeps_their_other_rows(spark, large_store, tmp_path):
     untouched = rows_of(contents(large_store).where(f"location_id != 1 OR timestamp_utc != '{hour(0)}'"))
     changes = merge_corrections(large_store, offers(spark))

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from heliovane.loading.migration import copy_readings
 from heliovane.plans import equivalent_sql
+from heliovane.plans.streams import stream_fetch_health
 from heliovane.sources.files import Folder
 from heliovane.sources.inputs import Inputs, read_stream
 from heliovane.sources.store import WeatherStore
@@ -50,6 +51,7 @@ def stop_after_commit_to(table: str, monkeypatch) -> None:
 
 @pytest.mark.parametrize("plan", JOBS)
 def test_batches_order_and_stops_do_not_matter(spark, odd_folder, tmp_path, monkeypatch, plan):
+    monkeypatch.setattr("heliovane.sources.store.SMALL_TABLE_BYTES", 0)
     source, fragile_table, make_job = JOBS[plan]
     rows, landing = pq.read_table(f"{odd_folder}/{source}.parquet"), tmp_path / "landing"
     landing.mkdir()
@@ -70,5 +72,14 @@ def test_batches_order_and_stops_do_not_matter(spark, odd_folder, tmp_path, monk
                    WHERE received_at > try_strptime(timestamp_utc, '%Y-%m-%dT%H:%M') + INTERVAL 7 DAY"""
         assert_same_rows(job.late_readings().select("arrival"), query(late, odd_folder))
     if isinstance(job, OfferLoader):
-        rejected = job.store.quarantine("rejected_offers").read().drop("received_at")
+        rejected = job.store.quarantine("rejected_offers").read()
         assert_same_rows(rejected.select("seq"), stated_result("reading_rejects", odd_folder).select(["seq"]))
+
+
+def test_a_plan_resumes_on_a_table_that_is_a_growing_folder(spark, odd_folder, tmp_path):
+    calls, table = pq.read_table(f"{odd_folder}/archive_responses.parquet"), tmp_path / "archive_responses.parquet"
+    table.mkdir()
+    for name, part in {"early": calls[:50], "late": calls[50:]}.items():
+        pq.write_table(part, table / f"{name}.parquet")
+        health = stream_fetch_health(spark, tmp_path, tmp_path / "out")
+    assert_as_stated(health, "stream_fetch_health", odd_folder)
