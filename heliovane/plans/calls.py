@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliovane.functions.measures import SOLAR, WIND
 from heliovane.loading import payloads, planning
+from heliovane.loading.ingest import ingest, location_account
 from heliovane.loading.sites import screen_site_list
 from heliovane.schemas import REQUEST_KEY
 from heliovane.session import work_folder
-from heliovane.sources.archive import fetch, recorded_archive, remote_archive
+from heliovane.sources.archive import fetch, remote_archive, replay
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.store import WeatherStore
 from heliovane.sources.table import Table
@@ -46,9 +48,7 @@ def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send the logged requests to a replay of the archive, save the answers and show how each call ended."""
-    recorded = Inputs(spark, data_dir).responses
-    requests = recorded.selectExpr(*REQUEST_KEY).distinct()
-    return _outcomes(fetch(requests, recorded_archive(recorded), _call_log(spark, out_dir)))
+    return _outcomes(replay(Inputs(spark, data_dir).responses, _call_log(spark, out_dir)))
 
 
 def archive_fetch_live(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,6 +57,13 @@ def archive_fetch_live(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _outcomes(fetch(requests, remote_archive(), _call_log(spark, out_dir)))
 
 
+def fetch_and_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole way against a replay of the archive: call, save the answers, load them, and show each location."""
+    tables, store = Inputs(spark, data_dir), WeatherStore(spark, work_folder(spark, out_dir))
+    ingest(store, tables.sites, replay(tables.responses, store.call_log))
+    return location_account(store).selectExpr("id AS location_id", "name", "n_obs", SOLAR.mean, WIND.mean)
+
+
 def payload_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether each saved answer can be loaded, with its timezone and array lengths. Bad bodies are quarantined."""
     return payloads.inspect_responses(Inputs(spark, data_dir).responses, f"{work_folder(spark, out_dir)}/bad_bodies")

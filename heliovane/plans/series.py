@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovane.analytics import energy, quality, variability
+from heliovane.analytics import conventions, energy, quality, variability
 from heliovane.session import work_folder
 from heliovane.sources.inputs import Inputs, stored_tables
 from heliovane.sources.table import publish
@@ -28,6 +28,16 @@ def reading_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_flags(Inputs(spark, data_dir).readings)
 
 
+def solar_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each location's solar day is from where UTC times would put it."""
+    return conventions.solar_clock_check(*stored_tables(spark, data_dir))
+
+
+def wind_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each location's wind compares with its area's, to spot records in another unit."""
+    return conventions.wind_unit_check(*stored_tables(spark, data_dir))
+
+
 def daily_resource_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish temperature, wind and solar energy per location and day."""
     return publish(energy.daily_summary(Inputs(spark, data_dir).readings), f"{work_folder(spark, out_dir)}/daily")

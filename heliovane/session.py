@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression takes longer than many a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a streamed load generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

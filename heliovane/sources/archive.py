@@ -84,16 +84,23 @@ def fetch(
     """Send every request once, append answers and failures to the call log, and return them as saved.
 
     A failed call is logged and stops nothing. At most `tasks` times the archive's `threads_per_task` calls are
-    under way at a time. The calls of a lost task are sent again, but logged once.
+    under way at a time. The calls of a lost task are sent again, but logged once. Answers are numbered in the order
+    of the site list and the dates, however fast they come, so that timing never decides which reading wins.
     """
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     prepared = archive.prepare(requests) if archive.prepare else requests
     send = partial(_send_all, archive.connect, archive.threads_per_task, timeout)
-    answers = prepared.repartition(tasks, *REQUEST_KEY).mapInArrow(send, _ANSWERS)
+    in_order = prepared.repartitionByRange(tasks, *REQUEST_KEY).sortWithinPartitions(*REQUEST_KEY)
+    answers = in_order.mapInArrow(send, _ANSWERS)
     first_id = highest(log.read(), "response_id") + 1
     return log.append(answers.selectExpr("*", f"{first_id}L + monotonically_increasing_id() AS response_id"))
 
 
+def replay(responses: DataFrame, log: Table) -> DataFrame:
+    """`fetch` each distinct request of an earlier call log from the `recorded_archive` of that log."""
+    return fetch(responses.selectExpr(*REQUEST_KEY).distinct(), recorded_archive(responses), log)
+
+
 def _send_all(
     connect: Callable[[], Call], threads: int, timeout: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

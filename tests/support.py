@@ -3,7 +3,9 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +35,20 @@ def sample_folder(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
+@contextmanager
+def started_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[Callable]:
+    """For a module's fixture: start `work` for the parameters of all selected tests that use it, a few at a time.
+
+    One small Spark job alone leaves most cores idle. Yields a function from the parameters to the outcome.
+    """
+    users = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in users if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    outcomes = {frozenset(case.items()): pool.submit(work, **case) for case in cases}
+    yield lambda **case: outcomes[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def hour(number: float, start: datetime = datetime(2024, 1, 1)) -> str:
     """The time text of an hour, counted from `start`."""
     return (start + timedelta(hours=number)).isoformat(timespec="minutes")

@@ -1,12 +1,10 @@
 """Every plan that SQL can state gives that result, on the sample tables and on tables of awkward cases."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from heliovane.plans import plans_with_sql
 from heliovane.plans.catalog import PLANS
-from tests.support import assert_as_stated, sample_folder
+from tests.support import assert_as_stated, sample_folder, started_ahead
 
 
 @pytest.fixture(scope="module")
@@ -15,19 +13,12 @@ def folders(odd_folder):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected plans, started ahead a few at a time, since one alone leaves most cores idle."""
-
-    def run(plan, tables):
-        return PLANS[plan](spark, folders[tables]).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["plan"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+def result_of(request, spark, folders):
+    with started_ahead(request, lambda plan, tables: PLANS[plan](spark, folders[tables]).toArrow()) as result:
+        yield result
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("plan", plans_with_sql())
-def test_plan_gives_the_stated_result(results, folders, plan, tables):
-    assert_as_stated(results[plan, tables].result(), plan, folders[tables])
+def test_plan_gives_the_stated_result(result_of, folders, plan, tables):
+    assert_as_stated(result_of(plan=plan, tables=tables), plan, folders[tables])

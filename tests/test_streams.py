@@ -1,7 +1,5 @@
 """Streams give the stated result when their input comes in shuffled batches and they are stopped at a bad moment."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +13,7 @@ from heliovane.sources.store import WeatherStore
 from heliovane.streaming.loads import OfferLoader, ResponseLoader
 from heliovane.streaming.monitors import FetchHealth, HighWindEpisodes, LatestConditions
 from heliovane.streaming.summaries import LiveDailySummary, LiveIndex, LiveTopHours
-from tests.support import TABLES, assert_as_stated, assert_same_rows, query, stated_result
+from tests.support import TABLES, assert_as_stated, assert_same_rows, query, started_ahead, stated_result
 
 # Per plan: the streamed table, a table of the job at whose commit it is stopped, and how to make the job.
 JOBS = {
@@ -38,34 +36,50 @@ JOBS = {
 }
 
 
-def stop_after_commit_to(table: str, monkeypatch) -> None:
-    create = Folder.create
+@pytest.fixture(scope="module")
+def stops():
+    """The paths of tables whose next commit is the last thing that their job does before it fails."""
+    pending, create = set(), Folder.create
 
     def create_and_stop(folder, name, text=""):
         create(folder, name, text)
-        if Path(folder.path).name == table:
+        if folder.path in pending:
+            pending.remove(folder.path)
             raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(Folder, "create", create_and_stop)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create", create_and_stop)
+        patch.setattr("heliovane.sources.store.SMALL_TABLE_BYTES", 0)
+        yield pending
+
+
+@pytest.fixture(scope="module")
+def finished_job(request, spark, odd_folder, tmp_path_factory, stops):
+    def run(plan):
+        source, fragile_table, make_job = JOBS[plan]
+        rows = pq.read_table(f"{odd_folder}/{source}.parquet")
+        landing, out = (tmp_path_factory.mktemp(f"{plan}_{part}") for part in ("landing", "out"))
+        job = make_job(Inputs(spark, odd_folder), out)
+
+        def deliver(third: int):
+            pq.write_table(rows.take(list(range(third, rows.num_rows, 3))), landing / f"{third}.parquet")
+            return job.catch_up(read_stream(spark, str(landing), TABLES[source], files_per_batch=1))
+
+        assert not deliver(0).isEmpty()
+        stops.add(f"{out}/{fragile_table}")
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            deliver(1)
+        deliver(2)
+        return job
+
+    with started_ahead(request, run) as job:
+        yield job
 
 
 @pytest.mark.parametrize("plan", JOBS)
-def test_batches_order_and_stops_do_not_matter(spark, odd_folder, tmp_path, monkeypatch, plan):
-    monkeypatch.setattr("heliovane.sources.store.SMALL_TABLE_BYTES", 0)
-    source, fragile_table, make_job = JOBS[plan]
-    rows, landing = pq.read_table(f"{odd_folder}/{source}.parquet"), tmp_path / "landing"
-    landing.mkdir()
-    job = make_job(Inputs(spark, odd_folder), tmp_path / "out")
-
-    def deliver(third: int):
-        pq.write_table(rows.take(list(range(third, rows.num_rows, 3))), landing / f"{third}.parquet")
-        return job.catch_up(read_stream(spark, str(landing), TABLES[source], files_per_batch=1))
-
-    assert not deliver(0).isEmpty()
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        stop_after_commit_to(fragile_table, patch)
-        deliver(1)
-    assert_as_stated(deliver(2).select(stated_result(plan, odd_folder).column_names), plan, odd_folder)
+def test_batches_order_and_stops_do_not_matter(finished_job, odd_folder, plan):
+    job = finished_job(plan=plan)
+    assert_as_stated(job.result().select(stated_result(plan, odd_folder).column_names), plan, odd_folder)
 
     if isinstance(job, LiveDailySummary):
         late = f"""SELECT seq FROM ({equivalent_sql("parts/first_offers")})
