@@ -17,8 +17,8 @@ def named(**expressions: str) -> list[Column]:
 
 def over(partition: Iterable[str], order: str = "", frame: str = "") -> str:
     """The OVER clause of a window function."""
-    keys = ", ".join(partition)
-    return f"OVER ({keys and f'PARTITION BY {keys}'} {order and f'ORDER BY {order}'} {frame})"
+    ordering = f"ORDER BY {order}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(partition)} {ordering} {frame})"
 
 
 def comparable(value: str) -> str:

@@ -46,10 +46,10 @@ class Load:
 
     def register_locations(self) -> DataFrame:
         """Register each new site that has a counted answer, with the timezone of its first one."""
-        counted = self._answers.where("status = 'ok'").join(self._entries, "site_seq")
-        wanted = counted.groupBy(*SITE_KEY).agg(
-            *named(site_seq="min(site_seq)", arrival="min(response_id)", timezone="min_by(timezone, response_id)")
-        )
+        first = named(arrival="min(arrival)", timezone="min_by(timezone, arrival)")
+        good = self._answers.where("status = 'ok'").withColumnRenamed("response_id", "arrival")
+        answered = good.groupBy("site_seq").agg(*first).join(self._entries, "site_seq")
+        wanted = answered.groupBy(*SITE_KEY).agg(*named(site_seq="min(site_seq)"), *first)
         return site_list.register(self._store, wanted, self._origin, self._last_location_id)
 
     def months(self) -> list[int]:

@@ -1,7 +1,7 @@
 """Ranks, row numbers and running totals over a whole table, without sorting it in one task.
 
 The order is cut at quantiles into as many ranges as the cluster has shuffle partitions. Each range is
-handled by its own window, and receives the total of all earlier ranges from a table of range totals.
+handled by its own window, and then receives the total of all earlier ranges.
 """
 
 import math
@@ -32,14 +32,25 @@ def _in_ranges(rows: DataFrame, order: str, cuts: Sequence[float]) -> DataFrame:
     keyed = rows.selectExpr("*", f"double({order}) + 0D AS _order")
     ranged = Bucketizer(splits=edges, inputCol="_order", outputCol="_range", handleInvalid="keep").transform(keyed)
     on_cut = f"_order IN ({', '.join(f'{cut!r}D' for cut in sorted(cuts))})"
-    return ranged.selectExpr(*rows.columns, "coalesce(int(_range), -1) AS _range", f"{on_cut} AS _on_cut")
+    return ranged.selectExpr(*rows.columns, "int(_range) AS _range", f"{on_cut} AS _on_cut")
 
 
-def _carry(ranged: DataFrame, by: Sequence[str], aggregate: str, value: str) -> DataFrame:
-    """Per group and range, `aggregate(value)` over the earlier ranges and over all. Windows hold a row per range."""
-    totals = ranged.groupBy(*by, "_range").agg(*named(_total=f"{aggregate}({value})"))
-    earlier, overall = (f"{aggregate}(_total) {over(by, '_range', frame)}" for frame in (EARLIER_ROWS, ALL_ROWS))
-    return totals.selectExpr(*by, "_range", f"{earlier} AS _carry", f"{overall} AS overall")
+def _with_carry(rows: DataFrame, by: Sequence[str], aggregate: str, value: str) -> DataFrame:
+    """Add `aggregate(value)` over the group's earlier ranges as `_carry`, and over all its ranges as `overall`."""
+    totals = rows.groupBy(*by, "_range").agg(*named(total=f"{aggregate}({value})"))
+    if by:
+        earlier, overall = (f"{aggregate}(total) {over(by, '_range', frame)}" for frame in (EARLIER_ROWS, ALL_ROWS))
+        carries = totals.selectExpr(*by, "_range", f"{earlier} AS _carry", f"{overall} AS overall")
+        return rows.join(carries, [*by, "_range"])
+
+    # Without groups there is just one total per range, few enough to go into the plan as literals.
+    of_range, running = dict(totals.collect()), [None]
+    for number in range(max(of_range, default=0) + 1):
+        known = [total for total in (running[-1], of_range.get(number)) if total is not None]
+        running.append({"sum": sum, "max": max}[aggregate](known) if known else None)
+    literals = ", ".join("NULL" if total is None else f"'{total!r}'" for total in running)
+    carries = f"CAST(array({literals}) AS ARRAY<{dict(totals.dtypes)['total']}>)"
+    return rows.selectExpr("*", f"{carries}[_range] AS _carry", f"element_at({carries}, -1) AS overall")
 
 
 def with_running(
@@ -47,14 +58,13 @@ def with_running(
 ) -> DataFrame:
     """Add the 'sum' or 'max' of `value` over the group's rows that come `earlier` by `order`, and `overall`.
 
-    `order` is numeric and unique within a group. The first row gets an earlier sum of 0 and a null maximum.
+    `order` is a number, unique within a group. The first row gets an earlier sum of 0 and a null maximum.
     `rows` are read up to three times, so materialize them if they are costly.
     """
     combined = {"sum": "coalesce(_carry, 0) + coalesce(_local, 0)", "max": "greatest(_carry, _local)"}[aggregate]
     ranged = _in_ranges(rows, order, cuts or cut_points(rows, order))
     local = ranged.selectExpr("*", f"{aggregate}({value}) {over([*by, '_range'], order, EARLIER_ROWS)} AS _local")
-    joined = local.join(_carry(ranged, by, aggregate, value), [*by, "_range"])
-    return joined.selectExpr(*rows.columns, f"{combined} AS earlier", "overall")
+    return _with_carry(local, by, aggregate, value).selectExpr(*rows.columns, f"{combined} AS earlier", "overall")
 
 
 def with_ids(rows: DataFrame, order: str, after: int = 0, cuts: Sequence[float] = ()) -> DataFrame:
@@ -73,8 +83,7 @@ def with_rank(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     ranged = _in_ranges(rows, order, cut_points(rows, order))
     salt = f"IF(_on_cut, pmod(hash({', '.join(rows.columns)}), {shuffle_width(rows.sparkSession)}), 0)"
     local = ranged.selectExpr("*", f"rank() {over([*by, '_range', salt], order)} AS _local")
-    joined = local.join(_carry(ranged, by, "sum", "1L"), [*by, "_range"])
-    return joined.selectExpr("int(coalesce(_carry, 0) + _local) AS rank", *rows.columns)
+    return _with_carry(local, by, "sum", "1L").selectExpr("int(coalesce(_carry, 0) + _local) AS rank", *rows.columns)
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: str, k: int) -> DataFrame:

@@ -131,6 +131,12 @@ class ReadingTable(Table):
         return self.append(absent_from(first, stored, READING_KEY))
 
 
+class CallLog(Table):
+    """Answers as they came. Spark reads thousands of rows at a time, so small row groups keep long bodies in bounds."""
+
+    write_options = {"parquet.block.size": 16 * 2**20}
+
+
 class WeatherStore:
     """The tables `locations` and `weather_hourly` under one folder, with quarantines and a call log beside them."""
 
@@ -138,7 +144,7 @@ class WeatherStore:
         self.spark, self.folder = spark, str(folder)
         self.locations = Table(spark, f"{folder}/locations", schemas.STORED_LOCATIONS, key=["id"])
         self.readings = ReadingTable(spark, f"{folder}/weather_hourly")
-        self.call_log = Table(spark, f"{folder}/archive_responses", schemas.RESPONSES)
+        self.call_log = CallLog(spark, f"{folder}/archive_responses", schemas.RESPONSES)
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:

@@ -5,7 +5,7 @@ are safe. Here every write goes to a new folder, `commit=N`, and counts once an
 names it. Nothing is deleted or changed in place. A table has one writer at a time and any number of readers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,8 @@ class Table:
     another table, which becomes visible together with the rows.
     """
 
+    write_options: Mapping[str, int] = {}
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = (), partition: str | None = None
     ):
@@ -117,7 +119,8 @@ class Table:
     def _write(self, kind: str, rows: DataFrame, mark: int | None) -> DataFrame:
         number = max(self._started(), default=0) + 1
         mark = self.latest().mark if mark is None else mark
-        self._conform(rows).write.parquet(f"{self.path}/commit={number}", partitionBy=self.partition)
+        writer = self._conform(rows).write.options(**self.write_options)
+        writer.parquet(f"{self.path}/commit={number}", partitionBy=self.partition)
         self._folder.create(f"{_MARKERS}/{number:08}.{kind}.{mark}")
         return self._scan([f"commit={number}"]).drop("commit")
 
