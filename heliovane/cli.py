@@ -20,12 +20,15 @@ from heliovane.sources.inputs import read_site_list
 from heliovane.sources.sqlite import read_sqlite
 from heliovane.sources.store import WeatherStore
 
+# The exit status of a load that went through but had to leave something out.
+PARTLY_LOADED = 3
+
 
 def _finish(report: LoadReport) -> int:
     """Print what a load did. It fails, after loading all the rest, if it met new failed calls or refused sites."""
     counts = report.counts()
     print(json.dumps(counts))
-    return 1 if counts["failed_responses"] or counts["refused_sites"] else 0
+    return PARTLY_LOADED if counts["failed_responses"] or counts["refused_sites"] else 0
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:

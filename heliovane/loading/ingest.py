@@ -19,6 +19,7 @@ from heliovane.loading.payloads import decode, flatten
 from heliovane.operators.keys import highest
 from heliovane.schemas import SITE_KEY
 from heliovane.session import cached, concurrently
+from heliovane.sources.pruning import narrowed
 from heliovane.sources.store import Origin, WeatherStore
 
 ARCHIVE = Origin("archive")
@@ -42,7 +43,8 @@ class Load:
 
     def __init__(self, store: WeatherStore, sites: DataFrame, answers: DataFrame, origin: Origin):
         self._store, self._sites, self._answers, self._origin = store, sites, answers, origin
-        self._entries = site_list.complete_entries(sites)
+        self._asked = narrowed(sites, answers, ["site_seq"])
+        self._entries = site_list.complete_entries(self._asked)
 
     def register_locations(self) -> DataFrame:
         """Register each new site that has a counted answer, with the timezone of its first one."""
@@ -68,7 +70,7 @@ class Load:
         return self._store.set_aside("refused_sites", site_list.refused_entries(self._sites))
 
     def report_failed_responses(self) -> DataFrame:
-        listed = self._sites.selectExpr("site_seq", f"{site_list.IS_COMPLETE} AS is_complete")
+        listed = self._asked.selectExpr("site_seq", f"{site_list.IS_COMPLETE} AS is_complete")
         reason = """CASE WHEN status != 'ok' THEN status
                          WHEN is_complete IS NULL THEN 'unlisted_site'
                          WHEN NOT is_complete THEN 'refused_site' END"""
@@ -83,7 +85,8 @@ class Load:
 
         Ids are joined to whole answers, which are dealt out evenly before they become hours, whatever their site.
         """
-        ids = site_list.look_up(self._entries, self._store.locations.read()).selectExpr("site_seq", "location_id")
+        locations = site_list.stored_near(self._store, self._entries)
+        ids = site_list.look_up(self._entries, locations).selectExpr("site_seq", "location_id")
         return flatten(self._answers.join(ids, "site_seq").repartition("response_id"), "location_id")
 
     def _last_location_id(self) -> int:

@@ -12,6 +12,7 @@ from heliovane.operators.keys import absent_from, highest, join_figures
 from heliovane.operators.ordering import cut_points, with_ids
 from heliovane.schemas import SITE_KEY
 from heliovane.session import concurrently, materialize
+from heliovane.sources.pruning import narrowed
 from heliovane.sources.store import Origin, WeatherStore, arrived_earlier
 from heliovane.sources.table import publish
 
@@ -60,18 +61,23 @@ def look_up(entries: DataFrame, locations: DataFrame) -> DataFrame:
     return join_figures(entries, lowest, SITE_KEY)
 
 
+def stored_near(store: WeatherStore, entries: DataFrame) -> DataFrame:
+    """A part of the store's locations that has all matches of `entries`."""
+    return narrowed(store.locations.read(), entries, ["latitude", "longitude"])
+
+
 def register(store: WeatherStore, wanted: DataFrame, origin: Origin, last_id: Callable[[], int]) -> DataFrame:
     """Append the wanted sites that are not stored yet, and return these new locations.
 
     `wanted` has one row per site, with its `timezone`, its `arrival` and the `site_seq` that orders the new ids.
     These follow `last_id()`, which is only asked if there are new sites.
     """
-    stored = store.locations.read()
+    stored = stored_near(store, wanted)
     if (premature := origin.premature_rows(store.locations, stored, wanted)) is not None:
         store.locations.upsert(origin.label(arrived_earlier(wanted, premature, SITE_KEY, "id")))
     new = materialize(absent_from(wanted, stored.selectExpr(*SITE_KEY).distinct(), SITE_KEY))
     if not (cuts := cut_points(new, "site_seq")):
-        return stored.limit(0)
+        return store.locations.read().limit(0)
     return store.locations.append(origin.label(with_ids(new, "site_seq", last_id(), cuts)))
 
 
@@ -85,7 +91,7 @@ def get_or_create(store: WeatherStore, sites: DataFrame) -> DataFrame:
         *named(site_seq="min(site_seq)", arrival="min(site_seq)", timezone=f"'{DEFAULT_TIMEZONE}'")
     )
     created = register(store.create(), wanted, SITE_LIST, lambda: highest(store.locations.read(), "id"))
-    resolved = look_up(entries, store.locations.read()).join(
+    resolved = look_up(entries, stored_near(store, entries)).join(
         created.selectExpr("arrival AS site_seq", "'created' AS status"), "site_seq", "left"
     )
     refused = refused_entries(sites).selectExpr("site_seq", "'refused' AS status")

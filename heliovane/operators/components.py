@@ -37,7 +37,7 @@ def linked_groups(points: DataFrame, radius_m: int) -> DataFrame:
     """Add `component`, which is equal for points that links of at most `radius_m` connect, however indirectly.
 
     Points (x, y, z) fall into cells so small that a cell's points are all linked, so only cells are connected,
-    and one witness is enough to link two of them. Links are then contracted tile by tile. What crosses a
+    and one witness is enough to link two of them. Linked cells are merged tile by tile. What crosses a
     tile's border goes on to a pass with wider tiles, so the number of passes does not depend on chain length.
     `points` are read repeatedly.
     """
@@ -53,7 +53,7 @@ def linked_groups(points: DataFrame, radius_m: int) -> DataFrame:
         if not n_links:
             break
         tasks = max(math.ceil(n_links / LINKS_PER_TASK), least_tasks)
-        labels = materialize(_contract(links, bits, tasks))
+        labels = materialize(_label_by_tile(links, bits, tasks))
         lowest = labels.selectExpr("node AS component", "labels[0] AS lowest")
         labelled = labelled.join(lowest, "component", "left").selectExpr(
             *points.columns, "coalesce(lowest, component) AS component"
@@ -73,7 +73,7 @@ def _cell_number(radius_m: int) -> str:
     )
 
 
-def _contract(links: DataFrame, tile_bits: int, tasks: int) -> DataFrame:
+def _label_by_tile(links: DataFrame, tile_bits: int, tasks: int) -> DataFrame:
     """Each `node` with the sorted `labels` it gets in the tiles where it has links. Several labels mean one group."""
     axis_mask = (1 << _AXIS_BITS) - (1 << tile_bits)
     tile_mask = sum(axis_mask << (place * _AXIS_BITS) for place in range(len(AXES)))

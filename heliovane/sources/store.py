@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heliovane import schemas
-from heliovane.functions import named, times
+from heliovane.functions import times
 from heliovane.operators.keys import absent_from, first_per_key
 from heliovane.schemas import READING_KEY
-from heliovane.session import estimated_bytes, materialize
+from heliovane.sources.pruning import Footprint, is_small
 from heliovane.sources.table import Table
 
-# Reading a table of up to this size costs less than finding out which part of it a batch needs.
-SMALL_TABLE_BYTES = 128 * 2**20
-# A batch's footprint is broadcast only up to this many pairs of location and month, 12 bytes of data each.
-BROADCAST_FOOTPRINT_ROWS = 1_000_000
-MOST_TIME_SPANS = 36
-
 
 def with_month(readings: DataFrame) -> DataFrame:
     """Set the typed time `observed_at` and the partition `obs_month`; a malformed time gives null and 0."""
@@ -27,35 +21,6 @@ def with_month(readings: DataFrame) -> DataFrame:
     return typed.withColumn("obs_month", F.expr(f"coalesce({times.month_of('observed_at')}, 0)"))
 
 
-class Footprint:
-    """The locations, months and times that a batch of readings touches, for narrowing a scan of stored readings."""
-
-    _PAIR = ["location_id", "obs_month"]
-
-    def __init__(self, batch: DataFrame):
-        pairs = with_month(batch).groupBy(*self._PAIR).agg(*named(first="min(observed_at)", last="max(observed_at)"))
-        self._pairs = materialize(pairs)
-        span = dict(first=times.time_text("min(first)"), last=times.time_text("max(last)"))
-        self._months = self._pairs.groupBy("obs_month").agg(*named(n_pairs="count(*)", **span)).collect()
-
-    def in_months(self, stored: DataFrame) -> DataFrame:
-        """Skip the other partitions."""
-        return stored.where(F.col("obs_month").isin([month.obs_month for month in self._months]))
-
-    def in_times(self, stored: DataFrame) -> DataFrame:
-        """Skip, by their statistics, the files whose times lie outside the batch's span in their month."""
-        spans = [f"timestamp_utc >= '{m.first}' AND timestamp_utc <= '{m.last}'" for m in self._months]
-        is_useful = 0 < len(spans) <= MOST_TIME_SPANS and all(month.first for month in self._months)
-        return stored.where(" OR ".join(spans)) if is_useful else stored
-
-    def by_location(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Without a shuffle, the rows that may share location and month with the batch, and those that don't."""
-        if sum(month.n_pairs for month in self._months) > BROADCAST_FOOTPRINT_ROWS:
-            return stored, stored.limit(0)
-        pairs = F.broadcast(self._pairs.selectExpr(*self._PAIR))
-        return stored.join(pairs, self._PAIR, "left_semi"), stored.join(pairs, self._PAIR, "left_anti")
-
-
 def arrived_earlier(offered: DataFrame, stored: DataFrame, key: Sequence[str], *kept: str) -> DataFrame:
     """The offered rows that arrived before the stored row with their key, with that row's `kept` columns."""
     rivals = stored.selectExpr(*key, *kept, "arrival AS stored_arrival")
@@ -101,17 +66,17 @@ class ReadingTable(Table):
     def near(self, batch: DataFrame) -> DataFrame:
         """As small a part of the table as is cheap to find that has every row with the key of a row of `batch`."""
         stored = self.read()
-        if estimated_bytes(stored) <= SMALL_TABLE_BYTES:
+        if is_small(stored):
             return stored
-        footprint = Footprint(batch)
+        footprint = Footprint(with_month(batch))
         return footprint.by_location(footprint.in_times(footprint.in_months(stored)))[0]
 
     def split_months(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Whole months of the table in two parts. The first has all rows with the location and month of a batch row."""
         stored = self.read()
-        if estimated_bytes(stored) <= SMALL_TABLE_BYTES:
+        if is_small(stored):
             return stored, stored.limit(0)
-        footprint = Footprint(batch)
+        footprint = Footprint(with_month(batch))
         return footprint.by_location(footprint.in_months(stored))
 
     def insert_absent(self, readings: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ class Table:
 
     def create(self) -> None:
         """Make the table, with a note of its schema for other readers, unless it exists. Rows are kept."""
-        if not self.exists():
+        if _SCHEMA_NOTE not in self._folder.names():
             self._folder.create(_SCHEMA_NOTE, self.schema.json())
 
     def exists(self) -> bool:

@@ -8,6 +8,7 @@ from heliovane.functions.measures import MEASURE_COLUMNS, WIND
 from heliovane.loading.offers import usable
 from heliovane.operators.keys import present_in
 from heliovane.operators.series import BLOCK_HOURS, runs
+from heliovane.sources.pruning import narrowed
 from heliovane.sources.table import Table
 from heliovane.streaming.job import StreamJob
 
@@ -100,7 +101,8 @@ class HighWindEpisodes(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         heard_from = self.strong_times.append(self._peaks(batch)).selectExpr("location_id").distinct()
-        history = self._peaks(present_in(self.strong_times.read(), heard_from, ["location_id"]))
+        nearby = narrowed(self.strong_times.read(), heard_from, ["location_id"])
+        history = self._peaks(present_in(nearby, heard_from, ["location_id"]))
         episodes = runs(
             history.selectExpr("*", "1L AS n_times"),
             "minute_no",

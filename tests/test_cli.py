@@ -5,7 +5,7 @@ from contextlib import closing
 import pytest
 
 from heliovane import schemas
-from heliovane.cli import main
+from heliovane.cli import PARTLY_LOADED, main
 from heliovane.sources.inputs import read_site_list
 from heliovane.sources.sqlite import read_sqlite
 from heliovane.sources.table import read_published
@@ -46,7 +46,7 @@ def test_an_imported_store_answers_reports_plans_and_sql(spark, database, tmp_pa
 
 def test_ingest_loads_what_it_can_and_signals_failures(spark, odd_folder, tmp_path, capsys):
     sites, responses = f"{odd_folder}/sites.parquet", f"{odd_folder}/archive_responses.parquet"
-    assert main(["ingest", "--store", str(tmp_path), "--sites", sites, "--responses", responses]) == 1
+    assert main(["ingest", "--store", str(tmp_path), "--sites", sites, "--responses", responses]) == PARTLY_LOADED
     assert json.loads(capsys.readouterr().out)["new_readings"] == stated_result("ingest_archive", odd_folder).num_rows
 
 

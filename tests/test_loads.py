@@ -9,7 +9,7 @@ from heliovane.loading.corrections import merge_corrections
 from heliovane.loading.migration import copy_locations, copy_readings
 from heliovane.loading.offers import load_offers
 from heliovane.plans.catalog import PLANS
-from heliovane.sources import store as store_module
+from heliovane.sources import pruning
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.store import WeatherStore
 from heliovane.sources.table import read_published
@@ -27,8 +27,8 @@ STORED = [
 @pytest.fixture(params=[0, 1000], ids=["huge batch", "small batch"])
 def large_store(request, spark, tmp_path, monkeypatch):
     """A store that is treated as too large to read whole."""
-    monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(store_module, "BROADCAST_FOOTPRINT_ROWS", request.param)
+    monkeypatch.setattr(pruning, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(pruning, "MOST_BROADCAST_KEYS", request.param)
     return copy_readings(WeatherStore(spark, tmp_path), readings_frame(spark, STORED))
 
 

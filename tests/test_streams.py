@@ -49,7 +49,7 @@ def stops():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "create", create_and_stop)
-        patch.setattr("heliovane.sources.store.SMALL_TABLE_BYTES", 0)
+        patch.setattr("heliovane.sources.pruning.SMALL_TABLE_BYTES", 0)
         yield pending
 
 
@@ -90,6 +90,16 @@ def test_batches_order_and_stops_do_not_matter(finished_job, odd_folder, plan):
         assert_same_rows(rejected.select("seq"), stated_result("reading_rejects", odd_folder).select(["seq"]))
 
 
+@pytest.mark.parametrize("plan", ["stream_renewable_index", "stream_top_hours"])
+def test_the_ledger_may_be_compacted_between_batches(spark, odd_folder, tmp_path, plan):
+    tables = Inputs(spark, odd_folder)
+    job = JOBS[plan][2](tables, tmp_path)
+    for batch in ("seq < 100", "seq BETWEEN 100 AND 400", "seq > 400"):
+        job.absorb(job.prepare(tables.offers.where(batch)))
+        job.ledger.compact()
+    assert_as_stated(job.result(), plan, odd_folder)
+
+
 def test_a_plan_resumes_on_a_table_that_is_a_growing_folder(spark, odd_folder, tmp_path):
     calls, table = pq.read_table(f"{odd_folder}/archive_responses.parquet"), tmp_path / "archive_responses.parquet"
     table.mkdir()
