@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from heliovane.analytics.pooling import name_index, with_both_resources, with_names
 from heliovane.analytics.reports import TOP_HOURS
-from heliovane.functions import ALL_ROWS, ROWS_SO_FAR, named, over, times
+from heliovane.functions import ALL_ROWS, MERGE_LANE, ROWS_SO_FAR, named, over, times
 from heliovane.functions.measures import RESOURCES, SOLAR, WIND, Measure, has, per_measure, renewable_score
 from heliovane.operators.ordering import top_per_group, with_running
 from heliovane.operators.series import on_the_hour
@@ -16,8 +16,8 @@ from heliovane.session import stage
 PERCENTS = (10, 50, 90, 99)
 LAST_SPEED_BIN = 25
 SAMPLE_SIZE = 200
-# The rank error of an approximate quantile is at most one over this.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size has a rank error below 0.1 percentage points in 99 cases out of 100.
+_SKETCH_SIZE = 4000
 
 
 def wind_distribution(locations: DataFrame, readings: DataFrame) -> DataFrame:
@@ -61,13 +61,17 @@ def exact_percentiles(
 
 def monthly_quantiles(readings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Approximate quantiles of solar and of wind per month over all locations, from mergeable sketches."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    summary = f"struct(count({{0}}) n_values, percentile_approx({{0}}, array({shares}), {QUANTILE_ACCURACY}) quantiles)"
-    months = on_the_hour(readings).groupBy(*named(obs_month=times.month_of()))
-    months = months.agg(*named(**{measure.label: summary.format(measure.column) for measure in RESOURCES}))
-    sketches = months.selectExpr("obs_month", per_measure(RESOURCES, summary=lambda m: m.label))
-    pairs = f"inline(arrays_zip(array({', '.join(map(str, percents))}), summary.quantiles)) AS (percent, value)"
-    return sketches.selectExpr("*", pairs).selectExpr("obs_month", "measure", "percent", "summary.n_values", "value")
+    hours = on_the_hour(readings).selectExpr("*", f"{times.month_of()} AS obs_month", f"{MERGE_LANE} AS lane")
+    sketches = {measure.label: f"kll_sketch_agg_double({measure.column}, {_SKETCH_SIZE})" for measure in RESOURCES}
+    lanes = hours.groupBy("obs_month", "lane").agg(*named(**sketches))
+    lanes = lanes.selectExpr("obs_month", per_measure(RESOURCES, sketch=lambda m: m.label))
+    months = lanes.where("kll_sketch_get_n_double(sketch) > 0").groupBy("obs_month", "measure")
+    months = months.agg(*named(sketch=f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})"))
+
+    quantiles = ", ".join(f"{p}, kll_sketch_get_quantile_double(sketch, {p / 100}D)" for p in percents)
+    return months.selectExpr("*", f"explode(map({quantiles})) AS (percent, value)").selectExpr(
+        "obs_month", "measure", "percent", "kll_sketch_get_n_double(sketch) AS n_values", "value"
+    )
 
 
 def sample_per_name(locations: DataFrame, readings: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from heliovane.functions import named, times
+from heliovane.functions import MERGE_LANE, named, times
 from heliovane.loading.offers import IS_USABLE
 
 FLOOD_PERCENT = 1
@@ -14,7 +14,8 @@ def feed_coverage(offers: DataFrame) -> DataFrame:
     """Per month, and in total as month 0: the usable rows and estimates of their distinct locations and keys."""
     distinct = {"approx_locations": "location_id", "approx_keys": "xxhash64(location_id, timestamp_utc)"}
     sketches = {name: f"theta_sketch_agg({value}, {_SKETCH_BITS})" for name, value in distinct.items()}
-    months = offers.where(IS_USABLE).groupBy(*named(month=times.month_of())).agg(*named(n_rows="count(*)", **sketches))
+    rows = offers.where(IS_USABLE).selectExpr("*", f"{times.month_of()} AS month", f"{MERGE_LANE} AS lane")
+    months = rows.groupBy("month", "lane").agg(*named(n_rows="count(*)", **sketches))
 
     estimates = {name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS}))" for name in distinct}
     with_total = months.selectExpr("*", "explode(array(month, 0)) AS obs_month")

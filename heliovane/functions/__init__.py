@@ -9,6 +9,9 @@ EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# A further grouping key for large sketches, so that those of a million tasks are not all merged in one.
+MERGE_LANE = "spark_partition_id() % 256"
+
 
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns that are named after their keywords."""

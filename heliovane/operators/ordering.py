@@ -15,14 +15,21 @@ from heliovane.session import shuffle_width
 
 # Up to this k, Spark cuts every task's share of a group to k rows by itself before it shuffles.
 _BUILT_IN_GROUP_LIMIT = 1000
+_FINALISTS_PER_TASK = 1_000_000
+_SAMPLES_PER_RANGE = 50
 
 
 def cut_points(rows: DataFrame, order: str) -> list[float]:
-    """Values of the numeric expression `order` that divide `rows` into parts of about equal size."""
+    """Values of the numeric expression `order` that divide `rows` into parts of about equal size; none without rows.
+
+    They are read off a sample of bounded size. They decide how evenly work is shared, never a result.
+    """
+    if not (size := rows.count()):
+        return []
     parts = max(shuffle_width(rows.sparkSession), 2)
-    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    points = rows.selectExpr(f"percentile_approx(double({order}), array({shares}), {20 * parts})").first()[0]
-    return [point + 0.0 for point in points or [] if math.isfinite(point)]
+    drawn = rows.selectExpr(f"double({order})").sample(min(_SAMPLES_PER_RANGE * parts / size, 1.0), seed=0)
+    values = sorted(value + 0.0 for (value,) in drawn.collect() if math.isfinite(value)) or [0.0]
+    return [values[len(values) * part // parts] for part in range(1, parts)]
 
 
 def _in_ranges(rows: DataFrame, order: str, cuts: Sequence[float]) -> DataFrame:
@@ -87,12 +94,16 @@ def with_rank(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: str, k: int) -> DataFrame:
-    """The first `k` rows of each group by the ORDER BY list `order`, with their `position` from 1."""
+    """The first `k` rows of each group by the ORDER BY list `order`, with their `position` from 1.
+
+    If the leaders from all tasks could be too many for one, a group's rows first compete in separate heats.
+    """
 
     def leaders(entrants: DataFrame, groups: Sequence[str]) -> DataFrame:
         return entrants.selectExpr("*", f"row_number() {over(groups, order)} AS position").where(f"position <= {k}")
 
-    if k > _BUILT_IN_GROUP_LIMIT:
-        heat = f"pmod(hash({', '.join(rows.columns)}), {math.isqrt(shuffle_width(rows.sparkSession)) + 1})"
+    width = shuffle_width(rows.sparkSession)
+    if k > _BUILT_IN_GROUP_LIMIT or k * width > _FINALISTS_PER_TASK:
+        heat = f"pmod(hash({', '.join(rows.columns)}), {math.isqrt(width) + 1})"
         rows = leaders(rows, [*by, heat]).drop("position")
     return leaders(rows, by)
