@@ -4,8 +4,8 @@ Both sides carry the columns x, y and z. *Probes* ask, and *targets* are found.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from heliovane.functions import geo, named
 from heliovane.functions.geo import AXES
 from heliovane.operators.keys import absent_from, join_figures, present_in
 from heliovane.operators.ordering import top_per_group
-from heliovane.session import materialize, spread
+from heliovane.session import materialize, spread, stage
 
 # A cell with more targets than this is searched through its subdivisions instead of point by point.
 CROWD = 128
@@ -84,42 +84,54 @@ def best_within(
     Where no cell is crowded, probes simply meet the few targets of their cells. Otherwise the search is by branch
     and bound, so a million copies or near copies of one place are never paired with each other.
     """
-    members = _in_cells(targets, radius_m)
-
-    def scored(met: DataFrame) -> DataFrame:
-        return in_reach(met.where(allowed), radius_m).selectExpr(*_CONTEST, "target", "distance_m", f"{cost} AS cost")
-
-    def best(candidates: list[DataFrame]) -> DataFrame:
-        return top_per_group(reduce(DataFrame.union, candidates), _CONTEST, "cost", k)
-
+    search, members = _Search(radius_m, cost, k, allowed), _in_cells(targets, radius_m)
     if members.groupBy("cell", "layer").count().where(f"count > {CROWD}").isEmpty():
-        return best([scored(_visits(probes, radius_m).join(members, "cell"))]).drop("cost")
-
-    # Of the targets on one very spot, only the first k can win anything.
-    members = top_per_group(members, ["layer", *AXES], "priority, target", k)
-    visits, candidates = _visits(spread(probes), radius_m), []
-    while True:
-        members = materialize(_subdivide(members))
-        cells = materialize(_summaries(members))
-
-        # Each part of a visited cell first shows only its leader, the target that comes first by priority.
-        met = visits.selectExpr(*_PROBE, "cell AS parent").join(cells, "parent").where(allowed)
-        found = materialize(best([*candidates, scored(met)]))
-
-        # A probe enters a part if the leader's priority, at the distance of the part's box, beats what it has found.
-        to_beat = found.where(f"position = {k}").selectExpr(*_CONTEST, "cost AS to_beat")
-        hopes = in_reach(met.where("size > 1"), radius_m, TO_NEAR_SIDE).join(to_beat, _CONTEST, "left")
-        entered = hopes.where(f"to_beat IS NULL OR {cost} < to_beat").selectExpr(*_PROBE, "cell", "size")
-
-        # There it meets the other targets if they are few. A part that is still crowded is divided again.
-        followers = absent_from(members, cells, ["target"])
-        last_level = cells.where(f"size > {CROWD}").isEmpty()
-        entered = entered if last_level else materialize(entered)
-        candidates = [found.drop("position"), scored(entered.where(f"size <= {CROWD}").join(followers, "cell"))]
-        visits = entered.where(f"size > {CROWD}")
-        if last_level or visits.isEmpty():
-            return best(candidates).drop("cost")
-        members = present_in(followers, visits.selectExpr("cell").distinct(), ["cell"])
+        candidates = search.candidates(_visits(probes, radius_m).join(members, "cell"))
+    else:
+        # Of the targets on one very spot, only the first k can win anything.
+        members = top_per_group(members, ["layer", *AXES], "priority, target", k)
+        candidates = _descend(search, _visits(spread(probes), radius_m), members)
+    return search.best(candidates).drop("cost")
+
+
+class _Search(NamedTuple):
+    radius_m: int
+    cost: str
+    k: int
+    allowed: str
+
+    def candidates(self, met: DataFrame, condition: str = "true") -> DataFrame:
+        near = in_reach(met.where(self.allowed), self.radius_m).where(condition)
+        return near.selectExpr(*_CONTEST, "target", "distance_m", f"{self.cost} AS cost")
+
+    def best(self, candidates: DataFrame) -> DataFrame:
+        return top_per_group(candidates, _CONTEST, "cost", self.k)
+
+
+def _descend(search: _Search, visits: DataFrame, members: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Candidates that include the best of the `earlier` ones and of the members of the visited cells."""
+    members = materialize(_subdivide(members))
+    parts = spread(stage(_summaries(members)))
+
+    # Each part of a visited cell first shows only its leader, the target that comes first by priority.
+    met = visits.selectExpr(*_PROBE, "cell AS parent").join(parts, "parent").where(search.allowed)
+    leaders = search.candidates(met)
+    found = materialize(search.best(leaders if earlier is None else leaders.union(earlier)))
+
+    # A probe enters a part if the leader's priority, at the distance of the part's box, beats what it has found.
+    is_better = f"to_beat IS NULL OR {search.cost} < to_beat"
+    to_beat = found.where(f"position = {search.k}").selectExpr(*_CONTEST, "cost AS to_beat")
+    hopes = in_reach(met.where("size > 1"), search.radius_m, TO_NEAR_SIDE).join(to_beat, _CONTEST, "left")
+    entered = materialize(hopes.where(is_better).selectExpr(*_PROBE, "cell", "size", "to_beat"))
+
+    # There it meets the other targets if they are few. A part that is still crowded is divided again.
+    followers = absent_from(members, parts, ["target"])
+    met = entered.where(f"size <= {CROWD}").join(followers, "cell")
+    candidates = found.drop("position").union(search.candidates(met, is_better))
+    deeper = entered.where(f"size > {CROWD}")
+    if deeper.isEmpty():
+        return candidates
+    return _descend(search, deeper, present_in(followers, deeper.selectExpr("cell").distinct(), ["cell"]), candidates)
 
 
 def _subdivide(members: DataFrame) -> DataFrame:
