@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from heliovane.sources.files import Folder
 
-APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
+APPEND, UPSERT, REPLACE, COMPACT = "append", "upsert", "replace", "compact"
 
 # Readers merge upserts on the fly. After this many, the rows they affect are rewritten.
 UPSERTS_BEFORE_COMPACTION = 16
@@ -28,6 +28,10 @@ class Commit(NamedTuple):
     kind: str
     mark: int
 
+    @property
+    def rewrites(self) -> bool:
+        return self.kind in (REPLACE, COMPACT)
+
 
 class Table:
     """A table with a declared schema, optionally a `key` for upserts and an integer `partition` column.
@@ -71,7 +75,10 @@ class Table:
         commits = self.commits()
         earlier = [commit for commit in commits if commit.number <= number]
         later = commits[len(earlier) :]
-        if any(commit.kind == REPLACE for commit in later):
+        # Compacting rows that were all there already is no change, and their old files may be gone by now.
+        while later and later[0].kind == COMPACT:
+            earlier.append(later.pop(0))
+        if any(commit.rewrites for commit in later):
             return self._rows(commits).drop("commit"), self._rows(earlier).drop("commit")
         removed = self._scan([])
         if upserts := [f"commit={commit.number}" for commit in later if commit.kind == UPSERT]:
@@ -94,12 +101,16 @@ class Table:
         return self._write(REPLACE, rows, mark)
 
     def compact(self) -> None:
-        """Rewrite as one commit the table, or those of its partitions, that several commits have added to."""
+        """Rewrite as one commit the table, or those of its partitions that have upserts or several commits."""
         rows = self.read()
         if self.partition:
-            parts = [part for _, folder in self._live_folders(self.commits()) for part in self._partitions(folder)]
-            rows = rows.where(" OR ".join({part for part in parts if parts.count(part) > 1}) or "false")
-        self.replace(rows.hint("rebalance", *self._partition_columns))
+            seen, fragmented = set(), set()
+            for commit, folder in self._live_folders(self.commits()):
+                parts = self._partitions(folder)
+                fragmented |= parts if commit.kind == UPSERT else parts & seen
+                seen |= parts
+            rows = rows.where(" OR ".join(fragmented) or "false")
+        self._write(COMPACT, rows.hint("rebalance", *self._partition_columns), mark=None)
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned commits, which a retention job may remove once no reader uses them."""
@@ -142,7 +153,7 @@ class Table:
                 live += [(commit, f"{folder}/{part}") for part in sorted(self._partitions(folder) - replaced)]
             else:
                 live.append((commit, folder))
-            if commit.kind == REPLACE:
+            if commit.rewrites:
                 if not self.partition:
                     break
                 replaced |= self._partitions(folder)

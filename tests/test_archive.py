@@ -58,6 +58,14 @@ def test_sync_retries_only_the_failed_calls(spark, tmp_path):
         sync(store, frame(spark, [(1, "Other", 0.0, 0.0)], schemas.SITES), counting_archive(tmp_path / "third"))
 
 
+def test_sync_loads_the_answers_that_a_stopped_run_saved_without_calling_again(spark, tmp_path):
+    store, sites = WeatherStore(spark, tmp_path / "store"), frame(spark, SITES, schemas.SITES)
+    fetch(site_requests(sites), counting_archive(tmp_path / "stopped", silent_site=3), store.call_log, tasks=1)
+    sync(store, sites, counting_archive(tmp_path / "resumed"), tasks=1)
+    assert calls(tmp_path / "resumed") == [(3, 10)]
+    assert_same_rows(store.readings.read().select("location_id"), [(1,), (2,), (3,)])
+
+
 def test_the_remote_call_carries_the_request_and_its_timeout(spark, monkeypatch):
     sent = []
 

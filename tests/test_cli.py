@@ -55,6 +55,11 @@ def test_a_missing_store_is_an_error(spark, tmp_path):
         main(["report", "--store", str(tmp_path / "mistyped"), "--out", str(tmp_path)])
 
 
+def test_a_json_site_list_may_leave_members_out(spark, tmp_path):
+    (tmp_path / "sites.json").write_text('{"site_seq": 1, "name": "", "lat": 1}\n')
+    assert_same_rows(read_site_list(spark, str(tmp_path / "sites.json")), [(1, "", 1.0, None)])
+
+
 def test_a_csv_site_list_keeps_names_exactly(spark, tmp_path):
     (tmp_path / "sites.csv").write_text('site_seq,name,lat,lon\n1," Ridge, ""Öst""\nside",1.5,2\n2,Flat,,3\n', "utf-8")
     expected = [(1, ' Ridge, "Öst"\nside', 1.5, 2.0), (2, "Flat", None, 3.0)]

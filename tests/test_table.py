@@ -61,11 +61,32 @@ def test_upserts_are_compacted_without_changing_rows(table, monkeypatch):
     table.append(rows(table, (1, "a", 1), (2, "b", 2)))
     for row in [(1, "x", 1), (4, "d", 4), (1, "y", 1), (1, "z", 1)]:
         table.upsert(rows(table, row))
-    assert [commit.kind for commit in table.commits()][-2:] == ["replace", "upsert"]
+    assert [commit.kind for commit in table.commits()][-2:] == ["compact", "upsert"]
     assert_same_rows(table.read(), [(1, "z", 1), (2, "b", 2), (4, "d", 4)])
     assert f"{table.path}/commit=2" in table.obsolete_folders()
 
 
+def test_compaction_is_no_change_to_a_follower(table):
+    table.append(rows(table, (1, "a", 1)))
+    table.append(rows(table, (2, "b", 1)))
+    table.compact()
+    table.upsert(rows(table, (1, "new", 1)))
+    added, removed = table.changes_since(2)
+    assert_same_rows(added, [(1, "new", 1)])
+    assert_same_rows(removed, [(1, "a", 1)])
+    assert not any(f"{folder}/" in file for folder in table.obsolete_folders() for file in removed.inputFiles())
+
+
+def test_compaction_spares_partitions_that_are_in_one_piece(spark, tmp_path):
+    table = Table(spark, tmp_path, SCHEMA, key=["id"], partition="part")
+    table.append(rows(table, (1, "a", 1), (2, "b", 2)))
+    table.append(rows(table, (3, "c", 2)))
+    table.upsert(rows(table, (4, "d", 3)))
+    table.compact()
+    assert sorted(part.name for part in tmp_path.glob("commit=4/part=*")) == ["part=2", "part=3"]
+    assert table.read().count() == 4
+
+
 def test_published_rows_are_read_without_knowing_their_schema(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_published(spark, tmp_path)
