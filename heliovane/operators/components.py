@@ -78,13 +78,18 @@ def _label_by_tile(links: DataFrame, tile_bits: int, tasks: int) -> DataFrame:
     axis_mask = (1 << _AXIS_BITS) - (1 << tile_bits)
     tile_mask = sum(axis_mask << (place * _AXIS_BITS) for place in range(len(AXES)))
     shared_out = links.selectExpr("a", "b", f"pmod(xxhash64(a & {tile_mask}L), {tasks}) AS task")
-    labels = shared_out.groupBy("task").applyInPandas(_lowest_connected, "node long, label long")
+    labels = shared_out.groupBy("task").applyInPandas(_label_links, "node long, label long")
     return labels.groupBy("node").agg(*named(labels="array_sort(collect_set(label))"))
 
 
-def _lowest_connected(links: pd.DataFrame) -> pd.DataFrame:
-    """Label every node of one task's links with the lowest node that these links connect it to."""
-    nodes, ends = np.unique(links[["a", "b"]].to_numpy().ravel(), return_inverse=True)
+def _label_links(links: pd.DataFrame) -> pd.DataFrame:
+    nodes, labels = lowest_connected(links[["a", "b"]].to_numpy())
+    return pd.DataFrame({"node": nodes, "label": labels})
+
+
+def lowest_connected(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of one task's links, given as rows of two, and the lowest node that the links connect each to."""
+    nodes, ends = np.unique(links.ravel(), return_inverse=True)
     ends = ends.reshape(-1, 2)
     root = np.arange(len(nodes))
     while len(ends):
@@ -93,4 +98,4 @@ def _lowest_connected(links: pd.DataFrame) -> pd.DataFrame:
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    return pd.DataFrame({"node": nodes, "label": nodes[root]})
+    return nodes, nodes[root]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from heliovane.functions import named
+from heliovane.session import fits_broadcast, shuffle_width
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,6 +42,19 @@ def join_figures(rows: DataFrame, figures: DataFrame, key: Sequence[str], how: s
     return rows.join(figures.hint("rebalance"), list(key), how)
 
 
+def join_salted(rows: DataFrame, figures: DataFrame, key: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to `figures`, which have one row per key, without bringing the rows of a key together.
+
+    Unless the figures are small enough to broadcast, the expression `salt` deals the rows into lanes, and each
+    figure is copied to just those lanes in which its key occurs. `rows` are then read twice.
+    """
+    if fits_broadcast(figures):
+        return rows.join(figures, list(key), how)
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({salt}), {shuffle_width(rows.sparkSession)}) AS _lane")
+    copies = dealt.select(*key, "_lane").distinct().join(figures, list(key))
+    return dealt.join(copies, [*key, "_lane"], how).drop("_lane")
+
+
 def highest(rows: DataFrame, column: str) -> int:
     """The highest id in a column, or 0 without rows."""
     return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0]

@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -61,10 +62,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **write_options: str | int) -> DataFrame:
     """Like `materialize`, for results as large as the readings: Parquet is compact and is read by column."""
     folder = work_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.options(**write_options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -96,6 +97,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, work: float, per_task: float) -> int:
+    """Enough tasks that none gets more than `per_task` of the `work`, and at least one for every core."""
+    return max(math.ceil(work / per_task), spark.sparkContext.defaultParallelism)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds `rows` small enough to broadcast them in a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`, which for a plain scan is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
