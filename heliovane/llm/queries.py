@@ -6,7 +6,19 @@ argument for their folder. Without it, it works in a new folder under the sessio
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovane.llm import packing, substrings, token_counts, token_files, warc
+from heliovane.llm import (
+    decontamination,
+    main_text,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    substrings,
+    token_counts,
+    token_files,
+    warc,
+)
+from heliovane.llm.pii_patterns import PATTERN_KINDS
 from heliovane.llm.tokenizer import Tokenizer, tokenize
 from heliovane.session import work_folder
 
@@ -35,6 +47,23 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warc.read_warc(spark, folder).selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, and which."""
+    return decontamination.contamination_report(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, with weights learned from pages whose markup tells where their article is."""
+    pages = read_table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_weights(main_text.label_by_markup(pages)))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id among the documents that near fingerprints connect it to."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir), shingle_words=3, max_distance=2)
+    return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token sequences of all documents, each with its length bucket, batch and slot."""
     return packing.pack_documents(read_table(spark, data_dir), Tokenizer())
@@ -50,3 +79,24 @@ def cached_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | Non
     """The size of each document in bytes and tokens. Runs that share a `cache_dir` encode only new texts."""
     counts = token_counts.count_tokens(read_table(spark, data_dir), Tokenizer(), work_folder(spark, cache_dir))
     return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, counts and a digest of what the patterns find, and these spans with those of the model."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    docs = read_table(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.train_tagger(docs))
+    base = "filter(spans, span -> span.by_pattern)"
+    counts = [f"bigint(size(filter({base}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS]
+    texts = f"sha2({listed(base)}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    return found.selectExpr("doc_id", *counts, *texts)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the fixed rules and is usual for its language and source."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    verdicts = quality.judge_quality(read_table(spark, data_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")

@@ -14,7 +14,6 @@ A bucket reports each cell and digest once, so a passage in a third of all docum
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import chain, compress, pairwise
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from heliovane.llm.texts import long_id, utf8, word_hashes
+from heliovane.llm.texts import long_id, rehashed, run_hashes, utf8, word_hashes
 from heliovane.session import shuffle_width, task_count
 
 # A word and its space take six bytes or so, which leaves a row of the sketch about a sixth full.
@@ -33,10 +32,6 @@ CELLS_PER_BYTE = 1.0
 _MOST_CELLS_PER_SHARD = 2**25
 _BUCKETS_PER_TASK = 16
 
-# An odd base for rolling hashes modulo 2**64, and the multipliers of the SplitMix64 finaliser.
-_BASE = 0x9E3779B97F4A7C15
-_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-
 _CELLS = pa.schema({"bucket": pa.int64(), "shard": pa.int64(), "cells": pa.binary()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.schema(
@@ -145,11 +140,7 @@ class _Sketch:
         return pa.table(dict(high=keys[:, 0], low=keys[:, 1], copies=copies, **place))
 
     def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
-        mixed = hashes + np.uint64((row + 1) * _BASE % 2**64)
-        for multiplier in _MIXERS:
-            mixed ^= mixed >> 30
-            mixed *= np.uint64(multiplier)
-        return ((mixed ^ mixed >> 31) % self.width).view(np.int64) + row * self.width
+        return (rehashed(hashes, row) % self.width).view(np.int64) + row * self.width
 
 
 def _pack(ascending: np.ndarray) -> bytes:
@@ -173,10 +164,7 @@ def _window_hashes(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndar
     by_text = [word_hashes(text.split()) for text in texts]
     words, sizes = np.concatenate(by_text), np.array([len(hashes) for hashes in by_text])
     positions = np.flatnonzero(np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words)) >= window)
-    powers = partial(np.full, len(words), dtype=np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(powers(_BASE)))])
-    scale_back = np.cumprod(powers(pow(_BASE, -1, 2**64)))
-    return positions, (sums[positions + window] - sums[positions]) * scale_back[positions]
+    return positions, run_hashes(words, positions, positions + window)
 
 
 def _by_text(texts: list[bytes], positions: np.ndarray) -> Iterator[tuple[list[bytes], np.ndarray]]:

@@ -18,6 +18,10 @@ PORTION_BYTES = 2**20
 # Parquet options for intermediate tables with long values: compact, and in row groups that a task can buffer.
 BULKY = {"compression": "zstd", "parquet.block.size": 16 * 2**20}
 
+# The constants of the SplitMix64 generator: its odd increment, and the multipliers of its finaliser.
+_BASE = 0x9E3779B97F4A7C15
+_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
 def utf8(text: Column | str) -> Column:
     """A text column as UTF-8 bytes, empty where it is null."""
@@ -43,6 +47,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected, row_key(docs) == rejected["key"], "left_anti")
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` distinct rows, chosen by a hash of their content, so that the same table gives the same ones."""
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**40))
+    drawn = rows.where(draw < 2**40 * 2 * size // max(rows.count(), size))
+    return drawn.distinct().orderBy(draw).limit(size)
+
+
 def portions(values: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive slices of binary `values` that hold about `size` bytes each."""
     filled = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // size
@@ -85,6 +96,23 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash modulo 2**64 of each `values[start:end]`, in time that does not depend on their lengths."""
+    up, down = (np.cumprod(np.full(len(values), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up, out=sums[1:])
+    return (sums[ends] - sums[starts]) * down[starts]
+
+
+def rehashed(hashes: np.ndarray, seed: int) -> np.ndarray:
+    """Other 64-bit hashes of the same things, unrelated for different seeds."""
+    mixed = hashes + np.uint64((seed + 1) * _BASE % 2**64)
+    for multiplier in _MIXERS:
+        mixed ^= mixed >> 30
+        mixed *= np.uint64(multiplier)
+    return mixed ^ mixed >> 31
+
+
 def windows(words: Sequence[bytes], size: int) -> Iterator[tuple[bytes, ...]]:
     """Every run of `size` consecutive words."""
     return zip(*(words[start:] for start in range(size)))
