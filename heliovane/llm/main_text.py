@@ -29,7 +29,8 @@ from heliovane.session import spread, stage
 TRAINING_PAGES, TRAINING_PAGE_CHARS = 400, 200_000
 
 _PROSE_TAGS = INLINE | set("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_SMALLEST_WEIGHT, _LEARNING_RATE, _LARGEST_STEP, _EPOCHS = 0.01, 0.1, 4, 4
+_SMALLEST_WEIGHT, _MARGIN = 0.01, 0.25
+_LEARNING_RATE, _LARGEST_STEP, _EPOCHS = 0.1, 4, 4
 
 Feature = tuple[str, str]
 
@@ -79,11 +80,11 @@ def fit_weights(labelled: DataFrame, max_pages: int = TRAINING_PAGES, max_chars:
     """
     sample = bounded_sample(labelled.select("html", "text").dropna(), max_pages).where(F.length("html") <= max_chars)
     views = [(read_page(source, hints), text) for source, text in sample.collect() for hints in (True, False)]
-    examples = [(tokens, _features(_labelled_run(tokens, text))) for tokens, text in views]
+    examples = [(tokens, _labelled_run(tokens, text)) for tokens, text in views]
 
     weights, lateness, n_steps = Weights(), Counter(), _EPOCHS * len(examples)
-    for step, (tokens, wanted) in enumerate(examples * _EPOCHS):
-        found = _features(best_run(tokens, weights))
+    for step, (tokens, labelled_run) in enumerate(examples * _EPOCHS):
+        wanted, found = _features(labelled_run), _features(_rival_run(tokens, weights, labelled_run))
         # Only ratios of weights matter, so a plain word on an unmarked page stays the unit.
         for feature in (wanted | found).keys() - {(UNMARKED, WORD)}:
             change = _LEARNING_RATE * max(min(wanted[feature] - found[feature], _LARGEST_STEP), -_LARGEST_STEP)
@@ -127,6 +128,14 @@ def _labelled_run(tokens: Sequence[Token], text: str) -> list[Token]:
     return _whole_blocks(tokens, list(blocks)[run])
 
 
+def _rival_run(tokens: Sequence[Token], weights: Weights, labelled_run: Sequence[Token]) -> list[Token]:
+    """The best run when wrong words get a head start, so that the labelled run has to win by a margin."""
+    right = {token.block for token in labelled_run}
+    bonuses = (_MARGIN * (token.kind == WORD and token.block not in right) for token in tokens)
+    scores = ((weights[token.zone, token.kind] + bonus) * token.size for token, bonus in zip(tokens, bonuses))
+    return _whole_blocks(tokens, [token.block for token in tokens[maximum_subsequence(scores)]])
+
+
 def _features(run: Sequence[Token]) -> Counter:
     """How much of each zone and kind lies between a run's first word and its last."""
     places = [place for place, token in enumerate(run) if token.kind in (WORD, LINK_WORD) and token.size]

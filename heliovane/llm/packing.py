@@ -66,7 +66,7 @@ def batch_by_length(sequences: DataFrame, n_buckets: int, token_budget: int) ->
     n_batches = -(-members // rows_per_batch)
 
     def of_bucket(values: np.ndarray) -> str:
-        return f"CAST(array({', '.join(map(str, values))}) AS ARRAY<BIGINT>)[bucket]"
+        return f"get(CAST(array({', '.join(map(str, values))}) AS ARRAY<BIGINT>), bucket)"
 
     bucket = " + ".join(["0", *(f"int(n_tokens > {bound})" for bound in bounds)])
     drawn = sequences.selectExpr("*", f"{bucket} AS bucket", "xxhash64(doc_id, piece, n_tokens) AS draw")

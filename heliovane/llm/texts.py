@@ -87,9 +87,14 @@ def on_texts(work: Callable[[pa.Array], Sequence | pa.Array], returns: str, text
     return F.arrow_udf(by_portion, returns)(utf8(text))
 
 
+def as_bytes(values: pa.Array) -> list[bytes]:
+    """For many short values, this is several times as fast as `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """UTF-8 texts as strings. Bytes that are no UTF-8 become U+FFFD."""
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
