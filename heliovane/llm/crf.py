@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 # Messages cross one edge per sweep. A fixed number makes a node's result independent of the graphs beside its own.
 SWEEPS = 6
 
-_LEARNING_RATE, _WEIGHT_DECAY, _TRAINING_STEPS = 1.0, 0.2, 80
+_LEARNING_RATE, _WEIGHT_DECAY, _TRAINING_STEPS = 0.3, 0.05, 80
 _FEWEST_SIGHTINGS = 10
 
 
@@ -32,23 +32,19 @@ class RandomField:
 
     @classmethod
     def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int) -> "RandomField":
-        """Maximise the penalised likelihood of `labels` by RMSProp, with expectations from belief propagation."""
+        """Maximise the penalised likelihood of `labels` with Adam, taking expectations from belief propagation."""
         features, sightings = np.unique(graph.features, return_counts=True)
         field = cls(features[sightings >= _FEWEST_SIGHTINGS], n_labels, len(graph.edges))
         columns, truth = field._columns(graph), np.eye(n_labels, dtype=np.float32)[:, labels]
         true_pairs = np.array([truth[:, a] @ truth[:, b].T for a, b in graph.edges])
-        squares = [np.full_like(values, 1e-3) for values in (field.weights, field.couplings)]
+        optimisers = _Adam(field.weights), _Adam(field.couplings)
         for rate in np.linspace(_LEARNING_RATE, 0, _TRAINING_STEPS, endpoint=False):
             marginals, expected_pairs = field._propagate(columns, graph.edges)
             errors = np.tile(truth - marginals, len(columns))
             by_feature = _sum_by(columns.ravel(), errors, field.weights.shape[1])
             by_feature[:, -1] = 0
-            slopes = by_feature, true_pairs - expected_pairs
-            for values, slope, square in zip((field.weights, field.couplings), slopes, squares):
-                slope = slope - _WEIGHT_DECAY * values
-                square += slope**2
-                values += rate * slope / np.sqrt(square)
-                square *= 0.9
+            for optimiser, slope in zip(optimisers, (by_feature, true_pairs - expected_pairs)):
+                optimiser.climb(slope, rate)
         return field
 
     def marginals(self, graph: Graph) -> np.ndarray:
@@ -88,6 +84,19 @@ class RandomField:
         return _softmax(beliefs), np.array(pairs)
 
 
+class _Adam:
+    """Gradient ascent on `values`, in place, with a quadratic penalty."""
+
+    def __init__(self, values: np.ndarray):
+        self._values, self._mean, self._square = values, np.zeros_like(values), np.full_like(values, 1e-3)
+
+    def climb(self, slope: np.ndarray, rate: float) -> None:
+        slope = slope - _WEIGHT_DECAY * self._values
+        self._mean += 0.2 * (slope - self._mean)
+        self._square += 0.1 * (slope**2 - self._square)
+        self._values += rate * self._mean / np.sqrt(self._square)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=0))
     return odds / odds.sum(axis=0)

@@ -8,7 +8,7 @@ learn to flag every capitalised word or long number.
 import random
 import string
 from collections.abc import Sequence
-from itertools import cycle, islice
+from itertools import chain, cycle, islice
 
 from heliovane.llm.pii_patterns import Span
 
@@ -39,15 +39,19 @@ HARMLESS_PHRASES = (
 )
 
 _PROSE = "The report was late. It covers the first 12 months of 2020, and Table 3 lists what is still open."
-_PERSONAL_PER_TEXT, _HARMLESS_PER_TEXT = 3, 3
+_PERSONAL_PER_TEXT, _HARMLESS_PER_TEXT = 5, 3
 # Some harmless values come very often, since repetition alone must not make a value suspect.
-_BARE_MENTIONS, _HARMLESS_MENTIONS = (0, 1, 2, 3), (0, 0, 0, 1, 1, 2, 3, 16)
+_BARE_MENTIONS, _HARMLESS_MENTIONS = (0, 0, 0, 1, 2, 3), (0, 0, 0, 1, 1, 2, 3, 8)
 
 
 def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
-    """`count` texts made from those of `prose` in turn, and the spans of the personal data planted in each."""
-    draw = random.Random(seed)
-    examples = [_planted(text, draw) for text in islice(cycle([_PROSE, *prose]), count)]
+    """`count` texts made from those of `prose` in turn, and the spans of the personal data planted in each.
+
+    Prose that has a telling phrase of its own is left out, since what follows that would pass for harmless.
+    """
+    draw, openings = random.Random(seed), [phrase.partition("{}")[0] for phrase in chain(*CUES.values())]
+    innocent = [text for text in prose if not any(opening in text for opening in openings)]
+    examples = [_planted(text, draw) for text in islice(cycle([_PROSE, *innocent]), count)]
     return [text for text, _ in examples], [spans for _, spans in examples]
 
 
