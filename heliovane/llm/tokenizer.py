@@ -3,15 +3,19 @@
 import hashlib
 import json
 import os
+import string
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
-from heliovane.llm.texts import decoded, divided, flattened, long_id, on_texts
+from heliovane.llm.texts import as_bytes, decoded, divided, flattened, long_id, on_texts
 from heliovane.session import spread
 
 # A task remembers the ids of this many distinct words, which takes about 70 MB.
@@ -19,9 +23,6 @@ _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 64
 _WORDS_PER_CALL = 512
 
-# The bytes in which the UTF-8 form of a white-space character can end.
-_ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
-
 
 class Tokenizer:
     """A `tokenizers` (.json) or SentencePiece (.model) vocabulary, which travels to the tasks with their code.
@@ -37,7 +38,7 @@ class Tokenizer:
         self._file, self._is_json = path.read_bytes(), path.suffix == ".json"
         library = tokenizers if self._is_json else sentencepiece
         self.version = hashlib.sha256(f"{library.__name__} {library.__version__}\n".encode() + self._file).hexdigest()
-        self._cuts_at_spaces = self._is_json and _cuts_at_spaces(json.loads(self._file))
+        self._word_rules = _WordRules.of(json.loads(self._file)) if self._is_json else None
         model = self._load()
         n_ids = max(model.get_vocab().values()) + 1 if self._is_json else model.vocab_size()
         self.id_type = np.dtype("<u2" if n_ids <= 2**16 else "<u4")
@@ -47,7 +48,7 @@ class Tokenizer:
         """The ids of UTF-8 `texts` end to end, each text followed by `end_id` if given, and their offsets."""
         if self._model is None:
             self._model = self._load()
-        ids, offsets = self._encode_by_word(texts) if self._cuts_at_spaces else self._encode_whole(texts)
+        ids, offsets = self._encode_by_word(texts) if self._word_rules else self._encode_whole(texts)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -55,6 +56,8 @@ class Tokenizer:
     def _load(self):
         if not self._is_json:
             return sentencepiece.SentencePieceProcessor(model_proto=self._file)
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         model = tokenizers.Tokenizer.from_buffer(self._file)
         model.no_truncation()
         model.no_padding()
@@ -71,41 +74,65 @@ class Tokenizer:
         """The same ids as for the whole texts, but the library sees each distinct word only once."""
         data, offsets = flattened(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == ord(" "))
-        is_cut[spaces] = ~_ENDS_SPACE[data[spaces - 1]]
+        is_cut[1:-1] = self._word_rules.is_border.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = divided(data, cuts).dictionary_encode()
-        packed, ends = flattened(self._packed_ids(words.dictionary.to_pylist()).take(words.indices))
+        of_words, places = self._packed_ids(words.dictionary)
+        packed, ends = flattened(of_words.take(places[words.indices.to_numpy()]))
         return packed.view(self.id_type), ends[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            strings = [words[place].decode(errors="replace") for place in places]
-            encoding = self._model.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, ids in zip(places, divided(np.array(encoding.ids, self.id_type), offsets).to_pylist()):
-                packed[place] = ids
-                if has_room and len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = ids
-        return pa.array(packed, pa.large_binary())
-
-
-def _cuts_at_spaces(settings: dict) -> bool:
-    """Whether a new token always starts at a space that follows anything but white space, whatever came before."""
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
-        not settings.get("normalizer")
-        and not settings["model"].get("dropout")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] for token in settings.get("added_tokens", []))
-    )
+    def _packed_ids(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The packed ids of some words in any order, and the place of each word among them."""
+        known = pa.array(list(map(self._known.get, as_bytes(distinct))), pa.large_binary())
+        is_new = np.asarray(known.is_null())
+        new = distinct.filter(is_new)
+        strings = decoded(new)
+        calls = [strings[first : first + _WORDS_PER_CALL] for first in range(0, len(strings), _WORDS_PER_CALL)]
+        encodings = self._model.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
+        # Tokens cover the bytes of the words without a gap, which tells where one word's ids end.
+        covered = np.cumsum(self._word_rules.token_bytes[ids])
+        packed = divided(ids, np.searchsorted(covered, flattened(pa.array(strings, pa.string()))[1], "right"))
+        if len(self._known) < _REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED_WORD)
+            self._known.update(zip(as_bytes(new.filter(is_short)), as_bytes(packed.filter(is_short))))
+        places = np.where(is_new, len(known) + np.cumsum(is_new) - 1, np.arange(len(known)))
+        return pa.concat_arrays([known, packed.cast(known.type)]), places
+
+
+class _WordRules(NamedTuple):
+    """For a byte-level vocabulary: the pairs of bytes that no token spans, and the number of bytes of each token."""
+
+    is_border: np.ndarray
+    token_bytes: np.ndarray
+
+    @classmethod
+    def of(cls, settings: dict) -> "_WordRules | None":
+        """The rules of a tokenizer file, or None if it has a setting by which a word's ids depend on its neighbours."""
+        splitter, model, added = settings.get("pre_tokenizer") or {}, settings["model"], settings["added_tokens"]
+        if (
+            settings.get("normalizer")
+            or (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE")
+            or splitter.get("add_prefix_space")
+            or not splitter.get("use_regex", True)
+            or any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+            or any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+            or not model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        ):
+            return None
+
+        # The split pattern starts anew where white space begins, and where a run of letters ends.
+        may_end_space = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+        letters = set(string.ascii_letters.encode())
+        is_border = np.zeros((256, 256), bool)
+        is_border[np.ix_(list(set(range(256)) - may_end_space), list(b" \t\r\n"))] = True
+        is_border[np.ix_(list(letters), list(set(range(128)) - letters))] = True
+        sizes = {id: len(token) for token, id in model["vocab"].items()}
+        for token in added:
+            content = list(token["content"].encode())
+            is_border[content[:-1], content[1:]], sizes[token["id"]] = False, len(content)
+        return cls(is_border, np.array([sizes.get(id, 0) for id in range(max(sizes) + 1)], np.int32))
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int | None = None) -> DataFrame:
