@@ -1,5 +1,7 @@
 """What nearby locations say about a site and about each other. Places off the globe are near nothing."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from heliovane.analytics.pooling import INDEX, location_index
@@ -7,7 +9,7 @@ from heliovane.functions import correlation, geo, named
 from heliovane.functions.geo import AXES
 from heliovane.functions.measures import WIND, has
 from heliovane.operators import proximity
-from heliovane.operators.keys import join_figures
+from heliovane.operators.keys import absent_from, join_figures, join_in_blocks
 from heliovane.operators.proximity import as_points, in_reach, pairs_within
 from heliovane.operators.series import day_vectors, shared_hours
 from heliovane.session import materialize
@@ -18,7 +20,8 @@ CORRELATION_RADIUS_M = 25_000
 LEAST_DISTANCE_M = 1_000
 LEAST_SHARED_HOURS = 24
 
-_PATCH_SIDE_M = 250
+_PATCH_SIDE_M, _DENSE_PATCH_SPOTS = 250, 32
+_TOTALS = dict(n_locations="sum(n_locations)", index_sum="sum(index_sum)")
 
 
 def _site_points(sites: DataFrame, *columns: str) -> DataFrame:
@@ -37,26 +40,22 @@ def estimate_sites(
 ) -> DataFrame:
     """Estimate each site's renewable index as the inverse-square-distance mean over all locations within the radius.
 
-    Copies on either side are pooled into spots, and the locations' spots into small patches. A patch whose spots
-    all get the same weight counts as one; only the others are opened. The result is exact either way.
+    Copies on either side are pooled into spots. Every site then weighs every spot in reach, in a join that is spread
+    evenly over tasks, except where spots are dense enough to be weighed by the patch. The result is exact either way.
     """
-    totals = dict(n_locations="sum(n_locations)", index_sum="sum(index_sum)")
     indexed = as_points(location_index(locations, readings), "1L AS n_locations", f"{INDEX} AS index_sum")
-    spots = indexed.groupBy(*AXES).agg(*named(**totals))
+    spots = indexed.groupBy(*AXES).agg(*named(**_TOTALS))
     spots = materialize(spots.selectExpr("*", f"{geo.grid_cell(_PATCH_SIDE_M)} AS patch"))
-    patches = spots.groupBy("patch").agg(*named(**totals, **proximity.BOUNDING_BOX))
-    corners = patches.selectExpr("*", *(f"min_{axis} AS {axis}" for axis in AXES))
+    patches = spots.groupBy("patch").agg(*named(n_spots="count(*)", **_TOTALS, **proximity.BOUNDING_BOX))
+    patches = materialize(patches.where(f"n_spots > {_DENSE_PATCH_SPOTS}").drop("n_spots"))
 
     entries = sites.where(geo.is_on_globe("lat", "lon"))
     places = _site_points(entries.selectExpr("lat", "lon").distinct(), "lat", "lon")
-    nearby = pairs_within(places, corners, radius_m + 2 * _PATCH_SIDE_M).drop("distance_m", *AXES)
-    far_side = geo.arc_metres(proximity.TO_FAR_SIDE)
-    is_even = f"{far_side} <= least(greatest(distance_m, {LEAST_DISTANCE_M}), {radius_m})"
-    nearby = in_reach(nearby, radius_m, proximity.TO_NEAR_SIDE)
-    opened = in_reach(nearby.where(f"NOT {is_even}").drop("distance_m", *totals).join(spots, "patch"), radius_m)
-
-    weighted = ("lat", "lon", *totals, f"pow(greatest(distance_m, {LEAST_DISTANCE_M}), -2) AS weight")
-    terms = nearby.where(is_even).selectExpr(*weighted).union(opened.selectExpr(*weighted))
+    met = [pairs_within(places, absent_from(spots, patches, ["patch"]).drop("patch"), radius_m)]
+    if not patches.isEmpty():
+        met += _meet_patches(places, patches, spots, radius_m)
+    weighted = ("lat", "lon", *_TOTALS, f"1 / pow(greatest(distance_m, {LEAST_DISTANCE_M}), 2) AS weight")
+    terms = reduce(DataFrame.union, (pairs.selectExpr(*weighted) for pairs in met))
     estimates = terms.groupBy("lat", "lon").agg(
         *named(n_found="sum(n_locations)", estimated_index="sum(weight * index_sum) / sum(weight * n_locations)")
     )
@@ -65,12 +64,24 @@ def estimate_sites(
     )
 
 
+def _meet_patches(places: DataFrame, patches: DataFrame, spots: DataFrame, radius_m: int) -> list[DataFrame]:
+    """The places with the patches whose spots all weigh the same for them, and with the spots of the other patches."""
+    corners = patches.selectExpr("*", *(f"min_{axis} AS {axis}" for axis in AXES))
+    nearby = pairs_within(places, corners, radius_m + 2 * _PATCH_SIDE_M).drop("distance_m", *AXES)
+    is_even = f"{geo.arc_metres(proximity.TO_FAR_SIDE)} <= least(greatest(distance_m, {LEAST_DISTANCE_M}), {radius_m})"
+    nearby = in_reach(nearby, radius_m, proximity.TO_NEAR_SIDE).selectExpr("*", f"{is_even} AS is_even")
+    nearby = materialize(nearby.drop(*proximity.BOUNDING_BOX))
+    opened = join_in_blocks(nearby.where("NOT is_even").drop("distance_m", *_TOTALS), spots, ["patch"])
+    return [nearby.where("is_even"), in_reach(opened, radius_m)]
+
+
 def wind_correlation(locations: DataFrame, readings: DataFrame, radius_m: int = CORRELATION_RADIUS_M) -> DataFrame:
     """The correlation of the winds of every two locations within the radius that share enough hours.
 
     Days of wind meet by grid cell and date, so locations whose records don't overlap are never paired.
     """
     days = day_vectors(readings.where(has(WIND)), WIND).join(as_points(locations, "id AS location_id"), "location_id")
+    days = materialize(days)
     first, second = (
         days.selectExpr(f"location_id AS location_{side}", f"wind AS day_{side}", "day_no", *AXES) for side in "ab"
     )

@@ -35,7 +35,7 @@ def select_spaced_sites(locations: DataFrame, readings: DataFrame, spacing_m: in
     chosen = spaced_choice(points, spacing_m).selectExpr("id AS blocker", "struct(-score, id) AS turn", *AXES)
 
     # The chosen points keep their distance from each other, so only a handful are near any one location.
-    too_near = pairs_within(points, chosen, spacing_m).where("id != blocker")
+    too_near = pairs_within(points, chosen, spacing_m, sparse_targets=True).where("id != blocker")
     blocked = too_near.groupBy(*named(location_id="id")).agg(*named(blocked_by="min_by(blocker, turn)"))
     return indexed.join(blocked, "location_id", "left").selectExpr(
         "location_id", INDEX, "blocked_by IS NULL AS selected", "blocked_by"

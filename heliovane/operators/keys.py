@@ -1,11 +1,15 @@
-"""What a database does with unique constraints, as joins and aggregations."""
+"""Working with keys: what a database does with unique constraints, and joins that withstand hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from heliovane.functions import named
-from heliovane.session import fits_broadcast, shuffle_width
+from heliovane.session import fits_broadcast, shuffle_width, stage, task_count
+
+# In a many-to-many join, a block pairs about this many rows of each side, and a task makes this many pairs.
+BLOCK_SIDE = 256
+_PAIRS_PER_TASK = 20_000_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,6 +59,28 @@ def join_salted(rows: DataFrame, figures: DataFrame, key: Sequence[str], salt: s
     return dealt.join(copies, [*key, "_lane"], how).drop("_lane")
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join whose pairs are spread evenly over tasks, even where both sides have very many rows of one key.
+
+    The pairs of a key are cut into a grid of blocks, and a row goes to one line of that grid. The number of tasks
+    follows the number of pairs, which the size of the inputs does not tell. Both sides are read several times.
+    """
+    of_left, of_right = left.groupBy(*key).agg(*named(_m="count(*)")), right.groupBy(*key).agg(*named(_n="count(*)"))
+    sizes = stage(of_left.join(of_right, list(key)))
+    n_pairs = sizes.selectExpr("coalesce(sum(double(_m) * _n), 0)").first()[0]
+    tasks = max(task_count(left.sparkSession, n_pairs, _PAIRS_PER_TASK), shuffle_width(left.sparkSession))
+    block = [*key, "_m_block", "_n_block"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        row = ", ".join(rows.columns)
+        line = f"pmod(hash({row}), ceil({own} / {BLOCK_SIDE})) AS {own}_block"
+        across = f"explode(sequence(0L, ({other} - 1) DIV {BLOCK_SIDE})) AS {other}_block"
+        sized = join_salted(rows, sizes, key, salt=row)
+        return sized.selectExpr(*rows.columns, line, across).repartition(tasks, *block)
+
+    return dealt(left, "_m", "_n").join(dealt(right, "_n", "_m"), block).drop("_m_block", "_n_block")
+
+
 def highest(rows: DataFrame, column: str) -> int:
     """The highest id in a column, or 0 without rows."""
     return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0]

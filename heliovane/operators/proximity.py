@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from heliovane.functions import geo, named
 from heliovane.functions.geo import AXES
-from heliovane.operators.keys import absent_from, join_figures, present_in
+from heliovane.operators.keys import absent_from, join_figures, join_in_blocks, present_in
 from heliovane.operators.ordering import top_per_group
 from heliovane.session import materialize, spread, stage
 
@@ -21,6 +21,7 @@ _SPLITS_PER_AXIS = 8
 
 _PROBE = ("probe", "probe_x", "probe_y", "probe_z")
 _CONTEST = ["probe", "layer"]
+_NUMBERED = list(enumerate(AXES))
 
 # Aggregates for the bounding box of a set of points, and a probe's squared chords to a point and to such a box.
 BOUNDING_BOX = {f"{end}_{axis}": f"{end}({axis})" for axis in AXES for end in ("min", "max")}
@@ -60,12 +61,19 @@ def in_reach(pairs: DataFrame, radius_m: int, squared_chord: str = TO_POINT) ->
     return near.selectExpr("*", f"{geo.arc_metres(squared_chord)} AS distance_m")
 
 
-def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:
+def pairs_within(
+    probes: DataFrame, targets: DataFrame, radius_m: int, on: Sequence[str] = (), sparse_targets: bool = False
+) -> DataFrame:
     """Every probe with every target that is at most `radius_m` away and equal in `on`, and their `distance_m`.
 
-    For targets that are known to be sparse, or when the pairs themselves are wanted. Otherwise see `best_within`.
+    For when the pairs themselves are wanted; otherwise see `best_within`. The pairs of a crowded cell are shared
+    among tasks, for which both sides are read several times. That is spared if the targets are known to be sparse.
     """
-    met = _visits(probes, radius_m).join(_in_cells(targets, radius_m), ["cell", *on])
+    side = _cell_side(radius_m)
+    gaps = (f"greatest(cell[{n}] * {side} - probe_{a}, probe_{a} - (cell[{n}] + 1) * {side}, 0)" for n, a in _NUMBERED)
+    visits = _visits(probes, radius_m).where(f"{geo.squared_chord(gaps)} <= {(radius_m + 1) ** 2}L")
+    members, key = _in_cells(targets, radius_m), ["cell", *on]
+    met = visits.join(members, key) if sparse_targets else join_in_blocks(visits, members, key)
     return in_reach(met, radius_m).drop("cell")
 
 

@@ -1,10 +1,9 @@
 """Greedy choice of points that keep a minimum distance, with the result of taking them strictly one by one."""
 
-import math
-from collections import defaultdict
 from functools import reduce
-from itertools import cycle, product
+from itertools import count, product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -17,7 +16,9 @@ from heliovane.session import materialize
 # Only this many of a tile's best points take their turn in one pass. The others wait for a later pass.
 TURNS_PER_TILE = 50_000
 # Tile widths in radii. Wide tiles settle long chains at once, and narrow ones let dense areas work in parallel.
-_TILE_WIDTHS = (64, 512, 6)
+_WIDE, _NARROW = 64, 6
+# Each pass shifts its tiles by this share of their width, so that no point stays near a border.
+_SHIFT = 0.382
 
 
 def spaced_choice(points: DataFrame, radius_m: int) -> DataFrame:
@@ -25,7 +26,8 @@ def spaced_choice(points: DataFrame, radius_m: int) -> DataFrame:
 
     Turns go from the highest score down, then by id. In each pass every tile settles what can be settled from
     its own points and a margin around it. The chosen points then remove all that they block, in any tile, and
-    the remainder goes into the next pass.
+    the remainder goes into the next pass. A few passes are enough unless scores fall steadily along a chain, which
+    takes about one pass for each tile that it crosses.
     """
     chosen = []
     waiting = points.selectExpr("id", "score", *AXES)
@@ -33,24 +35,26 @@ def spaced_choice(points: DataFrame, radius_m: int) -> DataFrame:
     def settle(tile: pd.DataFrame) -> pd.DataFrame:
         return _certain_choices(tile, radius_m)[["id", "score", *AXES]]
 
-    for width in cycle(_TILE_WIDTHS):
+    for number in count():
         n_waiting = waiting.count()
         if not n_waiting:
             break
-        entrants = _in_tiles(waiting, width * (radius_m + 1), margin=radius_m + 1)
-        if n_waiting > TURNS_PER_TILE:
+        may_overflow = n_waiting > TURNS_PER_TILE
+        width = _NARROW if may_overflow and number % 3 == 0 else _WIDE
+        entrants = _in_tiles(waiting, width * (radius_m + 1), margin=radius_m + 1, offset=number * _SHIFT)
+        if may_overflow:
             entrants = top_per_group(entrants, ["tile"], "score DESC, id", TURNS_PER_TILE)
         chosen.append(materialize(entrants.groupBy("tile").applyInPandas(settle, waiting.schema)))
-        settled = pairs_within(waiting, chosen[-1].selectExpr(*AXES), radius_m)
+        settled = pairs_within(waiting, chosen[-1].selectExpr(*AXES), radius_m, sparse_targets=True)
         waiting = materialize(absent_from(waiting, settled, ["id"]))
     return reduce(DataFrame.unionByName, chosen or [waiting])
 
 
-def _in_tiles(points: DataFrame, side: int, margin: int) -> DataFrame:
+def _in_tiles(points: DataFrame, side: int, margin: int, offset: float) -> DataFrame:
     """Each point once for every `tile` that it lies in (`is_own`) or within `margin` of."""
 
     def tile(shifts: tuple[int, ...]) -> str:
-        steps = ", ".join(f"floor(({axis} + {shift}) / {side} + 0.5)" for axis, shift in zip(AXES, shifts))
+        steps = ", ".join(f"floor(({axis} + {shift}) / {side} + {offset}D)" for axis, shift in zip(AXES, shifts))
         return f"concat_ws(' ', CAST(array({steps}) AS ARRAY<STRING>))"
 
     touched = ", ".join(tile(shifts) for shifts in product((-margin, margin), repeat=3))
@@ -63,22 +67,16 @@ def _certain_choices(tile: pd.DataFrame, radius_m: int) -> pd.DataFrame:
 
     A point of the margin may be blocked from further out, so it is in doubt, and so is all that it could block.
     """
-    limit, side = squared_chord_limit(radius_m), 2 * (radius_m + 1)
-    chosen, in_doubt, choices = defaultdict(list), defaultdict(list), []
-
-    def is_near(placed: dict, x: float, y: float, z: float) -> bool:
-        cells = product(*((low := math.floor(value / side - 0.5), low + 1) for value in (x, y, z)))
-        others = (other for cell in cells for other in placed.get(cell, ()))
-        return any((x - u) * (x - u) + (y - v) * (y - v) + (z - w) * (z - w) < limit for u, v, w in others)
-
-    turns = tile.sort_values(["score", "id"], ascending=[False, True])
-    for row, is_own, *point in turns[["is_own", *AXES]].itertuples():
-        if is_near(chosen, *point):
+    tile = tile.sort_values("x")
+    points, is_own = tile[list(AXES)].to_numpy(), tile["is_own"].to_numpy()
+    starts, ends = (np.searchsorted(points[:, 0], points[:, 0] + reach) for reach in (-radius_m - 1, radius_m + 1))
+    is_blocked, is_uncertain, choices = np.zeros(len(tile), bool), ~is_own, []
+    for row in np.lexsort((tile["id"], -tile["score"])).tolist():
+        if is_blocked[row]:
             continue
-        cell = tuple(math.floor(value / side) for value in point)
-        if is_own and not is_near(in_doubt, *point):
-            chosen[cell].append(point)
+        if not is_uncertain[row]:
             choices.append(row)
-        else:
-            in_doubt[cell].append(point)
-    return tile.loc[choices]
+        marks = is_uncertain if is_uncertain[row] else is_blocked
+        others = starts[row] + np.flatnonzero(~marks[starts[row] : ends[row]])
+        marks[others[np.square(points[others] - points[row]).sum(axis=1) < squared_chord_limit(radius_m)]] = True
+    return tile.iloc[choices]

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from heliovane.operators import components, proximity, spacing
+from heliovane.operators import components, keys, proximity, spacing
 from heliovane.plans import places
 from heliovane.plans.catalog import PLANS
 from tests.support import assert_as_stated, assert_same_rows, hour, query, rows_of, sample_folder, write_tables
@@ -47,6 +47,12 @@ def test_crowds_give_exact_results(spark, crowded_folder, plan):
     assert_as_stated(PLANS[plan](spark, crowded_folder), plan, crowded_folder)
 
 
+@pytest.mark.parametrize("plan", ["candidate_site_estimate", "neighbour_wind_correlation"])
+def test_no_pair_is_lost_or_doubled_when_cells_are_cut_into_blocks(spark, crowded_folder, monkeypatch, plan):
+    monkeypatch.setattr(keys, "BLOCK_SIDE", 40)
+    assert_as_stated(PLANS[plan](spark, crowded_folder), plan, crowded_folder)
+
+
 def test_the_search_is_exact_over_several_levels(spark, crowded_folder, monkeypatch):
     monkeypatch.setattr(proximity, "CROWD", 4)
     assert_as_stated(places.nearest_locations(spark, crowded_folder), "nearest_locations", crowded_folder)
