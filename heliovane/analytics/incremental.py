@@ -1,77 +1,68 @@
-"""A published renewable index that is kept current by adding to it, without reading old readings again."""
+"""A published renewable index that is kept current without reading old readings again."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliovane import schemas
-from heliovane.analytics.pooling import INDEX, with_both_resources, with_names
+from heliovane.analytics.pooling import INDEX, with_names
 from heliovane.functions import named
-from heliovane.functions.measures import RESOURCES, SOLAR, WIND, renewable_score
+from heliovane.functions.measures import RESOURCES, SOLAR, WIND, has, renewable_score
 from heliovane.loading.offers import FEED, additions
-from heliovane.operators.keys import present_in
 from heliovane.session import concurrently, materialize
 from heliovane.sources.store import ReadingTable
 from heliovane.sources.table import Table
 
-_TOTALS = ("n_hours", "sum_solar", "sum_wind")
-_SUMMARY = schemas.declare(
-    name="string", n_hours="long", **dict.fromkeys(["sum_solar", "sum_wind", SOLAR.mean, WIND.mean, INDEX], "double")
-)
+_TOTALS = schemas.declare(location_id="long", n_hours="long", solar="double", wind="double", obs_month="integer")
+_INDEX = schemas.declare(name="string", n_hours="long", **dict.fromkeys([SOLAR.mean, WIND.mean, INDEX], "double"))
 
 
 class IndexSummary:
-    """A table with each name's renewable index and the totals behind it."""
+    """Each name's index in the table `renewable_index`, and what it is made of in `monthly_totals`, by location."""
 
-    def __init__(self, spark: SparkSession, path: str, locations: DataFrame):
-        self.table, self._locations = Table(spark, path, _SUMMARY, key=["name"]), locations
+    def __init__(self, spark: SparkSession, folder: str, locations: DataFrame):
+        self.totals = Table(spark, f"{folder}/monthly_totals", _TOTALS, key=["location_id"], partition="obs_month")
+        self.index, self._locations = Table(spark, f"{folder}/renewable_index", _INDEX), locations
 
     def read(self) -> DataFrame:
-        return self.table.read().where("n_hours > 0").drop("sum_solar", "sum_wind")
+        return self.index.read()
 
-    def start_from(self, readings: DataFrame) -> None:
-        """Write the summary of `readings`, unless there is a summary already."""
-        if not self.table.commits():
-            self.table.replace(self._summed(self._totals(readings)))
+    def update(self, readings: DataFrame) -> None:
+        """Take in all readings of some locations and `obs_month`s. Totals are replaced, so none can count twice."""
+        both = f"FILTER (WHERE {has(*RESOURCES)})"
+        sums = {measure.label: f"sum({measure.column}) {both}" for measure in RESOURCES}
+        self.totals.upsert(readings.groupBy("location_id", "obs_month").agg(*named(n_hours=f"count(*) {both}", **sums)))
 
-    def follow(self, source: Table) -> None:
-        """Take in what has changed in a table of readings since the last call. Only the names affected are written.
-
-        How far the source has been followed is committed with the new totals, so no change counts twice.
-        """
-        seen, latest = self.table.latest().mark, source.latest().number
-        if seen < latest:
-            added, removed = source.changes_since(seen)
-            totals = self._summed(self._totals(added).union(self._totals(removed, sign=-1)))
-            if self.table.commits():
-                changes = materialize(totals)
-                totals = self._summed(changes.unionByName(present_in(self.table.read(), changes, ["name"])))
-            self.table.upsert(totals, mark=latest)
-
-    def _totals(self, readings: DataFrame, sign: int = 1) -> DataFrame:
-        sums = {f"sum_{measure.label}": f"{sign} * sum({measure.column})" for measure in RESOURCES}
-        totals = with_both_resources(readings).groupBy("location_id").agg(*named(n_hours=f"{sign} * count(*)", **sums))
-        return with_names(totals, self._locations).selectExpr("name", *_TOTALS)
-
-    @staticmethod
-    def _summed(totals: DataFrame) -> DataFrame:
-        means = {measure.mean: f"try_divide(sum(sum_{measure.label}), sum(n_hours))" for measure in RESOURCES}
-        names = totals.groupBy("name").agg(*named(**{total: f"sum({total})" for total in _TOTALS}, **means))
-        return names.selectExpr("*", f"{renewable_score()} AS {INDEX}")
+        sums = {total: f"sum({total})" for total in ("n_hours", *sums)}
+        by_location = self.totals.read().where("n_hours > 0").groupBy("location_id").agg(*named(**sums))
+        means = {measure.mean: f"sum({measure.label}) / sum(n_hours)" for measure in RESOURCES}
+        names = with_names(by_location, self._locations).groupBy("name").agg(*named(n_hours="sum(n_hours)", **means))
+        self.index.replace(names.selectExpr("*", f"{renewable_score()} AS {INDEX}"))
 
 
 def refresh_index(locations: DataFrame, readings: DataFrame, offers: DataFrame, folder: str) -> DataFrame:
     """Bring the summary in `folder` up to date with a load of `offers`, and show each name before and after.
 
-    The first call summarizes `readings`. The readings that loads add are remembered in `added_readings`, so a
-    load that is repeated, or that overlaps an earlier one, counts once.
+    The first call summarizes `readings`, under month 0. The readings that loads add are remembered in
+    `added_readings`, so a load that is repeated, or that overlaps an earlier one, counts once.
     """
     spark = readings.sparkSession
-    summary = IndexSummary(spark, f"{folder}/renewable_index", locations)
+    summary = IndexSummary(spark, folder, locations)
     added = ReadingTable(spark, f"{folder}/added_readings", schemas.ledger_schema())
-    new = FEED.label(additions(offers, readings, SOLAR.column, WIND.column).withColumnRenamed("seq", "arrival"))
-    concurrently(spark, lambda: summary.start_from(readings), lambda: added.insert_absent(new))
-
-    before = summary.read().selectExpr("name", "n_hours AS n_before", f"{INDEX} AS index_before")
-    summary.follow(added)
-    return summary.read().join(before, "name", "left").selectExpr(
+    for table in (summary.totals, summary.index, added):
+        table.compact()
+
+    def summary_before() -> DataFrame:
+        if not summary.index.exists():
+            summary.update(readings.selectExpr(*schemas.READINGS.names, "0 AS obs_month"))
+        return materialize(summary.read().selectExpr("name", "n_hours AS n_before", f"{INDEX} AS index_before"))
+
+    def remembered_load() -> DataFrame:
+        load = materialize(additions(offers, readings, SOLAR.column, WIND.column).withColumnRenamed("seq", "arrival"))
+        added.append(added.absent(FEED.label(load)))
+        return load
+
+    before, load = concurrently(spark, summary_before, remembered_load)
+    summary.update(added.months_near(load))
+    after = materialize(summary.read())
+    return after.join(before, "name", "left").selectExpr(
         "name", "coalesce(n_before, 0) AS n_before", "n_hours AS n_after", "index_before", f"{INDEX} AS index_after"
     )

@@ -15,7 +15,7 @@ from heliovane.loading.ingest import LoadReport, ingest
 from heliovane.loading.sync import sync
 from heliovane.plans.catalog import PLANS
 from heliovane.session import build_session
-from heliovane.sources.archive import ARCHIVE_URL, remote_archive
+from heliovane.sources.archive import ARCHIVE_URL, CALLS_PER_SECOND, remote_archive
 from heliovane.sources.inputs import read_site_list
 from heliovane.sources.sqlite import read_sqlite
 from heliovane.sources.store import WeatherStore
@@ -33,7 +33,8 @@ def _finish(report: LoadReport) -> int:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     store, sites = WeatherStore(spark, args.store), read_site_list(spark, args.sites)
-    return _finish(sync(store, sites, remote_archive(args.url), args.start, args.end, args.max_days, args.tasks))
+    archive = remote_archive(args.url, calls_per_second=args.rate)
+    return _finish(sync(store, sites, archive, args.start, args.end, args.max_days, tasks=args.tasks))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -60,11 +61,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = WeatherStore.open(spark, args.store)
-    for table in (store.locations, store.readings):
-        table.compact()
-        for folder in table.obsolete_folders():
-            print(folder)
+    for table in WeatherStore.open(spark, args.store).tables():
+        table.compact(spare_files=2)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--end", type=date.fromisoformat, default=planning.LAST_DAY, help="included")
     command.add_argument("--max-days", type=int, help="cut the range into calls of at most this many days")
     command.add_argument("--tasks", type=int, help="tasks that call the archive at the same time")
+    command.add_argument("--rate", type=float, default=CALLS_PER_SECOND, help="calls per second, over all tasks")
     command.add_argument("--url", default=ARCHIVE_URL)
 
     command = on_store("ingest", _ingest, "load a log of saved answers")
@@ -102,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     on_store("import-sqlite", _import_sqlite, "move a SQLite file's tables into a store").add_argument("file")
     on_store("report", _report, "publish the eight standard reports").add_argument("--out", required=True)
     on_store("sql", _sql, "run Spark SQL on the views locations and weather_hourly").add_argument("statement")
-    on_store("compact", _compact, "merge small commits, and print the folders that are no longer needed")
+    on_store("compact", _compact, "merge the small files that many small loads have left")
 
     command = commands.add_parser("run", help="run one of the plans")
     command.add_argument("plan", choices=PLANS, metavar="PLAN")

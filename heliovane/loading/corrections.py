@@ -6,7 +6,10 @@ from heliovane.functions import named
 from heliovane.functions.measures import MEASURE_COLUMNS, MEASURES, per_measure
 from heliovane.loading.offers import usable
 from heliovane.schemas import READING_KEY
-from heliovane.sources.store import WeatherStore
+from heliovane.session import materialize
+from heliovane.sources.store import Origin, WeatherStore
+
+CORRECTIONS = Origin("corrections")
 
 
 def _offered_values(offers: DataFrame) -> DataFrame:
@@ -37,22 +40,16 @@ def ignored_corrections(offers: DataFrame, readings: DataFrame) -> DataFrame:
 def merge_corrections(store: WeatherStore, offers: DataFrame) -> DataFrame:
     """Let each measure's latest non-null offer take the place of the stored value, and add the unknown keys.
 
-    The months on offer are rewritten in one commit, in which each changed reading names this merge as its origin.
-    Returns those readings as written, with their `action`: 'inserted' or 'updated'.
+    Only the months in which a stored value changes are rewritten, and readings keep their ids. New keys are
+    appended. Returns the changed readings with their `action`: 'inserted' or 'updated'.
     """
     table, offers = store.create().readings, usable(offers)
-    this_merge = f"merge_{table.latest().number + 1}_"
-    near, rest = table.split_months(offers)
-
     differs = " OR ".join(f"coalesce(latest_{name}, {name}) IS DISTINCT FROM {name}" for name in MEASURE_COLUMNS)
-    action = f"CASE WHEN origin IS NULL THEN 'inserted' WHEN {differs} THEN 'updated' END"
-    compared = near.join(_offered_values(offers), list(READING_KEY), "full").selectExpr("*", f"{action} AS action")
-    merged = compared.selectExpr(
-        *READING_KEY,
-        *(f"coalesce(latest_{name}, {name}) AS {name}" for name in MEASURE_COLUMNS),
-        f"IF(action IS NULL, origin, concat('{this_merge}', action)) AS origin",
-        "IF(action IS NULL, arrival, last_seq) AS arrival",
+    compared = _offered_values(offers).join(table.near(offers), list(READING_KEY), "left")
+    changes = compared.where(f"id IS NULL OR {differs}").selectExpr(
+        "id", *READING_KEY, *(f"coalesce(latest_{name}, {name}) AS {name}" for name in MEASURE_COLUMNS), "last_seq"
     )
-    written = table.replace(merged.union(rest.selectExpr(*merged.columns)))
-    changed = written.where(f"startswith(origin, '{this_merge}')")
-    return changed.selectExpr(*READING_KEY, "substring_index(origin, '_', -1) AS action", *MEASURE_COLUMNS)
+    changes = materialize(CORRECTIONS.label(changes.withColumnRenamed("last_seq", "arrival")))
+    table.rewrite(changes.where("id IS NOT NULL"))
+    table.append_new(changes.where("id IS NULL").drop("id"))
+    return changes.selectExpr(*READING_KEY, "IF(id IS NULL, 'inserted', 'updated') AS action", *MEASURE_COLUMNS)

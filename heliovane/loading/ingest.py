@@ -1,10 +1,10 @@
 """The main load: from the site list and the archive's answers to stored locations and readings.
 
-Every step adds only what the store lacks and commits whole. So a load can be repeated, or run again after it
-stopped at any point, and the store ends the same. Locations are committed before their readings.
+Every step adds only what the store lacks. So a load can be repeated, or run again after it stopped at any point,
+and the store ends with the same locations and readings. Locations are written before their readings.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -16,13 +16,15 @@ from heliovane.functions.measures import RESOURCES
 from heliovane.loading import sites as site_list
 from heliovane.loading.offers import IS_USABLE, unusable
 from heliovane.loading.payloads import decode, flatten
-from heliovane.operators.keys import highest
-from heliovane.schemas import SITE_KEY
-from heliovane.session import cached, concurrently
+from heliovane.operators.keys import first_per_key, highest, join_salted
+from heliovane.operators.ordering import with_ids
+from heliovane.schemas import READING_KEY, SITE_KEY
+from heliovane.session import cached, concurrently, materialize
 from heliovane.sources.pruning import narrowed
 from heliovane.sources.store import Origin, WeatherStore
 
 ARCHIVE = Origin("archive")
+_ORDER = ("arrival", "pos")
 
 
 class LoadReport(NamedTuple):
@@ -54,17 +56,17 @@ class Load:
         wanted = answered.groupBy(*SITE_KEY).agg(*named(site_seq="min(site_seq)"), *first)
         return site_list.register(self._store, wanted, self._origin, self._last_location_id)
 
-    def months(self) -> list[int]:
-        """The months of the readings on offer, in order. Needs the locations registered."""
-        months = self._readings().where(IS_USABLE).selectExpr(times.month_of()).distinct()
-        return sorted(row[0] for row in months.collect())
+    def offered_readings(self) -> DataFrame:
+        """The usable readings of the counted answers. Needs the locations registered."""
+        return self._readings(self._answers).where(IS_USABLE).withColumnRenamed("response_id", "arrival")
 
-    def add_readings(self, months: Sequence[int] | None = None) -> DataFrame:
-        """Add, in one commit, the new readings of all or of some months. Needs the locations registered."""
-        offered = self._readings().where(IS_USABLE).withColumnRenamed("response_id", "arrival")
-        if months is not None:
-            offered = offered.where(F.expr(times.month_of()).isin(list(months)))
-        return self._store.readings.insert_first(offered, self._origin, order=("arrival", "pos"))
+    def add_readings(self, share: float = 1.0) -> DataFrame:
+        """Add the new readings, or only those among the earliest `share` of the locations and times on offer."""
+        offered = self.offered_readings()
+        if share < 1:
+            firsts = materialize(first_per_key(offered, READING_KEY, _ORDER))
+            offered = with_ids(firsts, *_ORDER).where(f"id <= {int(share * firsts.count())}").drop("id")
+        return self._store.readings.insert_first(offered, self._origin, _ORDER)
 
     def report_refused_sites(self) -> DataFrame:
         return self._store.set_aside("refused_sites", site_list.refused_entries(self._sites))
@@ -78,27 +80,27 @@ class Load:
         return self._store.set_aside("failed_responses", judged.where("reason IS NOT NULL"))
 
     def report_skipped_readings(self) -> DataFrame:
-        return self._store.set_aside("skipped_readings", unusable(self._readings()))
+        flawed = self._answers.where(f"exists(time, timestamp_utc -> {times.IS_REAL_TIME} IS NOT TRUE)")
+        return self._store.set_aside("skipped_readings", unusable(self._readings(flawed)))
 
-    def _readings(self) -> DataFrame:
-        """The readings of the counted answers.
+    def _readings(self, answers: DataFrame) -> DataFrame:
+        """The readings of those of some answers that count.
 
-        Ids are joined to whole answers, which are dealt out evenly before they become hours, whatever their site.
+        Ids are joined to whole answers, in one shuffle that deals them out evenly, whatever their site.
         """
         locations = site_list.stored_near(self._store, self._entries)
         ids = site_list.look_up(self._entries, locations).selectExpr("site_seq", "location_id")
-        return flatten(self._answers.join(ids, "site_seq").repartition("response_id"), "location_id")
+        return flatten(join_salted(answers, ids, ["site_seq"], salt="response_id"), "location_id")
 
     def _last_location_id(self) -> int:
-        """Ids that only orphaned readings still use are not given out again. This load's origin has no orphans."""
-        others = self._store.readings.read().where(~self._origin.is_source)
-        ids = self._store.locations.read().selectExpr("id").union(others.selectExpr("location_id"))
-        return highest(ids, "id")
+        """Ids that only orphaned readings still use are not given out again."""
+        of_readings = self._store.readings.ids_in_use().selectExpr("location_id")
+        return highest(self._store.locations.read().selectExpr("id").union(of_readings), "id")
 
 
 @contextmanager
 def open_load(store: WeatherStore, sites: DataFrame, responses: DataFrame, origin: Origin = ARCHIVE) -> Iterator[Load]:
-    """A load to be run step by step, for instance a few months per commit. Bodies are parsed once for all steps."""
+    """A load to be run step by step. Bodies are parsed once for all steps."""
     with cached(decode(responses)) as answers:
         yield Load(store.create(), sites, answers, origin)
 

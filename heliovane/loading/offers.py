@@ -1,6 +1,7 @@
 """Loading readings that are offered row by row. The first offer of a location and time wins, and stays."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliovane.functions import named, times
 from heliovane.functions.measures import MEASURE_COLUMNS
@@ -63,25 +64,33 @@ def number_additions(offers: DataFrame, readings: DataFrame) -> DataFrame:
 def audit_loads(offers: DataFrame, readings: DataFrame) -> DataFrame:
     """Account for every delivered row of each `load_id`: repeated, rejected, stored already, beaten or inserted.
 
-    Distinct offers are counted as bits in words of 64 neighbouring `seq` values, which shrinks that shuffle as
-    much. Winners are counted apart, so the offers of one key never have to meet in one task.
+    Each table is read once. Offers are first reduced to words of 64 neighbouring `seq` values per key and load,
+    whose bits count the distinct ones, and only those meet the store. One aggregation then both sums them up by load
+    and finds the load that wins each new key, so the offers of one key never have to meet in one task.
     """
-    stored = readings.where(IS_USABLE).selectExpr(*READING_KEY, "true AS is_stored")
-    fate = f"CASE WHEN is_stored THEN 'stored' WHEN {IS_USABLE} THEN 'new' ELSE 'rejected' END"
-    words = offers.join(stored, list(READING_KEY), "left").groupBy("load_id", *named(fate=fate, word="seq >> 6"))
-    words = words.agg(*named(n_rows="count(*)", n_offers="bit_count(bit_or(shiftleft(1L, int(seq & 63))))"))
-    fates = {f"n_{fate}": f"sum(IF(fate = '{fate}', n_offers, 0))" for fate in ("rejected", "stored", "new")}
-    loads = words.groupBy("load_id").agg(
-        *named(n_delivered="sum(n_rows)", n_repeated="sum(n_rows - n_offers)", **fates)
+    key = named(**{column: f"IF({IS_USABLE}, {column}, NULL)" for column in READING_KEY})
+    words = offers.groupBy(*key, "load_id", *named(word="seq >> 6")).agg(
+        *named(n_rows="count(*)", n_offers="bit_count(bit_or(shiftleft(1L, int(seq & 63))))", seq="min(seq)")
     )
-
-    winners = additions(offers, readings, "load_id").groupBy("load_id").agg(*named(n_won="count(*)"))
-    return loads.join(winners, "load_id", "left").selectExpr(
+    # Rejected offers have no key. They match nothing, and are scattered by their word.
+    words = words.withColumn("location_id", F.coalesce("location_id", "word"))
+    stored = readings.where(IS_USABLE).selectExpr(*READING_KEY, "true AS is_stored")
+    fate = "CASE WHEN is_stored THEN 'stored' WHEN timestamp_utc IS NULL THEN 'rejected' ELSE 'new' END AS fate"
+    judged = words.join(stored, list(READING_KEY), "left").selectExpr("*", fate)
+
+    # Every word counts towards its load, and a new one towards its key as well.
+    tallies = judged.selectExpr("*", "explode(IF(fate = 'new', array(false, true), array(false))) AS of_key")
+    owner = named(owner="IF(of_key, location_id, load_id)", time="IF(of_key, timestamp_utc, NULL)")
+    totals = {f"n_{fate}": f"sum(IF(fate = '{fate}', n_offers, 0))" for fate in ("rejected", "stored", "new")}
+    totals |= dict(n_delivered="sum(n_rows)", n_repeated="sum(n_rows - n_offers)")
+    tallies = tallies.groupBy("of_key", *owner).agg(*named(load_id="min_by(load_id, seq)", **totals))
+    of_load = {total: f"sum({total}) FILTER (WHERE NOT of_key)" for total in totals}
+    return tallies.groupBy("load_id").agg(*named(n_inserted="count_if(of_key)", **of_load)).selectExpr(
         "load_id",
         "n_delivered",
         "n_repeated",
         "n_rejected",
         "n_stored AS n_already_stored",
-        "n_new - coalesce(n_won, 0) AS n_offered_before",
-        "coalesce(n_won, 0) AS n_inserted",
+        "n_new - n_inserted AS n_offered_before",
+        "n_inserted",
     )

@@ -1,5 +1,7 @@
 """Decoding the archive's JSON answers and turning their parallel arrays into rows, all inside the JVM."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +28,20 @@ _STRICT_JSON = {
 }
 # From the end of the last match to the next NaN that stands outside any JSON string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def _parsed_body() -> Column:
     """The body of an answered call, parsed inside an envelope.
 
-    Spark's parser stops after the first value, so only the envelope reveals text that trails the payload. And
-    it takes a bare NaN only together with the quoted "NaN" and "Infinity", so that is turned into null beforehand.
+    Spark's parser stops after the first value, so only the envelope reveals text that trails the payload. The body
+    is the first of two values in a list whose name and second value it cannot know, so it cannot close the list
+    unnoticed. The parser takes a bare NaN only together with the quoted "NaN" and "Infinity", so that is turned
+    into null beforehand.
     """
     body = f"IF(contains(body, 'NaN'), regexp_replace(body, r'{_UP_TO_BARE_NAN}', '$1null'), body)"
-    envelope = f"""IF(http_status < 400, concat('{{"values":[', {body}, '],"closed":true}}'), NULL)"""
-    return F.from_json(F.expr(envelope), f"values ARRAY<{PAYLOAD_SCHEMA}>, closed BOOLEAN, unfit STRING", _STRICT_JSON)
+    envelope = f"""IF(http_status < 400, concat('{{"{_SEAL}":[', {body}, ',{{"timezone":"{_SEAL}"}}]}}'), NULL)"""
+    return F.from_json(F.expr(envelope), f"{_SEAL} ARRAY<{PAYLOAD_SCHEMA}>, unfit STRING", _STRICT_JSON)
 
 
 def decode(responses: DataFrame) -> DataFrame:
@@ -47,8 +52,9 @@ def decode(responses: DataFrame) -> DataFrame:
     """
     # Passing the parse through a generator keeps later filters from being pushed below it and parsing again.
     parsed = spread(responses).select("*", F.explode(F.array(_parsed_body())).alias("parsed"))
-    fits = "parsed.unfit IS NULL AND parsed.closed AND size(parsed.values) = 1"
-    opened = parsed.selectExpr(*responses.columns, f"IF({fits}, parsed.values[0], NULL) AS payload")
+    values = f"parsed.{_SEAL}"
+    fits = f"parsed.unfit IS NULL AND size({values}) = 2 AND get({values}, 1).timezone = '{_SEAL}'"
+    opened = parsed.selectExpr(*responses.columns, f"IF({fits}, {values}[0], NULL) AS payload")
 
     arrays = {name: f"coalesce(payload.hourly.{member}, array())" for name, member in ARRAYS.items()}
     contents = {
@@ -73,8 +79,11 @@ def inspect_responses(responses: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def flatten(decoded: DataFrame, *kept: str) -> DataFrame:
-    """One reading per index `pos` that all four arrays of a good answer have. Times are not checked here."""
+    """One reading per index `pos` that all four arrays of a good answer have. Times are not checked here.
+
+    A number that is too large for a double becomes null.
+    """
     zipped = f"slice(arrays_zip({', '.join(ARRAYS)}), 1, n_rows)"
     hours = decoded.where("n_rows > 0").selectExpr("response_id", *kept, f"posexplode({zipped}) AS (pos, hour)")
-    values = [f"nanvl(hour.{measure.label}, NULL) AS {measure.column}" for measure in MEASURES]
+    values = [f"IF(abs(hour.{m.label}) < double('inf'), hour.{m.label}, NULL) AS {m.column}" for m in MEASURES]
     return hours.selectExpr("response_id", "pos", *kept, "hour.time AS timestamp_utc", *values)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from heliovane.functions import geo, is_number, named
 from heliovane.operators.keys import absent_from, highest, join_figures
-from heliovane.operators.ordering import cut_points, with_ids
+from heliovane.operators.ordering import with_ids
 from heliovane.schemas import SITE_KEY
 from heliovane.session import concurrently, materialize
 from heliovane.sources.pruning import narrowed
@@ -73,12 +73,14 @@ def register(store: WeatherStore, wanted: DataFrame, origin: Origin, last_id: Ca
     These follow `last_id()`, which is only asked if there are new sites.
     """
     stored = stored_near(store, wanted)
-    if (premature := origin.premature_rows(store.locations, stored, wanted)) is not None:
-        store.locations.upsert(origin.label(arrived_earlier(wanted, premature, SITE_KEY, "id")))
     new = materialize(absent_from(wanted, stored.selectExpr(*SITE_KEY).distinct(), SITE_KEY))
-    if not (cuts := cut_points(new, "site_seq")):
+    if (premature := origin.premature_rows(stored, wanted)) is not None:
+        store.locations.rewrite(materialize(origin.label(arrived_earlier(wanted, premature, SITE_KEY, "id"))))
+    if not (n_new := new.count()):
         return store.locations.read().limit(0)
-    return store.locations.append(origin.label(with_ids(new, "site_seq", last_id(), cuts)))
+    after = last_id()
+    store.locations.append(origin.label(with_ids(new, "site_seq", after=after)), n_new)
+    return store.locations.read().where(f"id > {after}")
 
 
 def get_or_create(store: WeatherStore, sites: DataFrame) -> DataFrame:

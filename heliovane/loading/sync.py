@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from heliovane.functions import named
 from heliovane.loading import planning
-from heliovane.loading.ingest import LoadReport, ingest
-from heliovane.loading.sites import IS_COMPLETE
-from heliovane.operators.keys import absent_from, present_in
-from heliovane.schemas import REQUEST_KEY, SITES
+from heliovane.loading.ingest import LoadReport, ingest, location_account
+from heliovane.loading.payloads import decode
+from heliovane.loading.sites import IS_COMPLETE, complete_entries, look_up
+from heliovane.operators.keys import absent_from, highest, join_figures, present_in
+from heliovane.schemas import REQUEST_KEY, SITES, declare
 from heliovane.sources.archive import Archive, fetch
 from heliovane.sources.store import WeatherStore
 from heliovane.sources.table import Table
@@ -21,37 +23,54 @@ def sync(
     start: date = planning.FIRST_DAY,
     end: date = planning.LAST_DAY,
     max_days: int | None = None,
-    tasks: int | None = None,
+    **fetch_options: int | None,
+) -> LoadReport:
+    """`sync_requests` for the days from `start` to `end` of every complete entry, in calls of at most `max_days`."""
+    requests = planning.site_requests(sites.where(IS_COMPLETE), start, end)
+    if max_days:
+        requests = planning.split_requests(requests, max_days)
+    return sync_requests(store, sites, requests, archive, **fetch_options)
+
+
+def sync_requests(
+    store: WeatherStore, sites: DataFrame, requests: DataFrame, archive: Archive, **fetch_options: int | None
 ) -> LoadReport:
     """Send the requests that have no good answer in the store's call log, and load what is new in that log.
 
     Run again, it retries the failed calls and no others. After a stop it loses no saved answer. The log refers to
     sites by `site_seq`, so the list may grow or shrink, but a number must go on meaning the same site.
     """
-    # All the entries that the log may refer to. The table's mark is the last commit of the log that is loaded.
-    called = Table(store.spark, f"{store.folder}/sites", SITES)
-    _remember(called, sites.where(IS_COMPLETE))
-    if called.latest().mark < store.call_log.latest().number:
-        _load_new_answers(store, sites, called)
+    listed = _with_earlier_entries(store, sites)
+    # The last answer of each part of the log that has been loaded.
+    progress = Table(store.spark, f"{store.folder}/loaded_calls", declare(response_id="long"))
 
-    requests = planning.site_requests(sites.where(IS_COMPLETE), start, end)
-    if max_days:
-        requests = planning.split_requests(requests, max_days)
-    failed = store.quarantine("failed_responses").read()
-    answered = absent_from(store.call_log.read(), failed, [*REQUEST_KEY, "response_id"])
-    fetch(absent_from(requests, answered, REQUEST_KEY), archive, store.call_log, tasks=tasks)
-    return _load_new_answers(store, sites, called)
+    def load(answers: DataFrame) -> LoadReport:
+        report = ingest(store, listed, answers)
+        progress.append(answers.selectExpr("max(response_id) AS response_id").dropna())
+        return report
 
+    left_over = store.call_log.read().where(f"response_id > {highest(progress.read(), 'response_id')}")
+    if not left_over.isEmpty():
+        load(left_over)
+    failed = store.quarantine("failed_responses").read().where("reason NOT IN ('unlisted_site', 'refused_site')")
+    answered = absent_from(store.call_log.read(), failed, [*REQUEST_KEY, "response_id", "fetched_at"])
+    return load(fetch(absent_from(requests, answered, REQUEST_KEY), archive, store.call_log, **fetch_options))
 
-def _remember(called: Table, entries: DataFrame) -> None:
-    new = entries.selectExpr(*SITES.names).subtract(called.read())
-    if reused := present_in(new, called.read(), ["site_seq"]).first():
-        raise ValueError(f"site_seq {reused.site_seq} meant another site before; give {reused.name!r} a new number.")
-    called.append(new)
 
+def call_account(store: WeatherStore, sites: DataFrame) -> DataFrame:
+    """Per called `site_seq`: `n_calls`, the last `outcome` and, if that is 'ok', the `location_account` of its site."""
+    calls = decode(store.call_log.read()).groupBy("site_seq")
+    calls = calls.agg(*named(n_calls="count(*)", outcome="max_by(status, response_id)"))
+    registered = look_up(complete_entries(sites), store.locations.read())
+    registered = registered.selectExpr("site_seq", "'ok' AS outcome", "location_id AS id")
+    return calls.join(join_figures(registered, location_account(store), ["id"]), ["site_seq", "outcome"], "left")
 
-def _load_new_answers(store: WeatherStore, sites: DataFrame, called: Table) -> LoadReport:
-    answers, _ = store.call_log.changes_since(called.latest().mark)
-    report = ingest(store, sites.unionByName(absent_from(called.read(), sites, ["site_seq"])), answers)
-    called.append(sites.limit(0), mark=store.call_log.latest().number)
-    return report
+
+def _with_earlier_entries(store: WeatherStore, sites: DataFrame) -> DataFrame:
+    """The site list and all other entries that the log may refer to. The store remembers those that are new."""
+    called = Table(store.spark, f"{store.folder}/sites", SITES)
+    new = sites.where(IS_COMPLETE).selectExpr(*SITES.names).subtract(called.read())
+    if reused := present_in(new, called.read(), ["site_seq"]).first():
+        raise ValueError(f"site_seq {reused.site_seq} meant another site before; give {reused.name!r} a new number.")
+    called.add(new)
+    return sites.unionByName(absent_from(called.read(), sites, ["site_seq"]))

@@ -1,7 +1,8 @@
 """Day-ahead forecasts of a measure: one linear model for all locations, which corrects the persistence forecast.
 
 Persistence predicts the value of 24 hours earlier. The model moves that towards the location's recent behaviour,
-and sees no reading that is less than 24 hours older than the hour it predicts.
+and sees no reading that is less than 24 hours older than the hour it predicts. Every feature covers a fixed span of
+time before that hour, so a forecast does not depend on which other hours are forecast with it.
 """
 
 from datetime import date, timedelta
@@ -11,18 +12,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovane.functions import EARLIER_ROWS, ROWS_SO_FAR, clamp, named, over, times
+from heliovane.functions import clamp, named, over, times
 from heliovane.functions.measures import Measure
-from heliovane.operators.series import BLOCK, BLOCK_HOURS, IN_OWN_BLOCK, hourly_series, in_blocks
+from heliovane.operators.series import BLOCK, BLOCK_HOURS, hourly_series, in_blocks
 from heliovane.session import concurrently
-from heliovane.sources.table import publish, read_published
+from heliovane.sources.table import publish
 
 TEST_FROM = date(2024, 10, 1)
-HISTORY_DAYS = 21
+# The long means cover this many days before the target.
+MEMORY_DAYS = 21
 # Older values count less in a mean: their weight falls by a factor of e in this many hours.
 SHORT_MEMORY_HOURS, LONG_MEMORY_HOURS = 18, 240
 
-# `recent` and `level` are the short and the long mean of all hours, `usual` the long mean at the same hour of the day.
+# `recent` is the short mean of the last 24 known hours. `usual` is the long mean at the same hour of the day, over
+# `n_days` days, and `level` that of the 24 hours up to each of those.
 FEATURES = {
     "persistence": "persistence",
     "usual": "usual",
@@ -49,12 +52,13 @@ class ForecastModel(NamedTuple):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, measure: Measure) -> "ForecastModel":
-        return cls(measure, dict(read_published(spark, path).collect()))
+        return cls(measure, dict(spark.read.parquet(str(path)).collect()))
 
-    def predict(self, readings: DataFrame, start: date) -> DataFrame:
+    def predict(self, readings: DataFrame, start: date, block_hours: int = BLOCK_HOURS) -> DataFrame:
         """Actual, persistence and forecast value of each hour from `start` on that has a value a day earlier."""
-        history = readings.where(f"timestamp_utc >= '{start - timedelta(HISTORY_DAYS)}'")
-        wanted = examples(history, self.measure).where(f"hour_no >= unix_date(DATE'{start}') * 24")
+        # No feature of these hours reaches back any further.
+        history = readings.where(f"timestamp_utc >= '{start - timedelta(MEMORY_DAYS + 1)}'")
+        wanted = examples(history, self.measure, block_hours).where(f"hour_no >= unix_date(DATE'{start}') * 24")
         correction = " + ".join(f"{weight!r}D * ({FEATURES[name]})" for name, weight in self.weights.items())
         unit = self.measure.unit
         return wanted.selectExpr("*", f"persistence + {correction} AS forecast").selectExpr(
@@ -66,33 +70,34 @@ class ForecastModel(NamedTuple):
         )
 
 
-def examples(readings: DataFrame, measure: Measure) -> DataFrame:
+def examples(readings: DataFrame, measure: Measure, block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Each plausible value (`actual`) with what was known 24 hours before it, if that hour has a value too."""
     series = hourly_series(readings.where(measure.is_plausible), f"{measure.column} AS actual")
-    series = in_blocks(series, look_back=24 * HISTORY_DAYS)
-    in_order, same_hour = over(BLOCK, "hour_no", ROWS_SO_FAR), over([*BLOCK, "hour"], "hour_no", EARLIER_ROWS)
-
-    def fading_mean(hours: int, window: str) -> str:
-        # Weights that grow with time make a fading mean a ratio of running sums. A block is too short for overflow.
-        weight = f"exp((hour_no - block * {BLOCK_HOURS}) / {hours})"
-        return f"sum(actual * {weight}) {window} / sum({weight}) {window}"
-
-    known = series.selectExpr(
-        "*",
-        "pmod(hour_no, 24) AS hour",
-        f"{fading_mean(SHORT_MEMORY_HOURS, in_order)} AS recent",
-        f"{fading_mean(LONG_MEMORY_HOURS, in_order)} AS level",
+    series = in_blocks(series, look_back=24 * (MEMORY_DAYS + 1), hours=block_hours)
+    last_day = over(BLOCK, "hour_no", "RANGE BETWEEN 23 PRECEDING AND CURRENT ROW")
+    same_hour = [*BLOCK, "pmod(hour_no, 24)"]
+    earlier_days = over(same_hour, "hour_no", f"RANGE BETWEEN {24 * MEMORY_DAYS} PRECEDING AND 24 PRECEDING")
+
+    def fading_mean(value: str, weight: str, window: str) -> str:
+        return f"sum({value} * {weight}) {window} / sum({weight}) {window}"
+
+    # Only ratios of weights matter, so they can grow with time. A block is too short for overflow.
+    memories = {"short_weight": SHORT_MEMORY_HOURS, "long_weight": LONG_MEMORY_HOURS}
+    weights = (f"exp((hour_no - block * {block_hours}) / {hours}) AS {name}" for name, hours in memories.items())
+    known = series.selectExpr("*", *weights).selectExpr(
+        "*", f"{fading_mean('actual', 'short_weight', last_day)} AS recent", f"avg(actual) {last_day} AS of_day"
     )
-    day_before = {"known_at": "hour_no", "persistence": "actual", "recent": "recent", "level": "level"}
+    day_before = {"known_at": "hour_no", "persistence": "actual", "recent": "recent"}
     paired = known.selectExpr(
         *BLOCK,
         "hour_no",
         "actual",
-        *(f"last({column}) {same_hour} AS {name}" for name, column in day_before.items()),
-        f"{fading_mean(LONG_MEMORY_HOURS, same_hour)} AS usual",
-        f"count(*) {same_hour} AS n_days",
+        *(f"lag({column}) {over(same_hour, 'hour_no')} AS {name}" for name, column in day_before.items()),
+        f"{fading_mean('actual', 'long_weight', earlier_days)} AS usual",
+        f"{fading_mean('of_day', 'long_weight', earlier_days)} AS level",
+        f"count(*) {earlier_days} AS n_days",
     )
-    return paired.where(f"known_at = hour_no - 24 AND {IN_OWN_BLOCK}")
+    return paired.where(f"known_at = hour_no - 24 AND block = floor(hour_no / {block_hours})")
 
 
 def fit_forecast(readings: DataFrame, measure: Measure, before: date) -> ForecastModel:

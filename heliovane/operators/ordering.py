@@ -61,22 +61,29 @@ def _with_carry(rows: DataFrame, by: Sequence[str], aggregate: str, value: str)
 
 
 def with_running(
-    rows: DataFrame, aggregate: str, value: str, order: str, by: Sequence[str] = (), cuts: Sequence[float] = ()
+    rows: DataFrame,
+    aggregate: str,
+    value: str,
+    order: str,
+    by: Sequence[str] = (),
+    cuts: Sequence[float] = (),
+    then: Sequence[str] = (),
 ) -> DataFrame:
     """Add the 'sum' or 'max' of `value` over the group's rows that come `earlier` by `order`, and `overall`.
 
-    `order` is a number, unique within a group. The first row gets an earlier sum of 0 and a null maximum.
-    `rows` are read up to three times, so materialize them if they are costly.
+    `order` is a number that few rows of a group share, and the columns `then` break its ties. The first row gets an
+    earlier sum of 0 and a null maximum. `rows` are read up to three times, so materialize them if they are costly.
     """
     combined = {"sum": "coalesce(_carry, 0) + coalesce(_local, 0)", "max": "greatest(_carry, _local)"}[aggregate]
     ranged = _in_ranges(rows, order, cuts or cut_points(rows, order))
-    local = ranged.selectExpr("*", f"{aggregate}({value}) {over([*by, '_range'], order, EARLIER_ROWS)} AS _local")
+    window = over([*by, "_range"], ", ".join([order, *then]), EARLIER_ROWS)
+    local = ranged.selectExpr("*", f"{aggregate}({value}) {window} AS _local")
     return _with_carry(local, by, aggregate, value).selectExpr(*rows.columns, f"{combined} AS earlier", "overall")
 
 
-def with_ids(rows: DataFrame, order: str, after: int = 0, cuts: Sequence[float] = ()) -> DataFrame:
-    """Add `id`: consecutive numbers from `after` + 1 that rise with the unique numeric column `order`."""
-    counted = with_running(rows, "sum", "1L", order, cuts=cuts)
+def with_ids(rows: DataFrame, order: str, *then: str, after: int = 0, cuts: Sequence[float] = ()) -> DataFrame:
+    """Add `id`: consecutive numbers from `after` + 1 that rise with the numeric column `order`, and `then` others."""
+    counted = with_running(rows, "sum", "1L", order, cuts=cuts, then=then)
     return counted.selectExpr(f"{after}L + earlier + 1 AS id", *rows.columns)
 
 

@@ -4,7 +4,7 @@ Windows run over blocks of time, never over a location's whole history, so a loc
 record is shared among tasks like any other data.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 
@@ -26,12 +26,12 @@ def hourly_series(readings: DataFrame, *columns: str) -> DataFrame:
     return on_the_hour(readings).selectExpr("location_id", f"{times.HOUR_NUMBER} AS hour_no", *columns)
 
 
-def in_blocks(series: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
+def in_blocks(series: DataFrame, look_back: int = 0, look_ahead: int = 0, hours: int = BLOCK_HOURS) -> DataFrame:
     """Add `block`, repeating rows near its edges so that each block sees the given number of hours beyond them.
 
     Apply windows by `BLOCK`, then drop the repeated rows with `IN_OWN_BLOCK`.
     """
-    first, last = (f"floor((hour_no + {shift}) / {BLOCK_HOURS})" for shift in (-look_ahead, look_back))
+    first, last = (f"floor((hour_no + {shift}) / {hours})" for shift in (-look_ahead, look_back))
     blocks = f"explode(sequence({first}, {last}))" if look_back or look_ahead else first
     return series.selectExpr("*", f"{blocks} AS block")
 
@@ -43,25 +43,23 @@ def runs(points: DataFrame, time: str, reach: int, totals: Mapping[str, str], bl
     aggregate ('sum', 'min' or 'max') that combines it. Runs are found within blocks of `block` time units, and
     only those near the edge of a block meet in a window over the location.
     """
-
-    def merged(pieces: DataFrame) -> DataFrame:
-        opens = f"IF(first_time - lag(last_time) {over(BLOCK, 'first_time')} <= {reach}, 0, 1) AS opens"
-        numbered = pieces.selectExpr("*", opens).selectExpr(
-            "*", f"sum(opens) {over(BLOCK, 'first_time', ROWS_SO_FAR)} AS run"
-        )
-        combined = {column: f"{aggregate}({column})" for column, aggregate in totals.items()}
-        return numbered.groupBy(*BLOCK, "run").agg(
-            *named(first_time="min(first_time)", last_time="max(last_time)", **combined)
-        )
-
     single = points.selectExpr(
         "location_id", f"floor({time} / {block}) AS block", f"{time} AS first_time", f"{time} AS last_time", *totals
     )
     is_inside = f"floor((first_time - {reach}) / {block}) = floor((last_time + {reach}) / {block})"
-    pieces = merged(single).selectExpr(
+    pieces = join_runs(single, BLOCK, reach, totals).selectExpr(
         "location_id", f"IF({is_inside}, block, NULL) AS block", "first_time", "last_time", *totals
     )
-    return merged(pieces).drop("block", "run")
+    return join_runs(pieces, BLOCK, reach, totals).drop("block")
+
+
+def join_runs(pieces: DataFrame, by: Sequence[str], reach: int, totals: Mapping[str, str]) -> DataFrame:
+    """Within each group, join the disjoint stretches from `first_time` to `last_time` that are within `reach`."""
+    opens = f"IF(first_time - lag(last_time) {over(by, 'first_time')} <= {reach}, 0, 1) AS opens"
+    numbered = pieces.selectExpr("*", opens).selectExpr("*", f"sum(opens) {over(by, 'first_time', ROWS_SO_FAR)} AS run")
+    combined = {column: f"{aggregate}({column})" for column, aggregate in totals.items()}
+    figures = named(first_time="min(first_time)", last_time="max(last_time)", **combined)
+    return numbered.groupBy(*by, "run").agg(*figures).drop("run")
 
 
 def day_vectors(readings: DataFrame, *measures: Measure) -> DataFrame:

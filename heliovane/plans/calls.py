@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.functions.measures import SOLAR, WIND
 from heliovane.loading import payloads, planning
-from heliovane.loading.ingest import ingest, location_account
+from heliovane.loading.ingest import location_account
 from heliovane.loading.sites import screen_site_list
+from heliovane.loading.sync import call_account, sync, sync_requests
 from heliovane.schemas import REQUEST_KEY
 from heliovane.session import work_folder
-from heliovane.sources.archive import fetch, remote_archive, replay
+from heliovane.sources.archive import fetch, logged_requests, recorded_archive, remote_archive, scripted_archive
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.store import WeatherStore
 from heliovane.sources.table import Table
@@ -48,7 +49,8 @@ def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send the logged requests to a replay of the archive, save the answers and show how each call ended."""
-    return _outcomes(replay(Inputs(spark, data_dir).responses, _call_log(spark, out_dir)))
+    recorded = Inputs(spark, data_dir).responses
+    return _outcomes(fetch(logged_requests(recorded), recorded_archive(recorded), _call_log(spark, out_dir)))
 
 
 def archive_fetch_live(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,10 +59,19 @@ def archive_fetch_live(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _outcomes(fetch(requests, remote_archive(), _call_log(spark, out_dir)))
 
 
+def archive_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From the site list to a loaded store against a stand-in archive, twice, and how each entry has fared."""
+    tables, store = Inputs(spark, data_dir), WeatherStore(spark, work_folder(spark, out_dir))
+    for _ in range(2):
+        sync(store, tables.sites, scripted_archive(tables.responses, store.call_log))
+    shown = "site_seq", "n_calls", "outcome", "id AS location_id", "n_obs", SOLAR.mean, WIND.mean
+    return call_account(store, tables.sites).selectExpr(*shown)
+
+
 def fetch_and_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole way against a replay of the archive: call, save the answers, load them, and show each location."""
+    """Send those logged requests that still lack a good answer to a replay, load them, and show each location."""
     tables, store = Inputs(spark, data_dir), WeatherStore(spark, work_folder(spark, out_dir))
-    ingest(store, tables.sites, replay(tables.responses, store.call_log))
+    sync_requests(store, tables.sites, logged_requests(tables.responses), recorded_archive(tables.responses))
     return location_account(store).selectExpr("id AS location_id", "name", "n_obs", SOLAR.mean, WIND.mean)
 
 

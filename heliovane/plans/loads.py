@@ -36,12 +36,11 @@ def ingest_incremental(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ingest_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A recovery drill: abandon a load after the earlier half of its months, run it again, and show each location."""
+    """A recovery drill: abandon a load after the earlier half of its readings, run it again, and show each location."""
     tables, store = _open(spark, data_dir, out_dir)
     with open_load(store, tables.sites, tables.responses) as abandoned:
         abandoned.register_locations()
-        months = abandoned.months()
-        abandoned.add_readings(months[: len(months) // 2])
+        abandoned.add_readings(share=0.5)
     ingest(store, tables.sites, tables.responses)
     return location_account(store).selectExpr(*SITE_KEY, "n_obs", "first_time", "last_time", SOLAR.mean)
 
@@ -59,6 +58,15 @@ def store_import(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return migration.monthly_account(migration.import_tables(store, tables.locations, tables.readings))
 
 
+def store_consolidation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the offers and then the answers into a copy of the existing tables, and show every reading with its id."""
+    tables, store = _open(spark, data_dir, out_dir)
+    migration.copy_tables(store, tables.locations, tables.readings)
+    offers.load_offers(store, tables.offers)
+    ingest(store, tables.sites, tables.responses)
+    return store.readings.read().selectExpr("id", *READING_KEY, *MEASURE_COLUMNS)
+
+
 def create_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create a store unless it exists, copy the existing tables into it, and count the rows of both."""
     tables, store = _open(spark, data_dir, out_dir)

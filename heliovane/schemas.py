@@ -41,7 +41,7 @@ LOCATIONS = declare(**_LOCATION)
 READINGS = declare(id="long", **_READING)
 
 STORED_LOCATIONS = declare(**_LOCATION, **_LINEAGE)
-STORED_READINGS = declare(**_READING, **_LINEAGE, observed_at="timestamp_ntz", obs_month="integer")
+STORED_READINGS = declare(id="long", **_READING, **_LINEAGE, observed_at="timestamp_ntz", obs_month="integer")
 
 # What loads set aside: each row as it came, with the reason.
 QUARANTINES = {

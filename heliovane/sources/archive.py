@@ -4,7 +4,9 @@ An `Archive` is either the remote service or a replay of recorded answers. Both
 the input of the load.
 """
 
+import math
 import threading
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -14,11 +16,13 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from heliovane import schemas
-from heliovane.operators.keys import first_per_key, highest
+from heliovane.functions import named
+from heliovane.operators.keys import highest
+from heliovane.operators.ordering import top_per_group, with_ids
 from heliovane.schemas import REQUEST_KEY
+from heliovane.session import materialize, stage
 from heliovane.sources.table import Table
 
 # The public archive's address, the query parameters that it takes, and the time allowed for a call.
@@ -26,11 +30,12 @@ ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
 QUERY_PARAMETERS = ("latitude", "longitude", "hourly", "start_date", "end_date", "timezone")
 TIMEOUT_SECONDS = 10
 
-# A task holds at most this many bodies in memory.
+# The pace of calls to the remote archive, over all tasks together, unless the caller sets another.
+CALLS_PER_SECOND = 10
+# A task sends this many calls per slice, and holds the bodies of fewer still in memory.
+CALLS_PER_TASK = 500
 _CALLS_PER_BATCH = 64
 
-_ANSWERS = StructType([field for field in schemas.RESPONSES if field.name != "response_id"])
-
 Call = Callable[[dict, float], tuple[int, str | None]]
 
 
@@ -44,11 +49,14 @@ class Archive(NamedTuple):
     connect: Callable[[], Call]
     prepare: Callable[[DataFrame], DataFrame] | None = None
     threads_per_task: int = 1
+    calls_per_second: float = math.inf
 
 
-def remote_archive(url: str = ARCHIVE_URL, threads_per_task: int = 4) -> Archive:
+def remote_archive(
+    url: str = ARCHIVE_URL, threads_per_task: int = 4, calls_per_second: float = CALLS_PER_SECOND
+) -> Archive:
     """The archive's HTTP service. Requests need the columns of `QUERY_PARAMETERS`."""
-    return Archive(partial(_connect_over_http, url), threads_per_task=threads_per_task)
+    return Archive(partial(_connect_over_http, url), None, threads_per_task, calls_per_second)
 
 
 def _connect_over_http(url: str) -> Call:
@@ -67,9 +75,27 @@ def _connect_over_http(url: str) -> Call:
 
 def recorded_archive(responses: DataFrame) -> Archive:
     """A stand-in that answers each request as the call log `responses` first did, without any network."""
-    recorded = responses.selectExpr(*REQUEST_KEY, "response_id", "http_status", "body")
-    first_answers = first_per_key(recorded, REQUEST_KEY, ["response_id"])
-    return Archive(lambda: _replay, lambda requests: requests.join(first_answers, list(REQUEST_KEY), "left"))
+    first = responses.groupBy(*REQUEST_KEY).agg(*named(recorded_id="min(response_id)"))
+    return _stand_in(responses, lambda requests: requests.join(first, list(REQUEST_KEY), "left"))
+
+
+def scripted_archive(responses: DataFrame, log: Table) -> Archive:
+    """A stand-in that answers a site's nth call, counting those in `log`, with the site's nth row of `responses`."""
+
+    def choose(requests: DataFrame) -> DataFrame:
+        earlier = log.read().groupBy("site_seq").agg(*named(n_earlier="count(*)"))
+        script = responses.selectExpr("site_seq", "response_id AS recorded_id")
+        script = top_per_group(script, ["site_seq"], "recorded_id", highest(earlier, "n_earlier") + 1)
+        turns = requests.join(earlier, "site_seq", "left").selectExpr("*", "coalesce(n_earlier, 0) + 1 AS position")
+        return turns.join(script, ["site_seq", "position"], "left")
+
+    return _stand_in(responses, choose)
+
+
+def _stand_in(responses: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Archive:
+    """Answers with the row of `responses` that `choose` names as a request's `recorded_id`, or else not at all."""
+    recorded = responses.selectExpr("response_id AS recorded_id", "http_status", "body")
+    return Archive(lambda: _replay, lambda requests: choose(requests).join(recorded, "recorded_id", "left"))
 
 
 def _replay(request: dict, timeout: float) -> tuple[int, str | None]:
@@ -79,35 +105,48 @@ def _replay(request: dict, timeout: float) -> tuple[int, str | None]:
 
 
 def fetch(
-    requests: DataFrame, archive: Archive, log: Table, timeout: float = TIMEOUT_SECONDS, tasks: int | None = None
+    requests: DataFrame,
+    archive: Archive,
+    log: Table,
+    timeout: float = TIMEOUT_SECONDS,
+    tasks: int | None = None,
+    calls_per_task: int = CALLS_PER_TASK,
 ) -> DataFrame:
     """Send every request once, append answers and failures to the call log, and return them as saved.
 
-    A failed call is logged and stops nothing. At most `tasks` times the archive's `threads_per_task` calls are
-    under way at a time. The calls of a lost task are sent again, but logged once. Answers are numbered in the order
-    of the site list and the dates, however fast they come, so that timing never decides which reading wins.
+    Requests go out in slices of `tasks` times `calls_per_task`, and each slice is saved before the next starts. So
+    a stop loses one slice at most, and a lost task sends only its own few calls again. A failed call is logged and
+    stops nothing. Answers are numbered in the order of the site list and the dates, however fast they come, so that
+    timing never decides which reading wins.
     """
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
-    prepared = archive.prepare(requests) if archive.prepare else requests
-    send = partial(_send_all, archive.connect, archive.threads_per_task, timeout)
-    in_order = prepared.repartitionByRange(tasks, *REQUEST_KEY).sortWithinPartitions(*REQUEST_KEY)
-    answers = in_order.mapInArrow(send, _ANSWERS)
-    first_id = highest(log.read(), "response_id") + 1
-    return log.append(answers.selectExpr("*", f"{first_id}L + monotonically_increasing_id() AS response_id"))
+    last_id = highest(log.read(), "response_id")
+    waiting = stage(with_ids(materialize(requests), *REQUEST_KEY, after=last_id).withColumnRenamed("id", "response_id"))
+    end_id = last_id + waiting.count() + 1
+    for first_id in range(last_id + 1, end_id, tasks * calls_per_task):
+        n_calls = min(tasks * calls_per_task, end_id - first_id)
+        due = waiting.where(f"response_id >= {first_id} AND response_id < {first_id + n_calls}")
+        dealt = (archive.prepare(due) if archive.prepare else due).repartition(min(tasks, n_calls))
+        pause = min(tasks, n_calls) / archive.calls_per_second
+        send = partial(_send_all, archive.connect, archive.threads_per_task, timeout, pause)
+        log.append(dealt.mapInArrow(send, schemas.RESPONSES), n_calls)
+    return log.read().where(f"response_id > {last_id}")
 
 
-def replay(responses: DataFrame, log: Table) -> DataFrame:
-    """`fetch` each distinct request of an earlier call log from the `recorded_archive` of that log."""
-    return fetch(responses.selectExpr(*REQUEST_KEY).distinct(), recorded_archive(responses), log)
+def logged_requests(responses: DataFrame) -> DataFrame:
+    """The distinct requests of a call log."""
+    return responses.selectExpr(*REQUEST_KEY).distinct()
 
 
 def _send_all(
-    connect: Callable[[], Call], threads: int, timeout: float, batches: Iterator[pa.RecordBatch]
+    connect: Callable[[], Call], threads: int, timeout: float, pause: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    call, schema = connect(), to_arrow_schema(_ANSWERS)
+    call, schema, turn = connect(), to_arrow_schema(schemas.RESPONSES), threading.Lock()
 
     def send(request: dict) -> dict:
-        entry = {name: request[name] for name in REQUEST_KEY}
+        entry = {name: request[name] for name in ("response_id", *REQUEST_KEY)}
+        with turn:
+            time.sleep(pause)
         try:
             entry["http_status"], entry["body"] = call(request, timeout)
         except OSError as failure:

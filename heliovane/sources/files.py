@@ -1,6 +1,4 @@
-"""Listing folders and keeping small marker files, on whatever file system Spark is set up for."""
-
-from contextlib import closing
+"""Listing and moving folders, on whatever file system Spark is set up for."""
 
 from pyspark.sql import SparkSession
 
@@ -11,20 +9,30 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._child(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder or in one of its subfolders; none if that does not exist."""
-        path = self._child(subfolder)
-        if not self._file_system.exists(path):
+        if not self.has(subfolder):
             return []
-        statuses = self._file_system.listStatus(path)
+        statuses = self._file_system.listStatus(self._child(subfolder))
         return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
 
-    def create(self, name: str, text: str = "") -> None:
-        """Write a new file, and fail if it exists."""
-        with closing(self._file_system.create(self._child(name), False)) as stream:
-            stream.write(text.encode())
+    def usage(self, subfolder: str) -> tuple[int, int]:
+        """The number of files and of bytes under a subfolder."""
+        summary = self._file_system.getContentSummary(self._child(subfolder))
+        return summary.getFileCount(), summary.getLength()
+
+    def make(self, subfolder: str) -> None:
+        self._file_system.mkdirs(self._child(subfolder))
+
+    def move(self, name: str, unused_name: str) -> None:
+        self.make(unused_name.rpartition("/")[0])
+        if self.has(unused_name) or not self._file_system.rename(self._child(name), self._child(unused_name)):
+            raise OSError(f"Cannot move {name} to {unused_name} in {self.path}.")

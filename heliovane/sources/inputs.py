@@ -36,8 +36,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
 class Inputs:
     """A folder that holds each input table as a Parquet file or folder called NAME.parquet.
 
-    The folder of a `WeatherStore` will do as well for locations and readings. A reading's `id` is then its number
-    in the load that brought it.
+    The folder of a `WeatherStore` will do as well for locations and readings.
     """
 
     spark: SparkSession
@@ -69,7 +68,7 @@ class Inputs:
     def readings(self) -> DataFrame:
         """The readings that earlier loads stored, one per location and time text."""
         if self._store:
-            return self._store.readings.read().withColumnRenamed("arrival", "id").selectExpr(*schemas.READINGS.names)
+            return self._store.readings.read().selectExpr(*schemas.READINGS.names)
         return self._read("weather_hourly", schemas.READINGS)
 
     @property

@@ -38,9 +38,9 @@ class Footprint:
         span = dict(first=times.time_text("min(first)"), last=times.time_text("max(last)"))
         self._months = self._pairs.groupBy("obs_month").agg(*named(n_pairs="count(*)", **span)).collect()
 
-    def in_months(self, stored: DataFrame) -> DataFrame:
-        """Skip the other partitions."""
-        return stored.where(F.col("obs_month").isin([month.obs_month for month in self._months]))
+    @property
+    def months(self) -> list[int]:
+        return [month.obs_month for month in self._months]
 
     def in_times(self, stored: DataFrame) -> DataFrame:
         """Skip, by their statistics, the files whose times lie outside the batch's span in their month."""
@@ -48,9 +48,8 @@ class Footprint:
         is_useful = 0 < len(spans) <= MOST_TIME_SPANS and all(month.first for month in self._months)
         return stored.where(" OR ".join(spans)) if is_useful else stored
 
-    def by_location(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Without a shuffle, the rows that may share location and month with the batch, and those that don't."""
+    def by_location(self, stored: DataFrame) -> DataFrame:
+        """Without a shuffle, the rows that may share location and month with the batch."""
         if sum(month.n_pairs for month in self._months) > MOST_BROADCAST_KEYS:
-            return stored, stored.limit(0)
-        pairs = F.broadcast(self._pairs.selectExpr(*self._PAIR))
-        return stored.join(pairs, pairs.columns, "left_semi"), stored.join(pairs, pairs.columns, "left_anti")
+            return stored
+        return stored.join(F.broadcast(self._pairs.selectExpr(*self._PAIR)), list(self._PAIR), "left_semi")

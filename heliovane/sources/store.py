@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 
 from heliovane import schemas
 from heliovane.functions import times
-from heliovane.operators.keys import absent_from, first_per_key
+from heliovane.operators.keys import absent_from, first_per_key, highest, present_in
+from heliovane.operators.ordering import with_ids
 from heliovane.schemas import READING_KEY
+from heliovane.session import concurrently, materialize, shuffle_width
 from heliovane.sources.pruning import Footprint, is_small
 from heliovane.sources.table import Table
 
@@ -45,9 +47,9 @@ class Origin(NamedTuple):
     def label(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("origin", F.lit(self.name))
 
-    def premature_rows(self, table: Table, stored: DataFrame, batch: DataFrame) -> DataFrame | None:
-        """Those of a table's `stored` rows that have overtaken some row of `batch`, or None if there are none."""
-        if not self.unordered or not table.commits():
+    def premature_rows(self, stored: DataFrame, batch: DataFrame) -> DataFrame | None:
+        """Those of the `stored` rows that have overtaken some row of `batch`, or None if there are none."""
+        if not self.unordered:
             return None
         earliest = batch.selectExpr("min(arrival)").first()[0]
         premature = stored.where(self.is_source & (F.col("arrival") > earliest))
@@ -55,33 +57,35 @@ class Origin(NamedTuple):
 
 
 class ReadingTable(Table):
-    """Readings, unique by location and time text, partitioned by month."""
+    """Readings, unique by location and time text, partitioned by month, and in files by day and location."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = schemas.STORED_READINGS):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, schema, key=READING_KEY, partition="obs_month")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(with_month(rows))
 
+    def _clustered(self, rows: DataFrame, tasks: int) -> DataFrame:
+        layout = "obs_month", "day_no", *READING_KEY
+        by_day = rows.selectExpr("*", f"{times.DAY_NUMBER} AS day_no")
+        return by_day.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout).drop("day_no")
+
     def near(self, batch: DataFrame) -> DataFrame:
         """As small a part of the table as is cheap to find that has every row with the key of a row of `batch`."""
         stored = self.read()
         if is_small(stored):
             return stored
         footprint = Footprint(with_month(batch))
-        return footprint.by_location(footprint.in_times(footprint.in_months(stored)))[0]
+        return footprint.by_location(footprint.in_times(self.read(footprint.months)))
 
-    def split_months(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Whole months of the table in two parts. The first has all rows with the location and month of a batch row."""
-        stored = self.read()
-        if is_small(stored):
-            return stored, stored.limit(0)
+    def months_near(self, batch: DataFrame) -> DataFrame:
+        """Whole months of some locations, among them every location and month that `batch` has a row of."""
         footprint = Footprint(with_month(batch))
-        return footprint.by_location(footprint.in_months(stored))
+        return footprint.by_location(self.read(footprint.months))
 
-    def insert_absent(self, readings: DataFrame) -> DataFrame:
-        """Append, and return, those of some readings with unique keys that are not stored yet."""
-        return self.append(absent_from(readings, self.near(readings), READING_KEY))
+    def absent(self, readings: DataFrame) -> DataFrame:
+        """Those of some readings whose key is not stored yet."""
+        return absent_from(readings, self.near(readings), READING_KEY)
 
     def insert_first(self, offered: DataFrame, origin: Origin, order: Sequence[str] = ("arrival",)) -> DataFrame:
         """Append, and return, the first offered row of every key that is not stored yet.
@@ -91,9 +95,60 @@ class ReadingTable(Table):
         kept = [column for column in offered.columns if column in (*self.schema.names, *order)]
         first = origin.label(first_per_key(offered.selectExpr(*kept), READING_KEY, order))
         stored = self.near(offered)
-        if (premature := origin.premature_rows(self, stored, offered)) is not None:
-            self.upsert(arrived_earlier(first, premature, READING_KEY))
-        return self.append(absent_from(first, stored, READING_KEY))
+        new = materialize(absent_from(first, stored, READING_KEY))
+        if (premature := origin.premature_rows(stored, offered)) is not None:
+            self.rewrite(materialize(arrived_earlier(first, premature, READING_KEY, *{"id"} & set(stored.columns))))
+        self.append_new(new, order)
+        return new
+
+    def append_new(self, new: DataFrame, order: Sequence[str] = ("arrival",)) -> None:
+        """Append materialized readings with new keys, which arrived in the given `order`."""
+        self.append(new)
+
+
+class NumberedReadings(ReadingTable):
+    """Readings with an `id` that is unique, rises in order of arrival and never changes.
+
+    Before readings are written, their highest `id` and `location_id` go to the small table `marks`, so no load has
+    to scan the readings for them. A load that stops in between leaves a gap in the ids.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, marks_path: str):
+        super().__init__(spark, path, schemas.STORED_READINGS)
+        self.marks = Table(spark, marks_path, schemas.declare(id="long", location_id="long"))
+
+    def ids_in_use(self) -> DataFrame:
+        """Rows that include the highest `id` and the highest `location_id` of all readings."""
+        return self.marks.read() if self.marks.exists() else self.read()
+
+    def append_new(self, new: DataFrame, order: Sequence[str] = ("arrival",)) -> None:
+        parts = shuffle_width(self.spark)
+        shares = ", ".join(f"{part / parts}D" for part in range(1, parts + 1))
+        summary = new.selectExpr("count(*)", "max(location_id)", f"percentile_approx({order[0]}, array({shares}))")
+        (n_rows, location_id, cuts), last = concurrently(
+            self.spark, summary.first, lambda: highest(self.ids_in_use(), "id")
+        )
+        if n_rows:
+            numbered, _ = concurrently(
+                self.spark,
+                lambda: with_ids(new, *order, after=last, cuts=list(map(float, cuts))),
+                lambda: self._mark(last + n_rows, location_id),
+            )
+            self.append(numbered, n_rows)
+
+    def append_numbered(self, new: DataFrame) -> None:
+        """Append readings with new keys that bring their own ids. An id that is in use raises."""
+        n_rows, lowest, *marks = new.selectExpr("count(*)", "min(id)", "max(id)", "max(location_id)").first()
+        if not n_rows:
+            return
+        if lowest <= highest(self.ids_in_use(), "id") and (clash := present_in(new, self.read(), ["id"]).first()):
+            raise ValueError(f"The store uses id {clash.id} for another reading.")
+        self._mark(*marks)
+        self.append(new, n_rows)
+
+    def _mark(self, id: int, location_id: int) -> None:
+        mark = F.lit(id).alias("id"), F.lit(location_id).alias("location_id")
+        self.marks.append(self.spark.range(0, 1, 1, 1).select(*mark), n_rows=1)
 
 
 class CallLog(Table):
@@ -108,7 +163,7 @@ class WeatherStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
         self.locations = Table(spark, f"{folder}/locations", schemas.STORED_LOCATIONS, key=["id"])
-        self.readings = ReadingTable(spark, f"{folder}/weather_hourly")
+        self.readings = NumberedReadings(spark, f"{folder}/weather_hourly", f"{folder}/highest_ids")
         self.call_log = CallLog(spark, f"{folder}/archive_responses", schemas.RESPONSES)
 
     @staticmethod
@@ -123,11 +178,16 @@ class WeatherStore:
         return cls(spark, folder)
 
     def create(self) -> "WeatherStore":
-        """Create both tables if they are absent. Existing rows are kept."""
-        self.locations.create()
-        self.readings.create()
+        """Create both tables if they are absent, and finish what a stopped job has left. Existing rows are kept."""
+        for table in self.tables():
+            table.finish_rewrite()
+        concurrently(self.spark, self.locations.create, self.readings.create)
         return self
 
+    def tables(self) -> list[Table]:
+        """All tables that loads append to."""
+        return [self.locations, self.readings, self.readings.marks, *map(self.quarantine, schemas.QUARANTINES)]
+
     def quarantine(self, name: str) -> Table:
         """One of the tables of `schemas.QUARANTINES`."""
         return Table(self.spark, f"{self.folder}/quarantine/{name}", schemas.QUARANTINES[name])
@@ -135,7 +195,7 @@ class WeatherStore:
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
         """Quarantine, and return, those of `rows` that are not in that quarantine yet, each once."""
         table = self.quarantine(name)
-        return table.append(rows.selectExpr(*table.schema.names).subtract(table.read()))
+        return table.add(rows.selectExpr(*table.schema.names).subtract(table.read()))
 
     def register_views(self) -> None:
         """Make the current rows available to `spark.sql` as `locations` and `weather_hourly`."""

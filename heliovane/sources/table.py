@@ -1,44 +1,32 @@
-"""Parquet tables whose writes become visible whole or not at all.
+"""Plain Parquet tables: whatever reads the folder sees exactly the table's rows.
 
-Spark's own append can leave half of its files behind, and its overwrite deletes the old rows before the new ones
-are safe. Here every write goes to a new folder, `commit=N`, and counts once an empty marker file in `_commits`
-names it. Nothing is deleted or changed in place. A table has one writer at a time and any number of readers.
+New rows are appended by Spark. Where rows change, their partitions are written beside the table first, and change
+places with the old ones only when they are whole, so a stop loses nothing. The old ones are kept, under
+`_work/TABLE/replaced` next to the table. A table has one writer at a time.
 """
 
+import math
+import uuid
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from heliovane.operators.keys import absent_from, present_in
+from heliovane.session import materialize
 from heliovane.sources.files import Folder
 
-APPEND, UPSERT, REPLACE, COMPACT = "append", "upsert", "replace", "compact"
-
-# Readers merge upserts on the fly. After this many, the rows they affect are rewritten.
-UPSERTS_BEFORE_COMPACTION = 16
-
-_MARKERS = "_commits"
-_SCHEMA_NOTE = "_schema.json"
-
-
-class Commit(NamedTuple):
-    number: int
-    kind: str
-    mark: int
-
-    @property
-    def rewrites(self) -> bool:
-        return self.kind in (REPLACE, COMPACT)
+ROWS_PER_FILE = 5_000_000
+# A smaller write is shared among a few tasks all the same, if each gets this many rows.
+_FEWEST_ROWS_PER_FILE, _FEW_TASKS = 50_000, 8
+# A partition is compacted when it has this many files more than one for every few megabytes.
+SPARE_FILES, _BYTES_PER_FILE = 32, 4 * 2**20
 
 
 class Table:
-    """A table with a declared schema, optionally a `key` for upserts and an integer `partition` column.
-
-    Every write returns the rows it wrote, read back. It can record a `mark`, such as how far it has followed
-    another table, which becomes visible together with the rows.
-    """
+    """A table with a declared schema, optionally a `key` and an integer `partition` column."""
 
     write_options: Mapping[str, int] = {}
 
@@ -46,153 +34,125 @@ class Table:
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = (), partition: str | None = None
     ):
         self.spark, self.schema, self.key, self.partition = spark, schema, tuple(key), partition
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
-
-    def create(self) -> None:
-        """Make the table, with a note of its schema for other readers, unless it exists. Rows are kept."""
-        if _SCHEMA_NOTE not in self._folder.names():
-            self._folder.create(_SCHEMA_NOTE, self.schema.json())
+        self.path = str(path).rstrip("/")
+        parent, slash, self._name = self.path.rpartition("/")
+        self._parent, self._work = Folder(spark, parent if slash else "."), f"_work/{self._name}"
+        self._identity = [*filter(None, [partition]), *key]
 
     def exists(self) -> bool:
-        return not {_SCHEMA_NOTE, _MARKERS}.isdisjoint(self._folder.names())
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        markers = (name.split(".") for name in self._folder.names(_MARKERS))
-        return sorted(Commit(int(number), kind, int(mark)) for number, kind, mark in markers)
-
-    def latest(self) -> Commit:
-        """The last finished write; its number and mark are 0 if there is none."""
-        return max(self.commits(), default=Commit(0, APPEND, 0))
-
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the result."""
-        return self._rows(self.commits()).drop("commit")
-
-    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """The rows to add to and to take from the table as commit `number` left it, to arrive at today's."""
-        commits = self.commits()
-        earlier = [commit for commit in commits if commit.number <= number]
-        later = commits[len(earlier) :]
-        # Compacting rows that were all there already is no change, and their old files may be gone by now.
-        while later and later[0].kind == COMPACT:
-            earlier.append(later.pop(0))
-        if any(commit.rewrites for commit in later):
-            return self._rows(commits).drop("commit"), self._rows(earlier).drop("commit")
-        removed = self._scan([])
-        if upserts := [f"commit={commit.number}" for commit in later if commit.kind == UPSERT]:
-            removed = self._rows(earlier).join(self._scan(upserts), [*self.key, *self._partition_columns], "left_semi")
-        return self._rows(later).drop("commit"), removed.selectExpr(*self.schema.names)
-
-    def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
-        """Add rows."""
-        return self._write(APPEND, rows, mark)
-
-    def upsert(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
-        """Add rows, which take the place of all stored rows with the same key."""
-        written = self._write(UPSERT, rows, mark)
-        if len(self._upserts(self._live_folders(self.commits()))) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return written
-
-    def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
-        """Put rows in the place of the whole table or, if it is partitioned, of the partitions they belong to."""
-        return self._write(REPLACE, rows, mark)
-
-    def compact(self) -> None:
-        """Rewrite as one commit the table, or those of its partitions that have upserts or several commits."""
-        rows = self.read()
+        return self._parent.has(self._name)
+
+    def create(self) -> None:
+        """Make the table, as a file without rows that tells its schema, unless it exists."""
+        self.finish_rewrite()
+        if not self.exists():
+            empty = self.read().drop(self.partition or "")
+            empty.write.parquet(f"{self.path}/{self.partition}=0" if self.partition else self.path)
+
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all or some partitions. Later appends don't affect the result; a rewrite ends its use."""
+        if self._parent.has(f"{self._work}/ready"):
+            raise OSError(f"A rewrite of {self.path} is not finished. If its job was stopped, run that again.")
+        folders = [f"{self._parent.path}/{folder}" for folder in self._folders(partitions) if self._parent.has(folder)]
+        if not folders:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
+
+    def append(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Add rows, which are read several times unless the table has no key and their number is given."""
+        n_rows = rows.count() if n_rows is None else n_rows
+        if n_rows:
+            self._write(rows, self._name, n_rows)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, append them and return them."""
+        rows = materialize(self._conform(rows))
+        self.append(rows)
+        return rows
+
+    def replace(self, rows: DataFrame, partitions: Sequence[int] = (), n_rows: int = 0) -> None:
+        """Put about `n_rows` rows in the place of the table or, if it is partitioned, of some `partitions`."""
+        self.finish_rewrite()
+        draft = f"{self._work}/drafts/{uuid.uuid4().hex}"
+        self._write(rows, draft, n_rows)
+        for value in partitions if self.partition else ():
+            self._parent.make(f"{draft}/{self.partition}={value}")
+        self._parent.move(draft, f"{self._work}/ready")
+        self.finish_rewrite()
+
+    def rewrite(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Put `rows` in the place of the stored rows with their keys, or of all that match a row of `scope`."""
+        rows = self._conform(rows)
+        scope = rows.select(*self._identity) if scope is None else scope
+        if partitions := self._partitions_of(scope):
+            stored = self.read(partitions)
+            merged = absent_from(stored, scope, scope.columns).unionByName(rows)
+            self.replace(merged, partitions, stored.count() + rows.count())
+
+    def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Like `rewrite`, but only for the partitions in which a stored row changes. The others are appended to."""
+        rows = materialize(self._conform(rows))
+        scope = rows.select(*self._identity) if scope is None else materialize(scope.distinct())
+        old = present_in(self.read(self._partitions_of(scope)), scope, scope.columns).select(*self.schema.names)
+        has_changes = F.expr(self.partition or "0").isin(self._partitions_of(old.subtract(rows)))
+        self.add(rows.subtract(old).where(~has_changes))
+        self.rewrite(rows.where(has_changes), scope.where(has_changes))
+
+    def compact(self, spare_files: int = SPARE_FILES) -> None:
+        """Rewrite the partitions that appends have left in many small files."""
+
+        def is_fragmented(folder: str) -> bool:
+            n_files, n_bytes = self._parent.usage(folder)
+            return n_files > spare_files + n_bytes / _BYTES_PER_FILE
+
+        self.finish_rewrite()
+        if self.exists() and is_fragmented(self._name):
+            names = self._parent.names(self._name) if self.partition else ["=0"]
+            values = [int(name.partition("=")[2]) for name in names if "=" in name]
+            if chosen := [value for value in values if is_fragmented(*self._folders([value]))]:
+                rows = self.read(chosen)
+                self.replace(rows if self._identity else rows.hint("rebalance"), chosen, rows.count())
+
+    def finish_rewrite(self) -> None:
+        """Let a finished draft change places with what it replaces. A writer calls this first, in case of a stop."""
+        ready = f"{self._work}/ready"
+        if not self._parent.has(ready):
+            return
+        kept = f"{self._work}/replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        for part in [f"/{name}" for name in self._parent.names(ready) if "=" in name] if self.partition else [""]:
+            if self._parent.has(self._name + part):
+                self._parent.move(self._name + part, kept + part)
+            self._parent.move(ready + part, self._name + part)
         if self.partition:
-            seen, fragmented = set(), set()
-            for commit, folder in self._live_folders(self.commits()):
-                parts = self._partitions(folder)
-                fragmented |= parts if commit.kind == UPSERT else parts & seen
-                seen |= parts
-            rows = rows.where(" OR ".join(fragmented) or "false")
-        self._write(COMPACT, rows.hint("rebalance", *self._partition_columns), mark=None)
-
-    def obsolete_folders(self) -> list[str]:
-        """Replaced and abandoned commits, which a retention job may remove once no reader uses them."""
-        commits = self.commits()
-        live = {commit.number for commit, _ in self._live_folders(commits)}
-        last = commits[-1].number if commits else 0
-        return [f"{self.path}/commit={n}" for n in self._started() if n < last and n not in live]
-
-    @property
-    def _partition_columns(self) -> list[str]:
-        return [self.partition] if self.partition else []
+            self._parent.move(ready, f"{kept}/_draft")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """`rows` as they are to be written."""
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 
-    def _write(self, kind: str, rows: DataFrame, mark: int | None) -> DataFrame:
-        number = max(self._started(), default=0) + 1
-        mark = self.latest().mark if mark is None else mark
-        writer = self._conform(rows).write.options(**self.write_options)
-        writer.parquet(f"{self.path}/commit={number}", partitionBy=self.partition)
-        self._folder.create(f"{_MARKERS}/{number:08}.{kind}.{mark}")
-        return self._scan([f"commit={number}"]).drop("commit")
-
-    def _started(self) -> list[int]:
-        """The numbers of all writes that have a folder, finished or not."""
-        return sorted(int(name.partition("=")[2]) for name in self._folder.names() if name.startswith("commit="))
-
-    def _partitions(self, folder: str) -> set[str]:
-        """The partitions, as NAME=VALUE, in the folder of a commit or of one partition."""
-        names = [folder.rpartition("/")[2]] if "/" in folder else self._folder.names(folder)
-        return {name for name in names if name.startswith(f"{self.partition}=")}
-
-    def _live_folders(self, commits: Sequence[Commit]) -> list[tuple[Commit, str]]:
-        """The folders of `commits` that no later one has replaced, newest first."""
-        live, replaced = [], set()
-        for commit in reversed(commits):
-            folder = f"commit={commit.number}"
-            if replaced:
-                live += [(commit, f"{folder}/{part}") for part in sorted(self._partitions(folder) - replaced)]
-            else:
-                live.append((commit, folder))
-            if commit.rewrites:
-                if not self.partition:
-                    break
-                replaced |= self._partitions(folder)
-        return live
-
-    @staticmethod
-    def _upserts(live: Sequence[tuple[Commit, str]]) -> set[int]:
-        """The numbers of the live upserts that have older rows to hide."""
-        return {commit.number for commit, _ in live if commit.kind == UPSERT and commit != live[-1][0]}
-
-    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that `commits` leave, each with the number of its `commit`."""
-        live = self._live_folders(commits)
-        rows = self._scan([folder for _, folder in live])
-        if not (upserts := self._upserts(live)):
+    def _clustered(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """`rows` such that each file covers a narrow range of one partition."""
+        if not self._identity:
             return rows
-        key = [*self.key, *self._partition_columns]
-        newer = self._scan([folder for commit, folder in live if commit.number in upserts])
-        newer = newer.groupBy(*key).max("commit").toDF(*(f"new_{column}" for column in [*key, "commit"]))
-        is_hidden = " AND ".join([*(f"{column} = new_{column}" for column in key), "commit < new_commit"])
-        return rows.join(newer, F.expr(is_hidden), "left_anti")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("commit", IntegerType())])
-        if not folders:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        return rows.repartitionByRange(tasks, *self._identity).sortWithinPartitions(*self._identity)
 
+    def _write(self, rows: DataFrame, folder: str, n_rows: int) -> None:
+        tasks = max(math.ceil(n_rows / ROWS_PER_FILE), min(n_rows // _FEWEST_ROWS_PER_FILE, _FEW_TASKS), 1)
+        writer = self._clustered(self._conform(rows), tasks).write.options(**self.write_options)
+        writer.parquet(f"{self._parent.path}/{folder}", mode="append", partitionBy=self.partition)
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the whole content of the table at `path`, and return them as written."""
-    return Table(rows.sparkSession, path, rows.schema).replace(rows)
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return sorted(value for (value,) in rows.selectExpr(self.partition or "0").distinct().collect())
 
+    def _folders(self, partitions: Sequence[int] | None) -> list[str]:
+        if partitions is None or not self.partition:
+            return [self._name]
+        return [f"{self._name}/{self.partition}={value}" for value in partitions]
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that `publish` last wrote to `path`."""
-    number = Table(spark, path, StructType()).latest().number
-    if not number:
-        raise FileNotFoundError(f"Nothing has been published at {path}.")
-    return spark.read.parquet(f"{path}/commit={number}")
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the whole content of the Parquet folder `path`, and return them as written."""
+    Table(rows.sparkSession, path, rows.schema).replace(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from heliovane.sources.table import Table
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in `folder`. Starting it on the same folder resumes it."""
@@ -18,6 +20,10 @@ class StreamJob(ABC):
         """The part of the work that Spark runs, with state if it aggregates, before a batch is handed over."""
         return stream
 
+    @abstractmethod
+    def tables(self) -> list[Table]:
+        """The tables that the job writes."""
+
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
         """Bring the tables up to date. After a stop the last batch comes again, which must do no harm."""
@@ -26,11 +32,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as it is written now."""
 
+    def run_batch(self, batch: DataFrame) -> None:
+        """Absorb a batch. Small files are merged as they pile up, so its cost does not grow with the batches before."""
+        for table in self.tables():
+            table.compact()
+        self.absorb(batch)
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for instance with `processingTime="1 minute"`."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
-        writer = writer.foreachBatch(lambda batch, _: self.absorb(batch))
+        writer = writer.foreachBatch(lambda batch, _: self.run_batch(batch))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from heliovane.loading.ingest import ingest, location_account
 from heliovane.loading.offers import load_offers
 from heliovane.schemas import READING_KEY
 from heliovane.sources.store import Origin, WeatherStore
+from heliovane.sources.table import Table
 from heliovane.streaming.job import StreamJob
 
 
@@ -19,6 +20,9 @@ class ResponseLoader(StreamJob):
         super().__init__(store.spark, f"{store.folder}/streams/{self.origin.name}")
         self.store, self.sites = store.create(), sites
 
+    def tables(self) -> list[Table]:
+        return self.store.tables()
+
     def absorb(self, batch: DataFrame) -> None:
         ingest(self.store, self.sites, batch, self.origin)
 
@@ -35,6 +39,9 @@ class OfferLoader(StreamJob):
         super().__init__(store.spark, f"{store.folder}/streams/{self.origin.name}")
         self.store = store.create()
 
+    def tables(self) -> list[Table]:
+        return self.store.tables()
+
     def absorb(self, batch: DataFrame) -> None:
         load_offers(self.store, batch, self.origin)
 

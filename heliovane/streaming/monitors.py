@@ -1,14 +1,15 @@
 """Streams that watch what is happening now: the archive's health, the latest weather and strong wind."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliovane import schemas
 from heliovane.functions import named, times
 from heliovane.functions.measures import MEASURE_COLUMNS, WIND
 from heliovane.loading.offers import usable
 from heliovane.operators.keys import present_in
-from heliovane.operators.series import BLOCK_HOURS, runs
-from heliovane.sources.pruning import narrowed
+from heliovane.operators.series import join_runs
+from heliovane.session import materialize
 from heliovane.sources.table import Table
 from heliovane.streaming.job import StreamJob
 
@@ -39,6 +40,9 @@ class FetchHealth(StreamJob):
         days = stream.groupBy(*named(day="CAST(fetched_at AS DATE)")).agg(*named(**self._COUNTS))
         return days.selectExpr("*", "(n_calls - n_ok) / n_calls AS failure_rate")
 
+    def tables(self) -> list[Table]:
+        return [self.table]
+
     def absorb(self, batch: DataFrame) -> None:
         self.table.replace(batch)
 
@@ -68,6 +72,9 @@ class LatestConditions(StreamJob):
         newest = valued.groupBy("location_id").agg(*named(newest=f"max(struct(timestamp_utc, seq, {measures}))"))
         return newest.selectExpr("location_id", "newest.*")
 
+    def tables(self) -> list[Table]:
+        return [self.table]
+
     def absorb(self, batch: DataFrame) -> None:
         self.table.upsert(batch)
 
@@ -78,44 +85,59 @@ class LatestConditions(StreamJob):
 class HighWindEpisodes(StreamJob):
     """Episodes of strong wind per location, in the table `episodes`. Every offer counts, not only the first.
 
-    A late reading can extend or unite episodes of any age, so the strong times are kept in `strong_times`, and
-    the episodes of the locations in a batch are derived from them again.
+    A late reading can extend or unite episodes of any age. So the strong times are kept by month in `strong_times`,
+    and a batch derives episodes again from just the months in which it has heard from a location. The pieces that
+    reach the border of a month, two at most, are kept in `border_pieces`. The episodes that these join into are
+    stored under month 0.
     """
 
-    _STRONG = schemas.declare(location_id="long", minute_no="long", peak_wind_ms="double")
-    _EPISODES = schemas.declare(
-        location_id="long", start_time="string", end_time="string", n_times="long", peak_wind_ms="double"
-    )
+    _STRONG = schemas.declare(location_id="long", minute_no="long", peak_wind_ms="double", obs_month="integer")
+    _FIGURES = dict(n_times="long", peak_wind_ms="double", obs_month="integer")
+    _PIECES = schemas.declare(location_id="long", first_time="long", last_time="long", **_FIGURES)
+    _EPISODES = schemas.declare(location_id="long", start_time="string", end_time="string", **_FIGURES)
+    _TOTALS = {"n_times": "sum", "peak_wind_ms": "max"}
 
     def __init__(
         self, spark: SparkSession, folder: str, strong: float = STRONG_WIND, lull_hours: int = LONGEST_LULL_HOURS
     ):
         super().__init__(spark, folder)
-        self.strong, self.lull_hours = strong, lull_hours
-        self.strong_times = Table(spark, f"{folder}/strong_times", self._STRONG)
-        self.episodes = Table(spark, f"{folder}/episodes", self._EPISODES, key=["location_id"])
+        self.strong, self._reach = strong, 60 * lull_hours
+        by_month = dict(key=["location_id"], partition="obs_month")
+        self.strong_times = Table(spark, f"{folder}/strong_times", self._STRONG, **by_month)
+        self.border_pieces = Table(spark, f"{folder}/border_pieces", self._PIECES, **by_month)
+        self.episodes = Table(spark, f"{folder}/episodes", self._EPISODES, **by_month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         strong = usable(stream.where(f"{WIND.column} >= {self.strong} AND {WIND.is_plausible}"))
         return strong.selectExpr("location_id", f"{times.MINUTE_NUMBER} AS minute_no", f"{WIND.column} AS peak_wind_ms")
 
+    def tables(self) -> list[Table]:
+        return [self.strong_times, self.border_pieces, self.episodes]
+
     def absorb(self, batch: DataFrame) -> None:
-        heard_from = self.strong_times.append(self._peaks(batch)).selectExpr("location_id").distinct()
-        nearby = narrowed(self.strong_times.read(), heard_from, ["location_id"])
-        history = self._peaks(present_in(nearby, heard_from, ["location_id"]))
-        episodes = runs(
-            history.selectExpr("*", "1L AS n_times"),
-            "minute_no",
-            reach=60 * self.lull_hours,
-            totals={"n_times": "sum", "peak_wind_ms": "max"},
-            block=60 * BLOCK_HOURS,
-        )
+        added = self.strong_times.add(self._peaks(batch.selectExpr("*", f"{_month_of('minute_no')} AS obs_month")))
+        touched = added.selectExpr("location_id", "obs_month").distinct()
+        months = [month for (month,) in added.selectExpr("obs_month").distinct().collect()]
+        history = self._peaks(present_in(self.strong_times.read(months), touched, touched.columns))
+        singles = history.selectExpr("*", "minute_no AS first_time", "minute_no AS last_time", "1L AS n_times")
+        pieces = materialize(join_runs(singles, touched.columns, self._reach, self._TOTALS))
+
+        is_inside = F.expr(f"{_month_of(f'first_time - {self._reach}')} = {_month_of(f'last_time + {self._reach}')}")
+        self.border_pieces.upsert(pieces.where(~is_inside), scope=touched)
+        # Pieces only grow, so a location that has none at a border now had none there before.
+        bordering = pieces.where(~is_inside).selectExpr("location_id", "0 AS obs_month").distinct()
+        at_borders = self.border_pieces.read().drop("obs_month").join(bordering, "location_id")
+        episodes = pieces.where(is_inside).union(join_runs(at_borders, touched.columns, self._reach, self._TOTALS))
         span = f"{times.minute_text('first_time')} AS start_time", f"{times.minute_text('last_time')} AS end_time"
-        self.episodes.upsert(episodes.selectExpr("*", *span))
+        self.episodes.upsert(episodes.selectExpr("*", *span), scope=touched.union(bordering))
 
     @staticmethod
     def _peaks(strong: DataFrame) -> DataFrame:
-        return strong.groupBy("location_id", "minute_no").agg(*named(peak_wind_ms="max(peak_wind_ms)"))
+        return strong.groupBy("location_id", "obs_month", "minute_no").agg(*named(peak_wind_ms="max(peak_wind_ms)"))
 
     def result(self) -> DataFrame:
-        return self.episodes.read()
+        return self.episodes.read().drop("obs_month")
+
+
+def _month_of(minute_number: str) -> str:
+    return times.month_of(f"date_from_unix_date(int(floor(({minute_number}) / 1440)))")

@@ -1,12 +1,14 @@
 """Summaries of a stream of offers in which only the first offer of each location and time counts.
 
 Without a watermark, Spark's state store would have to hold every key for ever. The first offers are kept in a
-Parquet ledger by month instead, and each summary follows the changes to that ledger.
+Parquet ledger by month instead. After each batch, the part of a summary that the batch touches is derived from the
+ledger again, so a batch that comes twice does no harm.
 """
 
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliovane import schemas
 from heliovane.analytics.incremental import IndexSummary
@@ -15,9 +17,9 @@ from heliovane.analytics.reports import TOP_HOURS, best_hours
 from heliovane.functions import named, over, times
 from heliovane.functions.measures import SOLAR, WIND, Measure
 from heliovane.loading.offers import by_arrival
-from heliovane.operators.keys import present_in
+from heliovane.operators.keys import absent_from, present_in
 from heliovane.schemas import READING_KEY
-from heliovane.session import concurrently
+from heliovane.session import concurrently, materialize
 from heliovane.sources.store import Origin, ReadingTable
 from heliovane.sources.table import Table
 from heliovane.streaming.job import StreamJob
@@ -40,11 +42,11 @@ class FirstOfferSummary(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         self.ledger.insert_first(batch, _STREAM)
-        self.refresh()
+        self.refresh(batch)
 
     @abstractmethod
-    def refresh(self) -> None:
-        """Take in the ledger's commits that the summary has not seen."""
+    def refresh(self, batch: DataFrame) -> None:
+        """Bring the summary in line with what the ledger now has for the keys of `batch`."""
 
 
 class LiveIndex(FirstOfferSummary):
@@ -52,10 +54,13 @@ class LiveIndex(FirstOfferSummary):
 
     def __init__(self, spark: SparkSession, folder: str, locations: DataFrame):
         super().__init__(spark, folder)
-        self.summary = IndexSummary(spark, f"{folder}/renewable_index", locations)
+        self.summary = IndexSummary(spark, folder, locations)
 
-    def refresh(self) -> None:
-        self.summary.follow(self.ledger)
+    def tables(self) -> list[Table]:
+        return [self.ledger, self.summary.totals, self.summary.index]
+
+    def refresh(self, batch: DataFrame) -> None:
+        self.summary.update(self.ledger.months_near(batch))
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -72,15 +77,20 @@ class LiveTopHours(FirstOfferSummary):
         super().__init__(spark, folder)
         self.boards, self.locations, self.k = Table(spark, f"{folder}/boards", self._BOARDS), locations, k
 
-    def refresh(self) -> None:
-        entrants, displaced = self.ledger.changes_since(self.boards.latest().mark)
-        holders = self.boards.read()
-        if not present_in(displaced, holders, READING_KEY).isEmpty():
+    def tables(self) -> list[Table]:
+        return [self.ledger, self.boards]
+
+    def refresh(self, batch: DataFrame) -> None:
+        entrants, holders = self.ledger.near(batch), self.boards.read()
+        # The boards have 2 k rows, so they are broadcast.
+        seen_again = materialize(entrants.join(F.broadcast(holders), list(READING_KEY)))
+        holders = absent_from(holders, seen_again, READING_KEY)
+        if seen_again.where(f"value IS DISTINCT FROM IF(measure = 'wind', {WIND.column}, {SOLAR.column})").count():
             # An earlier offer has taken the place of a reading on a board, so the runners-up are needed again.
             entrants, holders = self.ledger.read(), holders.limit(0)
         leaders = self._leaders(SOLAR, entrants, holders).union(self._leaders(WIND, entrants, holders))
         position = f"row_number() {over(['measure'], 'value DESC, name, timestamp_utc, location_id')} AS position"
-        self.boards.replace(leaders.selectExpr("*", position), mark=self.ledger.latest().number)
+        self.boards.replace(leaders.selectExpr("*", position))
 
     def _leaders(self, measure: Measure, entrants: DataFrame, holders: DataFrame) -> DataFrame:
         """The best of a board's present holders and the new readings."""
@@ -111,21 +121,23 @@ class LiveDailySummary(FirstOfferSummary):
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = LATE_AFTER_HOURS):
         super().__init__(spark, folder, temperature_c="double", received_at="timestamp_ntz")
         self.daily = Table(spark, f"{folder}/daily", self._DAILY, key=["location_id", "day"], partition="obs_month")
-        self._late = Table(spark, f"{folder}/late_readings", self.ledger.schema, key=READING_KEY)
+        self._late = ReadingTable(spark, f"{folder}/late_readings", self.ledger.schema)
         self._is_late = f"received_at > {times.TYPED_TIME} + INTERVAL '{late_after_hours}' HOUR"
 
-    def refresh(self) -> None:
-        concurrently(self.spark, self._refresh_days, self._refresh_late_readings)
-
-    def _refresh_days(self) -> None:
-        """Recompute the days that have changed from their first offers."""
-        readings, day = self.ledger.read(), f"{times.DAY} AS day"
-        if seen := self.daily.latest().mark:
-            changed, _ = self.ledger.changes_since(seen)
-            changed_days = changed.selectExpr("location_id", day).distinct()
-            nearby, _ = self.ledger.split_months(changed)
-            readings = present_in(nearby.selectExpr("*", day), changed_days, changed_days.columns).drop("day")
-        days = readings.selectExpr("*", day, f"{self._is_late} AS is_late").groupBy("obs_month", "location_id", "day")
+    def tables(self) -> list[Table]:
+        return [self.ledger, self.daily, self._late]
+
+    def refresh(self, batch: DataFrame) -> None:
+        day = f"{times.DAY} AS day"
+        touched = batch.selectExpr("location_id", day).distinct()
+        nearby = self.ledger.months_near(batch).selectExpr("*", day)
+        readings = materialize(present_in(nearby, touched, touched.columns))
+        # A punctual offer can displace a late one, so the late readings of these days are replaced as well.
+        late, scope = readings.where(self._is_late), readings.selectExpr("obs_month", *READING_KEY)
+        concurrently(self.spark, lambda: self._refresh_days(readings), lambda: self._late.upsert(late, scope))
+
+    def _refresh_days(self, readings: DataFrame) -> None:
+        days = readings.selectExpr("*", f"{self._is_late} AS is_late").groupBy("obs_month", "location_id", "day")
         figures = named(
             n_on_time="count_if(NOT is_late)",
             n_late="count_if(is_late)",
@@ -133,17 +145,11 @@ class LiveDailySummary(FirstOfferSummary):
             avg_wind_ms=f"avg({WIND.column}) FILTER (WHERE NOT is_late)",
             max_wind_ms=f"max({WIND.column}) FILTER (WHERE NOT is_late)",
         )
-        self.daily.upsert(days.agg(*figures), mark=self.ledger.latest().number)
-
-    def _refresh_late_readings(self) -> None:
-        """Write the new late readings, and the punctual ones that displace a reading, which may have been late."""
-        changed, displaced = self.ledger.changes_since(self._late.latest().mark)
-        cancelling = present_in(changed.where(f"NOT {self._is_late}"), displaced, READING_KEY)
-        self._late.upsert(changed.where(self._is_late).unionByName(cancelling), mark=self.ledger.latest().number)
+        self.daily.upsert(days.agg(*figures))
 
     def late_readings(self) -> DataFrame:
         """The side output: first offers that came too late to enter the daily figures."""
-        return self._late.read().where(self._is_late)
+        return self._late.read()
 
     def result(self) -> DataFrame:
         return self.daily.read().drop("obs_month")

@@ -32,9 +32,20 @@ TABLES = {
 
 
 def sample_folder(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
+def read_plainly(spark: SparkSession, path: Path | str) -> DataFrame:
+    """A written table as a reader without this library sees it."""
+    return spark.read.parquet(str(path))
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
 @contextmanager
 def started_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[Callable]:
     """For a module's fixture: start `work` for the parameters of all selected tests that use it, a few at a time.

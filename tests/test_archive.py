@@ -10,9 +10,10 @@ import requests
 from heliovane import schemas
 from heliovane.loading.planning import site_requests, split_requests
 from heliovane.loading.sync import sync
+from heliovane.plans import calls as call_plans
 from heliovane.sources.archive import Archive, fetch, remote_archive
 from heliovane.sources.store import WeatherStore
-from tests.support import assert_same_rows, frame, hour, payload
+from tests.support import assert_same_rows, frame, hour, payload, write_tables
 
 SITES = [(1, "Alpha", 10.0, 20.0), (2, "Beta", 11.0, 21.0), (3, "Gamma", 12.0, 22.0)]
 
@@ -94,3 +95,58 @@ def test_split_requests_cover_the_range_without_overlap(spark):
     whole = site_requests(frame(spark, SITES[:1], schemas.SITES), date(2024, 2, 1), date(2024, 2, 21))
     pieces = split_requests(whole, 10).selectExpr("day(start_date)", "day(end_date)")
     assert_same_rows(pieces, [(1, 10), (11, 20), (21, 21)])
+
+
+def test_a_fetch_that_is_stopped_midway_keeps_the_slices_before(spark, tmp_path):
+    store, sites = WeatherStore(spark, tmp_path / "store"), frame(spark, SITES, schemas.SITES)
+    answer = counting_archive(tmp_path / "stopped").connect()
+
+    def call(request, timeout):
+        if request["site_seq"] == 3:
+            raise RuntimeError("stopped for the test")
+        return answer(request, timeout)
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        sync(store, sites, Archive(lambda: call), tasks=1, calls_per_task=2)
+    sync(store, sites, counting_archive(tmp_path / "resumed"), tasks=1)
+    assert calls(tmp_path / "resumed") == [(3, 10)]
+    assert_same_rows(store.readings.read().select("id", "location_id"), [(1, 1), (2, 2), (3, 3)])
+
+
+def test_calls_keep_to_the_rate_whatever_the_threads(spark, tmp_path):
+    archive = counting_archive(tmp_path / "calls")._replace(calls_per_second=4)
+    requested = site_requests(frame(spark, SITES, schemas.SITES))
+    saved = fetch(requested, archive, WeatherStore(spark, tmp_path).call_log, tasks=1)
+    moments = [row.fetched_at for row in saved.collect()]
+    assert (max(moments) - min(moments)).total_seconds() > 0.4
+
+
+def test_answers_and_refusals_come_through_the_real_transport(spark, tmp_path, monkeypatch):
+    real = remote_archive("https://archive.invalid/hours", threads_per_task=1)
+
+    def connect():
+        import io
+        from unittest import mock
+
+        def send(adapter, request, **options):
+            answer = requests.Response()
+            answer.status_code, body = (429, b"slow down") if "latitude=11" in request.url else (200, b"{}")
+            answer.raw = io.BytesIO(body)
+            return answer
+
+        return mock.patch.object(requests.adapters.HTTPAdapter, "send", send)(real.connect())
+
+    monkeypatch.setattr(call_plans, "remote_archive", lambda: real._replace(connect=connect))
+    outcomes = call_plans.archive_fetch_live(spark, write_tables(tmp_path, sites=SITES)).drop("start_date", "end_date")
+    assert_same_rows(outcomes, [(1, "ok", 200, 2), (2, "http_error", 429, None), (3, "ok", 200, 2)])
+
+
+def test_a_second_replay_sends_only_the_failed_requests_again(spark, tmp_path):
+    day, moment = date(2024, 1, 1), datetime(2024, 1, 2)
+    answers = [(1, 200, payload([hour(0), "junk"], [1.0, 2.0])), (2, 503, None), (9, 200, "{}")]
+    log = [(site, site, day, day, moment, status, body, None) for site, status, body in answers]
+    folder, store = write_tables(tmp_path, sites=SITES, archive_responses=log), WeatherStore(spark, tmp_path / "store")
+    for _ in range(2):
+        call_plans.fetch_and_load(spark, folder, store.folder)
+    assert_same_rows(store.call_log.read().select("site_seq"), zip([1, 2, 2, 9]))
+    assert store.quarantine("skipped_readings").read().count() == 1

@@ -8,8 +8,7 @@ from heliovane import schemas
 from heliovane.cli import PARTLY_LOADED, main
 from heliovane.sources.inputs import read_site_list
 from heliovane.sources.sqlite import read_sqlite
-from heliovane.sources.table import read_published
-from tests.support import assert_same_rows, hour, stated_result
+from tests.support import assert_same_rows, hour, read_plainly, stated_result
 
 
 @pytest.fixture
@@ -35,12 +34,13 @@ def test_an_imported_store_answers_reports_plans_and_sql(spark, database, tmp_pa
     assert main(["import-sqlite", "--store", store, database]) == 0
     assert main(["compact", "--store", store]) == 0
     assert main(["report", "--store", store, "--out", str(tmp_path / "reports")]) == 0
-    assert_same_rows(read_published(spark, tmp_path / "reports" / "renewable_index"), [("Alpha", 300.0, 2.0, 500.0)])
+    assert_same_rows(read_plainly(spark, tmp_path / "reports" / "renewable_index"), [("Alpha", 300.0, 2.0, 500.0)])
 
     assert main(["run", "solar_mean", "--data", store, "--save", str(tmp_path / "saved")]) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "saved")), [("Alpha", 200.0)])
 
-    main(["sql", "--store", store, "SELECT sum(solar_rad_wm2) FROM weather_hourly JOIN locations ON id = location_id"])
+    statement = "SELECT sum(solar_rad_wm2) FROM weather_hourly JOIN locations ON locations.id = location_id"
+    main(["sql", "--store", store, statement])
     assert "400.0" in capsys.readouterr().out
 
 

@@ -7,8 +7,7 @@ from heliovane.analytics.distributions import sample_per_name
 from heliovane.analytics.feed import feed_coverage
 from heliovane.plans import equivalent_sql, reports
 from heliovane.sources.inputs import Inputs, stored_tables
-from heliovane.sources.table import read_published
-from tests.support import assert_same_rows, query, rows_of, sample_folder
+from tests.support import assert_same_rows, query, read_plainly, rows_of, sample_folder
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -56,4 +55,4 @@ def test_the_sample_is_repeatable_and_estimates_the_index(spark, folder, tmp_pat
 
     locations, readings = stored_tables(spark, folder)
     shuffled = readings.repartition(5, "temperature_c")
-    assert_same_rows(sample_per_name(locations, shuffled), read_published(spark, tmp_path / "sample"))
+    assert_same_rows(sample_per_name(locations, shuffled), read_plainly(spark, tmp_path / "sample"))

@@ -9,8 +9,8 @@ from heliovane import schemas
 from heliovane.loading.ingest import ingest, open_load
 from heliovane.plans import loads
 from heliovane.sources.inputs import Inputs
-from heliovane.sources.store import WeatherStore
-from tests.support import assert_as_stated, assert_same_rows, frame, hour, payload, rows_of
+from heliovane.sources.store import NumberedReadings, WeatherStore
+from tests.support import assert_as_stated, assert_same_rows, frame, hour, payload, rows_of, write_tables
 
 ALPHA = ("Alpha", 10.0, 20.0)
 
@@ -65,10 +65,29 @@ def test_a_stopped_load_has_no_orphans_and_its_restart_keeps_what_is_written(spa
     tables = Inputs(spark, odd_folder)
     with open_load(store, tables.sites, tables.responses) as stopped:
         stopped.register_locations()
-        stopped.add_readings(stopped.months()[1:2])
+        stopped.add_readings(share=0.3)
     locations, readings = set(rows_of(store.locations.read())), set(rows_of(store.readings.read()))
-    assert readings and {row[0] for row in readings} <= {row[0] for row in locations}
+    assert readings and {row[1] for row in readings} <= {row[0] for row in locations}
 
     assert_as_stated(loads.ingest_archive(spark, odd_folder, store.folder), "ingest_archive", odd_folder)
     assert set(rows_of(store.locations.read())) == locations
     assert set(rows_of(store.readings.read())) > readings
+
+
+def test_the_drill_stops_midway_even_within_one_answer(spark, tmp_path, monkeypatch):
+    body, day = payload([hour(n) for n in range(10)], [1.0] * 10), date(2024, 1, 1)
+    answer = 1, 1, day, day, datetime(2024, 1, 2), 200, body, None
+    folder = write_tables(tmp_path, sites=[(1, *ALPHA)], archive_responses=[answer])
+    monkeypatch.setattr(loads, "ingest", lambda *_: None)
+    assert loads.ingest_restart(spark, folder).first().n_obs == 5
+
+
+def test_later_loads_continue_the_ids_without_scanning_readings_for_them(spark, store, monkeypatch):
+    load(store, [ALPHA], [(1, 200, payload([hour(5), hour(1)], [1.0, 2.0])), (1, 200, payload([hour(0)], [3.0]))])
+    stored = store.readings.read()
+    with monkeypatch.context() as patch:
+        patch.setattr(NumberedReadings, "near", lambda *_: stored)
+        patch.setattr(NumberedReadings, "read", None)
+        load(store, [ALPHA, ("Beta", 1.0, 2.0)], [(2, 200, payload([hour(0)], [4.0]))])
+    readings = Inputs(spark, store.folder).readings.select("id", "location_id", "wind_speed_ms")
+    assert_same_rows(readings, [(1, 1, 1.0), (2, 1, 2.0), (3, 1, 3.0), (4, 2, 4.0)])

@@ -12,8 +12,18 @@ from heliovane.plans.catalog import PLANS
 from heliovane.sources import pruning
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.store import WeatherStore
-from heliovane.sources.table import read_published
-from tests.support import assert_as_stated, assert_same_rows, frame, hour, readings_frame, rows_of, stated_result
+from tests.support import (
+    assert_as_stated,
+    assert_same_rows,
+    data_files,
+    frame,
+    hour,
+    query,
+    read_plainly,
+    readings_frame,
+    rows_of,
+    stated_result,
+)
 
 STORED = [
     (1, hour(0), 1.0, None, 1.0),
@@ -58,13 +68,38 @@ def test_an_import_refuses_an_id_that_means_another_site(spark, tmp_path):
         copy_locations(store, frame(spark, [(1, "B", 1.0, 1.0, "UTC")], schemas.LOCATIONS))
 
 
-def test_a_merge_rewrites_only_the_months_on_offer_and_keeps_their_other_rows(spark, large_store, tmp_path):
+def test_an_import_refuses_a_reading_id_that_is_taken(spark, large_store):
+    with pytest.raises(ValueError, match="id 1 for another reading"):
+        copy_readings(large_store, readings_frame(spark, [(7, hour(0), None, None, None)]))
+
+
+def test_a_merge_rewrites_only_the_months_that_change_and_keeps_their_other_rows(spark, large_store):
     untouched = rows_of(contents(large_store).where(f"location_id != 1 OR timestamp_utc != '{hour(0)}'"))
-    changes = merge_corrections(large_store, offers(spark))
+    offered = offers(spark).union(frame(spark, [(9, 1, datetime(2024, 7, 1), *STORED[2])], schemas.OFFERS))
+    before = data_files(large_store.readings.path)
+    changes = merge_corrections(large_store, offered)
     assert_same_rows(changes, [(1, hour(0), "updated", 1.0, 5.0, 7.0), (1, hour(1), "inserted", None, None, None)])
-    assert [part.name for part in tmp_path.glob("weather_hourly/commit=2/obs_month=*")] == ["obs_month=202401"]
-    assert merge_corrections(large_store, offers(spark)).isEmpty()
-    assert_same_rows(contents(large_store), untouched + rows_of(changes.drop("action")))
+    assert {file.parent.name for file in before ^ data_files(large_store.readings.path)} == {"obs_month=202401"}
+
+    merged = data_files(large_store.folder)
+    assert merge_corrections(large_store, offered).isEmpty() and data_files(large_store.folder) == merged
+    written = read_plainly(spark, large_store.readings.path)
+    assert_same_rows(written.select(contents(large_store).columns), untouched + rows_of(changes.drop("action")))
+    assert_same_rows(written.select("id", "timestamp_utc"), enumerate([*(row[1] for row in STORED), hour(1)], start=1))
+
+
+def test_consolidating_again_writes_nothing_and_any_reader_sees_the_same_rows(spark, odd_folder, tmp_path):
+    columns, written = PLANS["store_consolidation"](spark, odd_folder, tmp_path).columns, data_files(tmp_path)
+    PLANS["store_consolidation"](spark, odd_folder, tmp_path)
+    assert data_files(tmp_path) == written
+    rows = query(f"SELECT {', '.join(columns)} FROM '{tmp_path}/weather_hourly/*/*.parquet'", odd_folder)
+    assert_as_stated(rows, "store_consolidation", odd_folder)
+
+
+def test_any_reader_sees_one_daily_row_after_two_runs(spark, odd_folder, tmp_path):
+    for _ in range(2):
+        PLANS["daily_resource_summary"](spark, odd_folder, tmp_path)
+    assert_as_stated(read_plainly(spark, tmp_path / "daily"), "daily_resource_summary", odd_folder)
 
 
 @pytest.mark.parametrize("plan", ["hourly_insert_ignore", "store_import", "reading_rejects", "daily_resource_summary"])
@@ -88,8 +123,8 @@ def test_refreshing_with_the_same_load_moves_nothing(spark, odd_folder, tmp_path
 def test_merged_tables_hold_canonical_locations_and_unique_readings(spark, odd_folder, tmp_path):
     PLANS["merge_duplicate_locations"](spark, odd_folder, tmp_path)
     expected = stated_result("merge_duplicate_locations", odd_folder).to_pandas()
-    readings = read_published(spark, tmp_path / "weather_hourly").toPandas()
-    assert_same_rows(read_published(spark, tmp_path / "locations").select("id"), zip(set(expected.canonical_id)))
+    readings = read_plainly(spark, tmp_path / "weather_hourly").toPandas()
+    assert_same_rows(read_plainly(spark, tmp_path / "locations").select("id"), zip(set(expected.canonical_id)))
     assert len(readings) == Inputs(spark, odd_folder).readings.count() - expected.n_dropped.sum()
     assert not readings.duplicated(["location_id", "timestamp_utc"]).any()
     assert set(readings.location_id).isdisjoint(set(expected.location_id) - set(expected.canonical_id))

@@ -4,8 +4,7 @@ from datetime import date, datetime
 
 from heliovane import schemas
 from heliovane.loading.payloads import decode, flatten, inspect_responses
-from heliovane.sources.table import read_published
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, read_plainly, rows_of
 
 GOOD = ["{}", ' {"hourly": null}\n', '{"hourly": {"time": null, "other": 3}}', '{"Hourly": 3}', '{"elevation": NaN}']
 NO_NUMBERS = ['"2.5"', '"NaN"', '""', "true", "[1]", "Infinity"]
@@ -19,6 +18,9 @@ BAD = [
     "{},{}",
     "{}]",
     "{} trailing",
+    '{}],"x":[1',
+    '{}],"closed":true} junk',
+    '{},{}]} junk',
     "{'timezone': 'UTC'}",
     '{"hourly": {"time": ["2024-01-01T00:00"',
     '{"hourly": []}',
@@ -35,9 +37,9 @@ def responses(spark, bodies):
 
 
 def test_bad_bodies_are_told_from_good_ones_and_quarantined_whole(spark, tmp_path):
-    judged = inspect_responses(responses(spark, GOOD + BAD), tmp_path).select("response_id", "status")
+    judged = inspect_responses(responses(spark, GOOD + BAD), tmp_path / "bad").select("response_id", "status")
     assert_same_rows(judged, enumerate(["ok"] * len(GOOD) + ["bad_body"] * len(BAD)))
-    assert_same_rows(read_published(spark, tmp_path).select("body"), zip(BAD))
+    assert_same_rows(read_plainly(spark, tmp_path / "bad").select("body"), zip(BAD))
 
 
 def test_nan_becomes_null_without_shifting_values_or_touching_text(spark):
@@ -56,3 +58,8 @@ def test_a_very_long_body_is_decoded_whole(spark):
     body = '{"hourly": {"time": [' + ",".join(['"2024-01-01T00:00"'] * n) + "], " + arrays + "}}"
     hours = flatten(decode(responses(spark, [body])))
     assert hours.selectExpr("count(*)", "count(wind_speed_ms)").first() == (n, n - 1)
+
+
+def test_a_number_beyond_the_range_of_a_double_becomes_null(spark):
+    arrays = '"time": ["a"], "temperature_2m": [-1e999], "wind_speed_10m": [1e999], "shortwave_radiation": [1e308]'
+    assert flatten(decode(responses(spark, ['{"hourly": {' + arrays + "}}"]))).first()[-3:] == (None, None, 1e308)

@@ -7,8 +7,7 @@ from heliovane.analytics import distributions, profiles, rankings
 from heliovane.analytics.reports import Reports, ReportSuite
 from heliovane.functions.measures import SOLAR, WIND
 from heliovane.sources.inputs import stored_tables
-from heliovane.sources.table import read_published
-from tests.support import assert_as_stated, assert_same_rows, frame, readings_frame, rows_of
+from tests.support import assert_as_stated, assert_same_rows, frame, read_plainly, readings_frame, rows_of
 
 NAMES = ["Alpha", "Beta", "Beta", "Gamma", "Delta"]
 READINGS = [
@@ -80,8 +79,8 @@ def test_second_run_of_the_suite_replaces_the_first(spark, tables, tmp_path):
     ReportSuite(locations, readings).publish(tmp_path)
     reports = ReportSuite(locations, readings.where("location_id = 5")).publish(tmp_path)
     assert len(reports) == 8
-    assert rows_of(read_published(spark, tmp_path / "solar_mean")) == [("Delta", 100)]
-    assert read_published(spark, tmp_path / "wind_mean").columns == ["name", "avg_wind_ms"]
+    assert rows_of(read_plainly(spark, tmp_path / "solar_mean")) == [("Delta", 100)]
+    assert read_plainly(spark, tmp_path / "wind_mean").columns == ["name", "avg_wind_ms"]
 
 
 def test_percentiles_are_the_same_when_large_names_are_split(spark, odd_folder):

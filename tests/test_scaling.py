@@ -1,14 +1,20 @@
 """The shapes of physical plans that matter on a cluster, with nothing small enough to be broadcast."""
 
 import re
+import statistics
 from types import SimpleNamespace
 
 import pytest
 
-from heliovane.operators.keys import join_figures
+from heliovane.loading.ingest import ARCHIVE, Load
+from heliovane.loading.payloads import decode
+from heliovane.operators.keys import join_figures, join_salted
+from heliovane.operators.proximity import as_points, pairs_within
 from heliovane.plans.catalog import PLANS
-from heliovane.session import shared_folder
-from tests.support import assert_as_stated, sample_folder
+from heliovane.session import shared_folder, stage
+from heliovane.sources.inputs import Inputs
+from heliovane.sources.store import WeatherStore
+from tests.support import assert_as_stated, assert_same_rows, sample_folder
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +66,43 @@ def test_storage_need_scans_the_readings_once(cluster):
     assert plan.count("FileScan") == 1
 
 
+def test_the_audit_scans_each_table_once(cluster):
+    plan = executed(PLANS["load_audit"](cluster, sample_folder("sf0.001"))).partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 2 and plan.count("Join") == 1
+    assert any("partial_" in line for line in lines_above_scans(plan, "raw_readings")[0])
+
+
+def test_a_load_shuffles_the_arrays_of_its_answers_once(cluster, tmp_path):
+    tables = Inputs(cluster, sample_folder("sf0.001"))
+    load = Load(WeatherStore(cluster, tmp_path).create(), tables.sites, stage(decode(tables.responses)), ARCHIVE)
+    load.register_locations()
+    plan = load.offered_readings()._jdf.queryExecution()
+    plan = cluster._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\bwind#", plan)) == 1
+
+
+def test_the_pairs_of_one_city_are_spread_evenly_over_all_tasks(cluster):
+    def points(name: str, seed: int):
+        spots = f"id AS {name}", f"40 + rand({seed}) / 10 AS latitude", f"-105 + rand({-seed}) / 10 AS longitude"
+        return as_points(stage(cluster.range(3000).selectExpr(*spots)), name)
+
+    pairs = pairs_within(points("site", 1), points("location", 100), 50_000)
+    sizes = [size for _, size in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 3000**2 and len(sizes) >= 8 and max(sizes) < 2 * statistics.median(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(8000).selectExpr("id", "IF(id % 10 = 0, id, 0) AS key")
+    figures = session.range(0, 8000, 20).selectExpr("id AS key", "-id AS figure")
+    joined = join_salted(rows, figures, ["key"], salt="id", how=how)
+    assert_same_rows(joined, rows.join(figures, "key", how))
+    assert joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().where("count > 4000").isEmpty()
+
+
 @pytest.mark.parametrize("plan", ["site_scorecard", "load_audit", "gap_interpolation", "solar_diurnal_profile"])
 def test_results_do_not_depend_on_session_settings(spark, odd_folder, plan):
     session = spark.newSession()

@@ -1,21 +1,24 @@
 """Streams give the stated result when their input comes in shuffled batches and they are stopped at a bad moment."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from heliovane import schemas
 from heliovane.loading.migration import copy_readings
 from heliovane.plans import equivalent_sql
 from heliovane.plans.streams import stream_fetch_health
-from heliovane.sources.files import Folder
 from heliovane.sources.inputs import Inputs, read_stream
 from heliovane.sources.store import WeatherStore
+from heliovane.sources.table import Table
 from heliovane.streaming.loads import OfferLoader, ResponseLoader
 from heliovane.streaming.monitors import FetchHealth, HighWindEpisodes, LatestConditions
 from heliovane.streaming.summaries import LiveDailySummary, LiveIndex, LiveTopHours
-from tests.support import TABLES, assert_as_stated, assert_same_rows, query, started_ahead, stated_result
+from tests.support import TABLES, assert_as_stated, assert_same_rows, frame, query, started_ahead, stated_result
 
-# Per plan: the streamed table, a table of the job at whose commit it is stopped, and how to make the job.
+# Per plan: the streamed table, a table of the job at whose write it is stopped, and how to make the job.
 JOBS = {
     "stream_ingest_responses": (
         "archive_responses",
@@ -38,17 +41,17 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def stops():
-    """The paths of tables whose next commit is the last thing that their job does before it fails."""
-    pending, create = set(), Folder.create
+    """The paths of tables whose next write is the last thing that their job does before it fails."""
+    pending, write = set(), Table._write
 
-    def create_and_stop(folder, name, text=""):
-        create(folder, name, text)
-        if folder.path in pending:
-            pending.remove(folder.path)
+    def write_and_stop(table, *arguments):
+        write(table, *arguments)
+        if table.path in pending:
+            pending.remove(table.path)
             raise RuntimeError("stopped for the test")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "create", create_and_stop)
+        patch.setattr(Table, "_write", write_and_stop)
         patch.setattr("heliovane.sources.pruning.SMALL_TABLE_BYTES", 0)
         yield pending
 
@@ -96,7 +99,7 @@ def test_the_ledger_may_be_compacted_between_batches(spark, odd_folder, tmp_path
     job = JOBS[plan][2](tables, tmp_path)
     for batch in ("seq < 100", "seq BETWEEN 100 AND 400", "seq > 400"):
         job.absorb(job.prepare(tables.offers.where(batch)))
-        job.ledger.compact()
+        job.ledger.compact(spare_files=1)
     assert_as_stated(job.result(), plan, odd_folder)
 
 
@@ -107,3 +110,19 @@ def test_a_plan_resumes_on_a_table_that_is_a_growing_folder(spark, odd_folder, t
         pq.write_table(part, table / f"{name}.parquet")
         health = stream_fetch_health(spark, tmp_path, tmp_path / "out")
     assert_as_stated(health, "stream_fetch_health", odd_folder)
+
+
+def test_a_late_row_unites_episodes_across_a_month_s_end_without_reading_other_months(spark, tmp_path):
+    job = HighWindEpisodes(spark, tmp_path)
+
+    def deliver(*times):
+        rows = [(0, 0, datetime(2024, 9, 1), 1, f"2024-{time}:00", None, 20.0, None) for time in times]
+        job.run_batch(job.prepare(frame(spark, rows, schemas.OFFERS)))
+        return job.result().selectExpr("substr(start_time, 6, 8)", "n_times")
+
+    first = deliver("01-15T00", "01-31T18", "01-31T20", "02-01T02", "06-10T00")
+    assert_same_rows(first, [("01-15T00", 1), ("01-31T18", 2), ("02-01T02", 1), ("06-10T00", 1)])
+    # Made-up damage, which any read of these months' history would run into.
+    for file in tmp_path.glob("strong_times/obs_month=20240[26]/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert_same_rows(deliver("01-31T23"), [("01-15T00", 1), ("01-31T18", 4), ("06-10T00", 1)])

@@ -1,10 +1,13 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from heliovane.loading.migration import copy_readings
 from heliovane.schemas import declare
 from heliovane.sources import table as table_module
-from heliovane.sources.table import Table, publish, read_published
-from tests.support import assert_same_rows, frame
+from heliovane.sources.files import Folder
+from heliovane.sources.store import WeatherStore
+from heliovane.sources.table import Table, publish
+from tests.support import assert_same_rows, data_files, frame, hour, read_plainly, readings_frame
 
 SCHEMA = declare(id="long", value="string", part="integer")
 
@@ -18,78 +21,85 @@ def rows(table, *values):
     return frame(table.spark, values, SCHEMA).coalesce(1)
 
 
+def assert_holds(table, expected):
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(read_plainly(table.spark, table.path), expected)
+
+
 def test_a_new_table_is_empty_and_creating_it_again_keeps_rows(table):
     table.create()
-    assert table.read().schema == SCHEMA and table.read().isEmpty()
+    assert read_plainly(table.spark, table.path).schema == table.read().schema == SCHEMA and table.read().isEmpty()
     table.append(rows(table))
     table.append(rows(table, (1, "a", 1)))
     table.create()
-    assert_same_rows(table.read(), [(1, "a", 1)])
+    assert_holds(table, [(1, "a", 1)])
 
 
 def test_an_unfinished_write_is_never_seen(table):
     table.append(rows(table, (1, "a", 1)))
-    with pytest.raises(PySparkException):
-        table.replace(table.read().selectExpr("id", "string(raise_error('stop')) AS value", "part"))
-    rows(table, (2, "never committed", 1)).write.parquet(f"{table.path}/commit=3", partitionBy=table.partition)
+    failing = table.read().selectExpr("id", "string(raise_error('stop')) AS value", "part")
+    for write in (table.append, table.rewrite):
+        with pytest.raises(PySparkException):
+            write(failing)
     table.append(rows(table, (3, "c", 2)))
-    assert_same_rows(table.read(), [(1, "a", 1), (3, "c", 2)])
-    assert f"{table.path}/commit=3" in table.obsolete_folders()
-
-
-def test_replace_takes_the_table_or_the_partitions_given(table):
-    table.append(rows(table, (1, "a", 1), (2, "b", 2)))
-    before = table.read()
-    table.replace(rows(table, (3, "c", 2)))
-    assert_same_rows(table.read(), [(3, "c", 2)] + [(1, "a", 1)] * bool(table.partition))
-    assert before.count() == 2
+    assert_holds(table, [(1, "a", 1), (3, "c", 2)])
 
 
-def test_changes_tell_what_was_added_and_what_was_displaced(table):
-    table.append(rows(table, (1, "a", 1), (2, "b", 2)), mark=7)
-    table.upsert(rows(table, (1, "interim", 1)))
-    table.upsert(rows(table, (1, "new", 1)))
-    table.append(rows(table, (3, "c", 1)))
-    added, removed = table.changes_since(1)
-    assert_same_rows(added, [(1, "new", 1), (3, "c", 1)])
-    assert_same_rows(removed, [(1, "a", 1)])
-    assert table.latest().mark == 7
+@pytest.mark.parametrize("n_moves", [1, 2])
+def test_a_rewrite_that_is_stopped_between_two_moves_is_finished_by_the_next_writer(table, monkeypatch, n_moves):
+    table.append(rows(table, (1, "a", 1), (2, "b", 2), (3, "c", 2)))
+    moves = iter([Folder.move] * n_moves)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *arguments: next(moves)(*arguments))
+        table.rewrite(rows(table, (1, "x", 1), (2, "y", 2)))
+    with pytest.raises(OSError, match="not finished"):
+        table.read()
+    table.finish_rewrite()
+    assert_holds(table, [(1, "x", 1), (2, "y", 2), (3, "c", 2)])
 
 
-def test_upserts_are_compacted_without_changing_rows(table, monkeypatch):
-    monkeypatch.setattr(table_module, "UPSERTS_BEFORE_COMPACTION", 3)
-    table.append(rows(table, (1, "a", 1), (2, "b", 2)))
-    for row in [(1, "x", 1), (4, "d", 4), (1, "y", 1), (1, "z", 1)]:
-        table.upsert(rows(table, row))
-    assert [commit.kind for commit in table.commits()][-2:] == ["compact", "upsert"]
-    assert_same_rows(table.read(), [(1, "z", 1), (2, "b", 2), (4, "d", 4)])
-    assert f"{table.path}/commit=2" in table.obsolete_folders()
-
+def test_replace_takes_the_table_or_the_partitions_given_and_deletes_nothing(table, tmp_path):
+    table.append(rows(table, (1, "a", 1), (2, "b", 2), (4, "d", 4)))
+    before = {file.name for file in data_files(tmp_path)}
+    table.replace(rows(table, (3, "c", 2)), [2, 4])
+    assert_holds(table, [(3, "c", 2)] + [(1, "a", 1)] * bool(table.partition))
+    assert before < {file.name for file in data_files(tmp_path)}
 
-def test_compaction_is_no_change_to_a_follower(table):
-    table.append(rows(table, (1, "a", 1)))
-    table.append(rows(table, (2, "b", 1)))
-    table.compact()
-    table.upsert(rows(table, (1, "new", 1)))
-    added, removed = table.changes_since(2)
-    assert_same_rows(added, [(1, "new", 1)])
-    assert_same_rows(removed, [(1, "a", 1)])
-    assert not any(f"{folder}/" in file for folder in table.obsolete_folders() for file in removed.inputFiles())
 
-
-def test_compaction_spares_partitions_that_are_in_one_piece(spark, tmp_path):
-    table = Table(spark, tmp_path, SCHEMA, key=["id"], partition="part")
+def test_an_upsert_rewrites_only_where_a_row_changes(table, tmp_path):
     table.append(rows(table, (1, "a", 1), (2, "b", 2)))
-    table.append(rows(table, (3, "c", 2)))
-    table.upsert(rows(table, (4, "d", 3)))
-    table.compact()
-    assert sorted(part.name for part in tmp_path.glob("commit=4/part=*")) == ["part=2", "part=3"]
-    assert table.read().count() == 4
-
-
-def test_published_rows_are_read_without_knowing_their_schema(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        read_published(spark, tmp_path)
-    publish(spark.range(3), tmp_path)
-    publish(spark.range(2).selectExpr("id AS renamed"), tmp_path)
-    assert_same_rows(read_published(spark, tmp_path).select("renamed"), [(0,), (1,)])
+    before, update = data_files(table.path), [(1, "new", 1), (2, "b", 2), (3, "c", 2)]
+    table.upsert(rows(table, *update))
+    assert_holds(table, update)
+    assert {file.parent.name for file in before - data_files(table.path)} == {"part=1" if table.partition else "table"}
+
+    written = data_files(tmp_path)
+    table.upsert(rows(table, *update))
+    assert data_files(tmp_path) == written
+    table.upsert(rows(table), scope=rows(table, (1, None, 1)).drop("value"))
+    assert_holds(table, update[1:])
+
+
+def test_compaction_keeps_the_files_few_and_spares_partitions_that_are_in_one_piece(table):
+    table.append(rows(table, (0, "a", 1)))
+    (first,) = data_files(table.path)
+    for id in range(1, 7):
+        table.append(rows(table, (id, "b", 2)))
+        table.compact(spare_files=2)
+        assert len(data_files(table.path)) <= 3
+    assert first.exists() == bool(table.partition) and table.read().count() == 7
+
+
+@pytest.mark.parametrize("rows_per_file, most_files", [(10**6, 3), (1000, 6)])
+def test_the_file_count_follows_the_rows_and_not_the_tasks(spark, tmp_path, monkeypatch, rows_per_file, most_files):
+    monkeypatch.setattr(table_module, "ROWS_PER_FILE", rows_per_file)
+    readings = readings_frame(spark, [(id, hour(h), None, None, None) for id in range(2) for h in range(2000)])
+    stored = copy_readings(WeatherStore(spark, tmp_path), readings.repartition(32)).readings.read()
+    days = stored.selectExpr("input_file_name() AS file", "date(observed_at) AS day").distinct().toPandas()
+    assert most_files - 2 <= days.file.nunique() <= most_files and len(days) < days.day.nunique() + most_files
+
+
+def test_publishing_again_replaces_rows_and_columns(spark, tmp_path):
+    publish(spark.range(3), tmp_path / "result")
+    publish(spark.range(2).selectExpr("id AS renamed"), tmp_path / "result")
+    assert_same_rows(read_plainly(spark, tmp_path / "result").select("renamed"), [(0,), (1,)])
