@@ -12,7 +12,8 @@ from heliovane.operators.keys import join_figures
 from heliovane.operators.series import on_the_hour
 
 SUSPECT_OFFSET_HOURS = 2
-# Wind in km/h reads 3.6 times as high as in m/s. A ratio beyond this is hard to blame on a site's exposure.
+KMH_PER_MS = 3.6
+# A ratio beyond this is hard to blame on a site's exposure.
 SUSPECT_WIND_RATIO = 2.5
 AREA_DEGREES = 2
 
@@ -41,16 +42,18 @@ def solar_clock_check(locations: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def wind_unit_check(locations: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per location, the ratio of its daily mean wind to that of the others in its area on the same days.
+    """Per location, the median over its days of the ratio of its mean wind to that of the others in its area.
 
-    The others' mean comes from the area's total less the location's own share, so locations are never paired.
+    Values that are impossible in either unit are left out. The others' mean comes from the area's total less the
+    location's own share, so locations are never paired.
     """
-    days = on_the_hour(readings.where(f"{WIND.column} >= 0")).groupBy("location_id", *named(day=times.DAY))
+    possible = readings.where(f"{WIND.column} BETWEEN {WIND.lowest} AND {WIND.highest * KMH_PER_MS}D")
+    days = on_the_hour(possible).groupBy("location_id", *named(day=times.DAY))
     areas = regions_of(locations.where(geo.is_on_globe()), AREA_DEGREES)
     days = days.agg(*named(wind=f"avg({WIND.column})")).join(areas, "location_id")
 
     area_day = [*REGION, "day"]
     totals = days.groupBy(*area_day).agg(*named(n="count(*)", total="sum(wind)")).where("n > 1")
     ratios = join_figures(days, totals, area_day).groupBy("location_id")
-    ratios = ratios.agg(*named(n_days="count(*)", wind_ratio="try_divide(sum(wind), sum((total - wind) / (n - 1)))"))
+    ratios = ratios.agg(*named(n_days="count(*)", wind_ratio="median(try_divide(wind * (n - 1), total - wind))"))
     return ratios.selectExpr("*", f"({comparable('wind_ratio')} > {SUSPECT_WIND_RATIO}) IS TRUE AS is_suspect")

@@ -14,11 +14,9 @@ from heliovane.functions import geo, named, over, times
 from heliovane.functions.measures import MEASURES, Measure, per_measure
 from heliovane.operators.proximity import as_points
 from heliovane.operators.series import hourly_series
-from heliovane.session import concurrently, stage
+from heliovane.session import concurrently, shuffle_width, stage
 from heliovane.sources.table import publish
 
-# A longer silence is no outage but the end of one record, with another one after it.
-LONGEST_OUTAGE_HOURS = 366 * 24
 AREA_WIDTHS_KM = (100, 450)
 # Normals are means over periods of this many days, blended with the periods before and after by these weights.
 PERIOD_DAYS = 15
@@ -26,6 +24,7 @@ PERIOD_WEIGHTS = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 # Shares are learned separately for 1, 2, ... neighbours, up to this many or more.
 MANY_NEIGHBOURS = 4
 
+_HOURS_PER_PIECE = 1000
 _SLOT = ["location_id", "period", "hour"]
 _POOL = ["area_km", "area", "hour_no"]
 _CASE = ["measure", "area_km", "support"]
@@ -56,11 +55,15 @@ def outage_hours(series: DataFrame, longer_than: int = LONGEST_SHORT_HOLE) -> Da
     holes = linked.selectExpr(
         "location_id", per_measure(MEASURES, before=lambda m: f"before_{m.label}", after=lambda m: f"min_{m.label}")
     )
-    return holes.where(f"after - before - 1 BETWEEN {longer_than + 1} AND {LONGEST_OUTAGE_HOURS}").selectExpr(
+    # A hole of any length is cut into pieces, which are dealt out before they become hours.
+    pieces = holes.where(f"after - before - 1 > {longer_than}").selectExpr(
+        "*", f"explode(sequence(before + 1, after - 1, {_HOURS_PER_PIECE})) AS piece"
+    )
+    return pieces.repartition(shuffle_width(series.sparkSession), "location_id", "piece").selectExpr(
         "location_id",
         "measure",
         "after - before - 1 AS gap_hours",
-        "explode(sequence(before + 1, after - 1)) AS hour_no",
+        f"explode(sequence(piece, least(piece + {_HOURS_PER_PIECE}, after) - 1)) AS hour_no",
     )
 
 

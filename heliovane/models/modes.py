@@ -1,98 +1,129 @@
-"""The dominant patterns in which the solar and wind of map regions depart from normal together.
+"""The dominant patterns in which the solar and wind of locations depart from normal together.
 
-These are the empirical orthogonal functions of daily anomalies. Locations are pooled into regions first, so
-the covariance matrix has a size that the map fixes, whatever the number of locations.
+These are empirical orthogonal functions with a variable for each location and resource. Every record is scaled to
+the same size, so a long one weighs no more than a short one. The modes are found by subspace iteration: the records
+stay on the cluster, and only a few numbers per calendar day pass through the session.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from heliovane.analytics.maps import REGION, REGION_DEGREES, regions_of
-from heliovane.functions import comparable, geo, named, over, times
+from heliovane.functions import comparable, named, over, times
 from heliovane.functions.measures import RESOURCES, per_measure
+from heliovane.operators.keys import present_in
 from heliovane.operators.series import on_the_hour
 from heliovane.session import materialize
 from heliovane.sources.table import publish
 
 MODES = 5
-# A day's normal is the location's mean from this many days before it to this many after.
+# An hour's normal is the location's mean at that hour of the day, from this many days before it to this many after.
 SEASON_DAYS = 15
 
-_COLUMNS = 360 // REGION_DEGREES + 1
-# Numbers each pair of a region and a resource from 0.
-_VARIABLE = (
-    f"int(((region_lat + 90) DIV {REGION_DEGREES} * {_COLUMNS} + (region_lon + 180) DIV {REGION_DEGREES}) * 2"
-    " + IF(measure = 'wind', 1, 0))"
-)
-_LOADINGS = pa.schema(dict(mode=pa.int32(), explained_share=pa.float64(), variable=pa.int32(), loading=pa.float64()))
+# More directions are followed than are wanted, which makes the wanted ones settle in few passes.
+_SPARE_DIRECTIONS, _TOLERANCE = 45, 1e-4
+_RECORDS_AT_ONCE = 512
 
 
-def regional_anomalies(locations: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per region, `measure` and `day_no`: the mean departure from normal, in each location's standard deviations.
+def anomaly_records(locations: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per known location and `measure`: the `days` with a plausible value, and their `anomalies`, of length 1 in all.
 
-    Only days with all 24 plausible values count, since missing hours would pass for weather.
+    A day's anomaly is the sum of the departures of the hours that it has. So a missing hour neither passes for
+    weather nor costs the day.
     """
-    means = {m.label: f"IF(count_if({m.is_plausible}) = 24, avg({m.column}), NULL)" for m in RESOURCES}
-    days = on_the_hour(readings).groupBy("location_id", *named(day_no=times.DAY_NUMBER)).agg(*named(**means))
-
-    def each_resource(rows: DataFrame, template: str) -> DataFrame:
-        return rows.selectExpr("location_id", "day_no", *(f"{template.format(label)} AS {label}" for label in means))
-
-    season = over(["location_id"], "day_no", f"RANGE BETWEEN {SEASON_DAYS} PRECEDING AND {SEASON_DAYS} FOLLOWING")
-    departures = each_resource(days, comparable("{0} - avg({0}) " + season))
-    scaled = each_resource(departures, "try_divide({0}, sqrt(avg({0} * {0}) OVER (PARTITION BY location_id)))")
-
-    placed = scaled.join(regions_of(locations.where(geo.is_on_globe())), "location_id")
-    values = placed.selectExpr(*REGION, "day_no", per_measure(RESOURCES, value=lambda m: m.label))
-    return values.where("value IS NOT NULL").groupBy(*REGION, "measure", "day_no").agg(*named(anomaly="avg(value)"))
+    plausible = (f"IF({m.is_plausible}, {m.column}, NULL) AS {m.label}" for m in RESOURCES)
+    hours = on_the_hour(readings).selectExpr(
+        "location_id", f"{times.DAY_NUMBER} AS day_no", f"{times.HOUR_OF_DAY} AS hour", *plausible
+    )
+    around = f"RANGE BETWEEN {SEASON_DAYS} PRECEDING AND {SEASON_DAYS} FOLLOWING"
+    season = over(["location_id", "hour"], "day_no", around)
+    departures = (f"{comparable(f'{m.label} - avg({m.label}) {season}')} AS {m.label}" for m in RESOURCES)
+    days = hours.selectExpr("location_id", "day_no", *departures).groupBy("location_id", "day_no")
+    days = days.agg(*named(**{m.label: comparable(f"sum({m.label})") for m in RESOURCES}))
+
+    values = days.selectExpr("location_id", "day_no", per_measure(RESOURCES, value=lambda m: m.label))
+    records = values.where("value IS NOT NULL").groupBy("location_id", "measure")
+    records = records.agg(*named(entries="collect_list(struct(day_no, value))", size="sqrt(sum(value * value))"))
+    known = present_in(records.where("size > 0"), locations.selectExpr("id AS location_id"), ["location_id"])
+    scaled = "transform(entries, entry -> entry.value / size) AS anomalies"
+    return known.selectExpr("location_id", "measure", "entries.day_no AS days", scaled)
 
 
 def weather_modes(locations: DataFrame, readings: DataFrame, folder: str, k: int = MODES) -> DataFrame:
-    """Per `mode` and region: its `solar_loading` and `wind_loading`, and the share of variance the mode explains.
+    """Per `mode` and location: its `solar_loading` and `wind_loading`, and the share of variance the mode explains.
 
-    Regions whose loadings have the same sign fall short together. Days without data count as normal. Publishes
-    the result as `mode_patterns` and each mode's daily strength as `mode_amplitudes`.
+    A loading is the correlation of a record with the mode over the record's own days, damped where the mode is
+    hardly active on those. Locations whose loadings have the same sign fall short together. Publishes the result as
+    `mode_patterns` and each mode's daily strength as `mode_amplitudes`.
     """
-    anomalies = materialize(regional_anomalies(locations, readings).selectExpr("*", f"{_VARIABLE} AS variable"))
-    days = anomalies.groupBy("day_no").agg(*named(variables="collect_list(variable)", values="collect_list(anomaly)"))
-    shares = days.mapInArrow(_products, "i int, j int, product double")
-    products = shares.groupBy("i", "j").agg(*named(product="sum(product)")).toArrow()
-    loadings = readings.sparkSession.createDataFrame(_leading(products, k))
+    records = materialize(anomaly_records(locations, readings))
+    calendar = np.sort(records.selectExpr("explode(days)").distinct().toArrow().column(0).to_numpy())
+    variances, amplitudes = _leading_directions(records, calendar, k)
 
-    amplitudes = anomalies.join(loadings, "variable").groupBy("mode", *named(day="date_from_unix_date(day_no)"))
-    publish(amplitudes.agg(*named(amplitude="sum(anomaly * loading)")), f"{folder}/mode_amplitudes")
+    day, mode = np.indices(amplitudes.shape, np.int32).reshape(2, -1)
+    strengths = dict(mode=mode + 1, day=pa.array(calendar[day], pa.date32()), amplitude=amplitudes.ravel())
+    publish(readings.sparkSession.createDataFrame(pa.table(strengths)), f"{folder}/mode_amplitudes")
 
-    variables = anomalies.groupBy("variable", *REGION, "measure").agg(*named(n_days="count(*)"))
+    correlate = partial(_loadings, calendar, amplitudes, variances / max(records.count(), 1))
+    columns = "location_id long, measure string, n_days long, mode int, explained_share double, loading double"
     by_resource = {f"{m.label}_loading": f"max(loading) FILTER (WHERE measure = '{m.label}')" for m in RESOURCES}
-    patterns = variables.join(loadings, "variable").groupBy("mode", "explained_share", *REGION)
-    return publish(patterns.agg(*named(n_days="max(n_days)", **by_resource)), f"{folder}/mode_patterns")
-
-
-def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of days, its share of the upper triangle of the matrix of summed products."""
+    patterns = records.mapInArrow(correlate, columns).groupBy("mode", "explained_share", "location_id")
+    patterns = patterns.agg(*named(n_days="max(n_days)", **by_resource))
+    placed = patterns.join(locations.selectExpr("id AS location_id", "latitude", "longitude"), "location_id")
+    return publish(placed.select(*patterns.columns, "latitude", "longitude"), f"{folder}/mode_patterns")
+
+
+def _leading_directions(records: DataFrame, calendar: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The variances and, in columns, the daily amplitudes of up to `k` modes. A mode's strongest day is positive."""
+    if not len(calendar):
+        return np.zeros(0), np.zeros((0, 0))
+    image, earlier = np.random.default_rng(0).normal(size=(len(calendar), k + _SPARE_DIRECTIONS)), 0.0
+    while True:
+        basis = np.linalg.qr(image).Q
+        shares = records.select("days", "anomalies").mapInArrow(partial(_image, calendar, basis), "at long, sum double")
+        image = shares.groupBy("at").sum("sum").toArrow().sort_by("at").column(1).to_numpy().reshape(basis.shape)
+        variances, turns = np.linalg.eigh(basis.T @ image)
+        variances, turns = variances[::-1][:k], turns[:, ::-1][:, :k]
+        # The variance that is captured rises with every pass, towards a limit.
+        if variances.sum() - earlier < _TOLERANCE * variances.sum():
+            break
+        earlier = variances.sum()
+    is_real = variances > 1e-9 * variances[0]
+    amplitudes = basis @ turns[:, is_real]
+    strongest = np.take_along_axis(amplitudes, np.abs(amplitudes).argmax(axis=0, keepdims=True), axis=0)
+    return variances[is_real], amplitudes * np.sign(strongest)
+
+
+def _fields(calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Some records at a time, with their anomalies as a matrix over the calendar that is NaN where there is none."""
     for batch in batches:
-        day = np.repeat(np.arange(batch.num_rows), batch["variables"].value_lengths().to_numpy())
-        variables, column = np.unique(batch["variables"].flatten().to_numpy(), return_inverse=True)
-        field = np.zeros((batch.num_rows, len(variables)))
-        field[day, column] = batch["values"].flatten().to_numpy()
-        products = np.triu(field.T @ field)
-        i, j = np.nonzero(products)
-        yield pa.record_batch(dict(i=variables[i], j=variables[j], product=products[i, j]))
-
-
-def _leading(products: pa.Table, k: int) -> pa.Table:
-    """The `k` leading eigenvectors, each of length 1 and turned so that its largest loading is positive."""
-    variables, places = np.unique([products["i"].to_numpy(), products["j"].to_numpy()], return_inverse=True)
-    matrix = np.zeros((len(variables), len(variables)))
-    matrix[tuple(places.reshape(2, -1))] = products["product"].to_numpy()
-    variances, vectors = np.linalg.eigh(matrix, UPLO="U")
-
-    rows = []
-    for mode, (variance, vector) in enumerate(zip(variances[::-1][:k], vectors.T[::-1]), start=1):
-        if (share := variance / variances.sum()) > 1e-12:
-            turned = vector * np.sign(vector[np.abs(vector).argmax()])
-            rows += [dict(zip(_LOADINGS.names, (mode, share, *pair))) for pair in zip(variables, turned)]
-    return pa.Table.from_pylist(rows, _LOADINGS)
+        for rows in (batch[start : start + _RECORDS_AT_ONCE] for start in range(0, len(batch), _RECORDS_AT_ONCE)):
+            field = np.full((len(rows), len(calendar)), np.nan)
+            row = np.repeat(np.arange(len(rows)), rows["days"].value_lengths())
+            field[row, np.searchsorted(calendar, rows["days"].flatten())] = rows["anomalies"].flatten()
+            yield rows, field
+
+
+def _image(calendar: np.ndarray, basis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's share of the product of the days' covariance with `basis`."""
+    total = np.zeros(basis.shape)
+    for _, field in _fields(calendar, batches):
+        field = np.nan_to_num(field)
+        total += field.T @ (field @ basis)
+    yield pa.record_batch({"at": np.arange(total.size), "sum": total.ravel()})
+
+
+def _loadings(
+    calendar: np.ndarray, amplitudes: np.ndarray, shares: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows, field in _fields(calendar, batches):
+        is_known = ~np.isnan(field)
+        activity = np.maximum(is_known @ np.square(amplitudes), is_known.mean(axis=1, keepdims=True))
+        loadings = np.nan_to_num(field) @ amplitudes / np.sqrt(activity)
+        row, mode = np.indices(loadings.shape, np.int32).reshape(2, -1)
+        keys = {name: rows[name].take(row) for name in ("location_id", "measure")}
+        figures = dict(mode=mode + 1, explained_share=shares[mode], loading=loadings.ravel())
+        yield pa.record_batch(dict(**keys, n_days=is_known.sum(axis=1)[row], **figures))

@@ -29,3 +29,10 @@ def test_a_record_in_local_time_shows_its_offset(tables):
 
 def test_a_record_in_kilometres_per_hour_shows_its_factor(tables):
     assert_same_rows(wind_unit_check(*tables).where("is_suspect"), [(IN_KMH, 3, 3.6, True)])
+
+
+@pytest.mark.parametrize("spike", [999.0, 270.0])
+def test_one_wild_value_makes_nobody_suspect(spark, tables, spike):
+    winds = {(id, number): 1.0 for id in range(3) for number in range(72)} | {(0, 30): spike}
+    readings = readings_frame(spark, [(id, hour(number), None, wind, None) for (id, number), wind in winds.items()])
+    assert_same_rows(wind_unit_check(tables[0], readings), [(id, 3, 1.0, False) for id in range(3)])

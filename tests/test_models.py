@@ -11,13 +11,12 @@ from heliovane import schemas
 from heliovane.functions.measures import SOLAR, WIND
 from heliovane.models import imputation, typical_days
 from heliovane.models.clusters import cluster_wind_shapes
-from heliovane.models.forecast import TEST_FROM, ForecastModel, backtest_forecast, fit_forecast
-from heliovane.models.modes import weather_modes
+from heliovane.models.forecast import FEATURES, TEST_FROM, ForecastModel, backtest_forecast, fit_forecast
+from heliovane.models.modes import anomaly_records, weather_modes
 from heliovane.models.weibull import fit_weibull
 from heliovane.plans import equivalent_sql, learning
 from heliovane.sources.inputs import Inputs
-from heliovane.sources.table import read_published
-from tests.support import assert_same_rows, frame, hour, query, readings_frame, rows_of, sample_folder
+from tests.support import assert_same_rows, frame, hour, query, read_plainly, readings_frame, rows_of, sample_folder
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -71,7 +70,7 @@ def test_clusters_hold_the_locations_nearest_to_their_means(spark, folder, tmp_p
     distances = np.linalg.norm(shapes.to_numpy()[:, None] - centres, axis=2)
     assert np.allclose(distances[np.arange(len(shapes)), result.cluster], result.distance, atol=1e-9)
     assert (distances.argmin(axis=1) == result.cluster).mean() >= 0.99
-    published = read_published(spark, tmp_path / "cluster_shapes").sort("cluster").collect()
+    published = read_plainly(spark, tmp_path / "cluster_shapes").sort("cluster").collect()
     assert np.allclose([row.shape for row in published], centres)
 
 
@@ -108,7 +107,7 @@ def test_typical_days_are_medoids_of_their_nearest_days(spark, folder, tmp_path)
         for medoid in set(chosen):
             costs = distances[:, chosen == medoid].sum(axis=1)
             assert chosen[medoid] == medoid and costs[medoid] <= costs[chosen == medoid].min() + 1e-6
-    assert read_published(spark, tmp_path / "typical_hours").selectExpr("sum(weight)").first()[0] == 24 * len(vectors)
+    assert read_plainly(spark, tmp_path / "typical_hours").selectExpr("sum(weight)").first()[0] == 24 * len(vectors)
 
 
 def test_medoids_do_not_depend_on_how_distances_are_sliced(monkeypatch):
@@ -131,7 +130,7 @@ def test_the_forecast_beats_persistence_on_the_held_out_quarter(spark, tmp_path,
     errors = [np.sqrt(np.mean((guess - actual) ** 2)) for guess in (forecast, persistence)]
     assert errors[0] <= (1 - gain) * errors[1]
     assert measure.lowest <= forecast.min() and forecast.max() <= measure.highest
-    assert read_published(spark, tmp_path / "errors").first() == pytest.approx((len(actual), *errors))
+    assert read_plainly(spark, tmp_path / "errors").first() == pytest.approx((len(actual), *errors))
     saved = ForecastModel.load(spark, tmp_path / "model", measure)
     assert_same_rows(saved.predict(Inputs(spark, folder).readings, TEST_FROM), forecasts)
 
@@ -174,17 +173,49 @@ def test_neighbours_improve_the_filling_of_hidden_days(spark, tmp_path):
         assert row.n_hidden > 5000 and row.estimate_rmse < 0.9 * row.normal_rmse, row
 
 
-def test_the_first_mode_is_a_planted_seesaw(spark, tmp_path):
-    dice, signs = random.Random(6), {1: 1, 2: 1, 3: -1, 4: 0, 5: 1}
-    locations = [(id, "Made up", 95.0 if id == 5 else 15.0 * id, -180.0, "UTC") for id in signs]
-    swing = [dice.gauss(0, 1) for _ in range(90)]
-    days = {(id, day): 10 + sign * swing[day] + dice.gauss(0, 0.1) for id, sign in signs.items() for day in range(90)}
-    rows = [(id, hour(24 * day + h), None, wind, None) for (id, day), wind in days.items() for h in range(24)]
-    readings = readings_frame(spark, [*rows, (1, "junk", None, 70.0, 5.0)])
-
-    first = weather_modes(frame(spark, locations, schemas.LOCATIONS), readings, tmp_path).where("mode = 1")
-    first = first.sort("region_lat").toPandas()
-    assert abs(first.wind_loading @ np.array([1, 1, -1, 0])) / 3**0.5 > 0.98
-    assert first.explained_share[0] == pytest.approx(0.75, abs=0.03) and first.solar_loading.isna().all()
-    amplitudes = read_published(spark, tmp_path / "mode_amplitudes").where("mode = 1").sort("day").toPandas()
-    assert abs(np.corrcoef(amplitudes.amplitude, swing)[0, 1]) > 0.95
+def test_the_first_mode_is_a_seesaw_planted_among_short_records_beside_long_noisy_ones(spark, tmp_path):
+    dice, signs = random.Random(6), {1: 1, 2: 1, 3: -1, 4: -1, 5: 0}
+    swing = {day: dice.gauss(0, 1) for day in range(100, 135)}
+    days = {(id, day): 10 + dice.gauss(0, 3) for id in range(6, 12) for day in range(360)}
+    for id, sign in signs.items():
+        days |= {(id, day): 10 + sign * swing[day] + dice.gauss(0, 0.1) for day in range(100 + id, 130 + id)}
+    # Every day lacks most of its hours, and which ones changes.
+    rows = [(id, hour(24 * day + h), None, wind + h, None) for (id, day), wind in days.items() for h in range(5)]
+    readings = readings_frame(spark, [*(row for n, row in enumerate(rows) if n % 7), (1, "junk", None, 70.0, 5.0)])
+    locations = frame(spark, [(id, "Made up", 41 + id / 5, -105.0, "UTC") for id in range(1, 12)], schemas.LOCATIONS)
+
+    modes = weather_modes(locations, readings, tmp_path).sort("mode", "location_id").toPandas()
+    first = modes[modes["mode"] == 1]
+    loadings = first.wind_loading.to_numpy() * np.sign(first.wind_loading[0])
+    assert np.allclose(loadings[:4], [1, 1, -1, -1], atol=0.15) and np.abs(loadings[4:]).max() < 0.5
+    assert first.explained_share[0] == pytest.approx(4 / 11, abs=0.04) and first.solar_loading.isna().all()
+    amplitudes = read_plainly(spark, tmp_path / "mode_amplitudes").sort("mode", "day").toPandas().amplitude
+    amplitudes = amplitudes.to_numpy().reshape(5, 360)
+    assert abs(np.corrcoef(amplitudes[0, 100:135], list(swing.values()))[0, 1]) > 0.85
+    assert np.allclose(amplitudes @ amplitudes.T, np.eye(5)) and modes.explained_share.is_monotonic_decreasing
+
+
+def test_the_iteration_finds_the_variances_of_a_full_decomposition(spark, tmp_path):
+    tables = Inputs(spark, sample_folder("sf0.01"))
+    records = anomaly_records(tables.locations, tables.readings).collect()
+    field = np.zeros((len(records), 400))
+    for row, record in zip(field, records):
+        row[np.array(record.days) % 400] = record.anomalies
+    shares = weather_modes(tables.locations, tables.readings, tmp_path).select("explained_share").distinct()
+    expected = np.linalg.svd(field, compute_uv=False)[:5] ** 2 / len(records)
+    assert sorted((share for (share,) in shares.collect()), reverse=True) == pytest.approx(expected, rel=1e-3)
+
+
+def test_a_hole_of_over_a_year_is_filled_too(spark, tmp_path):
+    readings = readings_frame(spark, [(1, hour(h), 1.0, 2.0, 3.0) for h in [*range(48), *range(8833, 8881)]])
+    filled = imputation.impute_outages(frame(spark, [], schemas.LOCATIONS), readings, tmp_path)
+    expected = [(8785, value, 8785) for value in (1.0, 2.0, 3.0)]
+    assert_same_rows(filled.distinct().groupBy("gap_hours", "value").count(), expected)
+
+
+def test_forecasts_are_the_same_from_any_start_and_for_any_blocks(spark):
+    dice = random.Random(8)
+    readings = readings_frame(spark, [(1, hour(h), None, dice.uniform(0, 20), None) for h in range(2000) if h % 17])
+    model, late = ForecastModel(WIND, dict.fromkeys(FEATURES, 0.1)), date(2024, 3, 1)
+    from_early = model.predict(readings, date(2024, 1, 1), block_hours=100).where(f"timestamp_utc >= '{late}'")
+    assert_same_rows(from_early, model.predict(readings, late))
