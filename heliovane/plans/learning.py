@@ -8,6 +8,7 @@ from heliovane.models.forecast import backtest_forecast
 from heliovane.models.imputation import backtest_imputation, impute_outages
 from heliovane.models.long_term import long_term_wind
 from heliovane.models.modes import weather_modes
+from heliovane.models.supply_mix import plan_supply_mix
 from heliovane.models.typical_days import typical_days
 from heliovane.models.weibull import fit_weibull
 from heliovane.session import work_folder
@@ -55,5 +56,10 @@ def imputation_backtest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def regional_weather_modes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The five dominant patterns in which regions fall short of solar and wind together."""
+    """The five dominant patterns in which locations fall short of solar and wind together."""
     return weather_modes(*stored_tables(spark, data_dir), work_folder(spark, out_dir))
+
+
+def steady_supply_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The wind and solar capacities with which each one-degree cell comes closest to a steady supply."""
+    return plan_supply_mix(*stored_tables(spark, data_dir), work_folder(spark, out_dir))

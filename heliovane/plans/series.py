@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovane.analytics import conventions, energy, quality, variability
+from heliovane.analytics import conventions, dispatch, energy, quality, variability
 from heliovane.session import work_folder
 from heliovane.sources.inputs import Inputs, stored_tables
 from heliovane.sources.table import publish
@@ -76,3 +76,8 @@ def rolling_renewable_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def firming_storage_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of storage with which each location could deliver its mean output steadily."""
     return variability.firming_storage(Inputs(spark, data_dir).readings)
+
+
+def hybrid_plant_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hour by hour, the charge of a wind and solar plant's battery, and the energy that is wasted or lacking."""
+    return dispatch.publish_dispatch(Inputs(spark, data_dir).readings, work_folder(spark, out_dir))
