@@ -7,6 +7,7 @@ shuffled: the benchmark goes to them, in blocks of bounded size, with one scan f
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from heliovane.llm.texts import decoded, long_id, on_texts, row_key, windows, wi
 from heliovane.llm.window_simhash import window_simhashes
 from heliovane.operators.keys import highest, join_salted
 from heliovane.operators.ordering import with_running
-from heliovane.session import spread, stage, work_folder
+from heliovane.session import spread, stage
 
 _MATCHES = "array<struct<item_id: long, start_word: long, n_words: long, distance: int, similarity: double>>"
 
@@ -56,14 +57,14 @@ def find_items(
     An item with fewer words than a shingle matches nothing, and so does a document that is shorter than the item.
     A block takes about `block_bytes` in a task; its size changes the number of scans, never the matches.
     """
-    spark = docs.sparkSession
-    items, folder = _weighted_items(benchmark, criteria.shingle_words, block_bytes), work_folder(spark)
+    items = _weighted_items(benchmark, criteria.shingle_words, block_bytes)
     texts = spread(docs.select(row_key(docs).alias("key"), "text"))
-    for block in range(highest(items, "block") + 1):
+
+    def scan(block: int) -> DataFrame:
         matcher = _Matcher(items.where(F.col("block") == block).toArrow().to_pylist(), criteria)
-        found = texts.select("key", on_texts(matcher.matches, _MATCHES).alias("matches"))
-        found.write.mode("append").parquet(folder)
-    return spark.read.schema(found.schema).parquet(folder)
+        return stage(texts.select("key", on_texts(matcher.matches, _MATCHES).alias("matches")))
+
+    return reduce(DataFrame.union, map(scan, range(highest(items, "block") + 1)))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -1,7 +1,7 @@
 """Binary files that tasks stream to and from a shared folder, on any file system that PyArrow knows.
 
 A task writes under a hidden name of its own and renames the file once it is whole. A task that is run again writes
-the same bytes to the same name, so a lost executor leaves no half file in sight. A folder counts as finished when
+the same rows to the same name, so a lost executor leaves no half file in sight. A folder counts as finished when
 it has its manifest, a Parquet table with a row per file.
 """
 

@@ -3,7 +3,8 @@
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
@@ -15,11 +16,13 @@ INSIDE, BESIDE, UNMARKED = "inside", "beside", "unmarked"
 
 # Elements that don't end a block of text.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark nobr picture "
-    "q rp rt ruby s samp select small source span strike strong sub sup svg time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br button cite code data del dfn em font g i img input ins kbd label mark nobr "
+    "option path picture q rp rt ruby s samp select small source span strike strong sub sup svg time tt u use var "
+    "wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
+_ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _SECTIONS = frozenset("article aside footer form header main nav section".split())
 
 # What marks an element as furniture: its name, its role, or a word in its class or id.
@@ -34,10 +37,11 @@ _FURNITURE_WORDS = frozenset(
     "topbar widget".split()
 )
 # Classes that tell of a state or a topic, such as "has-sidebar", and so not of what the element is.
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+_STATE_CLASS = re.compile(r"(?<![^\s_-])(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _MARKUP = re.compile(
     r"""(?P<text> (?: [^<]++ | <(?![a-z/!?]) )++ )
       | <!(?=--) .*? (?: --> | \Z)
@@ -47,8 +51,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
-# How closely an element says that it is the main text.
-_MAIN, _ARTICLE = 1, 2
+# The names and roles by which an element says that it is the main text, and how closely.
+_MARKS = {"main": 1, "article": 2}
 
 
 class Token(NamedTuple):
@@ -61,12 +65,23 @@ class Token(NamedTuple):
     block: int
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True)
+class _Element:
     name: str
-    is_furniture: bool
-    mark: int
-    in_link: bool
-    block_depth: int
+    attributes: str = ""
+    parent: "_Element | None" = None
+    # The place in the stack of open elements of the nearest one that is not inline.
+    block_depth: int = 0
+    in_link: bool = False
+    n_words: int = 0
+    has_headline: bool = False
+    is_furniture: bool = False
+    mark: int = 0
+
+
+# The start or end of an element, or a text directly inside it with its number of words.
+_Event = tuple[_Element, str, int]
+_START, _END = -1, -2
 
 
 def read_page(source: str, use_hints: bool = True) -> list[Token]:
@@ -75,13 +90,25 @@ def read_page(source: str, use_hints: bool = True) -> list[Token]:
     With `use_hints`, elements that call themselves menus, adverts, reader comments and the like are taken out, and
     an `article` or `main` element marks the zones. Without, the page reads as if it were made of anonymous `div`s.
     """
-    events = list(_events(source, use_hints))
-    mark = max((mark for kind, size, _, mark, _ in events if kind == WORD and size), default=0)
+    page, events = _parse(source)
+    elements = [element for element, _, size in events if size == _START] if use_hints else []
+    for element in elements:
+        _read_hints(element, page.n_words)
+    mark = max((element.mark for element in elements if element.n_words and not element.is_furniture), default=0)
+
     tokens, block = [], 0
-    for kind, size, text, inner_mark, outer_mark in events:
-        block += not text and kind not in INLINE
-        zone = UNMARKED if not mark else INSIDE if outer_mark == mark else BESIDE
-        tokens.append(Token(zone, BOUNDARY if outer_mark < mark == inner_mark else kind, size, text, block))
+    for element, text, size in events:
+        around = element if size >= 0 else element.parent
+        if element.is_furniture and (around.is_furniture or size == _END or element.name in INLINE):
+            continue
+        if size >= 0:
+            kind = LINK_WORD if element.in_link else WORD
+        else:
+            kind = "div" if element.name in _SECTIONS else element.name
+            kind = FURNITURE if element.is_furniture else BOUNDARY if around.mark < mark == element.mark else kind
+            size, block = 1, block + (element.name not in INLINE)
+        zone = UNMARKED if not mark else INSIDE if around.mark == mark else BESIDE
+        tokens.append(Token(zone, kind, size, text, block))
     return tokens
 
 
@@ -92,60 +119,65 @@ def paragraphs(tokens: Sequence[Token]) -> dict[int, str]:
     return {block: text for block, text in texts if text}
 
 
-def _events(source: str, use_hints: bool) -> Iterator[tuple[str, int, str, int, int]]:
-    """Kind, size and text of each token, and the mark within and around it."""
-    stack, depths = [_Element("", False, 0, False, 0)], defaultdict(list)
+def _parse(source: str) -> tuple[_Element, list[_Event]]:
+    """The root of a page and its events in order. End tags may be missing, stray or misplaced."""
+    stack, depths, events = [_Element("")], defaultdict(list), []
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            depths[stack.pop().name].pop()
+            closed = stack.pop()
+            depths[closed.name].pop()
+            closed.parent.n_words += closed.n_words
+            closed.parent.has_headline |= closed.has_headline or closed.name in ("h1", "main")
 
     for text, _, slash, name, attributes in _MARKUP.findall(source):
         name, top = name.lower(), stack[-1]
-        if text and not top.is_furniture:
+        if text:
             text = _unescaped(text)
-            yield LINK_WORD if top.in_link else WORD, len(text.split()), text or " ", top.mark, top.mark
-        if not name:
-            continue
-        if slash:
+            events.append((top, text, n_words := len(text.split())))
+            top.n_words += n_words * (not top.in_link)
+        elif slash:
             # An end tag counts only for an open element, and that of an inline element closes no block.
-            if not depths[name] or (name in INLINE and depths[name][-1] < top.block_depth):
-                continue
-            element = stack[depths[name][-1]]
-            close(depths[name][-1])
-            parent = stack[-1]
-        else:
+            if depths[name] and (name not in INLINE or depths[name][-1] > top.block_depth):
+                events.append((stack[depths[name][-1]], "", _END))
+                close(depths[name][-1])
+        elif name:
             open_block = stack[top.block_depth].name
             if name not in INLINE and (open_block == "p" or (open_block == name and name in _ENDED_BY_SIBLING)):
                 close(top.block_depth)
             parent = stack[-1]
-            is_furniture, mark = _hints(name, attributes, parent) if use_hints else (False, 0)
             block_depth = parent.block_depth if name in INLINE else len(stack)
-            element = _Element(name, is_furniture, mark, parent.in_link or name == "a", block_depth)
-            if name not in _VOID and not attributes.endswith("/"):
+            element = _Element(name, attributes, parent, block_depth, parent.in_link or name == "a")
+            events.append((element, " " if name == "br" else "", _START))
+            if name not in _VOID and not _SELF_CLOSING.search(attributes[-2:]):
                 depths[name].append(len(stack))
                 stack.append(element)
-        if not element.is_furniture:
-            kind = "div" if name in _SECTIONS else name
-            yield kind, 1, " " if name == "br" else "", element.mark, parent.mark
-        elif not parent.is_furniture and not slash and name not in INLINE:
-            yield FURNITURE, 1, "", parent.mark, parent.mark
+    close(1)
+    return stack[0], events
 
 
-def _hints(name: str, attributes: str, parent: _Element) -> tuple[bool, int]:
-    """Whether an element is furniture, and the mark of what it holds."""
+def _read_hints(element: _Element, n_page_words: int) -> None:
+    """Decide whether an element is furniture and which mark its content has, after that is known of its parent."""
+    name, parent = element.name, element.parent
+    element.is_furniture, element.mark = parent.is_furniture, parent.mark
     if parent.is_furniture or name in ("html", "body"):
-        return parent.is_furniture, parent.mark
-    signs, mark = {name} & _FURNITURE_TAGS, {"main": _MAIN, "article": _ARTICLE}.get(name, 0)
-    if attributes:
-        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-        if name != "main" and (names := " ".join(values[key] for key in ("class", "id", "role") if key in values)):
+        return
+    signs, mark = {name} & _FURNITURE_TAGS, _MARKS.get(name, 0)
+    if element.attributes:
+        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(element.attributes)}
+        # The id of a heading is made from its words, and says nothing about what it is.
+        names = " ".join(values.get(key, "") for key in ("class", "role", "id")[: 2 if name in HEADINGS else 3])
+        if name != "main":
             signs |= {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))} & _FURNITURE_WORDS
         if "hidden" in values or values.get("aria-hidden") == "true" or _NOT_DISPLAYED.search(values.get("style", "")):
             signs.add("hidden")
-        mark = mark or {"main": _MAIN, "article": _ARTICLE}.get(values.get("role"), 0)
-    # The header of an article holds its headline.
-    return bool(signs - {"header"} if parent.mark else signs), max(mark, parent.mark)
+        mark = mark or _MARKS.get(values.get("role"), 0)
+    # An article's header holds its headline. What has both that and most of the page is a frame, whatever its name.
+    is_frame = element.has_headline and 2 * element.n_words > n_page_words and not signs & {"header", "hidden"}
+    element.is_furniture = bool(signs - {"header"} if parent.mark else signs) and not is_frame
+    # A small article without a headline is a teaser for another page.
+    is_teaser = not element.has_headline and 10 * element.n_words < n_page_words
+    element.mark = max(parent.mark, 0 if is_teaser else mark)
 
 
 def _unescaped(text: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from heliovane.llm.html_tokens import (
     BESIDE,
     BOUNDARY,
+    HEADINGS,
     INLINE,
     INSIDE,
     LINK_WORD,
@@ -28,8 +29,8 @@ from heliovane.session import spread, stage
 # Weights are fitted on at most this many pages, of at most this many characters.
 TRAINING_PAGES, TRAINING_PAGE_CHARS = 400, 200_000
 
-_PROSE_TAGS = INLINE | set("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_SMALLEST_WEIGHT, _MARGIN = 0.01, 0.25
+_PROSE_TAGS = INLINE | HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_SMALLEST_WEIGHT, _LOWEST_PROSE_WEIGHT, _MARGIN = 0.01, -0.2, 0.25
 _LEARNING_RATE, _LARGEST_STEP, _EPOCHS = 0.1, 4, 4
 
 Feature = tuple[str, str]
@@ -88,8 +89,7 @@ def fit_weights(labelled: DataFrame, max_pages: int = TRAINING_PAGES, max_chars:
         # Only ratios of weights matter, so a plain word on an unmarked page stays the unit.
         for feature in (wanted | found).keys() - {(UNMARKED, WORD)}:
             change = _LEARNING_RATE * max(min(wanted[feature] - found[feature], _LARGEST_STEP), -_LARGEST_STEP)
-            sign = 1 if feature[1] in (WORD, LINK_WORD) else -1
-            changed = sign * max(sign * (weights[feature] + change), _SMALLEST_WEIGHT)
+            changed = _admissible(feature[1], weights[feature] + change)
             lateness[feature] += (changed - weights[feature]) * step / n_steps
             weights[feature] = changed
     return Weights({feature: weight - lateness[feature] for feature, weight in weights.items()})
@@ -117,6 +117,13 @@ def maximum_subsequence(scores: Iterable[float]) -> slice:
     return best
 
 
+def _admissible(kind: str, weight: float) -> float:
+    """Words stay positive and tags negative, and the few tags around a paragraph never outweigh a word of it."""
+    if kind in (WORD, LINK_WORD):
+        return max(weight, _SMALLEST_WEIGHT)
+    return min(max(weight, _LOWEST_PROSE_WEIGHT) if kind in _PROSE_TAGS else weight, -_SMALLEST_WEIGHT)
+
+
 def _whole_blocks(tokens: Sequence[Token], blocks: Sequence[int]) -> list[Token]:
     return [token for token in tokens if blocks[0] <= token.block <= blocks[-1]] if blocks else []
 

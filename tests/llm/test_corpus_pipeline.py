@@ -38,7 +38,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, monk
     assert_same_rows(written("near_dedup").select("doc_id"), zip([*kept, 202]))
     assert_same_rows(written("decontamination").select("doc_id"), zip(kept))
     masked = f"{prose(203, 120)} [EMAIL]"
-    assert_same_rows(written("pii").exceptAll(written("decontamination")), documents(spark, [(203, masked, "en", "web")]))
+    changed = written("pii").exceptAll(written("decontamination"))
+    assert_same_rows(changed, documents(spark, [(203, masked, "en", "web")]))
     assert_same_rows(batches.where("piece = 0").select("doc_id"), zip(kept))
     ids = np.frombuffer(batches.where("doc_id = 203").first().token_ids, "<u2")
     assert list(ids) == [*library_ids(masked), END_OF_TEXT]

@@ -82,4 +82,5 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark):
 
 def test_either_table_may_be_empty(spark, tmp_path):
     assert queries.benchmark_contamination(spark, write_corpus(tmp_path / "a", benchmark=ITEMS)).collect() == []
-    assert rows_of(queries.benchmark_contamination(spark, write_corpus(tmp_path / "b", LEAKS[1:2]))) == [(31, False, [])]
+    without_items = write_corpus(tmp_path / "b", LEAKS[1:2])
+    assert rows_of(queries.benchmark_contamination(spark, without_items)) == [(31, False, [])]

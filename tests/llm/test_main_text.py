@@ -19,13 +19,15 @@ CASES = {
     "no markup &amp; a < b": "no markup & a < b",
     f"<title>{OTHER}</title><script>x = '</p>{OTHER}'</SCRIPT ><style>p {{}}</style><!-- <p>{OTHER} -->": "",
     f"<nav>{OTHER}</nav><footer>{OTHER}": "",
-    "<p>un<b>broken</b>\n  caf&eacute;&nbsp;&#x1F31E;<br>&lt;p&gt;<p title='a>b'>Next": "unbroken café 🌞 <p>\n\nNext",
+    "<p>un<b>cut</b>\n  caf&eacute;&nbsp;&#x1F31E;<br>&lt;p&gt;<p title='a>b'>Next": "uncut café 🌞 <p>\n\nNext",
     f"<header>{OTHER}</header><article><header><h1>Title</h1></header><p>{STORY}<div class='ad-slot'>{OTHER}</div>"
     f"<ul><li>One<li>Two</ul><p>See <a href=/x>this</a></p><section id=comments><article>{OTHER}</article></section>"
     f"<form><p>{OTHER}</form></article><div>{OTHER}</div>": f"Title\n\n{STORY}\n\nOne\n\nTwo\n\nSee this",
     f"<body class=sidebar><div class='page has-sidebar'><div class=cookieNotice>{OTHER}</div><div><p>{STORY}</div>"
     f"<div role=complementary>{OTHER}</div><p hidden>{OTHER}<div><a>Home</a> <a>About</a></div>": STORY,
     f"<main><p class=promo>{OTHER}<p>{STORY}</b></span></main>": STORY,
+    f"<form><div class=sidebar-left><h1>On</h1><h2 id=cookies>Cookies</h2><p>{STORY}": f"On\n\nCookies\n\n{STORY}",
+    f"<div><p>{OTHER}</div><div><div><article>Read this too</article>": OTHER,
 }
 
 

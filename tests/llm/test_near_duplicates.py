@@ -74,7 +74,7 @@ def test_the_query_agrees_with_brute_force(spark, tmp_path):
     assert len(set(group.values())) < len(set(prints))
 
     def lowest_id(place):
-        return min((id for at, (id, _) in enumerate(rows) if group[at] == group[place] and id is not None), default=None)
+        return min({id for at, (id, _) in enumerate(rows) if group[at] == group[place]} - {None}, default=None)
 
     expected = [(id, f"{prints[place]:016x}", lowest_id(place)) for place, (id, _) in enumerate(rows)]
     assert_same_rows(queries.simhash_components(spark, write_corpus(tmp_path, rows)), expected)

@@ -26,7 +26,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = ["a", "@", "a@b.c", ".", "_", "+", "-", " ", "(", "1", "0", "255.", "256.", "1.2.3", "4111 1111 ", "11111111", "٣"]
+PIECES = [*"a@._+- (10٣", "a@b.c", "255.", "256.", "1.2.3", "4111 1111 ", "11111111"]
 STORY = "We met Dr. Ingrid Vance in Boston. The talk was long.\nMuch later Vance said that Boston was cold."
 
 
@@ -73,11 +73,11 @@ def test_message_passing_comes_close_to_the_exact_marginals(skips, tolerance):
     dice, chain = np.random.default_rng(3), [(0, 1), (1, 2), (2, 3), (3, 4)]
     field = RandomField(np.arange(5, dtype=np.uint64), n_labels=3, n_edge_types=2)
     field.weights[:, :5], field.couplings[:] = dice.normal(size=(3, 5)), dice.normal(0, 0.6, (2, 3, 3))
-    exact = np.zeros((3, 5))
+    exact, edges = np.zeros((3, 5)), [chain, skips]
     for labels in itertools.product(range(3), repeat=5):
-        pairs = [field.couplings[kind, labels[a], labels[b]] for kind, ends in enumerate([chain, skips]) for a, b in ends]
+        pairs = [field.couplings[kind, labels[a], labels[b]] for kind, ends in enumerate(edges) for a, b in ends]
         exact[labels, range(5)] += np.exp(field.weights[labels, range(5)].sum() + sum(pairs))
-    graph = Graph(np.arange(5, dtype=np.uint64)[None], [np.array(ends, int).reshape(-1, 2).T for ends in (chain, skips)])
+    graph = Graph(np.arange(5, dtype=np.uint64)[None], [np.array(ends, int).reshape(-1, 2).T for ends in edges])
     assert np.abs(field.marginals(graph) - exact / exact.sum(axis=0)).max() < tolerance
 
 
