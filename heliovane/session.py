@@ -63,10 +63,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, **write_options: str | int) -> DataFrame:
-    """Like `materialize`, for results as large as the readings: Parquet is compact and is read by column."""
-    folder = work_folder(rows.sparkSession)
-    rows.write.options(**write_options).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Like `materialize`, for results as large as the readings: Parquet is compact and is read by column.
+
+    The new folder that this call makes for them goes away when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark)
+    rows.write.options(**write_options).parquet(folder, mode="errorifexists")
+    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

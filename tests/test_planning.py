@@ -20,7 +20,8 @@ def test_dispatch_equals_a_walk_through_the_hours(spark, tmp_path):
     for id, hours in {1: range(4000), 2: sorted(dice.sample(range(-(10**6), 10**5), 300)), 3: [5]}.items():
         charge = 0.0
         for number in hours:
-            wind, solar = dice.choice([None, -999.0, 25.0, 14.0, *[5 + 2 * np.sin(number / 99)] * 9]), dice.gauss(0, 300)
+            wind = dice.choice([None, -999.0, 25.0, 14.0, *[5 + 2 * np.sin(number / 99)] * 9])
+            solar = dice.gauss(0, 300)
             readings.append((id, hour(number), None, wind, solar))
             if wind is not None:
                 supply = output("wind", wind) + output("solar", solar)
@@ -29,7 +30,7 @@ def test_dispatch_equals_a_walk_through_the_hours(spark, tmp_path):
                 expected.append((id, hour(number), supply, charge, max(balance - 4, 0.0), max(-balance, 0.0)))
 
     assert_same_rows(publish_dispatch(readings_frame(spark, readings), tmp_path), expected)
-    totals = read_plainly(spark, tmp_path / "dispatch_totals").selectExpr("sum(demand)", "sum(curtailed)", "sum(unserved)")
+    totals = read_plainly(spark, tmp_path / "dispatch_totals").groupBy().sum("demand", "curtailed", "unserved")
     sums = [sum(row[column] for row in expected) for column in (4, 5)]
     assert min(sums) > 0 and totals.first() == pytest.approx((0.3 * len(expected), *sums))
 
@@ -44,8 +45,9 @@ def test_no_capacities_follow_a_steady_demand_more_closely(spark, tmp_path, newc
     readings = [(id, hour(h), None, winds[id, h], values["solar"][id, h]) for id in range(12) for h in range(100)]
     readings += [(20, hour(0), None, 12.0, 0.0), (20, hour(1), None, 0.0, 500.0), (99, hour(0), None, 9.0, 9.0)]
     locations = [(id, "Made up", 40.5, -0.5, "UTC") for id in range(12)] + [(20, "Made up", 95.0, 1.0, "UTC")]
-    plan = plan_supply_mix(frame(spark, locations, schemas.LOCATIONS), readings_frame(spark, readings), tmp_path, newcomers)
-    assert_same_rows(plan.where("cell_lat != 40"), [(20, "wind", 95, 1, 2, 1.0, 0.0), (20, "solar", 95, 1, 2, 2.0, 0.0)])
+    tables = frame(spark, locations, schemas.LOCATIONS), readings_frame(spark, readings)
+    plan = plan_supply_mix(*tables, tmp_path, newcomers)
+    assert_same_rows(plan.where("cell_lat > 40"), [(20, "wind", 95, 1, 2, 1.0, 0.0), (20, "solar", 95, 1, 2, 2.0, 0.0)])
 
     plan = plan.where("cell_lat = 40 AND cell_lon = -1 AND n_hours = 100").toPandas()
     sources = list(zip(plan.location_id, plan.measure))

@@ -89,7 +89,8 @@ def test_the_rows_come_in_the_order_worked_out(result_of, plan):
 
 def test_a_backfill_skips_just_the_complete_day(spark, tmp_path):
     readings = numbered((1, hour(number), None, None, None) for number in range(25, 72))
-    requests = PLANS["backfill_requests"](spark, write_tables(tmp_path, locations=LOCATIONS[:2], weather_hourly=readings))
+    folder = write_tables(tmp_path, locations=LOCATIONS[:2], weather_hourly=readings)
+    requests = PLANS["backfill_requests"](spark, folder)
     expected = [
         (1, date(2024, 1, 1), date(2024, 1, 2), 25),
         (1, date(2024, 1, 4), date(2025, 1, 1), 364 * 24),
