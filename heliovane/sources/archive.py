@@ -32,8 +32,9 @@ TIMEOUT_SECONDS = 10
 
 # The pace of calls to the remote archive, over all tasks together, unless the caller sets another.
 CALLS_PER_SECOND = 10
-# A task sends this many calls per slice, and holds the bodies of fewer still in memory.
+# A task sends this many calls before its answers are saved.
 CALLS_PER_TASK = 500
+# A task holds at most this many bodies in memory.
 _CALLS_PER_BATCH = 64
 
 Call = Callable[[dict, float], tuple[int, str | None]]

@@ -141,6 +141,8 @@ class Table:
     def _write(self, rows: DataFrame, folder: str, n_rows: int) -> None:
         tasks = max(math.ceil(n_rows / ROWS_PER_FILE), min(n_rows // _FEWEST_ROWS_PER_FILE, _FEW_TASKS), 1)
         writer = self._clustered(self._conform(rows), tasks).write.options(**self.write_options)
+        # With the default attempt number, Spark would also move in the files of a job that was killed before its end.
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.parquet(f"{self._parent.path}/{folder}", mode="append", partitionBy=self.partition)
 
     def _partitions_of(self, rows: DataFrame) -> list[int]:

@@ -41,6 +41,8 @@ def test_an_unfinished_write_is_never_seen(table):
     for write in (table.append, table.rewrite):
         with pytest.raises(PySparkException):
             write(failing)
+    left_by_killed_job = f"{table.path}/_temporary/0/task_1_0001_m_000000"
+    rows(table, (2, "never finished", 1)).write.parquet(left_by_killed_job, partitionBy=table.partition)
     table.append(rows(table, (3, "c", 2)))
     assert_holds(table, [(1, "a", 1), (3, "c", 2)])
 
