@@ -126,14 +126,14 @@ def _page_record(page: dict, date: str) -> tuple[dict[str, object], bytes]:
     }
     if not original:
         return headers, http + payload
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original),
         "WARC-Refers-To-Target-URI": quote(original["url"], _URI_CHARACTERS),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original["page_id"],
     }
-    return headers | reference, http
+    return headers | pointer, http
 
 
 def _read_files(strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
