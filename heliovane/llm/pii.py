@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 from heliovane.llm.pii_examples import planted_examples
 from heliovane.llm.pii_patterns import Span, pattern_spans
 from heliovane.llm.pii_tagger import Tagger
-from heliovane.llm.texts import bounded_sample, decoded, long_id, on_texts
+from heliovane.llm.texts import bounded_sample, decoded, long_id, on_texts, utf8
 from heliovane.session import spread
 
 # A tagger is fitted on at most this many texts, of at most this many characters.
-TRAINING_TEXTS, TRAINING_TEXT_CHARS = 400, 1500
+TRAINING_TEXTS, TRAINING_TEXT_CHARS = 400, 100_000
+_PASSAGE_CHARS = 1000
 
 _SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
 
 def train_tagger(docs: DataFrame, max_texts: int = TRAINING_TEXTS, max_chars: int = TRAINING_TEXT_CHARS) -> Tagger:
-    """A tagger for a corpus without labels, from invented personal data planted in the shorter texts of a sample."""
+    """A tagger for a corpus without labels, from invented personal data planted in passages of a sample."""
     sample = bounded_sample(docs.select("text"), max_texts).where(F.length("text") <= max_chars)
-    prose = [text for (text,) in sample.select(F.make_valid_utf8(F.col("text").cast("string"))).collect()]
-    return Tagger(*planted_examples(prose, max_texts))
+    texts = decoded(sample.select(utf8("text")).toArrow().column(0))
+    passages = [text[at : at + _PASSAGE_CHARS] for text in texts for at in range(0, len(text), _PASSAGE_CHARS)]
+    return Tagger(*planted_examples(passages[:: len(passages) // max_texts + 1], max_texts))
 
 
 def train_on_labels(labelled: DataFrame, max_texts: int = 2000, max_chars: int = 10_000) -> Tagger:

@@ -26,10 +26,9 @@ def brute_force(rows, size):
         yield id, len(words), len(covered), " ".join(word for at, word in enumerate(words) if at not in covered)
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
-def test_the_query_agrees_with_brute_force(spark, tmp_path, tables):
-    folder = write_corpus(tmp_path, AWKWARD + SHARED if tables == "awkward" else [])
-    folder = sample_folder("sf0.001") if tables == "sample" else folder
+@pytest.mark.parametrize("rows", [AWKWARD + SHARED, AWKWARD[:2], [], None], ids=["awkward", "blank", "empty", "sample"])
+def test_the_query_agrees_with_brute_force(spark, tmp_path, rows):
+    folder = sample_folder("sf0.001") if rows is None else write_corpus(tmp_path, rows)
     rows = rows_of(pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]))
     expected = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in brute_force(rows, 35)]
     assert_same_rows(queries.repeated_passages(spark, folder), expected)
