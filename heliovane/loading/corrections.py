@@ -43,7 +43,7 @@ def merge_corrections(store: WeatherStore, offers: DataFrame) -> DataFrame:
     Only the months in which a stored value changes are rewritten, and readings keep their ids. New keys are
     appended. Returns the changed readings with their `action`: 'inserted' or 'updated'.
     """
-    table, offers = store.create().readings, usable(offers)
+    table, offers = store.recover().readings, usable(offers)
     differs = " OR ".join(f"coalesce(latest_{name}, {name}) IS DISTINCT FROM {name}" for name in MEASURE_COLUMNS)
     compared = _offered_values(offers).join(table.near(offers), list(READING_KEY), "left")
     changes = compared.where(f"id IS NULL OR {differs}").selectExpr(

@@ -101,19 +101,21 @@ class Load:
 def open_load(store: WeatherStore, sites: DataFrame, responses: DataFrame, origin: Origin = ARCHIVE) -> Iterator[Load]:
     """A load to be run step by step. Bodies are parsed once for all steps."""
     with cached(decode(responses)) as answers:
-        yield Load(store.create(), sites, answers, origin)
+        yield Load(store.recover(), sites, answers, origin)
 
 
 def ingest(store: WeatherStore, sites: DataFrame, responses: DataFrame, origin: Origin = ARCHIVE) -> LoadReport:
     """Load every answer that can be loaded, and quarantine the rest with a reason.
 
     Per location and time the first reading wins whole, by `response_id` and then by its place in the answer.
-    Stored locations and readings are left as they are.
+    Stored locations and readings are left as they are. Both tables exist afterwards, even if nothing was loaded.
     """
     with open_load(store, sites, responses, origin) as load:
         new_locations = load.register_locations()
         steps = load.add_readings, load.report_refused_sites, load.report_failed_responses, load.report_skipped_readings
-        return LoadReport(new_locations, *concurrently(store.spark, *steps))
+        report = LoadReport(new_locations, *concurrently(store.spark, *steps))
+    store.create()
+    return report
 
 
 def location_account(store: WeatherStore) -> DataFrame:

@@ -19,7 +19,7 @@ def _with_lineage(rows: DataFrame) -> DataFrame:
 
 def copy_locations(store: WeatherStore, locations: DataFrame) -> WeatherStore:
     """Add the locations that are not stored yet, with their ids unchanged. An id that means another site raises."""
-    stored = store.create().locations.read()
+    stored = store.recover().locations.read()
     new = absent_from(locations, stored, ["id", *SITE_KEY])
     if clash := present_in(new, stored, ["id"]).first():
         raise ValueError(f"The store uses id {clash.id} for another site than {clash.name!r}.")
@@ -29,13 +29,13 @@ def copy_locations(store: WeatherStore, locations: DataFrame) -> WeatherStore:
 
 def copy_readings(store: WeatherStore, readings: DataFrame) -> WeatherStore:
     """Add the readings that are not stored yet, with their ids. Those with a malformed time go to month 0."""
-    store.create().readings.append_numbered(store.readings.absent(_with_lineage(readings)))
+    store.recover().readings.append_numbered(store.readings.absent(_with_lineage(readings)))
     return store
 
 
 def copy_tables(store: WeatherStore, locations: DataFrame, readings: DataFrame) -> WeatherStore:
     """Make the store a faithful copy of both tables."""
-    return copy_readings(copy_locations(store, locations), readings)
+    return copy_readings(copy_locations(store, locations), readings).create()
 
 
 def import_tables(store: WeatherStore, locations: DataFrame, readings: DataFrame) -> WeatherStore:
@@ -46,7 +46,7 @@ def import_tables(store: WeatherStore, locations: DataFrame, readings: DataFrame
         lambda: copy_readings(store, readings.where(IS_USABLE)),
         lambda: store.set_aside("malformed_readings", unusable(readings)),
     )
-    return store
+    return store.create()
 
 
 def monthly_account(store: WeatherStore) -> DataFrame:

@@ -47,12 +47,13 @@ def additions(offers: DataFrame, readings: DataFrame, *columns: str) -> DataFram
 
 def load_offers(store: WeatherStore, offers: DataFrame, origin: Origin = FEED) -> DataFrame:
     """Add the new readings to the store and quarantine the unusable offers. Returns the readings added."""
-    store.create()
+    store.recover()
     added, _ = concurrently(
         store.spark,
         lambda: store.readings.insert_first(by_arrival(offers), origin),
         lambda: store.set_aside("rejected_offers", unusable(offers)),
     )
+    store.create()
     return added
 
 

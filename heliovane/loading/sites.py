@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from heliovane.functions import geo, is_number, named
 from heliovane.operators.keys import absent_from, highest, join_figures
-from heliovane.operators.ordering import with_ids
+from heliovane.operators.ordering import cut_points, with_ids
 from heliovane.schemas import SITE_KEY
 from heliovane.session import concurrently, materialize
 from heliovane.sources.pruning import narrowed
@@ -78,8 +78,8 @@ def register(store: WeatherStore, wanted: DataFrame, origin: Origin, last_id: Ca
         store.locations.rewrite(materialize(origin.label(arrived_earlier(wanted, premature, SITE_KEY, "id"))))
     if not (n_new := new.count()):
         return store.locations.read().limit(0)
-    after = last_id()
-    store.locations.append(origin.label(with_ids(new, "site_seq", after=after)), n_new)
+    after, cuts = concurrently(store.spark, last_id, lambda: cut_points(new, "site_seq", n_new))
+    store.locations.append(origin.label(with_ids(new, "site_seq", after=after, cuts=cuts)), n_new)
     return store.locations.read().where(f"id > {after}")
 
 
@@ -92,7 +92,7 @@ def get_or_create(store: WeatherStore, sites: DataFrame) -> DataFrame:
     wanted = entries.groupBy(*SITE_KEY).agg(
         *named(site_seq="min(site_seq)", arrival="min(site_seq)", timezone=f"'{DEFAULT_TIMEZONE}'")
     )
-    created = register(store.create(), wanted, SITE_LIST, lambda: highest(store.locations.read(), "id"))
+    created = register(store.recover(), wanted, SITE_LIST, lambda: highest(store.locations.read(), "id"))
     resolved = look_up(entries, stored_near(store, entries)).join(
         created.selectExpr("arrival AS site_seq", "'created' AS status"), "site_seq", "left"
     )

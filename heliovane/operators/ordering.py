@@ -19,12 +19,12 @@ _FINALISTS_PER_TASK = 1_000_000
 _SAMPLES_PER_RANGE = 50
 
 
-def cut_points(rows: DataFrame, order: str) -> list[float]:
+def cut_points(rows: DataFrame, order: str, n_rows: int | None = None) -> list[float]:
     """Values of the numeric expression `order` that divide `rows` into parts of about equal size; none without rows.
 
     They are read off a sample of bounded size. They decide how evenly work is shared, never a result.
     """
-    if not (size := rows.count()):
+    if not (size := n_rows or rows.count()):
         return []
     parts = max(shuffle_width(rows.sparkSession), 2)
     drawn = rows.selectExpr(f"double({order})").sample(min(_SAMPLES_PER_RANGE * parts / size, 1.0), seed=0)

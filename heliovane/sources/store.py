@@ -65,10 +65,8 @@ class ReadingTable(Table):
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(with_month(rows))
 
-    def _clustered(self, rows: DataFrame, tasks: int) -> DataFrame:
-        layout = "obs_month", "day_no", *READING_KEY
-        by_day = rows.selectExpr("*", f"{times.DAY_NUMBER} AS day_no")
-        return by_day.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout).drop("day_no")
+    def _layout(self) -> list[Column]:
+        return list(map(F.expr, ["obs_month", "substr(timestamp_utc, 9, 2)", *READING_KEY]))
 
     def near(self, batch: DataFrame) -> DataFrame:
         """As small a part of the table as is cheap to find that has every row with the key of a row of `batch`."""
@@ -178,10 +176,14 @@ class WeatherStore:
         return cls(spark, folder)
 
     def create(self) -> "WeatherStore":
-        """Create both tables if they are absent, and finish what a stopped job has left. Existing rows are kept."""
+        """Create both tables if they are absent. Existing rows are kept."""
+        concurrently(self.spark, self.locations.create, self.readings.create)
+        return self
+
+    def recover(self) -> "WeatherStore":
+        """Finish the rewrites that a stopped job has left. Every load starts with this."""
         for table in self.tables():
             table.finish_rewrite()
-        concurrently(self.spark, self.locations.create, self.readings.create)
         return self
 
     def tables(self) -> list[Table]:

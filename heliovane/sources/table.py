@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +19,6 @@ from heliovane.session import materialize
 from heliovane.sources.files import Folder
 
 ROWS_PER_FILE = 5_000_000
-# A smaller write is shared among a few tasks all the same, if each gets this many rows.
-_FEWEST_ROWS_PER_FILE, _FEW_TASKS = 50_000, 8
 # A partition is compacted when it has this many files more than one for every few megabytes.
 SPARE_FILES, _BYTES_PER_FILE = 32, 4 * 2**20
 
@@ -96,7 +94,7 @@ class Table:
         rows = materialize(self._conform(rows))
         scope = rows.select(*self._identity) if scope is None else materialize(scope.distinct())
         old = present_in(self.read(self._partitions_of(scope)), scope, scope.columns).select(*self.schema.names)
-        has_changes = F.expr(self.partition or "0").isin(self._partitions_of(old.subtract(rows)))
+        has_changes = self._part.isin(self._partitions_of(old.subtract(rows)))
         self.add(rows.subtract(old).where(~has_changes))
         self.rewrite(rows.where(has_changes), scope.where(has_changes))
 
@@ -128,25 +126,32 @@ class Table:
         if self.partition:
             self._parent.move(ready, f"{kept}/_draft")
 
+    @property
+    def _part(self) -> Column:
+        """A row's partition. A table without a partition column is all in partition 0."""
+        return F.expr(self.partition or "0")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """`rows` as they are to be written."""
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 
-    def _clustered(self, rows: DataFrame, tasks: int) -> DataFrame:
-        """`rows` such that each file covers a narrow range of one partition."""
-        if not self._identity:
-            return rows
-        return rows.repartitionByRange(tasks, *self._identity).sortWithinPartitions(*self._identity)
+    def _layout(self) -> list[Column]:
+        """The order of the rows in and among files."""
+        return list(map(F.col, self._identity))
 
     def _write(self, rows: DataFrame, folder: str, n_rows: int) -> None:
-        tasks = max(math.ceil(n_rows / ROWS_PER_FILE), min(n_rows // _FEWEST_ROWS_PER_FILE, _FEW_TASKS), 1)
-        writer = self._clustered(self._conform(rows), tasks).write.options(**self.write_options)
+        """Write `rows` such that each file holds one range of one partition."""
+        rows, n_ranges = self._conform(rows), math.ceil(n_rows / ROWS_PER_FILE)
+        if layout := self._layout():
+            dealt = rows.repartitionByRange(n_ranges, *layout) if n_ranges > 1 else rows.repartition(self._part)
+            rows = dealt.sortWithinPartitions(*layout)
+        writer = rows.write.options(**self.write_options)
         # With the default attempt number, Spark would also move in the files of a job that was killed before its end.
         writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.parquet(f"{self._parent.path}/{folder}", mode="append", partitionBy=self.partition)
 
     def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return sorted(value for (value,) in rows.selectExpr(self.partition or "0").distinct().collect())
+        return sorted(value for (value,) in rows.select(self._part).distinct().collect())
 
     def _folders(self, partitions: Sequence[int] | None) -> list[str]:
         if partitions is None or not self.partition:
