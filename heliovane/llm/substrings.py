@@ -14,17 +14,26 @@ A bucket reports each cell and digest once, so a passage in a third of all docum
 
 import math
 from collections.abc import Iterator
-from itertools import chain, compress, pairwise
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from heliovane.llm.texts import long_id, rehashed, run_hashes, utf8, word_hashes
+from heliovane.llm.texts import (
+    divided,
+    flattened,
+    long_id,
+    places_in_runs,
+    portions,
+    rehashed,
+    run_hashes,
+    utf8,
+    word_hashes,
+)
 from heliovane.session import shuffle_width, task_count
 
 # A word and its space take six bytes or so, which leaves a row of the sketch about a sixth full.
@@ -100,35 +109,34 @@ class _Sketch:
         self.window, self.depth, self.width, self.shard_size = window, depth, width, shard_size
 
     def count(self, rows: pa.Table) -> pa.Table:
-        """The sketch of one bucket, as a row per shard. An occupied cell is sent as 2 * cell + count - 1."""
+        """The sketch of one bucket, as a row for each shard in which it occupies cells."""
         _, hashes = _window_hashes(rows["text"].to_pylist(), self.window)
-        parts, bucket = [], rows["bucket"][0].as_py()
-        for row in range(self.depth):
-            cells, counts = np.unique(self._cells(hashes, row), return_counts=True)
-            shards, entries = cells // self.shard_size, 2 * (cells % self.shard_size) + (counts > 1)
-            for start, end in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(shards)]):
-                parts.append(dict(bucket=bucket, shard=shards[start], cells=_pack(entries[start:end])))
-        return pa.Table.from_pylist(parts, _CELLS)
+        cells, counts = np.unique(self._cells(hashes), return_counts=True)
+        shards, sizes = np.unique(cells // self.shard_size, return_counts=True)
+        parts = _pack(cells % self.shard_size, counts > 1, sizes)
+        return pa.table([pa.repeat(rows["bucket"][0], len(shards)), shards, parts], _CELLS)
 
     def merge(self, parts: pa.Table) -> pa.Table:
-        """Add up all parts of one shard, and answer each with those of its cells that have reached two."""
-        counters, sent = np.zeros(self.shard_size, np.uint8), parts["cells"].to_pylist()
-        for entries in map(_unpack, sent):
-            counters[entries >> 1] = np.minimum(counters[entries >> 1] + 1 + (entries & 1), 2)
-        occupied = (_unpack(entries) >> 1 for entries in sent)
-        answers = [_pack(cells[counters[cells] > 1]) for cells in occupied]
-        return pa.table([parts["bucket"], parts["shard"], answers], _CELLS)
+        """Add up all parts of one shard, and answer each with a bit for each of its cells: whether it reached two."""
+        counters, sent, answers = np.zeros(self.shard_size, np.uint8), parts["cells"].combine_chunks(), []
+        for cells, is_double, _ in (_unpack(sent[some]) for some in portions(sent)):
+            cells, counts = np.unique(np.concatenate([cells, cells[is_double]]), return_counts=True)
+            counters[cells] = np.minimum(counters[cells] + counts, 2)
+        for cells, _, sizes in (_unpack(sent[some]) for some in portions(sent)):
+            places, offsets = _bit_layout(sizes)
+            bits = np.zeros(8 * offsets[-1], bool)
+            bits[places] = counters[cells] > 1
+            answers.append(divided(np.packbits(bits), offsets))
+        return pa.table([parts["bucket"], parts["shard"], pa.concat_arrays(answers)], _CELLS)
 
     def candidates(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """The windows of a bucket whose cell has reached two in every row of the sketch."""
         texts = _in_order(rows)["text"].to_pylist()
-        full = [answer["shard"] * self.shard_size + _unpack(answer["cells"]) for answer in answers.to_pylist()]
-        full = np.sort(np.concatenate([*full, [self.depth * self.width]]))
         positions, hashes = _window_hashes(texts, self.window)
-        for row in range(self.depth):
-            cells = self._cells(hashes, row)
-            is_full = full[np.searchsorted(full, cells)] == cells
-            positions, hashes = positions[is_full], hashes[is_full]
+        cells, of_window = np.unique(self._cells(hashes), return_inverse=True)
+        places, _ = _bit_layout(np.unique(cells // self.shard_size, return_counts=True)[1])
+        bits = np.unpackbits(flattened(answers.sort_by("shard")["cells"].combine_chunks())[0])
+        positions = positions[bits[places][of_window].reshape(self.depth, -1).all(axis=0)]
 
         digests = np.frombuffer(b"".join(_digests(texts, positions, self.window)), "S16")
         _, firsts, counts = np.unique(digests, return_index=True, return_counts=True)
@@ -139,19 +147,35 @@ class _Sketch:
         place = dict(bucket=np.full(len(positions), rows["bucket"][0].as_py()), position=positions.astype(np.int32))
         return pa.table(dict(high=keys[:, 0], low=keys[:, 1], copies=copies, **place))
 
-    def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
-        return (rehashed(hashes, row) % self.width).view(np.int64) + row * self.width
+    def _cells(self, hashes: np.ndarray) -> np.ndarray:
+        """The cell of every window in the first row of the sketch, then in the second, and so on."""
+        rows = [(rehashed(hashes, row) % self.width).view(np.int64) + row * self.width for row in range(self.depth)]
+        return np.concatenate(rows)
+
+
+def _pack(cells: np.ndarray, is_double: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Runs of ascending cells in about two bytes per cell: twice the gap plus the flag, as base-128 varints."""
+    numbers = 2 * np.where(places_in_runs(sizes), np.diff(cells, prepend=0), cells) + is_double
+    n_digits = 1 + np.searchsorted(128 ** np.arange(1, 5), numbers, "right")
+    data = (np.repeat(numbers, n_digits) >> 7 * places_in_runs(n_digits)).astype(np.uint8) | 128
+    ends = np.cumsum(n_digits)
+    data[ends - 1] &= 127
+    return divided(data, np.append(0, ends[np.cumsum(sizes) - 1]))
 
 
-def _pack(ascending: np.ndarray) -> bytes:
-    """Ascending 32-bit numbers in little more than a byte each: their gaps, byte plane by byte plane, compressed."""
-    gaps = np.diff(ascending, prepend=0).astype("<u4")
-    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data, offsets = flattened(packed)
+    ends = np.flatnonzero(data < 128) + 1
+    n_digits, sizes = np.diff(ends, prepend=0), np.diff(np.searchsorted(ends, offsets, "right"))
+    numbers = np.add.reduceat((data & 127) << 7 * places_in_runs(n_digits), ends - n_digits)
+    running = np.append(0, np.cumsum(numbers >> 1))
+    return running[1:] - np.repeat(running[np.cumsum(sizes) - sizes], sizes), numbers & 1 == 1, sizes
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.cumsum(np.frombuffer(planes.T.tobytes(), "<u4"), dtype=np.int64)
+def _bit_layout(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of bits that each start on a new byte, the place of every bit and the byte offsets of the runs."""
+    offsets = np.append(0, np.cumsum((sizes + 7) // 8))
+    return np.repeat(8 * offsets[:-1], sizes) + places_in_runs(sizes), offsets
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
