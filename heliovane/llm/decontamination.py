@@ -13,12 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.functions import named
 from heliovane.llm.hamming_blocks import BlockIndex
-from heliovane.llm.texts import decoded, long_id, on_texts, row_key, windows, without, word_hashes
+from heliovane.llm.texts import BULKY, decoded, long_id, on_texts, row_key, windows, word_hashes
 from heliovane.llm.window_simhash import window_simhashes
 from heliovane.operators.keys import highest, join_salted
 from heliovane.operators.ordering import with_running
@@ -47,24 +47,18 @@ class Criteria(NamedTuple):
     min_similarity: float = 0.8
 
 
-def find_items(
-    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), block_bytes: int = 64 * 2**20
-) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """For every row of `docs` and block of the benchmark, the row's `key` and its `matches`.
 
     A match is the best window for an `item_id`, the first of equally good ones: `start_word`, `n_words`, the bit
     `distance` and the `similarity`. Words are case-folded runs of letters and digits. A null or empty text has none.
     An item with fewer words than a shingle matches nothing, and so does a document that is shorter than the item.
-    A block takes about `block_bytes` in a task; its size changes the number of scans, never the matches.
+    The options are the `criteria`, and the `block_bytes` that a block may take in a task, which change the number of
+    scans and never the matches.
     """
-    items = _weighted_items(benchmark, criteria.shingle_words, block_bytes)
     texts = spread(docs.select(row_key(docs).alias("key"), "text"))
-
-    def scan(block: int) -> DataFrame:
-        matcher = _Matcher(items.where(F.col("block") == block).toArrow().to_pylist(), criteria)
-        return stage(texts.select("key", on_texts(matcher.matches, _MATCHES).alias("matches")))
-
-    return reduce(DataFrame.union, map(scan, range(highest(items, "block") + 1)))
+    scans = (stage(texts.select("key", matches)) for matches in _matches_by_block(benchmark, **options))
+    return reduce(DataFrame.union, scans)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -76,7 +70,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_items` finds no item."""
-    return without(docs, stage(find_items(docs, benchmark, **options).where("size(matches) > 0").select("key")))
+    kept = spread(docs)
+    for block, matches in enumerate(_matches_by_block(benchmark, **options)):
+        kept = (stage(kept, **BULKY) if block else kept).where(F.size(matches) == 0)
+    return kept
 
 
 def normalised(texts: pa.Array) -> list[bytes]:
@@ -86,6 +83,16 @@ def normalised(texts: pa.Array) -> list[bytes]:
     return [text.translate(_SEPARATORS_TO_SPACES) for text in spaced.to_pylist()]
 
 
+def _matches_by_block(
+    benchmark: DataFrame, criteria: Criteria = Criteria(), block_bytes: int = 64 * 2**20
+) -> Iterator[Column]:
+    """For one block after the other, and for one at least, the column of a text's `matches` with its items."""
+    items = _weighted_items(benchmark, criteria.shingle_words, block_bytes)
+    for block in range(highest(items, "block") + 1):
+        matcher = _Matcher(items.where(F.col("block") == block).toArrow().to_pylist(), criteria)
+        yield on_texts(matcher.matches, _MATCHES).alias("matches")
+
+
 def _weighted_items(benchmark: DataFrame, shingle_words: int, block_bytes: int) -> DataFrame:
     """The distinct items with their `words`, the `weights` of their shingles in order, and their `block`."""
     words = on_texts(lambda texts: [b" ".join(text.split()) for text in normalised(texts)], "binary").cast("string")

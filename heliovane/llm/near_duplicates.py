@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from heliovane.functions import named
 from heliovane.llm.components import connected_components
 from heliovane.llm.gray_index import RANK_SHIFTS, GrayIndex, gray_rank, roundest_between
-from heliovane.llm.texts import on_texts, row_key, windows, without
+from heliovane.llm.texts import on_texts, row_key, windows
 from heliovane.operators.components import lowest_connected
 from heliovane.operators.keys import join_salted
 from heliovane.session import spread, stage, task_count
@@ -48,17 +48,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """One row, with all its columns, of each of the `near_duplicate_groups`: that with the smallest id.
 
     A row without an id stays only if its group has none with one. Rows with equal ids are ordered by a hash of their
-    text, and then by their other columns, so that exactly one of repeated rows stays.
+    text, and then by their other columns, so that exactly one of repeated rows stays. Texts are shuffled once.
     """
-    members = _members(docs, shingle_words, max_distance)
-    surplus = members.groupBy("key").agg(*named(is_keeper="any(key = keeper)", n_rows="count(*)"))
-    surplus = stage(surplus.where("NOT is_keeper OR n_rows > 1").drop("n_rows"))
-    repeated = surplus.where("is_keeper")
-    if repeated.isEmpty():
-        return without(docs, surplus)
-    rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row")).join(repeated, "key", "left_semi")
-    numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row"))))
-    return without(docs, surplus).union(numbered.where("number = 1").select("row.*"))
+    keepers = _members(docs, shingle_words, max_distance).where("key = keeper").selectExpr("string(key) AS key")
+    rows = docs.select(row_key(docs).cast("string").alias("key"), F.struct("*").alias("row"))
+    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+    distinct = rows.withColumn("number", F.row_number().over(repeats)).where("number = 1")
+    return distinct.join(keepers, "key", "left_semi").select("row.*")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

@@ -4,12 +4,12 @@ import string
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.functions import named
 from heliovane.llm.robust_covariance import RobustCovariance, chi_squared_quantile
-from heliovane.llm.texts import on_texts, row_key, windows, without
+from heliovane.llm.texts import long_id, on_texts, windows
 from heliovane.operators.keys import join_salted
 from heliovane.session import spread, stage
 
@@ -51,12 +51,17 @@ def judge_quality(docs: DataFrame, **options: float) -> DataFrame:
     - `min_cohort` (50): sources with fewer documents in a language are pooled. If the pool is too small as well, its
       documents have a null `distance` and are kept.
     """
-    return _verdicts(docs, **options).select("key.doc_id", *COUNTS, "base_failed", "distance", "kept")
+    counted = stage(_counted(docs))
+    return _Judge(counted, **options).verdicts(counted).select("doc_id", *COUNTS, "base_failed", "distance", "kept")
 
 
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `judge_quality` keeps."""
-    return without(docs, stage(_verdicts(docs, **options).where("NOT kept").select("key")))
+    """The rows of `docs`, with all their columns, that `judge_quality` keeps.
+
+    After the fit the texts are measured again where they lie, so that they need no shuffle to meet their verdicts.
+    """
+    judge = _Judge(stage(_counted(docs)), **options)
+    return judge.verdicts(_counted(docs, F.struct("*").alias("row"))).where("kept").select("row.*")
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
@@ -76,24 +81,35 @@ def _repeated(words: list[bytes]) -> int:
     return int(np.minimum(np.diff(starts, append=len(words)), REPEAT_WINDOW).sum())
 
 
-def _verdicts(docs: DataFrame, support: float = 0.75, level: float = 0.999999, min_cohort: int = 50) -> DataFrame:
+def _counted(docs: DataFrame, *carried: Column) -> DataFrame:
+    """Each row's `COUNTS` and `FEATURES`, with hashes of its language, of that and its source, and of itself."""
     counts = f"struct<{', '.join(f'{name}: long' for name in COUNTS)}>"
     counts = on_texts(lambda texts: list(map(text_counts, texts.to_pylist())), counts)
-    origin = named(origin="xxhash64(lang IS NULL, lang, source IS NULL, source)", pool="xxhash64(lang)")
-    texts = spread(docs.select(row_key(docs).alias("key"), *origin, "text"))
-    counted = texts.select("key", "origin", "pool", counts.alias("counts")).select("key", "origin", "pool", "counts.*")
-    counted = stage(counted.withColumn("base_failed", F.expr(BASE_FAILED)))
-
+    hashes = dict(pool="xxhash64(lang)", origin="xxhash64(lang IS NULL, lang, source IS NULL, source)")
+    texts = spread(docs.select(long_id(), *named(**hashes, salt="hash(doc_id, text)"), *carried, "text"))
+    # Passing the counts through a generator keeps later filters from being pushed below it and counting again.
+    counted = texts.select("*", F.inline(F.array(counts))).drop("text").withColumn("base_failed", F.expr(BASE_FAILED))
     features = {name: f"IF(base_failed OR word_chars = 0, NULL, {value})" for name, (value, _) in FEATURES.items()}
-    measured = counted.select("*", *named(**features))
-    cohorts = stage(_cohorts(measured.dropna(subset=list(FEATURES)), min_cohort))
-    assigned = join_salted(measured, cohorts, ["origin"], salt="key", how="left")
-    estimator = RobustCovariance(FEATURES, [resolution for _, resolution in FEATURES.values()], support)
-    models = estimator.fit(stage(assigned.selectExpr("hash(key) AS row", "cohort", *FEATURES).dropna()))
-
-    is_usual = f"coalesce(squared_distance <= {chi_squared_quantile(level, len(FEATURES))}D, true)"
-    verdict = dict(distance="round(sqrt(squared_distance), 3)", kept=f"NOT base_failed AND {is_usual}")
-    return estimator.with_distance(assigned, models, "left").select("key", *COUNTS, "base_failed", *named(**verdict))
+    return counted.select("*", *named(**features))
+
+
+class _Judge:
+    """The estimates for a corpus, by `origin`."""
+
+    def __init__(self, counted: DataFrame, support: float = 0.75, level: float = 0.999999, min_cohort: int = 50):
+        self._estimator = RobustCovariance(FEATURES, [resolution for _, resolution in FEATURES.values()], support)
+        self._limit = chi_squared_quantile(level, len(FEATURES))
+        measured = counted.dropna(subset=list(FEATURES))
+        cohorts = stage(_cohorts(measured, min_cohort))
+        points = stage(join_salted(measured, cohorts, ["origin"], "salt").select("salt", "cohort", *FEATURES))
+        models = join_salted(cohorts, self._estimator.fit(points), ["cohort"], salt="origin")
+        self._models = stage(models.drop("cohort").withColumnRenamed("origin", "cohort"))
+
+    def verdicts(self, counted: DataFrame) -> DataFrame:
+        points = counted.withColumnRenamed("origin", "cohort")
+        is_usual = f"coalesce(squared_distance <= {self._limit}D, true)"
+        verdict = named(distance="round(sqrt(squared_distance), 3)", kept=f"NOT base_failed AND {is_usual}")
+        return self._estimator.with_distance(points, self._models, "left", salt="salt").select("*", *verdict)
 
 
 def _cohorts(measured: DataFrame, min_cohort: int) -> DataFrame:

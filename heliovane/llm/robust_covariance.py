@@ -76,11 +76,11 @@ class RobustCovariance:
         best = models.groupBy("cohort").agg(*named(best="min_by(struct(*), struct(round(log_determinant, 6), run))"))
         return stage(self._step(points, best.select("best.*"), reweight=True))
 
-    def with_distance(self, points: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
+    def with_distance(self, points: DataFrame, models: DataFrame, how: str = "inner", salt: str = "") -> DataFrame:
         """Join each point to the models of its `cohort`, and add its `squared_distance` from them."""
         offsets = [f"({feature} - centre[{place}])" for place, feature in enumerate(self.features)]
         terms = [f"precision[{n}] * {offsets[i]} * {offsets[j]}" for n, (i, j) in enumerate(self._pairs)]
-        joined = join_salted(points, models, ["cohort"], ", ".join(points.columns), how)
+        joined = join_salted(points, models, ["cohort"], salt or ", ".join(points.columns), how)
         return joined.selectExpr("*", f"abs({' + '.join(terms)}) AS squared_distance")
 
     def _moments(self) -> str:

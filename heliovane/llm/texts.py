@@ -1,4 +1,4 @@
-"""Handing texts to NumPy code in bounded portions, and applying verdicts to the documents they were made for."""
+"""Handing texts to NumPy code in bounded portions, and the hashes and samples that several operators need."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -39,14 +39,6 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(*parts)
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs`, with all their columns, less the rows whose `row_key` is a `key` of `rejected`.
-
-    Stage `rejected` first. Spark then knows its size, and leaves the texts where they are if it can broadcast it.
-    """
-    return docs.join(rejected, row_key(docs) == rejected["key"], "left_anti")
-
-
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` distinct rows, chosen by a hash of their content, so that the same table gives the same ones."""
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**40))

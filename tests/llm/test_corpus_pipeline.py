@@ -1,12 +1,15 @@
 """The whole way from documents to batches. The documents and the address in them are made up for the test."""
 
+import re
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from heliovane.llm.packing import END_OF_TEXT
+from heliovane.llm.queries import read_table
 from tests.llm.corpus import AWKWARD, DOCUMENTS, documents, library_ids, prose, write_corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sample_folder
 
 CLEAN = [(id, prose(id, 120), "en", "web") for id in range(100, 170)]
 JUNK = (200, prose(200, 120).replace(" ", "### "), "en", "web")
@@ -47,3 +50,14 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, monk
 
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name, n_shuffles", [("quality", 0), ("near_dedup", 1), ("decontamination", 0), ("pii", 0)])
+def test_only_deduplication_moves_the_texts(spark, monkeypatch, name, n_shuffles):
+    for module in ("quality", "decontamination", "pii"):
+        monkeypatch.setattr(f"heliovane.llm.{module}.spread", lambda rows: rows)
+    folder = sample_folder("sf0.001")
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, folder), folder)
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|row)#", plan)) == n_shuffles
+    assert plan.count(") ArrowEvalPython") == plan.count("by_portion(") == 1 - n_shuffles

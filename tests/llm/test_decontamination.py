@@ -67,7 +67,8 @@ def test_wording_that_all_items_share_weighs_little(spark):
 
 
 def test_clean_rows_stay_whole(spark):
-    kept = drop_contaminated(documents(spark, [*AWKWARD, (12, prose(101, 20))]), frame(spark, ITEMS, BENCHMARK))
+    docs = documents(spark, [*AWKWARD, (12, prose(101, 20)), (None, prose(102, 300))])
+    kept = drop_contaminated(docs, frame(spark, ITEMS, BENCHMARK), block_bytes=5000)
     assert kept.columns == DOCUMENTS.names
     assert_same_rows(kept, documents(spark, AWKWARD))
 
