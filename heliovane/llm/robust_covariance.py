@@ -89,16 +89,26 @@ class RobustCovariance:
         return f"array({', '.join(f'sum({term})' for term in ['1D', *self.features, *products])})"
 
     def _starts(self, points: DataFrame) -> DataFrame:
-        def start(summary: pa.Table) -> pa.Table:
-            (cohort,) = summary.to_pylist()
-            low, median, high = np.array(cohort["quartiles"]).T
+        """Quartiles are read off histograms, which unlike sketches don't depend on the order of the rows."""
+
+        def start(summary: pa.Table, histograms: pa.Table) -> pa.Table:
+            (cohort,), histograms = summary.to_pylist(), histograms.sort_by("bin")
+            feature, bins, counts = (histograms[name].to_numpy() for name in ("feature", "bin", "count"))
+            quartiles = [
+                np.quantile(bins[feature == n], [0.25, 0.5, 0.75], weights=counts[feature == n], method="inverted_cdf")
+                for n in range(len(self.features))
+            ]
+            low, median, high = np.transpose(quartiles) * widths
             spread = np.diag(np.square((high - low) / _NORMAL_QUARTILE_RANGE))
             estimates = self._mean_and_covariance(np.array(cohort["moments"])), (median, spread)
             return pa.concat_tables(self._model(cohort["cohort"], run, *both) for run, both in enumerate(estimates))
 
-        quartiles = ", ".join(f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000)" for name in self.features)
-        summary = points.groupBy("cohort").agg(*named(moments=self._moments(), quartiles=f"array({quartiles})"))
-        return summary.groupBy("cohort").applyInArrow(start, from_arrow_schema(_MODEL))
+        widths = np.sqrt(self._ridge) / 2
+        binned = ", ".join(f"rint({name} / {width}D)" for name, width in zip(self.features, widths))
+        values = points.selectExpr("cohort", f"posexplode(array({binned})) AS (feature, bin)")
+        summaries = points.groupBy("cohort").agg(*named(moments=self._moments())).groupBy("cohort")
+        together = summaries.cogroup(values.groupBy(*values.columns).count().groupBy("cohort"))
+        return together.applyInArrow(start, from_arrow_schema(_MODEL))
 
     def _step(self, points: DataFrame, models: DataFrame, reweight: bool) -> DataFrame:
         level = _REWEIGHTING_LEVEL if reweight else self.support
