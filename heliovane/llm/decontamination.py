@@ -6,7 +6,7 @@ shuffled: the benchmark goes to them, in blocks of bounded size, with one scan f
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from heliovane.functions import named
 from heliovane.llm.hamming_blocks import BlockIndex
-from heliovane.llm.texts import BULKY, decoded, long_id, on_texts, row_key, windows, word_hashes
+from heliovane.llm.texts import BULKY, decoded, long_id, on_texts, rehashed, row_key, run_hashes, windows
 from heliovane.llm.window_simhash import window_simhashes
 from heliovane.operators.keys import highest, join_salted
 from heliovane.operators.ordering import with_running
@@ -28,7 +28,9 @@ _MATCHES = "array<struct<item_id: long, start_word: long, n_words: long, distanc
 
 # What a task needs to hold for each word of an item, and for the item's entries in the index.
 _BYTES_PER_WORD, _BYTES_PER_ITEM = 50, 4000
-_WINDOWS_AT_ONCE = 2**16
+_WINDOWS_AT_ONCE = 2**15
+# A word of up to this many bytes.
+_SHORT = 3
 
 _SEPARATORS_TO_SPACES = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 _OTHER_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
@@ -37,9 +39,9 @@ _OTHER_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
 class Criteria(NamedTuple):
     """When a window counts as a copy of an item.
 
-    Their SimHashes, which are made from single words, differ in at most `radius` bits, and the window holds at least
-    `min_similarity` of the weight of the item's shingles of `shingle_words` words. A shingle weighs ln(1 + N / n) for
-    each occurrence if n of the N items have it, so that wording which many items share counts for little.
+    Their SimHashes differ in at most `radius` bits, and the window holds at least `min_similarity` of the weight of
+    the item's shingles of `shingle_words` words. A shingle weighs ln(1 + N / n) for each occurrence if n of the N
+    items have it, so that wording which many items share counts for little.
     """
 
     radius: int = 7
@@ -56,7 +58,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     The options are the `criteria`, and the `block_bytes` that a block may take in a task, which change the number of
     scans and never the matches.
     """
-    texts = spread(docs.select(row_key(docs).alias("key"), "text"))
+    texts = spread(docs.select(row_key().alias("key"), "text"))
     scans = (stage(texts.select("key", matches)) for matches in _matches_by_block(benchmark, **options))
     return reduce(DataFrame.union, scans)
 
@@ -98,7 +100,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, block_bytes: int)
     words = on_texts(lambda texts: [b" ".join(text.split()) for text in normalised(texts)], "binary").cast("string")
     items = benchmark.select(long_id("item_id"), words.alias("words")).distinct()
     items = stage(items).selectExpr("*", "split(words, ' ') AS list", "xxhash64(item_id, words) AS item")
-    items = items.where(f"words != '' AND size(list) >= {shingle_words}")
+    items = items.where(f"size(list) >= {max(shingle_words, 2)}")
 
     shingles = f"transform(sequence(1, size(list) - {shingle_words - 1}), at -> slice(list, at, {shingle_words}))"
     uses = items.selectExpr("item", f"posexplode({shingles}) AS (place, shingle)")
@@ -113,6 +115,30 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, block_bytes: int)
     return stage(filled.selectExpr(*sized.columns, f"earlier DIV {block_bytes} AS block"))
 
 
+class _Words:
+    """The words of some normalised texts in one sequence, in which each text begins at one of the `firsts`.
+
+    A word's feature is its hash. A short word is so common that it would pull all fingerprints the same way, so it
+    is hashed together with the word before it. The first word of a window therefore serves only as such context.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        self._joined = b" ".join([b"", *texts, b""])
+        data = np.frombuffer(self._joined, np.uint8)
+        self._starts, self._ends = (np.flatnonzero(np.diff(data != ord(" "))) + 1).reshape(-1, 2).T
+        self.firsts = np.searchsorted(self._starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+        hashes = run_hashes(data, self._starts, self._ends)
+        self.features = rehashed(hashes + rehashed(np.roll(hashes, 1), 1) * (self._ends - self._starts <= _SHORT), 0)
+
+    def simhashes(self, start: int, end: int, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of the ascending `sizes`, the fingerprints of the windows between two word numbers."""
+        for n_features, fingerprints in window_simhashes(self.features[start + 1 : end], [size - 1 for size in sizes]):
+            yield n_features + 1, fingerprints
+
+    def run(self, start: int, size: int) -> list[bytes]:
+        return self._joined[self._starts[start] : self._ends[start + size - 1]].split()
+
+
 class _Matcher:
     """One block of items, as a task uses it. The index is built there, so that only the items are shipped."""
 
@@ -122,10 +148,9 @@ class _Matcher:
             self._by_size[item["n_words"]].append(item)
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
-        by_text = [text.split() for text in normalised(texts)]
-        best = [{} for _ in by_text]
-        for text, start, item, distance in self._candidates(by_text):
-            similarity = self._similarity(by_text[text][start : start + item["n_words"]], item)
+        best = [{} for _ in range(len(texts))]
+        for text, start, window, item, distance in self._candidates(_Words(normalised(texts))):
+            similarity = self._similarity(window, item)
             if similarity >= self._criteria.min_similarity:
                 match = dict(item_id=item["item_id"], start_word=start, n_words=item["n_words"], distance=distance)
                 rival = best[text].get(key := (item["item_id"], item["words"]))
@@ -133,23 +158,22 @@ class _Matcher:
                     best[text][key] = match | dict(similarity=similarity)
         return [list(found.values()) for found in best]
 
-    def _candidates(self, by_text: list[list[bytes]]) -> Iterator[tuple[int, int, dict, int]]:
-        """Text, first word, item and bit distance of every window that is near an item of its length."""
-        hashes, firsts = np.concatenate(list(map(word_hashes, by_text))), np.cumsum([0, *map(len, by_text)])
+    def _candidates(self, words: _Words) -> Iterator[tuple[int, int, list[bytes], dict, int]]:
+        """Text, start and words of every window that is near an item of its length, with the item and the distance."""
         longest = max(self._by_size, default=1)
-        for offset in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            stretch = hashes[offset : offset + _WINDOWS_AT_ONCE + longest - 1]
-            for size, fingerprints in window_simhashes(stretch, self._by_size):
+        for offset in range(0, len(words.features), _WINDOWS_AT_ONCE):
+            for size, fingerprints in words.simhashes(offset, offset + _WINDOWS_AT_ONCE + longest - 1, self._by_size):
                 for window, item, distance in self._index(size).search(fingerprints[:_WINDOWS_AT_ONCE]):
-                    text = np.searchsorted(firsts, offset + window, "right") - 1
-                    if offset + window + size <= firsts[text + 1]:
-                        yield text, offset + window - firsts[text], self._by_size[size][item], distance
+                    at = offset + window
+                    text = np.searchsorted(words.firsts, at, "right") - 1
+                    if at + size <= words.firsts[text + 1]:
+                        yield text, at - words.firsts[text], words.run(at, size), self._by_size[size][item], distance
 
     def _index(self, size: int) -> BlockIndex:
         if size not in self._indexes:
-            hashes = (word_hashes(item["words"].encode().split()) for item in self._by_size[size])
-            own = [fingerprint for of_item in hashes for _, fingerprint in window_simhashes(of_item, [size])]
-            self._indexes[size] = BlockIndex(np.concatenate(own), self._criteria.radius)
+            words = _Words([item["words"].encode() for item in self._by_size[size]])
+            ((_, fingerprints),) = words.simhashes(0, len(words.features), [size])
+            self._indexes[size] = BlockIndex(fingerprints[words.firsts[:-1]], self._criteria.radius)
         return self._indexes[size]
 
     def _similarity(self, window: list[bytes], item: dict) -> float:

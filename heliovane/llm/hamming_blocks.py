@@ -3,6 +3,7 @@
 import numpy as np
 
 _N_BLOCKS, _BLOCK_VALUES = 4, 2**16
+_BLOCK_FLAGS = 1 << np.arange(_N_BLOCKS, dtype=np.uint8)
 
 
 class BlockIndex:
@@ -14,34 +15,39 @@ class BlockIndex:
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        for block, own in enumerate(_blocks(fingerprints)[: radius + 1]):
-            flips = values[np.bitwise_count(values) <= (radius - block) // _N_BLOCKS]
-            near = (own[:, None] ^ flips).ravel()
-            order = np.argsort(near, kind="stable")
-            # A value that no block can have closes the list.
-            listed = np.append(near[order], np.int32(_BLOCK_VALUES))
-            self._tables.append((listed, (order // len(flips)).astype(np.int32)))
+        self._fingerprints, self._radius = fingerprints, radius
+        # For each value, the flags of the blocks in which it is near some fingerprint.
+        self._flags = np.zeros(_BLOCK_VALUES, np.uint8)
+        values, keys = np.arange(_BLOCK_VALUES, dtype=np.int32), []
+        for block, own in enumerate(_blocks(fingerprints).T):
+            near = own[:, None] ^ values[np.bitwise_count(values).astype(int) <= (radius - block) // _N_BLOCKS]
+            self._flags[near] |= _BLOCK_FLAGS[block]
+            keys.append(block * _BLOCK_VALUES + near)
+        keys = np.concatenate(keys, axis=1)
+        order = np.argsort(keys, axis=None)
+        # A key that no block can have closes the list.
+        self._keys = np.append(keys.ravel()[order], _N_BLOCKS * _BLOCK_VALUES)
+        self._owners = order // keys.shape[1]
 
     def search(self, probes: np.ndarray) -> list[tuple[int, int, int]]:
         """Probe number, fingerprint number and distance of all pairs within the radius, in order."""
-        found = set()
-        for (near, owners), asked in zip(self._tables, _blocks(probes)):
-            is_listed = np.zeros(_BLOCK_VALUES, bool)
-            is_listed[near[:-1]] = True
-            probe = is_listed.take(asked, mode="wrap").nonzero()[0]
-            entry = near.searchsorted(asked[probe])
-            # Each turn takes every probe to the next fingerprint that is listed under its value.
-            while len(probe):
-                owner = owners[entry]
-                distance = np.bitwise_count(probes[probe] ^ self._fingerprints[owner])
-                if len(within := (distance <= self._radius).nonzero()[0]):
-                    found.update(zip(probe[within].tolist(), owner[within].tolist(), distance[within].tolist()))
-                has_more = near[entry + 1] == near[entry]
-                probe, entry = probe[has_more], entry[has_more] + 1
+        asked, found = _blocks(probes), set()
+        # The four flags of a probe are tested together, as one 32-bit number.
+        flags = self._flags.take(asked.ravel(), mode="wrap").view(np.uint32) & _BLOCK_FLAGS.view(np.uint32)
+        hits = (flags != 0).nonzero()[0]
+        hit, block = flags[hits].view(np.uint8).reshape(-1, _N_BLOCKS).nonzero()
+        probe = hits[hit]
+        entry = self._keys.searchsorted(block * _BLOCK_VALUES + asked[probe, block])
+        # Each turn takes every probe to the next fingerprint that is listed under its key.
+        while len(probe):
+            owner = self._owners[entry]
+            distance = np.bitwise_count(probes[probe] ^ self._fingerprints[owner])
+            if len(within := (distance <= self._radius).nonzero()[0]):
+                found.update(zip(probe[within].tolist(), owner[within].tolist(), distance[within].tolist()))
+            has_more = self._keys[entry + 1] == self._keys[entry]
+            probe, entry = probe[has_more], entry[has_more] + 1
         return sorted(found)
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T
+    return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS)

@@ -51,7 +51,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     text, and then by their other columns, so that exactly one of repeated rows stays. Texts are shuffled once.
     """
     keepers = _members(docs, shingle_words, max_distance).where("key = keeper").selectExpr("string(key) AS key")
-    rows = docs.select(row_key(docs).cast("string").alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(row_key().cast("string").alias("key"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     distinct = rows.withColumn("number", F.row_number().over(repeats)).where("number = 1")
     return distinct.join(keepers, "key", "left_semi").select("row.*")
@@ -88,7 +88,7 @@ def near_links(distinct: DataFrame, max_distance: int, per_cell: int = FINGERPRI
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Every row's `key` and `fingerprint`, with the key of its group's `keeper`."""
     fingerprint = on_texts(lambda texts: [simhash(text, shingle_words) for text in texts.to_pylist()], "long")
-    texts = spread(docs.select(row_key(docs).alias("key"), "text"))
+    texts = spread(docs.select(row_key().alias("key"), "text"))
     prints = stage(texts.select("key", fingerprint.alias("fingerprint")))
     distinct = stage(prints.groupBy("fingerprint").agg(*named(first="min(struct(key.doc_id IS NULL AS no_id, key))")))
 

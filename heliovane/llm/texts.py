@@ -23,20 +23,18 @@ _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-def utf8(text: Column | str) -> Column:
+def utf8(name: str) -> Column:
     """A text column as UTF-8 bytes, empty where it is null."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
 def long_id(name: str = "doc_id") -> Column:
     return F.col(name).cast("long").alias(name)
 
 
-def row_key(docs: DataFrame) -> Column:
+def row_key() -> Column:
     """What a verdict refers to: id and text together, so that a null or repeated id confuses no two documents."""
-    parts = docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(utf8(docs["text"])).alias("text_hash")
-    return F.struct(*parts)
+    return F.struct(long_id(), F.xxhash64(utf8("text")).alias("text_hash"))
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
@@ -67,13 +65,15 @@ def divided(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def on_texts(work: Callable[[pa.Array], Sequence | pa.Array], returns: str, text: Column | str = "text") -> Column:
+def on_texts(
+    work: Callable[[pa.Array], Sequence], returns: str, text: str = "text", portion_bytes: int = PORTION_BYTES
+) -> Column:
     """A column of the SQL type `returns`, computed by `work` from one portion of UTF-8 texts at a time."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def by_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in portions(texts):
+            for part in portions(texts, portion_bytes):
                 yield pa.array(work(texts[part]), arrow_type)
 
     return F.arrow_udf(by_portion, returns)(utf8(text))

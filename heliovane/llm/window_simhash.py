@@ -8,41 +8,42 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-Planes = list[np.ndarray]
-
 
 def window_simhashes(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each of the ascending `sizes` that fits, the bits that over half of the hashes of each window have."""
-    by_power, counts, reached = [[hashes]], [hashes], 1
+    sizes = [size for size in sizes if size <= len(hashes)]
+    by_power, reached = [hashes[None]], 1
+    counts = np.pad(hashes[None], [(0, max(sizes, default=1).bit_length() - 1), (0, 0)])
     for size in sizes:
-        if size > len(hashes):
-            return
         while reached < size:
             power = min(size - reached, reached).bit_length() - 1
             while len(by_power) <= power:
                 half = 2 ** (len(by_power) - 1)
-                by_power.append(_extended(by_power[-1], half, by_power[-1], half))
-            counts = _extended(counts, reached, by_power[power], 2**power)
+                by_power.append(np.pad(by_power[-1][:, :-half], [(0, 1), (0, 0)]))
+                _add(by_power[-1], by_power[-2][:, half:])
+            counts = counts[:, : -(2**power)]
+            _add(counts[: (reached + 2**power).bit_length()], by_power[power][:, reached:])
             reached += 2**power
-        yield size, _exceeds(counts, size // 2)
+        yield size, _exceeds(counts[: size.bit_length()], size // 2)
 
 
-def _extended(counts: Planes, size: int, further: Planes, further_size: int) -> Planes:
-    """Add to the counts of windows of `size` those of the windows that follow them, which are no longer."""
-    n_windows, sums, carry = len(counts[0]) - further_size, [], None
-    for digit, plane in enumerate(plane[:n_windows] for plane in counts):
-        added = further[digit][size:] if digit < len(further) else carry
-        total, overflow = plane ^ added, plane & added
-        if 0 < digit < len(further):
-            total, overflow = total ^ carry, overflow | total & carry
-        sums.append(total)
-        carry = overflow
-    return [*sums, carry][: (size + further_size).bit_length()]
+def _add(counts: np.ndarray, further: np.ndarray) -> None:
+    """Add to `counts`, in place, counts with fewer planes."""
+    carry, overflow = counts[0] & further[0], np.empty_like(counts[0])
+    counts[0] ^= further[0]
+    for digit, plane in enumerate(counts[1:], start=1):
+        np.bitwise_and(plane, carry, out=overflow)
+        plane ^= carry
+        if digit < len(further):
+            overflow |= plane & further[digit]
+            plane ^= further[digit]
+        carry, overflow = overflow, carry
 
 
-def _exceeds(counts: Planes, limit: int) -> np.ndarray:
+def _exceeds(counts: np.ndarray, limit: int) -> np.ndarray:
     """The bits whose count is above `limit`, compared from the lowest digit up."""
-    is_above = np.zeros_like(counts[0])
-    for digit, plane in enumerate(counts):
+    first_zero = (limit ^ (limit + 1)).bit_length() - 1
+    is_above = counts[first_zero].copy()
+    for digit, plane in enumerate(counts[first_zero + 1 :], start=first_zero + 1):
         (np.bitwise_and if limit >> digit & 1 else np.bitwise_or)(is_above, plane, out=is_above)
     return is_above
