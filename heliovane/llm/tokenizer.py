@@ -15,13 +15,15 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
-from heliovane.llm.texts import as_bytes, decoded, divided, flattened, long_id, on_texts
-from heliovane.session import spread
+from heliovane.llm.texts import as_bytes, decoded, divided, flattened, long_id, on_texts, utf8
+from heliovane.session import estimated_bytes, spread, task_count
 
-# A task remembers the ids of this many distinct words, which takes about 70 MB.
-_REMEMBERED_WORDS = 500_000
+# A task remembers the ids of this many distinct words, which takes about 140 MB.
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 64
 _WORDS_PER_CALL = 512
+# The more text a task sees, and sees at once, the fewer of its words are new.
+_STORED_BYTES_PER_TASK, TEXT_BYTES_AT_ONCE = 64 * 2**20, 6 * 2**20
 
 
 class Tokenizer:
@@ -135,7 +137,13 @@ class _WordRules(NamedTuple):
         return cls(is_border, np.array([sizes.get(id, 0) for id in range(max(sizes) + 1)], np.int32))
 
 
+def in_long_tasks(docs: DataFrame) -> DataFrame:
+    """`doc_id` and the UTF-8 `text`, with small partitions merged as far as that leaves no core idle."""
+    texts = spread(docs.select(long_id(), utf8("text").alias("text")))
+    return texts.coalesce(min(task_count(docs.sparkSession, estimated_bytes(texts), _STORED_BYTES_PER_TASK), 2**30))
+
+
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int | None = None) -> DataFrame:
     """`doc_id` and the packed `token_ids` of every row. A null or empty text has `end_id` alone, or no id."""
-    ids = on_texts(lambda texts: divided(*tokenizer.encode(texts, end_id)), "binary")
-    return spread(docs.select(long_id(), "text")).select("doc_id", ids.alias("token_ids"))
+    ids = on_texts(lambda texts: divided(*tokenizer.encode(texts, end_id)), "binary", "text", TEXT_BYTES_AT_ONCE)
+    return in_long_tasks(docs).select("doc_id", ids.alias("token_ids"))
