@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from heliovane.llm.texts import BULKY, divided, long_id, places_in_runs, portions, utf8
-from heliovane.llm.tokenizer import Tokenizer
+from heliovane.llm.texts import BULKY, divided, places_in_runs, portions
+from heliovane.llm.tokenizer import TEXT_BYTES_AT_ONCE, Tokenizer, in_long_tasks
 from heliovane.operators.ordering import with_running
-from heliovane.session import shuffle_width, spread, stage
+from heliovane.session import shuffle_width, stage
 
 END_OF_TEXT = 50256
 
@@ -35,7 +35,7 @@ def cut_sequences(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max_length
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in portions(batch["text"], TEXT_BYTES_AT_ONCE)):
             ids, offsets = tokenizer.encode(rows["text"], end_id)
             n_pieces = -(-np.diff(offsets) // max_length)
             row, piece = np.repeat(np.arange(len(rows)), n_pieces), places_in_runs(n_pieces)
@@ -43,8 +43,7 @@ def cut_sequences(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max_length
             pieces = dict(piece=piece, n_tokens=np.diff(cuts), token_ids=divided(ids, cuts))
             yield pa.record_batch(dict(doc_id=rows["doc_id"].take(row), **pieces))
 
-    texts = spread(docs.select(long_id(), utf8("text").alias("text")))
-    return texts.mapInArrow(cut, "doc_id long, piece long, n_tokens long, token_ids binary")
+    return in_long_tasks(docs).mapInArrow(cut, "doc_id long, piece long, n_tokens long, token_ids binary")
 
 
 def batch_by_length(sequences: DataFrame, n_buckets: int, token_budget: int) -> DataFrame:
