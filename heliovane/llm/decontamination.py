@@ -29,7 +29,7 @@ _MATCHES = "array<struct<item_id: long, start_word: long, n_words: long, distanc
 # What a task needs to hold for each word of an item, and for the item's entries in the index.
 _BYTES_PER_WORD, _BYTES_PER_ITEM = 50, 4000
 _WINDOWS_AT_ONCE = 2**15
-# A word of up to this many bytes.
+# A word counts as short up to this many bytes.
 _SHORT = 3
 
 _SEPARATORS_TO_SPACES = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
@@ -55,8 +55,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     A match is the best window for an `item_id`, the first of equally good ones: `start_word`, `n_words`, the bit
     `distance` and the `similarity`. Words are case-folded runs of letters and digits. A null or empty text has none.
     An item with fewer words than a shingle matches nothing, and so does a document that is shorter than the item.
-    The options are the `criteria`, and the `block_bytes` that a block may take in a task, which change the number of
-    scans and never the matches.
+    The options are the `criteria`, and the `block_bytes` that a block may take in a task. Their size changes the
+    number of scans, never the matches.
     """
     texts = spread(docs.select(row_key().alias("key"), "text"))
     scans = (stage(texts.select("key", matches)) for matches in _matches_by_block(benchmark, **options))
