@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from heliovane.llm.texts import as_bytes, decoded, divided, flattened, long_id, on_texts, utf8
 from heliovane.session import estimated_bytes, spread, task_count
 
-# A task remembers the ids of this many distinct words, which takes about 140 MB.
-_REMEMBERED_WORDS = 1_000_000
+# A task remembers the ids of this many distinct words, which takes about 85 MB.
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 64
 _WORDS_PER_CALL = 512
 # The more text a task sees, and sees at once, the fewer of its words are new.
-_STORED_BYTES_PER_TASK, TEXT_BYTES_AT_ONCE = 64 * 2**20, 6 * 2**20
+_STORED_BYTES_PER_TASK, TEXT_BYTES_AT_ONCE = 64 * 2**20, 2 * 2**20
 
 
 class Tokenizer:
