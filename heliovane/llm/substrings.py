@@ -6,7 +6,8 @@ Documents are dealt into buckets of a few megabytes. That is the only shuffle of
    buckets send their occupied cells to its shards, where the counts are added up, and are told which of these
    cells have reached two.
 2. A window whose cells have all reached two may be repeated; the sketch only overestimates, so no other can be.
-   These windows alone are grouped, by a 128-bit digest of their words.
+   These windows alone are grouped, by a 128-bit digest of their words. Those that go from one bucket to one
+   shard of the digests share a row, which spares the shuffle a row and a sort for each.
 3. Each bucket learns which of its windows are repeated, and cuts their words out.
 
 A bucket reports each cell and digest once, so a passage in a third of all documents makes no large group.
@@ -14,7 +15,7 @@ A bucket reports each cell and digest once, so a passage in a third of all docum
 
 import math
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,11 @@ from heliovane.session import shuffle_width, task_count
 CELLS_PER_BYTE = 1.0
 _MOST_CELLS_PER_SHARD = 2**25
 _BUCKETS_PER_TASK = 16
+_DIGEST_BYTES = 16
 
 _CELLS = pa.schema({"bucket": pa.int64(), "shard": pa.int64(), "cells": pa.binary()})
+_CANDIDATES = pa.schema({"bucket": pa.int64(), "shard": pa.int64(), "positions": pa.binary(), "digests": pa.binary()})
+_VERDICTS = pa.schema({"bucket": pa.int64(), "positions": pa.binary()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.schema(
     dict(doc_id=pa.int64(), n_words=pa.int64(), n_removed=pa.int64(), removed=pa.list_(_SPAN), text=pa.binary())
@@ -58,7 +62,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, **sizes: float) -
     `sizes` go to `WindowSearch`; they change the cost, never the result.
     """
     search = WindowSearch(docs, window, **sizes)
-    together = search.buckets.groupBy("bucket").cogroup(search.repeated().groupBy("bucket"))
+    together = search.buckets.groupBy("bucket").cogroup(search.verdicts().groupBy("bucket"))
     cut = together.applyInArrow(lambda rows, found: _cut(window, rows, found), from_arrow_schema(_CUT))
     return cut.withColumn("text", F.col("text").cast("string"))
 
@@ -85,21 +89,23 @@ class WindowSearch:
         width = max(math.ceil(n_bytes * cells_per_byte), 1)
         n_shards = task_count(spark, depth * width, _MOST_CELLS_PER_SHARD)
         self._sketch = _Sketch(window, depth, width, math.ceil(depth * width / n_shards))
+        # Even if all windows are candidates, a shard of their digests then has no more of them than a bucket.
+        self._digest_shards = n_buckets
 
     def candidates(self) -> DataFrame:
-        """The windows that the merged sketch counts twice or more, with their digest and `copies` in the bucket."""
-        sketch, messages = self._sketch, from_arrow_schema(_CELLS)
+        """The windows that the merged sketch counts twice or more, as packed `positions` and `digests` by `shard`."""
+        sketch, n_shards, messages = self._sketch, self._digest_shards, from_arrow_schema(_CELLS)
         parts = self.buckets.groupBy("bucket").applyInArrow(lambda rows: sketch.count(rows), messages)
         shards = parts.repartition(self._tasks, "shard").groupBy("shard")
         full_cells = shards.applyInArrow(lambda rows: sketch.merge(rows), messages)
         together = self.buckets.groupBy("bucket").cogroup(full_cells.groupBy("bucket"))
-        columns = "high long, low long, copies int, bucket long, position int"
-        return together.applyInArrow(lambda rows, full: sketch.candidates(rows, full), columns)
+        columns = from_arrow_schema(_CANDIDATES)
+        return together.applyInArrow(lambda rows, full: _nominate(sketch, n_shards, rows, full), columns)
 
-    def repeated(self) -> DataFrame:
-        """For each `bucket`, the `positions` of the windows that really occur twice or more."""
-        totals = self.candidates().selectExpr("bucket", "position", "sum(copies) OVER (PARTITION BY high, low) AS n")
-        return totals.where("n > 1").groupBy("bucket").agg(F.collect_list("position").alias("positions"))
+    def verdicts(self) -> DataFrame:
+        """Rows of a `bucket` and packed `positions` of its candidates, flagged if they really occur twice or more."""
+        shards = self.candidates().repartition(self._tasks, "shard").groupBy("shard")
+        return shards.applyInArrow(_confirm, from_arrow_schema(_VERDICTS))
 
 
 class _Sketch:
@@ -129,23 +135,13 @@ class _Sketch:
             answers.append(divided(np.packbits(bits), offsets))
         return pa.table([parts["bucket"], parts["shard"], pa.concat_arrays(answers)], _CELLS)
 
-    def candidates(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """The windows of a bucket whose cell has reached two in every row of the sketch."""
-        texts = _in_order(rows)["text"].to_pylist()
+    def candidates(self, texts: list[bytes], answers: pa.Table) -> np.ndarray:
+        """The positions of the windows of a bucket whose cell has reached two in every row of the sketch."""
         positions, hashes = _window_hashes(texts, self.window)
         cells, of_window = np.unique(self._cells(hashes), return_inverse=True)
         places, _ = _bit_layout(np.unique(cells // self.shard_size, return_counts=True)[1])
         bits = np.unpackbits(flattened(answers.sort_by("shard")["cells"].combine_chunks())[0])
-        positions = positions[bits[places][of_window].reshape(self.depth, -1).all(axis=0)]
-
-        digests = np.frombuffer(b"".join(_digests(texts, positions, self.window)), "S16")
-        _, firsts, counts = np.unique(digests, return_index=True, return_counts=True)
-        # A later copy in the bucket is known to be repeated. It travels under its position, away from its group.
-        keys, copies = np.zeros((len(positions), 2), np.int64), np.full(len(positions), 2, np.int32)
-        keys[:, 1] = positions
-        keys[firsts], copies[firsts] = digests.view(np.int64).reshape(-1, 2)[firsts], counts
-        place = dict(bucket=np.full(len(positions), rows["bucket"][0].as_py()), position=positions.astype(np.int32))
-        return pa.table(dict(high=keys[:, 0], low=keys[:, 1], copies=copies, **place))
+        return positions[bits[places][of_window].reshape(self.depth, -1).all(axis=0)]
 
     def _cells(self, hashes: np.ndarray) -> np.ndarray:
         """The cell of every window in the first row of the sketch, then in the second, and so on."""
@@ -153,8 +149,39 @@ class _Sketch:
         return np.concatenate(rows)
 
 
+def _nominate(sketch: _Sketch, n_shards: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """The candidates of one bucket by the shard of their digest, flagged if the bucket itself has them twice."""
+    texts, bucket = _in_order(rows)["text"].to_pylist(), rows["bucket"][0]
+    positions = sketch.candidates(texts, answers)
+    digests = np.frombuffer(b"".join(_digests(texts, positions, sketch.window)), np.int64).reshape(-1, 2)
+    is_first, is_double = _grouped(digests)
+    # Later copies are known to be repeated. They need no digest, and pass through a shard of the bucket's own.
+    shard = np.where(is_first, digests[:, 0] % n_shards, n_shards + bucket.as_py())
+    order, (shards, sizes) = np.argsort(shard, kind="stable"), np.unique(shard, return_counts=True)
+    sent = divided(digests[order[is_first[order]]].ravel(), 2 * np.append(0, np.cumsum(sizes * (shards < n_shards))))
+    packed = _pack(positions[order], is_double[order], sizes)
+    return pa.table([pa.repeat(bucket, len(shards)), shards, packed, sent], _CANDIDATES)
+
+
+def _confirm(parts: pa.Table) -> pa.Table:
+    """Group the digests of one shard, and flag the windows that several buckets have as well."""
+    positions, is_repeated, sizes = _unpack(parts["positions"].combine_chunks())
+    _, is_shared = _grouped(flattened(parts["digests"].combine_chunks())[0])
+    is_repeated[np.flatnonzero(is_shared)] = True
+    return pa.table([parts["bucket"], _pack(positions, is_repeated, sizes)], _VERDICTS)
+
+
+def _grouped(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For digests that lie end to end, whether each is the first of its value, and whether that value comes twice."""
+    size = digests.nbytes // _DIGEST_BYTES
+    values = pa.Array.from_buffers(pa.binary(_DIGEST_BYTES), size, [None, pa.py_buffer(digests.ravel())])
+    # Values are numbered in the order in which they first come.
+    group = values.dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(group), prepend=-1) > 0, np.bincount(group)[group] > 1
+
+
 def _pack(cells: np.ndarray, is_double: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Runs of ascending cells in about two bytes per cell: twice the gap plus the flag, as base-128 varints."""
+    """Runs of ascending cells or positions in about two bytes each: twice the gap plus the flag, as varints."""
     numbers = 2 * np.where(places_in_runs(sizes), np.diff(cells, prepend=0), cells) + is_double
     n_digits = 1 + np.searchsorted(128 ** np.arange(1, 5), numbers, "right")
     data = (np.repeat(numbers, n_digits) >> 7 * places_in_runs(n_digits)).astype(np.uint8) | 128
@@ -208,9 +235,10 @@ def _digests(texts: list[bytes], positions: np.ndarray, window: int) -> Iterator
             yield b"".join([xxhash.xxh3_128_digest(joined[start:end]) for start, end in extents])
 
 
-def _cut(window: int, rows: pa.Table, repeated: pa.Table) -> pa.Table:
+def _cut(window: int, rows: pa.Table, verdicts: pa.Table) -> pa.Table:
     rows, results = _in_order(rows), []
-    positions = np.sort(np.fromiter(chain.from_iterable(repeated["positions"].to_pylist()), np.int64))
+    candidates, is_repeated, _ = _unpack(verdicts["positions"].combine_chunks())
+    positions = np.sort(candidates[is_repeated])
     for doc_id, (words, starts) in zip(rows["doc_id"].to_pylist(), _by_text(rows["text"].to_pylist(), positions)):
         kept, spans = words, []
         if len(starts):

@@ -44,9 +44,12 @@ def test_the_size_of_the_sketch_does_not_change_the_result(spark, sizes):
 
 def test_few_windows_reach_the_exact_pass_and_a_common_passage_makes_no_large_group(spark):
     rows = [(id, prose(id, 300)) for id in range(1, 100)] + [(id, prose(0, 35)) for id in range(100, 600)]
-    candidates = WindowSearch(documents(spark, rows), window=35).candidates().toPandas()
-    assert 500 <= len(candidates) < 500 + 0.05 * 99 * 266
-    assert candidates.groupby(["high", "low"]).size().max() <= candidates.bucket.nunique()
+    candidates = WindowSearch(documents(spark, rows), window=35).candidates().collect()
+    # A varint ends with its only byte below 128.
+    per_shard = Counter(row.shard for row in candidates for byte in row.positions if byte < 128)
+    assert 500 <= per_shard.total() < 500 + 0.05 * 99 * 266 and max(per_shard.values()) < 500
+    digests = Counter(bytes(row.digests[at : at + 16]) for row in candidates for at in range(0, len(row.digests), 16))
+    assert max(digests.values()) <= len({row.bucket for row in candidates})
 
 
 def test_the_text_is_shuffled_once(spark):
