@@ -42,9 +42,12 @@ class Criteria(NamedTuple):
     Their SimHashes differ in at most `radius` bits, and the window holds at least `min_similarity` of the weight of
     the item's shingles of `shingle_words` words. A shingle weighs ln(1 + N / n) for each occurrence if n of the N
     items have it, so that wording which many items share counts for little.
+
+    An edit moves a fingerprint by a random number of bits. Of similar enough copies with one word changed, about one
+    in a thousand lies beyond 11 bits, and one in twenty beyond 7. An unedited copy is found at any radius.
     """
 
-    radius: int = 7
+    radius: int = 11
     shingle_words: int = 5
     min_similarity: float = 0.8
 

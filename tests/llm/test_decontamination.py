@@ -57,6 +57,19 @@ def test_copies_are_found_where_they_are_and_nothing_else_is(spark, block_bytes)
     assert_same_rows(found, [(30, 1, 65_530, 1.0), (31, 1, 0, 1.0), (32, 2, 0, 291 / 296), (32, None, 300, 1.0)])
 
 
+def test_copies_with_one_word_changed_are_found(spark):
+    items = [(id, prose(id, 30 + id % 30)) for id in range(300)]
+
+    def edited(id, text):
+        words = text.split()
+        words[id % 29] = "edited"
+        return id, f"{prose(-id - 1000, 20)} {' '.join(words)} {prose(id + 2000, 20)}"
+
+    report = contamination_report(documents(spark, [edited(*item) for item in items]), frame(spark, items, BENCHMARK))
+    found = [(row.doc_id, match.item_id) for row in report.collect() for match in row.matches]
+    assert len(found) >= 0.99 * len(items) and all(doc_id == item_id for doc_id, item_id in found)
+
+
 def test_wording_that_all_items_share_weighs_little(spark):
     preamble = prose(200, 24)
     benchmark = frame(spark, [(n, f"{preamble} answer{n} is number{n}") for n in range(30)], BENCHMARK)
