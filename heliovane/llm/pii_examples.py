@@ -2,12 +2,12 @@
 
 A value is introduced once by a telling phrase and then mentioned bare, so that the model learns to rely on its skip
 edges. Values of the same forms are also planted without any such phrase and count as harmless, so that it does not
-learn to flag every capitalised word or long number.
+learn to flag every capitalised word or long number. Some full names are given away by an e-mail address instead.
 """
 
 import random
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain, cycle, islice
 
 from heliovane.llm.pii_patterns import Span
@@ -40,6 +40,7 @@ HARMLESS_PHRASES = (
 
 _PROSE = "The report was late. It covers the first 12 months of 2020, and Table 3 lists what is still open."
 _PERSONAL_PER_TEXT, _HARMLESS_PER_TEXT = 5, 3
+_SHARE_WITH_ADDRESSEE = 0.3
 # Some harmless values come very often, since repetition alone must not make a value suspect.
 _BARE_MENTIONS, _HARMLESS_MENTIONS = (0, 0, 0, 1, 2, 3), (0, 0, 0, 1, 1, 2, 3, 8)
 
@@ -68,6 +69,10 @@ def _planted(prose: str, draw: random.Random) -> tuple[str, list[Span]]:
             before, after = phrase.split("{}")
             pieces.insert(draw.randint(0, len(pieces)), (before, form, after, kind if is_personal else None))
 
+    if draw.random() < _SHARE_WITH_ADDRESSEE:
+        for piece in _addressee(draw):
+            pieces.insert(draw.randint(0, len(pieces)), piece)
+
     text, spans = "", []
     for before, value, after, kind in pieces:
         if kind:
@@ -76,11 +81,23 @@ def _planted(prose: str, draw: random.Random) -> tuple[str, list[Span]]:
     return text, spans
 
 
+def _addressee(draw: random.Random) -> Iterator[tuple[str, str, str, str | None]]:
+    """An e-mail address, and mentions of its owner that no phrase introduces."""
+    first, last = _invented_word(draw), _invented_word(draw)
+    yield f"{first}.{last}@{_invented_word(draw)}.example", "", "", None
+    for form in [f"{first} {last}", *draw.choices([first, last], k=draw.choice(_BARE_MENTIONS))]:
+        before, after = draw.choice(HARMLESS_PHRASES).split("{}")
+        yield before, form.title(), after, "name"
+
+
+def _invented_word(draw: random.Random) -> str:
+    syllable = "bcdfghjklmnprstvwz", "aeiou", ["", *"lnrs"]
+    return "".join(map(draw.choice, syllable * draw.randint(2, 4)))
+
+
 def _invented(kind: str, draw: random.Random) -> str:
     if kind == "name":
-        syllable = "bcdfghjklmnprstvwz", "aeiou", ["", *"lnrs"]
-        words = ("".join(map(draw.choice, syllable * draw.randint(2, 4))) for _ in range(draw.randint(1, 2)))
-        return " ".join(words).title()
+        return " ".join(_invented_word(draw) for _ in range(draw.randint(1, 2))).title()
     if kind == "secret":
         alphabet = string.digits + draw.choice(["abcdef", "ABCDEF", string.ascii_lowercase, string.ascii_letters])
         return "".join(draw.choices(alphabet, k=draw.choice([7, 11, 19, 31, 39]))) + draw.choice(string.digits)

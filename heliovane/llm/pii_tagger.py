@@ -4,6 +4,7 @@ Tokens are runs of letters and digits, with the dots and hyphens inside numbers.
 edges join every mention of a word in a document to its first, whatever their case and accents. So a name that is
 introduced once, as in "Dr. Vance", is also recognised pages later where nothing around it tells. A word in plain lower
 case is fixed as no personal data and enters only as context, which keeps most of a text out of the graph.
+Such a word tells against its capitalised twin being a name, unless it stands in an address like first.last@host.
 """
 
 import unicodedata
@@ -33,6 +34,14 @@ def _character_class(character: str) -> int:
     return _DIGIT if character.isdigit() else _UNDERSCORE if character == "_" else 0
 
 
+def _in_address(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which tokens are one of two that a dot or hyphen joins right before an at sign."""
+    are_joined = (start[1:] - end[:-1] == 1) & np.isin(codes[end[:-1]], list(b".-"))
+    firsts, found = np.flatnonzero(are_joined & (codes[end[1:]] == ord("@"))), np.zeros(len(start), bool)
+    found[firsts] = found[firsts + 1] = True
+    return found & (end - start >= _SHORTEST_SKIP_WORD)
+
+
 class Tagger:
     """A trained model, small enough to travel with each task."""
 
@@ -97,13 +106,17 @@ class Tagger:
         def marks(nearer: np.ndarray, further: np.ndarray) -> np.ndarray:
             return folded[nearer] << 24 | folded[further] * (classes[further] == 0)
 
+        def also_among(tokens: np.ndarray) -> np.ndarray:
+            return np.asarray(pc.is_in(mention[nodes], pa.array(mention[tokens])), np.uint64)
+
+        in_address = _in_address(codes, start, end)
         own, length = mix[nodes], end[nodes] - start[nodes]
         alone = [
             own << 16 | classes[start[nodes]] << 4 | np.digitize(length, _LENGTH_STEPS).astype(np.uint64),
             *(nearby(word, offset) for offset in (-3, -2, -1, 0)),
         ]
         with_own_mix = [
-            np.asarray(pc.is_in(mention[nodes], pa.array(mention[mix == _SMALL])), np.uint64),
+            np.where(also_among((mix == _SMALL) & ~in_address), 1, 2 * also_among(in_address)),
             marks(start[nodes] - 1, start[nodes] - 2),
             marks(end[nodes], end[nodes] + 1),
             nearby(mix, -1),

@@ -91,6 +91,16 @@ def test_skip_edges_carry_a_label_to_distant_mentions_of_one_document(tagger):
     assert tagged(chain_only, STORY) == ["Ingrid Vance"]
 
 
+def test_an_address_gives_its_owner_away(tagger):
+    letter = "Dear Maria Lopez, thanks. We heard from maria.lopez@mail.example that Lopez is away."
+    assert tagged(tagger, letter) == ["Maria Lopez", "Lopez"]
+    note = "we asked John Smith in Boston, and Smith agreed"
+    assert tagged(tagger, note) == []
+    assert tagged(tagger, f"{note} {prose(1, 500)} john.smith@mail.example") == ["John Smith", "Smith"]
+    assert tagged(tagger, "write to contact@mail.example. Contact us") == []
+    assert tagged(tagger, "our sales are up, says sales.team@mail.example. Sales will grow") == []
+
+
 def test_held_out_mentions_are_found_and_clean_prose_is_left_alone(tagger, sample_texts):
     texts, planted = planted_examples(sample_texts[200:], 150, seed=1)
     found = tagger.spans(texts)
