@@ -37,6 +37,9 @@ FEATURES = {
     "variety": ("ln(n_distinct_words) / ln(n_words)", 0.03),
 }
 
+# The cohort that all documents belong to. The others are named by hashes.
+_CORPUS = "0L"
+
 
 def judge_quality(docs: DataFrame, **options: float) -> DataFrame:
     """For every row its `doc_id`, the `COUNTS`, `base_failed`, the Mahalanobis `distance` and whether it is `kept`.
@@ -48,8 +51,9 @@ def judge_quality(docs: DataFrame, **options: float) -> DataFrame:
 
     - `support` (0.75): the share of a cohort that is taken to be sound.
     - `level` (0.999999): a document goes if it lies further out than this share of normally distributed data.
-    - `min_cohort` (50): sources with fewer documents in a language are pooled. If the pool is too small as well, its
-      documents have a null `distance` and are kept.
+    - `min_cohort` (50): a source with fewer documents in a language is judged by an estimate from all documents of
+      that language, and a language with fewer by one from the whole corpus. Only if the corpus itself has fewer is
+      there no estimate: then every `distance` is null and the base rules alone decide.
     """
     counted = stage(_counted(docs))
     return _Judge(counted, **options).verdicts(counted).select("doc_id", *COUNTS, "base_failed", "distance", "kept")
@@ -101,7 +105,10 @@ class _Judge:
         self._limit = chi_squared_quantile(level, len(FEATURES))
         measured = counted.dropna(subset=list(FEATURES))
         cohorts = stage(_cohorts(measured, min_cohort))
-        points = stage(join_salted(measured, cohorts, ["origin"], "salt").select("salt", "cohort", *FEATURES))
+        # A document counts towards its source, its language and the corpus, as far as anything is judged by them.
+        members = measured.selectExpr("salt", f"explode(array(origin, pool, {_CORPUS})) AS cohort", *FEATURES)
+        needed = stage(cohorts.select("cohort").distinct())
+        points = stage(join_salted(members, needed, ["cohort"], "salt").select("salt", "cohort", *FEATURES))
         models = join_salted(cohorts, self._estimator.fit(points), ["cohort"], salt="origin")
         self._models = stage(models.drop("cohort").withColumnRenamed("origin", "cohort"))
 
@@ -113,8 +120,10 @@ class _Judge:
 
 
 def _cohorts(measured: DataFrame, min_cohort: int) -> DataFrame:
-    """The `cohort` of each `origin` that has one: itself if it is large enough, else the pool of its language."""
-    sizes = measured.groupBy("origin", "pool").agg(*named(n_docs="count(*)"))
-    chosen = sizes.selectExpr("origin", "n_docs", f"IF(n_docs >= {min_cohort}, origin, pool) AS cohort")
-    large = chosen.groupBy("cohort").agg(*named(n_docs="sum(n_docs)")).where(f"n_docs >= {min_cohort}")
-    return join_salted(chosen, large.select("cohort"), ["cohort"], salt="origin").select("origin", "cohort")
+    """The `cohort` that judges each `origin`: the first of itself, its language and the corpus that is large enough."""
+    origins = stage(measured.groupBy("origin", "pool").agg(*named(in_origin="count(*)")))
+    pools = origins.groupBy("pool").agg(*named(in_pool="sum(in_origin)"))
+    corpus = origins.agg(*named(in_corpus="sum(in_origin)"))
+    sizes = join_salted(origins, pools, ["pool"], salt="origin").crossJoin(F.broadcast(corpus))
+    cohort = f"IF(in_origin >= {min_cohort}, origin, IF(in_pool >= {min_cohort}, pool, {_CORPUS}))"
+    return sizes.where(f"in_corpus >= {min_cohort}").select("origin", *named(cohort=cohort))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from heliovane.llm import queries
-from heliovane.llm.quality import COUNTS, drop_low_quality, text_counts
+from heliovane.llm.quality import COUNTS, drop_low_quality, judge_quality, text_counts
 from heliovane.llm.robust_covariance import RobustCovariance, chi_squared_quantile
 from tests.llm.corpus import AWKWARD, DOCUMENTS, documents, prose, words_of, write_corpus
 from tests.support import assert_same_rows, sample_folder
@@ -80,6 +80,25 @@ def test_what_is_usual_depends_on_language_and_source(spark):
     assert_same_rows(kept, documents(spark, usual))
 
 
+def test_rare_sources_are_judged_by_their_language_and_rare_languages_by_the_corpus(spark):
+    # The junk is made up for the test: prose with bars between its words, which is usual in one language only.
+    def barred(seed):
+        return prose(seed, 100).replace(" ", " | ")
+
+    large = [(id, prose(id, 100), "en", "large") for id in range(1000, 1500)]
+    large += [(id, barred(id), "barred", "large") for id in range(300, 350)]
+    usual = [(400, prose(400, 100), "en", "rare"), (401, barred(401), "barred", "rare")]
+    usual += [(402, prose(402, 100), "fr", "large"), (403, prose(403, 100), None, None)]
+    unusual = [(500, prose(500, 100), "barred", "rare"), (501, barred(501), "fr", "large")]
+    unusual += [(502, barred(502), None, None)]
+    # Together these sources would be enough for a cohort, in which their junk would be the rule.
+    unusual += [(id, barred(id), "en", f"junk {id % 2}") for id in range(600, 650)]
+
+    judged = judge_quality(documents(spark, large + usual + unusual)).collect()
+    assert len(judged) == len(large + usual + unusual) and all(row.distance is not None for row in judged)
+    assert {row.doc_id for row in judged if not row.kept} == {row[0] for row in unusual}
+
+
 def test_verdicts_agree_with_the_labels_that_they_never_saw(spark):
     folder = sample_folder("sf0.01")
     judged = queries.quality_verdicts(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
