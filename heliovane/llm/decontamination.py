@@ -1,13 +1,15 @@
 """Finding the items of a benchmark inside documents, also where they were recased, repunctuated or lightly edited.
 
 Every window of a document that is as long as an item gets a SimHash. A block index returns all items of that length
-whose own SimHash is within a radius, and each such candidate is verified on its word shingles. Documents are never
-shuffled: the benchmark goes to them, in blocks of bounded size, with one scan for each block.
+whose own SimHash is within a radius, and each such candidate is verified on its word shingles. A document that is
+shorter than an item is one window as a whole. Documents are never shuffled: the benchmark goes to them, in blocks of
+bounded size, with one scan for each block.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from heliovane.functions import named
 from heliovane.llm.hamming_blocks import BlockIndex
 from heliovane.llm.texts import BULKY, decoded, long_id, on_texts, rehashed, row_key, run_hashes, windows
-from heliovane.llm.window_simhash import window_simhashes
+from heliovane.llm.window_simhash import simhash, window_simhashes
 from heliovane.operators.keys import highest, join_salted
 from heliovane.operators.ordering import with_running
 from heliovane.session import spread, stage
@@ -57,7 +59,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
 
     A match is the best window for an `item_id`, the first of equally good ones: `start_word`, `n_words`, the bit
     `distance` and the `similarity`. Words are case-folded runs of letters and digits. A null or empty text has none.
-    An item with fewer words than a shingle matches nothing, and so does a document that is shorter than the item.
+    An item with fewer words than a shingle matches nothing. A document shorter than an item is a single window.
     The options are the `criteria`, and the `block_bytes` that a block may take in a task. Their size changes the
     number of scans, never the matches.
     """
@@ -138,6 +140,10 @@ class _Words:
         for n_features, fingerprints in window_simhashes(self.features[start + 1 : end], [size - 1 for size in sizes]):
             yield n_features + 1, fingerprints
 
+    def whole_simhashes(self, texts: np.ndarray) -> np.ndarray:
+        """The fingerprints of the texts with these numbers, each taken as one window."""
+        return np.array([simhash(self.features[self.firsts[n] + 1 : self.firsts[n + 1]]) for n in texts], np.uint64)
+
     def run(self, start: int, size: int) -> list[bytes]:
         return self._joined[self._starts[start] : self._ends[start + size - 1]].split()
 
@@ -149,13 +155,14 @@ class _Matcher:
         self._criteria, self._by_size, self._indexes = criteria, defaultdict(list), {}
         for item in sorted(items, key=lambda item: item["n_words"]):
             self._by_size[item["n_words"]].append(item)
+        self._shortest = {size: min(map(self._fewest_words, alike)) for size, alike in self._by_size.items()}
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
-        best = [{} for _ in range(len(texts))]
-        for text, start, window, item, distance in self._candidates(_Words(normalised(texts))):
+        best, words = [{} for _ in range(len(texts))], _Words(normalised(texts))
+        for text, start, window, item, distance in chain(self._candidates(words), self._short_candidates(words)):
             similarity = self._similarity(window, item)
             if similarity >= self._criteria.min_similarity:
-                match = dict(item_id=item["item_id"], start_word=start, n_words=item["n_words"], distance=distance)
+                match = dict(item_id=item["item_id"], start_word=start, n_words=len(window), distance=distance)
                 rival = best[text].get(key := (item["item_id"], item["words"]))
                 if not rival or similarity > rival["similarity"]:
                     best[text][key] = match | dict(similarity=similarity)
@@ -172,6 +179,23 @@ class _Matcher:
                     if at + size <= words.firsts[text + 1]:
                         yield text, at - words.firsts[text], words.run(at, size), self._by_size[size][item], distance
 
+    def _short_candidates(self, words: _Words) -> Iterator[tuple[int, int, list[bytes], dict, int]]:
+        """The same for every whole text that is near a longer item."""
+        lengths = np.diff(words.firsts)
+        fitting = {size: np.flatnonzero((low <= lengths) & (lengths < size)) for size, low in self._shortest.items()}
+        short = reduce(np.union1d, fitting.values(), lengths[:0])
+        fingerprints = words.whole_simhashes(short)
+        for size, texts in fitting.items():
+            if len(texts):
+                for probe, item, distance in self._index(size).search(fingerprints[short.searchsorted(texts)]):
+                    text = texts[probe]
+                    yield text, 0, words.run(words.firsts[text], lengths[text]), self._by_size[size][item], distance
+
+    def _fewest_words(self, item: dict) -> int:
+        """The length below which a text is not similar enough to `item`, even if it has the heaviest shingles."""
+        shares = np.round(np.cumsum(sorted(item["weights"], reverse=True)) / sum(item["weights"]), 9)
+        return int(shares.searchsorted(self._criteria.min_similarity)) + self._criteria.shingle_words
+
     def _index(self, size: int) -> BlockIndex:
         if size not in self._indexes:
             words = _Words([item["words"].encode() for item in self._by_size[size]])

@@ -9,6 +9,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 
+def simhash(hashes: np.ndarray) -> np.uint64:
+    """The bits that over half of all `hashes` have."""
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
+    return np.packbits(2 * votes > len(hashes)).view(np.uint64)[0]
+
+
 def window_simhashes(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each of the ascending `sizes` that fits, the bits that over half of the hashes of each window have."""
     sizes = [size for size in sizes if size <= len(hashes)]

@@ -70,6 +70,28 @@ def test_copies_with_one_word_changed_are_found(spark):
     assert len(found) >= 0.99 * len(items) and all(doc_id == item_id for doc_id, item_id in found)
 
 
+def test_a_document_shorter_than_an_item_is_compared_as_a_whole(spark):
+    items = [(id, prose(id, 50)) for id in range(50)]
+    copies = [(id, " ".join(word for at, word in enumerate(text.split()) if at != id)) for id, text in items]
+    clean = [(100, prose(0, 40)), (101, prose(101, 49)), (102, ""), (103, None)]
+    docs, benchmark = documents(spark, copies + clean), frame(spark, items, BENCHMARK)
+
+    def shared(id):
+        return pytest.approx(1 - min(id + 1, 50 - id, 5) / 46)
+
+    report = contamination_report(docs, benchmark).sort("doc_id").collect()
+    found = [(row.doc_id, m.item_id, m.start_word, m.n_words, m.similarity) for row in report for m in row.matches]
+    assert found == [(id, id, 0, 49, shared(id)) for id in range(50)]
+    assert_same_rows(drop_contaminated(docs, benchmark), documents(spark, clean))
+
+
+def test_how_short_a_copy_can_be_follows_the_weights_of_its_shingles(spark):
+    benchmark = frame(spark, [(n, f"{prose(200, 14)} {prose(n, 26)}") for n in range(30)], BENCHMARK)
+    docs = documents(spark, [(1, f"{prose(200, 14).split(' ', 10)[-1]} {prose(7, 26)}")])
+    (row,) = contamination_report(docs, benchmark, criteria=Criteria(radius=27)).collect()
+    assert [(match.item_id, match.n_words) for match in row.matches] == [(7, 30)]
+
+
 def test_wording_that_all_items_share_weighs_little(spark):
     preamble = prose(200, 24)
     benchmark = frame(spark, [(n, f"{preamble} answer{n} is number{n}") for n in range(30)], BENCHMARK)
