@@ -31,9 +31,12 @@ class RandomField:
         self.couplings = np.zeros((n_edge_types, n_labels, n_labels), np.float32)
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int) -> "RandomField":
-        """Maximise the penalised likelihood of `labels` with Adam, taking expectations from belief propagation."""
-        features, sightings = np.unique(graph.features, return_counts=True)
+    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, counted: np.ndarray | bool = True) -> "RandomField":
+        """Maximise the penalised likelihood of `labels` with Adam, taking expectations from belief propagation.
+
+        A feature gets weights if it comes often enough where the mask `counted` is set, which is by default anywhere.
+        """
+        features, sightings = np.unique(graph.features[counted], return_counts=True)
         field = cls(features[sightings >= _FEWEST_SIGHTINGS], n_labels, len(graph.edges))
         columns, truth = field._columns(graph), np.eye(n_labels, dtype=np.float32)[:, labels]
         true_pairs = np.array([truth[:, a] @ truth[:, b].T for a, b in graph.edges])

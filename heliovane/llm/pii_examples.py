@@ -3,6 +3,7 @@
 A value is introduced once by a telling phrase and then mentioned bare, so that the model learns to rely on its skip
 edges. Values of the same forms are also planted without any such phrase and count as harmless, so that it does not
 learn to flag every capitalised word or long number. Some full names are given away by an e-mail address instead.
+Some names have only two letters, some are written in lower case, and some secrets are plain lower-case words.
 """
 
 import random
@@ -40,7 +41,7 @@ HARMLESS_PHRASES = (
 
 _PROSE = "The report was late. It covers the first 12 months of 2020, and Table 3 lists what is still open."
 _PERSONAL_PER_TEXT, _HARMLESS_PER_TEXT = 5, 3
-_SHARE_WITH_ADDRESSEE = 0.3
+_SHARE_WITH_ADDRESSEE, _SHARE_IN_LOWER_CASE, _SHARE_OF_TWO_LETTERS = 0.3, 0.2, 0.15
 # Some harmless values come very often, since repetition alone must not make a value suspect.
 _BARE_MENTIONS, _HARMLESS_MENTIONS = (0, 0, 0, 1, 2, 3), (0, 0, 0, 1, 1, 2, 3, 8)
 
@@ -62,7 +63,8 @@ def _planted(prose: str, draw: random.Random) -> tuple[str, list[Span]]:
         (kind,) = draw.choices(list(CUES), [len(phrases) for phrases in CUES.values()])
         value = _invented(kind, draw)
         mentions = [(draw.choice(CUES[kind] if is_personal else HARMLESS_PHRASES), value)]
-        forms = [value, *value.split(), value.split()[-1].upper()] if kind == "name" else [value]
+        words = value.split()
+        forms = [value, *words, words[-1].upper(), words[-1].lower()] if kind == "name" else [value]
         n_bare = draw.choice(_BARE_MENTIONS if is_personal else _HARMLESS_MENTIONS)
         mentions += zip(draw.choices(HARMLESS_PHRASES, k=n_bare), draw.choices(forms, k=n_bare))
         for phrase, form in mentions:
@@ -95,10 +97,17 @@ def _invented_word(draw: random.Random) -> str:
     return "".join(map(draw.choice, syllable * draw.randint(2, 4)))
 
 
+def _invented_name(draw: random.Random) -> str:
+    return _invented_word(draw)[: 2 if draw.random() < _SHARE_OF_TWO_LETTERS else None]
+
+
 def _invented(kind: str, draw: random.Random) -> str:
     if kind == "name":
-        return " ".join(_invented_word(draw) for _ in range(draw.randint(1, 2))).title()
+        name = " ".join(_invented_name(draw) for _ in range(draw.randint(1, 2)))
+        return name if draw.random() < _SHARE_IN_LOWER_CASE else name.title()
     if kind == "secret":
+        if draw.random() < _SHARE_IN_LOWER_CASE:
+            return _invented_word(draw)
         alphabet = string.digits + draw.choice(["abcdef", "ABCDEF", string.ascii_lowercase, string.ascii_letters])
         return "".join(draw.choices(alphabet, k=draw.choice([7, 11, 19, 31, 39]))) + draw.choice(string.digits)
     layouts = {

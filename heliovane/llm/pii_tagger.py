@@ -1,10 +1,10 @@
 """A skip-chain tagger for personal data that only its context gives away (Sutton and McCallum, 2004).
 
 Tokens are runs of letters and digits, with the dots and hyphens inside numbers. Chain edges join neighbours, and skip
-edges join every mention of a word in a document to its first, whatever their case and accents. So a name that is
-introduced once, as in "Dr. Vance", is also recognised pages later where nothing around it tells. A word in plain lower
-case is fixed as no personal data and enters only as context, which keeps most of a text out of the graph.
-Such a word tells against its capitalised twin being a name, unless it stands in an address like first.last@host.
+edges join the mentions of a word in a document, whatever their length, case and accents. So a name that is introduced
+once, as in "Dr. Vance", is also recognised pages later where nothing around it tells. Every token is a node and can get
+a label. A word in plain lower case is evidence on whether its capitalised twin is a name, and so is each half of an
+address like first.last@host. Those halves have no skip edges, since the address is found as a whole by its pattern.
 """
 
 import unicodedata
@@ -24,8 +24,11 @@ _CAPITAL, _SMALL, _DIGIT, _UNDERSCORE, _IN_NUMBER = 1, 2, 4, 8, 16
 _LAST_CHARACTER = 0xFFFF
 _BETWEEN_TEXTS = "\n\n"
 _LENGTH_STEPS = (2, 3, 4, 5, 8, 12, 20, 32)
-_SHORTEST_SKIP_WORD = 3
+_LOWER_ENDS = (2, 1, 0)
+# The feature templates that name the words before a token.
+_CONTEXT = slice(4)
 _CONVINCING = 0.8
+_FEWEST_CUE_SIGHTINGS = 10
 
 
 def _character_class(character: str) -> int:
@@ -39,7 +42,24 @@ def _in_address(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     are_joined = (start[1:] - end[:-1] == 1) & np.isin(codes[end[:-1]], list(b".-"))
     firsts, found = np.flatnonzero(are_joined & (codes[end[1:]] == ord("@"))), np.zeros(len(start), bool)
     found[firsts] = found[firsts + 1] = True
-    return found & (end - start >= _SHORTEST_SKIP_WORD)
+    return found
+
+
+def _skip_edges(mention: np.ndarray, linked: np.ndarray, is_lower: np.ndarray) -> np.ndarray:
+    """Edges to the `linked` tokens from the first mention of their word.
+
+    A mention that is not in lower case goes first, so that "a brown dog" does not come between "Mr. Brown" and "Brown".
+    """
+    linked = linked[np.argsort(is_lower[linked], kind="stable")]
+    _, firsts, of_word = np.unique(mention[linked], return_index=True, return_inverse=True)
+    skips = np.stack([linked[firsts[of_word]], linked])
+    return skips[:, skips[0] != skips[1]]
+
+
+def _by_case(ends: np.ndarray, is_lower: np.ndarray) -> list[np.ndarray]:
+    """Edges as one type for each number of `_LOWER_ENDS`, so that plain prose does not set the couplings of all."""
+    lower_ends = is_lower[ends].sum(axis=0)
+    return [ends[:, lower_ends == count] for count in _LOWER_ENDS]
 
 
 class Tagger:
@@ -51,20 +71,28 @@ class Tagger:
         self._classes = np.array(list(map(_character_class, characters)), np.uint8)
         self._folded = np.array([ord(unicodedata.normalize("NFD", each.lower())[0]) for each in characters], np.uint64)
 
-        graph, (text, start, _) = self._graph(texts)
+        graph, (text, start, _, is_lower, wordings) = self._graph(texts)
         labels = np.zeros(len(text), int)
         for number, of_text in enumerate(spans):
             first, last = np.searchsorted(text, [number, number + 1])
             for span in (span for span in of_text if span.kind in LABELS):
                 covered = first + np.searchsorted(start[first:last], [span.start, span.end])
                 labels[slice(*covered)] = LABELS.index(span.kind)
-        self.field = RandomField.fit(graph, labels, len(LABELS))
+        # A word does not become a possible cue just by standing before plain prose.
+        counted = np.ones(graph.features.shape, bool)
+        counted[_CONTEXT] = ~is_lower | (labels > 0)
+        self.field = RandomField.fit(graph, labels, len(LABELS), counted)
+
+        # The cues are the wordings that came with personal data more often than not.
+        keys, n_labelled = np.unique(wordings[:, labels > 0], return_counts=True)
+        _, n_seen = np.unique(wordings[np.isin(wordings, keys)], return_counts=True)
+        self._cues = keys[(n_labelled >= _FEWEST_CUE_SIGHTINGS) & (2 * n_labelled > n_seen)]
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """For each text, the runs of neighbouring tokens that have the same label."""
-        graph, (text, start, end) = self._graph(texts)
-        labels = self._labels(graph)
-        before, after = np.concatenate(graph.edges[:2], axis=1)
+        graph, (text, start, end, is_lower, wordings) = self._graph(texts)
+        labels = self._labels(graph, is_lower, wordings)
+        before, after = np.concatenate(graph.edges[: -len(_LOWER_ENDS)], axis=1)
         goes_on = np.zeros(len(labels) + 1, bool)
         goes_on[after] = labels[before] == labels[after]
         found = [[] for _ in texts]
@@ -72,21 +100,24 @@ class Tagger:
             found[text[first]].append(Span(LABELS[labels[first]], int(start[first]), int(end[last])))
         return found
 
-    def _labels(self, graph: Graph) -> np.ndarray:
+    def _labels(self, graph: Graph, is_lower: np.ndarray, wordings: np.ndarray) -> np.ndarray:
         """The likeliest labels, where edges between equal labels lead to a token whose own features speak for it.
 
-        Without that condition, a word that is merely repeated very often could talk itself into a label.
+        Without that condition, a word that is merely repeated very often could talk itself into a label. Lower-case
+        words are so many that chance would speak for some, so one counts as such a token only with a learned cue.
         """
         labels = self.field.marginals(graph).argmax(axis=0)
         is_founded = (labels > 0) & (self.field.own_odds(graph)[labels, np.arange(len(labels))] > _CONVINCING)
+        plain = np.flatnonzero(is_founded & is_lower)
+        is_founded[plain] = np.isin(wordings[:, plain], self._cues).any(axis=0)
         ends = np.concatenate(graph.edges, axis=1)
         ends = ends[:, (labels[ends[0]] > 0) & (labels[ends[0]] == labels[ends[1]])]
         for _ in range(SWEEPS):
             is_founded[ends[:, is_founded[ends].any(axis=0)]] = True
         return labels * is_founded
 
-    def _graph(self, texts: Sequence[str]) -> tuple[Graph, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The graph of some texts, which no edge or feature connects, and the text, start and end of each node."""
+    def _graph(self, texts: Sequence[str]) -> tuple[Graph, tuple[np.ndarray, ...]]:
+        """The graph of some texts, which no edge or feature connects, and each node's place, case and wordings."""
         joined = _BETWEEN_TEXTS.join(["", *texts, ""])
         codes = np.minimum(np.frombuffer(joined.encode("utf-32-le"), "<u4"), _LAST_CHARACTER).astype(np.intp)
         text_starts = np.cumsum([len(each) + len(_BETWEEN_TEXTS) for each in ["", *texts]])
@@ -97,39 +128,39 @@ class Tagger:
         text = np.searchsorted(text_starts, start, "right") - 1
         word, mix = run_hashes(folded, start, end), np.bitwise_or.reduceat(classes, start).astype(np.uint64)
         mention = word + rehashed(text.astype(np.uint64), 0)
-        nodes = np.flatnonzero(mix != _SMALL)
+        nodes, is_lower = np.arange(len(start)), mix == _SMALL
 
         def nearby(values: np.ndarray, offset: int) -> np.ndarray:
             places = np.clip(nodes + offset, 0, len(text) - 1)
-            return values[places] * ((places == nodes + offset) & (text[places] == text[nodes]))
+            return values[places] * ((places == nodes + offset) & (text[places] == text))
 
         def marks(nearer: np.ndarray, further: np.ndarray) -> np.ndarray:
             return folded[nearer] << 24 | folded[further] * (classes[further] == 0)
 
         def also_among(tokens: np.ndarray) -> np.ndarray:
-            return np.asarray(pc.is_in(mention[nodes], pa.array(mention[tokens])), np.uint64)
+            return np.asarray(pc.is_in(mention, pa.array(mention[tokens])), np.uint64)
 
         in_address = _in_address(codes, start, end)
-        own, length = mix[nodes], end[nodes] - start[nodes]
-        alone = [
-            own << 16 | classes[start[nodes]] << 4 | np.digitize(length, _LENGTH_STEPS).astype(np.uint64),
-            *(nearby(word, offset) for offset in (-3, -2, -1, 0)),
-        ]
+        has_twin = np.where(is_lower, also_among(~is_lower), also_among(is_lower & ~in_address))
+        context = [nearby(word, offset) for offset in (-3, -2, -1)]
+        context.append(rehashed(context[-1], 0) + is_lower)
+        alone = [mix << 16 | classes[start] << 4 | np.digitize(end - start, _LENGTH_STEPS).astype(np.uint64), word]
         with_own_mix = [
-            np.where(also_among((mix == _SMALL) & ~in_address), 1, 2 * also_among(in_address)),
-            marks(start[nodes] - 1, start[nodes] - 2),
-            marks(end[nodes], end[nodes] + 1),
+            np.where(in_address, 4, has_twin + 2 * also_among(in_address)),
+            marks(start - 1, start - 2),
+            marks(end, end + 1),
             nearby(mix, -1),
         ]
-        templates = [*alone, *(rehashed(values, 0) + own for values in with_own_mix)]
+        templates = [*context, *alone, *(rehashed(values, 0) + mix for values in with_own_mix)]
         features = np.array([rehashed(values, number) for number, values in enumerate(templates)])
 
-        follows = np.flatnonzero((np.diff(nodes) == 1) & (codes[end[nodes[:-1]]] != ord("\n")))
-        gaps = start[nodes[follows + 1]] - end[nodes[follows]]
+        follows = np.flatnonzero(codes[end[:-1]] != ord("\n"))
+        gaps = start[follows + 1] - end[follows]
         chains = [np.stack([follows, follows + 1])[:, gaps == size] for size in (1, 2)]
-        linked = np.flatnonzero(length >= _SHORTEST_SKIP_WORD)
-        _, firsts, of_word = np.unique(mention[nodes[linked]], return_index=True, return_inverse=True)
-        skips = np.stack([linked[firsts[of_word]], linked])
+        skips = _skip_edges(mention, np.flatnonzero(~in_address), is_lower)
+        edges = [of_type for ends in [*chains, skips] for of_type in _by_case(ends, is_lower)]
 
-        places = text[nodes], start[nodes] - text_starts[text[nodes]], end[nodes] - text_starts[text[nodes]]
-        return Graph(features, [*chains, skips[:, skips[0] != skips[1]]]), places
+        # What can be a cue: the word before, the two words before, or the word itself. Here accents tell words apart.
+        last = nearby(word + np.logical_or.reduceat((codes > 127) & (classes > 0), start), -1)
+        wordings = np.stack([rehashed(last, 0), rehashed(last, 1) + context[1], word + is_lower])
+        return Graph(features, edges), (text, start - text_starts[text], end - text_starts[text], is_lower, wordings)

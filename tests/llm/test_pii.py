@@ -15,7 +15,7 @@ from heliovane.llm import queries
 from heliovane.llm.crf import Graph, RandomField
 from heliovane.llm.pii import mask_personal_data, train_on_labels
 from heliovane.llm.pii_examples import planted_examples
-from heliovane.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from heliovane.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from heliovane.llm.pii_tagger import Tagger
 from tests.llm.corpus import AWKWARD, DOCUMENTS, documents, prose, write_corpus
 from tests.support import assert_same_rows, sample_folder
@@ -91,6 +91,17 @@ def test_skip_edges_carry_a_label_to_distant_mentions_of_one_document(tagger):
     assert tagged(chain_only, STORY) == ["Ingrid Vance"]
 
 
+def test_a_name_of_two_letters_is_recognised_again(tagger):
+    assert tagged(tagger, STORY.replace("Ingrid ", "").replace("Vance", "Wu")) == ["Wu", "Wu"]
+    assert tagged(tagger, "Much later Wu said that Boston was cold.") == []
+
+
+def test_lower_case_words_can_be_personal_data(tagger):
+    assert tagged(tagger, STORY.replace("later Vance", "later vance")) == ["Ingrid Vance", "vance"]
+    assert tagged(tagger, "log in with password: swordfish and then type swordfish again") == ["swordfish"] * 2
+    assert tagged(tagger, "much later vance said that the swordfish was cold") == []
+
+
 def test_an_address_gives_its_owner_away(tagger):
     letter = "Dear Maria Lopez, thanks. We heard from maria.lopez@mail.example that Lopez is away."
     assert tagged(tagger, letter) == ["Maria Lopez", "Lopez"]
@@ -116,6 +127,13 @@ def test_a_tagger_learns_from_labelled_rows(spark):
     assert tagged(tagger, "then the witness Orlo saw Rome") == ["Orlo"]
 
 
+def test_lower_case_labels_are_learned_whatever_introduces_them():
+    words = prose(1, 80).split()
+    spans = [[Span("name", 12, 12 + len(word))] for word in words]
+    tagger = Tagger([f"the witness {word} saw rome" for word in words], spans)
+    assert tagged(tagger, "then the witness orlo saw rome") == ["orlo"]
+
+
 def test_masking_changes_only_the_spans(spark, tagger):
     masked = {
         "🌞 a.b@mail.example, 10.0.0.256 or 10.0.0.25": "🌞 [EMAIL], 10.0.0.256 or [IP]",
