@@ -4,9 +4,10 @@ An `Archive` is either the remote service or a replay of recorded answers. Both
 the input of the load.
 """
 
+import errno
 import math
+import socket
 import threading
-import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -30,7 +31,7 @@ ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
 QUERY_PARAMETERS = ("latitude", "longitude", "hourly", "start_date", "end_date", "timezone")
 TIMEOUT_SECONDS = 10
 
-# The pace of calls to the remote archive, over all tasks together, unless the caller sets another.
+# The pace of calls that reach the remote archive, over all tasks together, unless the caller sets another.
 CALLS_PER_SECOND = 10
 # A task sends this many calls before its answers are saved.
 CALLS_PER_TASK = 500
@@ -143,15 +144,19 @@ def _send_all(
     connect: Callable[[], Call], threads: int, timeout: float, pause: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     call, schema, turn = connect(), to_arrow_schema(schemas.RESPONSES), threading.Lock()
+    # A call that never left the machine was no load on the archive, so the next one may go in its place at once.
+    unused_turns = threading.Semaphore(0)
 
     def send(request: dict) -> dict:
         entry = {name: request[name] for name in ("response_id", *REQUEST_KEY)}
         with turn:
-            time.sleep(pause)
+            unused_turns.acquire(timeout=pause)
         try:
             entry["http_status"], entry["body"] = call(request, timeout)
         except OSError as failure:
             entry["error"] = f"{type(failure).__name__}: {failure}"
+            if _was_never_sent(failure):
+                unused_turns.release()
         return entry | {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
 
     with ThreadPoolExecutor(threads) as pool:
@@ -159,3 +164,12 @@ def _send_all(
             for start in range(0, batch.num_rows, _CALLS_PER_BATCH):
                 requests = batch.slice(start, _CALLS_PER_BATCH).to_pylist()
                 yield pa.RecordBatch.from_pylist(list(pool.map(send, requests)), schema)
+
+
+def _was_never_sent(failure: BaseException | None) -> bool:
+    """Whether a call failed because the archive's name did not resolve or no network leads to it."""
+    while failure is not None:
+        if isinstance(failure, socket.gaierror) or getattr(failure, "errno", 0) in (errno.ENETDOWN, errno.ENETUNREACH):
+            return True
+        failure = failure.__cause__ or failure.__context__
+    return False

@@ -1,5 +1,6 @@
 """Fetching, with made-up archives in place of the remote one. No test opens a connection."""
 
+import socket
 import uuid
 from datetime import date, datetime
 from urllib.parse import parse_qsl, urlsplit
@@ -150,3 +151,16 @@ def test_a_second_replay_sends_only_the_failed_requests_again(spark, tmp_path):
         call_plans.fetch_and_load(spark, folder, store.folder)
     assert_same_rows(store.call_log.read().select("site_seq"), zip([1, 2, 2, 9]))
     assert store.quarantine("skipped_readings").read().count() == 1
+
+
+@pytest.mark.parametrize("cause, n_sites, is_paced", [(socket.gaierror, 40, False), (TimeoutError, 8, True)])
+def test_only_calls_that_leave_the_machine_use_up_the_rate(spark, tmp_path, cause, n_sites, is_paced):
+    def call(request, timeout):
+        raise requests.ConnectionError("made up") from cause()
+
+    requested = site_requests(frame(spark, [(n, "Site", 1.0, 2.0) for n in range(n_sites)], schemas.SITES))
+    archive = Archive(lambda: call, threads_per_task=4, calls_per_second=4)
+    saved = fetch(requested, archive, WeatherStore(spark, tmp_path).call_log, tasks=1).collect()
+    moments = [row.fetched_at for row in saved]
+    assert [row.error for row in saved] == ["ConnectionError: made up"] * n_sites
+    assert ((max(moments) - min(moments)).total_seconds() > 1.5) == is_paced
