@@ -30,6 +30,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Write options for files as large as the readings. Small row groups keep long texts and arrays in bounds when read.
+COMPACT = {"compression": "zstd", "parquet.block.size": 8 * 2**20}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by `settings`."""
@@ -62,14 +65,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, **write_options: str | int) -> DataFrame:
+def stage(rows: DataFrame, partition: str | None = None, **write_options: str | int) -> DataFrame:
     """Like `materialize`, for results as large as the readings: Parquet is compact and is read by column.
 
+    A filter on the `partition` column reads only the files of its values.
     The new folder that this call makes for them goes away when the application ends.
     """
     spark = rows.sparkSession
     folder = work_folder(spark)
-    rows.write.options(**write_options).parquet(folder, mode="errorifexists")
+    rows.write.options(**write_options).parquet(folder, mode="errorifexists", partitionBy=partition)
     made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(folder)

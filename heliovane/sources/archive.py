@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from heliovane import schemas
-from heliovane.functions import named
+from heliovane.functions import named, over
 from heliovane.operators.keys import highest
 from heliovane.operators.ordering import top_per_group, with_ids
 from heliovane.schemas import REQUEST_KEY
-from heliovane.session import materialize, stage
+from heliovane.session import COMPACT, materialize, stage
 from heliovane.sources.table import Table
 
 # The public archive's address, the query parameters that it takes, and the time allowed for a call.
@@ -45,7 +45,8 @@ class Archive(NamedTuple):
     """How requests are answered.
 
     `connect` runs once per task and returns the call, which takes a request row and a timeout in seconds, returns
-    the status and the body, and raises `OSError` if no answer comes. `prepare` adds columns that the call needs.
+    the status and the body, and raises `OSError` if no answer comes. `prepare` adds columns that the call needs,
+    to all requests of a fetch at once.
     """
 
     connect: Callable[[], Call]
@@ -86,9 +87,10 @@ def scripted_archive(responses: DataFrame, log: Table) -> Archive:
 
     def choose(requests: DataFrame) -> DataFrame:
         earlier = log.read().groupBy("site_seq").agg(*named(n_earlier="count(*)"))
+        position = f"coalesce(n_earlier, 0) + row_number() {over(['site_seq'], 'response_id')} AS position"
+        turns = materialize(requests.join(earlier, "site_seq", "left").selectExpr("*", position))
         script = responses.selectExpr("site_seq", "response_id AS recorded_id")
-        script = top_per_group(script, ["site_seq"], "recorded_id", highest(earlier, "n_earlier") + 1)
-        turns = requests.join(earlier, "site_seq", "left").selectExpr("*", "coalesce(n_earlier, 0) + 1 AS position")
+        script = top_per_group(script, ["site_seq"], "recorded_id", highest(turns, "position"))
         return turns.join(script, ["site_seq", "position"], "left")
 
     return _stand_in(responses, choose)
@@ -123,12 +125,17 @@ def fetch(
     """
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     last_id = highest(log.read(), "response_id")
-    waiting = stage(with_ids(materialize(requests), *REQUEST_KEY, after=last_id).withColumnRenamed("id", "response_id"))
-    end_id = last_id + waiting.count() + 1
-    for first_id in range(last_id + 1, end_id, tasks * calls_per_task):
-        n_calls = min(tasks * calls_per_task, end_id - first_id)
-        due = waiting.where(f"response_id >= {first_id} AND response_id < {first_id + n_calls}")
-        dealt = (archive.prepare(due) if archive.prepare else due).repartition(min(tasks, n_calls))
+    requests, per_slice = materialize(requests), tasks * calls_per_task
+    n_requests = requests.count()
+    waiting = with_ids(requests, *REQUEST_KEY, after=last_id).withColumnRenamed("id", "response_id")
+    if archive.prepare:
+        waiting = archive.prepare(stage(waiting))
+    # Each slice has files of its own, so its cost does not grow with the other slices.
+    waiting = waiting.selectExpr("*", f"(response_id - {last_id + 1}) DIV {per_slice} AS slice_no")
+    waiting = stage(waiting.hint("rebalance", "slice_no"), "slice_no", **COMPACT)
+    for slice_no, n_sent in enumerate(range(0, n_requests, per_slice)):
+        n_calls = min(per_slice, n_requests - n_sent)
+        dealt = waiting.where(f"slice_no = {slice_no}").drop("slice_no").repartition(min(tasks, n_calls))
         pause = min(tasks, n_calls) / archive.calls_per_second
         send = partial(_send_all, archive.connect, archive.threads_per_task, timeout, pause)
         log.append(dealt.mapInArrow(send, schemas.RESPONSES), n_calls)

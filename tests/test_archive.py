@@ -12,7 +12,7 @@ from heliovane import schemas
 from heliovane.loading.planning import site_requests, split_requests
 from heliovane.loading.sync import sync
 from heliovane.plans import calls as call_plans
-from heliovane.sources.archive import Archive, fetch, remote_archive
+from heliovane.sources.archive import Archive, fetch, logged_requests, recorded_archive, remote_archive
 from heliovane.sources.store import WeatherStore
 from tests.support import assert_same_rows, frame, hour, payload, write_tables
 
@@ -164,3 +164,24 @@ def test_only_calls_that_leave_the_machine_use_up_the_rate(spark, tmp_path, caus
     moments = [row.fetched_at for row in saved]
     assert [row.error for row in saved] == ["ConnectionError: made up"] * n_sites
     assert ((max(moments) - min(moments)).total_seconds() > 1.5) == is_paced
+
+
+def recorded_calls(spark, *answers):
+    """A made-up call log from (site_seq, status, body)."""
+    day, moment = date(2024, 1, 1), datetime(2024, 1, 2)
+    rows = [(n, site, day, day, moment, status, body, None) for n, (site, status, body) in enumerate(answers)]
+    return frame(spark, rows, schemas.RESPONSES)
+
+
+def with_counted_preparations(archive):
+    prepared = []
+    return archive._replace(prepare=lambda due: prepared.append(due) or archive.prepare(due)), prepared
+
+
+def test_the_recorded_answers_are_joined_once_for_all_slices(spark, tmp_path):
+    answers = [(site, 200, f"answer {site}") for site in range(1, 6)]
+    recorded = recorded_calls(spark, *answers)
+    archive, prepared = with_counted_preparations(recorded_archive(recorded))
+    saved = fetch(logged_requests(recorded), archive, WeatherStore(spark, tmp_path).call_log, tasks=1, calls_per_task=2)
+    assert_same_rows(saved.select("response_id", "http_status", "body"), answers)
+    assert len(prepared) == 1
