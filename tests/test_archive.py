@@ -10,7 +10,7 @@ import requests
 
 from heliovane import schemas
 from heliovane.loading.planning import site_requests, split_requests
-from heliovane.loading.sync import sync
+from heliovane.loading.sync import sync, sync_requests
 from heliovane.plans import calls as call_plans
 from heliovane.sources.archive import Archive, fetch, logged_requests, recorded_archive, remote_archive
 from heliovane.sources.store import WeatherStore
@@ -185,3 +185,12 @@ def test_the_recorded_answers_are_joined_once_for_all_slices(spark, tmp_path):
     saved = fetch(logged_requests(recorded), archive, WeatherStore(spark, tmp_path).call_log, tasks=1, calls_per_task=2)
     assert_same_rows(saved.select("response_id", "http_status", "body"), answers)
     assert len(prepared) == 1
+
+
+def test_a_replay_in_slices_is_joined_once_and_loaded_whole(spark, tmp_path):
+    recorded = recorded_calls(spark, *((site, 200, payload([hour(0)], [float(site)])) for site in (1, 2, 3)))
+    archive, prepared = with_counted_preparations(recorded_archive(recorded))
+    store, sites = WeatherStore(spark, tmp_path), frame(spark, SITES, schemas.SITES)
+    sync_requests(store, sites, logged_requests(recorded), archive, tasks=1, calls_per_task=2)
+    assert_same_rows(store.readings.read().select("location_id", "wind_speed_ms"), [(1, 1.0), (2, 2.0), (3, 3.0)])
+    assert len(prepared) == 1
