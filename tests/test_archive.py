@@ -12,7 +12,14 @@ from heliovane import schemas
 from heliovane.loading.planning import site_requests, split_requests
 from heliovane.loading.sync import sync, sync_requests
 from heliovane.plans import calls as call_plans
-from heliovane.sources.archive import Archive, fetch, logged_requests, recorded_archive, remote_archive
+from heliovane.sources.archive import (
+    Archive,
+    fetch,
+    logged_requests,
+    recorded_archive,
+    remote_archive,
+    scripted_archive,
+)
 from heliovane.sources.store import WeatherStore
 from tests.support import assert_same_rows, frame, hour, payload, write_tables
 
@@ -194,3 +201,14 @@ def test_a_replay_in_slices_is_joined_once_and_loaded_whole(spark, tmp_path):
     sync_requests(store, sites, logged_requests(recorded), archive, tasks=1, calls_per_task=2)
     assert_same_rows(store.readings.read().select("location_id", "wind_speed_ms"), [(1, 1.0), (2, 2.0), (3, 3.0)])
     assert len(prepared) == 1
+
+
+def test_a_script_is_joined_once_per_fetch_and_answers_each_call_in_turn(spark, tmp_path):
+    log = WeatherStore(spark, tmp_path).call_log
+    recorded = recorded_calls(spark, (1, 503, "first"), (1, 200, "second"), (1, 200, "third"))
+    archive, prepared = with_counted_preparations(scripted_archive(recorded, log))
+    whole = site_requests(frame(spark, SITES[:1], schemas.SITES), date(2024, 2, 1), date(2024, 2, 20))
+    for _ in range(2):
+        fetch(split_requests(whole, 10), archive, log, tasks=1, calls_per_task=1)
+    assert_same_rows(log.read().select("response_id", "body"), enumerate(["first", "second", "third", None], start=1))
+    assert len(prepared) == 2
