@@ -20,7 +20,7 @@ from heliovane.functions.measures import RESOURCES, SOLAR, WIND, per_measure
 from heliovane.operators.keys import join_salted
 from heliovane.operators.ordering import top_per_group
 from heliovane.operators.series import hourly_series
-from heliovane.session import materialize, stage
+from heliovane.session import COMPACT, materialize, stage, task_count
 from heliovane.sources.table import publish
 
 # A source takes part if it has values in this many percent of its cell's hours.
@@ -28,6 +28,7 @@ LEAST_COVERAGE_PERCENT = 90
 NEWCOMERS_PER_PASS = 256
 # A cell is done when its mismatch is provably within this share of the least, or within rounding of it.
 _RELATIVE_GAP, _ROUNDING = 5e-4, 1e-11
+_READINGS_PER_TASK = 500_000
 
 _SOURCE = ["location_id", "measure"]
 _NUMBERS = pa.list_(pa.float64())
@@ -70,17 +71,31 @@ def plan_supply_mix(
 def _sources(locations: DataFrame, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sources that take part, and the `profile` of each: its output in every hour of its cell, over its `mean`."""
     outputs = per_measure(RESOURCES, output={SOLAR: PANEL_OUTPUT, WIND: TURBINE_OUTPUT}.get)
-    records = hourly_series(readings, outputs).where("output IS NOT NULL").groupBy(*_SOURCE)
-    records = records.agg(*named(mean="avg(output)", hours="collect_list(struct(hour_no, output))"))
+    tasks = task_count(readings.sparkSession, readings.count(), _READINGS_PER_TASK)
+    series = hourly_series(readings, SOLAR.column, WIND.column).repartition(tasks, "location_id")
+    records = series.selectExpr("location_id", "hour_no", outputs).where("output IS NOT NULL").groupBy(*_SOURCE)
+    records = records.agg(*named(mean="avg(output)", n="count(*)", hours="collect_list(struct(hour_no, output))"))
+    records = records.selectExpr("*", "hours.hour_no", "hours.output").drop("hours")
     cells = regions_of(locations, 1).toDF("location_id", "cell_lat", "cell_lon")
-    records = stage(records.join(cells.selectExpr("*", "string(array(cell_lat, cell_lon)) AS cell"), "location_id"))
-
-    calendars = records.selectExpr("cell", "explode(hours.hour_no) AS hour_no").distinct().groupBy("cell")
-    calendars = stage(calendars.agg(*named(n_hours="count(*)", calendar="sort_array(collect_list(hour_no))")))
-    sources = join_salted(records, calendars, ["cell"], salt="location_id")
-    sources = sources.where(f"mean > 0 AND 100L * size(hours) >= {LEAST_COVERAGE_PERCENT} * n_hours")
-    profiles = sources.selectExpr("*", "hours.hour_no", "hours.output").drop("hours")
-    return stage(sources.drop("hours", "calendar")), stage(profiles.mapInArrow(_profiles, from_arrow_schema(_PROFILES)))
+    cells = cells.selectExpr("*", "string(array(cell_lat, cell_lon)) AS cell")
+    records = stage(records.join(cells, "location_id"), **COMPACT)
+
+    sources = join_salted(records, stage(_calendars(records)), ["cell"], salt="location_id")
+    sources = sources.where(f"mean > 0 AND 100 * n >= {LEAST_COVERAGE_PERCENT} * n_hours")
+    profiles = sources.mapInArrow(_profiles, from_arrow_schema(_PROFILES))
+    return stage(sources.drop("hour_no", "output", "calendar")), stage(profiles, **COMPACT)
+
+
+def _calendars(records: DataFrame) -> DataFrame:
+    """Each cell's `n_hours` with any value, and their rising numbers as `calendar`.
+
+    Hours are gathered as bits, 64 to a word, so no task holds an entry for every cell and hour that it reads.
+    """
+    words = records.selectExpr("cell", "explode(hour_no) AS hour_no").groupBy("cell", *named(word="hour_no >> 6"))
+    words = words.agg(*named(bits="bit_or(shiftleft(1L, hour_no & 63))")).groupBy("cell")
+    words = words.agg(*named(n_hours="sum(bit_count(bits))", words="sort_array(collect_list(struct(word, bits)))"))
+    hours_of_word = "filter(sequence(64 * w.word, 64 * w.word + 63), hour_no -> getbit(w.bits, hour_no & 63) = 1)"
+    return words.selectExpr("cell", "n_hours", f"flatten(transform(words, w -> {hours_of_word})) AS calendar")
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
