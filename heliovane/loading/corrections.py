@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame
 from heliovane.functions import named
 from heliovane.functions.measures import MEASURE_COLUMNS, MEASURES, per_measure
 from heliovane.loading.offers import usable
-from heliovane.schemas import READING_KEY
-from heliovane.session import materialize
+from heliovane.operators.keys import reduce_by_key
+from heliovane.schemas import READING_DAY, READING_KEY
+from heliovane.session import COMPACT, stage
 from heliovane.sources.store import Origin, WeatherStore
 
 CORRECTIONS = Origin("corrections")
 
 
-def _offered_values(offers: DataFrame) -> DataFrame:
-    """Per key of some usable offers, each measure as it was first offered and as it was last offered with a value."""
+def _offered_values(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per key of some usable offers: each measure as first offered, as last offered with a value, and as `stored`."""
     first = {f"first_{name}": f"min_by({name}, seq)" for name in MEASURE_COLUMNS}
     latest = {f"latest_{name}": f"max_by({name}, seq) FILTER (WHERE {name} IS NOT NULL)" for name in MEASURE_COLUMNS}
-    return offers.groupBy(*READING_KEY).agg(*named(last_seq="max(seq)", **first, **latest))
+    return reduce_by_key(offers, READING_KEY, dict(last_seq="max(seq)", **first, **latest), READING_DAY, stored)
 
 
 def ignored_corrections(offers: DataFrame, readings: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def ignored_corrections(offers: DataFrame, readings: DataFrame) -> DataFrame:
     compared = per_measure(
         MEASURES, kept=lambda m: f"IF(is_stored, {m.column}, first_{m.column})", latest=lambda m: f"latest_{m.column}"
     )
-    values = _offered_values(usable(offers)).join(stored, list(READING_KEY), "left").selectExpr("location_id", compared)
+    values = _offered_values(usable(offers), stored).selectExpr("location_id", compared)
     lost = values.where("latest IS NOT NULL AND kept IS DISTINCT FROM latest")
     return lost.groupBy("location_id", "measure").agg(
         *named(
@@ -45,11 +46,11 @@ def merge_corrections(store: WeatherStore, offers: DataFrame) -> DataFrame:
     """
     table, offers = store.recover().readings, usable(offers)
     differs = " OR ".join(f"coalesce(latest_{name}, {name}) IS DISTINCT FROM {name}" for name in MEASURE_COLUMNS)
-    compared = _offered_values(offers).join(table.near(offers), list(READING_KEY), "left")
+    compared = _offered_values(offers, table.near(offers))
     changes = compared.where(f"id IS NULL OR {differs}").selectExpr(
         "id", *READING_KEY, *(f"coalesce(latest_{name}, {name}) AS {name}" for name in MEASURE_COLUMNS), "last_seq"
     )
-    changes = materialize(CORRECTIONS.label(changes.withColumnRenamed("last_seq", "arrival")))
+    changes = stage(CORRECTIONS.label(changes.withColumnRenamed("last_seq", "arrival")), **COMPACT)
     table.rewrite(changes.where("id IS NOT NULL"))
     table.append_new(changes.where("id IS NULL").drop("id"))
     return changes.selectExpr(*READING_KEY, "IF(id IS NULL, 'inserted', 'updated') AS action", *MEASURE_COLUMNS)

@@ -1,8 +1,9 @@
 """Working with keys: what a database does with unique constraints, and joins that withstand hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliovane.functions import named
 from heliovane.session import fits_broadcast, shuffle_width, stage, task_count
@@ -10,6 +11,41 @@ from heliovane.session import fits_broadcast, shuffle_width, stage, task_count
 # In a many-to-many join, a block pairs about this many rows of each side, and a task makes this many pairs.
 BLOCK_SIDE = 256
 _PAIRS_PER_TASK = 20_000_000
+# Rows are reduced by key in this many lots, and a task takes about this many rows.
+_LOTS = 2**16
+ROWS_PER_TASK = 1_000_000
+
+
+def reduce_by_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    figures: Mapping[str, str],
+    near: Sequence[str],
+    other: DataFrame | None = None,
+    how: str = "left",
+) -> DataFrame:
+    """The aggregates `figures` per key, for keys that are almost as many as the rows, joined by key to any `other`.
+
+    Reducing such rows before the shuffle would hold a task's whole input in memory and save little. They are dealt
+    in lots instead, to as many tasks as their number calls for. Rows that agree in the expressions `near`, which
+    depend on the key alone, share a lot and compress well together. Only crowded lots are reduced beforehand, so a
+    key that is repeated without end costs one row per task. Both sides are read at least twice.
+    """
+    lot = f"pmod(hash({', '.join(near)}), {_LOTS}) AS _lot"
+    rows, key = rows.selectExpr("*", lot), ["_lot", *key]
+    tally = "coalesce(sum(count), 0)", f"collect_list(_lot) FILTER (WHERE count > {ROWS_PER_TASK})"
+    n_rows, crowded = rows.groupBy("_lot").count().selectExpr(*tally).first()
+    n_rows += 0 if other is None else other.count()
+    # A few rows are not worth a task on every core.
+    tasks = min(task_count(rows.sparkSession, n_rows, ROWS_PER_TASK), 20 * n_rows // ROWS_PER_TASK + 1, _LOTS)
+
+    is_crowded = F.col("_lot").isin(crowded)
+    reduced = rows.where(~is_crowded).repartitionById(tasks, "_lot").groupBy(*key).agg(*named(**figures))
+    if crowded:
+        reduced = reduced.union(rows.where(is_crowded).groupBy(*key).agg(*named(**figures)))
+    if other is not None:
+        reduced = reduced.join(other.selectExpr("*", lot).repartitionById(tasks, "_lot"), key, how)
+    return reduced.drop("_lot")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

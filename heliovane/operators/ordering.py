@@ -19,14 +19,14 @@ _FINALISTS_PER_TASK = 1_000_000
 _SAMPLES_PER_RANGE = 50
 
 
-def cut_points(rows: DataFrame, order: str, n_rows: int | None = None) -> list[float]:
+def cut_points(rows: DataFrame, order: str, n_rows: int | None = None, parts: int | None = None) -> list[float]:
     """Values of the numeric expression `order` that divide `rows` into parts of about equal size; none without rows.
 
     They are read off a sample of bounded size. They decide how evenly work is shared, never a result.
     """
     if not (size := n_rows or rows.count()):
         return []
-    parts = max(shuffle_width(rows.sparkSession), 2)
+    parts = max(parts or shuffle_width(rows.sparkSession), 2)
     drawn = rows.selectExpr(f"double({order})").sample(min(_SAMPLES_PER_RANGE * parts / size, 1.0), seed=0)
     values = sorted(value + 0.0 for (value,) in drawn.collect() if math.isfinite(value)) or [0.0]
     return [values[len(values) * part // parts] for part in range(1, parts)]
@@ -42,6 +42,11 @@ def _in_ranges(rows: DataFrame, order: str, cuts: Sequence[float]) -> DataFrame:
     return ranged.selectExpr(*rows.columns, "int(_range) AS _range", f"{on_cut} AS _on_cut")
 
 
+def in_parts(rows: DataFrame, order: str, cuts: Sequence[float]) -> DataFrame:
+    """Add `_part`, the number of distinct `cuts` that lie below the numeric expression `order`."""
+    return _in_ranges(rows, order, cuts).selectExpr(*rows.columns, "int(_range DIV 2) AS _part")
+
+
 def _with_carry(rows: DataFrame, by: Sequence[str], aggregate: str, value: str) -> DataFrame:
     """Add `aggregate(value)` over the group's earlier ranges as `_carry`, and over all its ranges as `overall`."""
     totals = rows.groupBy(*by, "_range").agg(*named(total=f"{aggregate}({value})"))

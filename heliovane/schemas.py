@@ -14,6 +14,8 @@ def declare(**columns: str) -> StructType:
 SITE_KEY = ("name", "latitude", "longitude")
 REQUEST_KEY = ("site_seq", "start_date", "end_date")
 READING_KEY = ("location_id", "timestamp_utc")
+# What the readings of one location and day share.
+READING_DAY = ("bigint(location_id)", "substr(timestamp_utc, 1, 10)")
 
 _SITE = dict(site_seq="long", name="string", lat="double", lon="double")
 _RESPONSE = dict(

@@ -10,12 +10,19 @@ from pyspark.sql.types import StructType
 from heliovane import schemas
 from heliovane.functions import times
 from heliovane.operators.keys import absent_from, first_per_key, highest, present_in
-from heliovane.operators.ordering import with_ids
+from heliovane.operators.ordering import cut_points, in_parts, with_ids
+from heliovane.operators.parcels import deal
 from heliovane.schemas import READING_KEY
-from heliovane.session import concurrently, materialize, shuffle_width
+from heliovane.session import COMPACT, concurrently, materialize, shuffle_width
 from heliovane.sources.pruning import Footprint, is_small
 from heliovane.sources.table import Table
 
+# A number that rises with a reading's day. Its fraction lets several files share a crowded day, location by location.
+_PLACE_IN_TABLE = """100D * obs_month + IF(obs_month = 0, 0, try_cast(substr(timestamp_utc, 9, 2) AS INT))
+                     + pmod(hash(location_id, substr(timestamp_utc, 1, 10)), 4096) / 4096"""
+# Files are cut from a sample fit for this many times as many parts, so that they come out even.
+_CUTS_PER_FILE = 8
+
 
 def with_month(readings: DataFrame) -> DataFrame:
     """Set the typed time `observed_at` and the partition `obs_month`; a malformed time gives null and 0."""
@@ -59,6 +66,8 @@ class Origin(NamedTuple):
 class ReadingTable(Table):
     """Readings, unique by location and time text, partitioned by month, and in files by day and location."""
 
+    write_options = COMPACT
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, schema, key=READING_KEY, partition="obs_month")
 
@@ -68,6 +77,14 @@ class ReadingTable(Table):
     def _layout(self) -> list[Column]:
         return list(map(F.expr, ["obs_month", "substr(timestamp_utc, 9, 2)", *READING_KEY]))
 
+    def _dealt(self, rows: DataFrame, newer: DataFrame | None, n_rows: int, n_ranges: int) -> DataFrame:
+        if n_ranges <= 1:
+            return super()._dealt(rows, newer, n_rows, n_ranges)
+        fine_cuts = cut_points(rows, _PLACE_IN_TABLE, n_rows, n_ranges * _CUTS_PER_FILE)
+        cuts = fine_cuts[_CUTS_PER_FILE - 1 :: _CUTS_PER_FILE]
+        newer = None if newer is None else in_parts(newer, _PLACE_IN_TABLE, cuts)
+        return deal(in_parts(rows, _PLACE_IN_TABLE, cuts), n_ranges, newer, READING_KEY)
+
     def near(self, batch: DataFrame) -> DataFrame:
         """As small a part of the table as is cheap to find that has every row with the key of a row of `batch`."""
         stored = self.read()

@@ -18,7 +18,8 @@ from heliovane.operators.keys import absent_from, present_in
 from heliovane.session import materialize
 from heliovane.sources.files import Folder
 
-ROWS_PER_FILE = 5_000_000
+# A task sorts the rows of a file in about half a gigabyte of memory.
+ROWS_PER_FILE = 3_000_000
 # A partition is compacted when it has this many files more than one for every few megabytes.
 SPARE_FILES, _BYTES_PER_FILE = 32, 4 * 2**20
 
@@ -26,7 +27,7 @@ SPARE_FILES, _BYTES_PER_FILE = 32, 4 * 2**20
 class Table:
     """A table with a declared schema, optionally a `key` and an integer `partition` column."""
 
-    write_options: Mapping[str, int] = {}
+    write_options: Mapping[str, str | int] = {}
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = (), partition: str | None = None
@@ -70,11 +71,16 @@ class Table:
         self.append(rows)
         return rows
 
-    def replace(self, rows: DataFrame, partitions: Sequence[int] = (), n_rows: int = 0) -> None:
-        """Put about `n_rows` rows in the place of the table or, if it is partitioned, of some `partitions`."""
+    def replace(
+        self, rows: DataFrame, partitions: Sequence[int] = (), n_rows: int = 0, newer: DataFrame | None = None
+    ) -> None:
+        """Put about `n_rows` rows in the place of the table or, if it is partitioned, of some `partitions`.
+
+        `newer` rows are written too, in place of those of `rows` with their keys.
+        """
         self.finish_rewrite()
         draft = f"{self._work}/drafts/{uuid.uuid4().hex}"
-        self._write(rows, draft, n_rows)
+        self._write(rows, draft, n_rows, newer)
         for value in partitions if self.partition else ():
             self._parent.make(f"{draft}/{self.partition}={value}")
         self._parent.move(draft, f"{self._work}/ready")
@@ -83,11 +89,13 @@ class Table:
     def rewrite(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Put `rows` in the place of the stored rows with their keys, or of all that match a row of `scope`."""
         rows = self._conform(rows)
-        scope = rows.select(*self._identity) if scope is None else scope
-        if partitions := self._partitions_of(scope):
+        if partitions := self._partitions_of(rows if scope is None else scope):
             stored = self.read(partitions)
-            merged = absent_from(stored, scope, scope.columns).unionByName(rows)
-            self.replace(merged, partitions, stored.count() + rows.count())
+            n_rows = stored.count() + rows.count()
+            if scope is None:
+                self.replace(stored, partitions, n_rows, newer=rows)
+            else:
+                self.replace(absent_from(stored, scope, scope.columns).unionByName(rows), partitions, n_rows)
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Like `rewrite`, but only for the partitions in which a stored row changes. The others are appended to."""
@@ -139,12 +147,21 @@ class Table:
         """The order of the rows in and among files."""
         return list(map(F.col, self._identity))
 
-    def _write(self, rows: DataFrame, folder: str, n_rows: int) -> None:
+    def _dealt(self, rows: DataFrame, newer: DataFrame | None, n_rows: int, n_ranges: int) -> DataFrame:
+        """`rows`, overridden by the `newer` ones, in `n_ranges` ranges of the layout."""
+        if newer is not None:
+            rows = absent_from(rows, newer, self._identity).unionByName(newer)
+        if not (layout := self._layout()):
+            return rows
+        return rows.repartitionByRange(n_ranges, *layout) if n_ranges > 1 else rows.repartition(self._part)
+
+    def _write(self, rows: DataFrame, folder: str, n_rows: int, newer: DataFrame | None = None) -> None:
         """Write `rows` such that each file holds one range of one partition."""
-        rows, n_ranges = self._conform(rows), math.ceil(n_rows / ROWS_PER_FILE)
+        newer = None if newer is None else self._conform(newer)
+        rows = self._dealt(self._conform(rows), newer, n_rows, math.ceil(n_rows / ROWS_PER_FILE))
+        rows = rows.selectExpr(*self.schema.names)
         if layout := self._layout():
-            dealt = rows.repartitionByRange(n_ranges, *layout) if n_ranges > 1 else rows.repartition(self._part)
-            rows = dealt.sortWithinPartitions(*layout)
+            rows = rows.sortWithinPartitions(*layout)
         writer = rows.write.options(**self.write_options)
         # With the default attempt number, Spark would also move in the files of a job that was killed before its end.
         writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)

@@ -1,15 +1,80 @@
 """What keeps tasks and shuffles small as tables grow, tried on small tables. All rows are made up for the test."""
 
+import pyarrow.parquet as pq
+import pytest
+
+from heliovane.loading.migration import copy_readings
 from heliovane.models import supply_mix
-from tests.support import assert_same_rows
+from heliovane.operators import keys
+from heliovane.plans.catalog import PLANS
+from heliovane.sources import store, table
+from tests.support import assert_as_stated, assert_same_rows, data_files, hour, readings_frame, rows_of
 
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def watch(monkeypatch, owner, name: str) -> list:
+    """The arguments and the result of every call of a function from now on."""
+    seen, function = [], getattr(owner, name)
+
+    def watched(*arguments, **options):
+        result = function(*arguments, **options)
+        seen.append((arguments, result))
+        return result
+
+    monkeypatch.setattr(owner, name, watched)
+    return seen
+
+
+@pytest.fixture(scope="module")
+def cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def parcelled(monkeypatch):
+    """Lets a few hundred rows count as many, and lists the writes that go in parcels."""
+    monkeypatch.setattr(table, "ROWS_PER_FILE", 300)
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 1000)
+    return watch(monkeypatch, store, "deal")
+
+
 def test_a_cell_s_hours_are_gathered_by_the_word_and_not_one_by_one(spark):
     hours = [("a", [63, -1, 64, -65]), ("a", [0, 63, 500_000]), ("b", list(range(128)))]
     calendars = supply_mix._calendars(spark.createDataFrame(hours, "cell string, hour_no array<int>"))
     assert not any("Exchange" in line and "hour_no#" in line for line in plan_of(calendars).splitlines())
     assert_same_rows(calendars, [("a", 6, [-65, -1, 0, 63, 64, 500_000]), ("b", 128, list(range(128)))])
+
+
+def test_a_large_rewrite_takes_one_shuffle_and_keeps_every_value_and_the_order(cluster, tmp_path, parcelled):
+    rows = [(id, hour(h), None, h / 7, float("inf")) for id in (1, 2**40) for h in range(600, 900)]
+    rows += [(1, "junk", float("nan"), -0.0, 0.0), (None, None, 1.0, 2.0, 3.0)]
+    readings = copy_readings(store.WeatherStore(cluster, tmp_path), readings_frame(cluster, rows)).readings
+    stored = readings.read()
+    changed = stored.where("id % 7 = 1").withColumn("temperature_c", stored.wind_speed_ms)
+    expected = rows_of(stored.where("id % 7 != 1").union(changed))
+    assert sorted(repr(row[1:6]) for row in rows_of(stored)) == sorted(map(repr, rows))
+
+    readings.rewrite(changed)
+    assert sorted(map(repr, rows_of(readings.read()))) == sorted(map(repr, expected))
+    assert len(parcelled) == 2 and plan_of(parcelled[-1][1]).count("Exchange") == 1
+    for file in data_files(tmp_path / "weather_hourly" / "obs_month=202401"):
+        order = [(text[:10], id, text) for id, text in rows_of(pq.ParquetFile(file).read(list(readings.key)))]
+        assert order == sorted(order)
+
+
+def test_a_reduction_and_its_join_share_one_shuffle_of_each_side(cluster, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 100)
+    rows, other = cluster.range(1000).selectExpr("id DIV 2 AS key"), cluster.range(0, 500, 5).toDF("key")
+    reduced = keys.reduce_by_key(rows, ["key"], {"n": "count(*)"}, ["key DIV 10"], other, "left_anti")
+    assert plan_of(reduced).count("Exchange") == 2
+    assert_same_rows(reduced, [(key, 2) for key in range(500) if key % 5])
+
+
+def test_corrections_in_bulk_give_the_stated_result(cluster, odd_folder, parcelled):
+    assert_as_stated(PLANS["hourly_upsert_corrections"](cluster, odd_folder), "hourly_upsert_corrections", odd_folder)
+    assert any(newer is not None for (_, _, newer, _), _ in parcelled)
