@@ -2,7 +2,8 @@
 
 An estimate is the location's own normal for that hour of the day and time of the year, plus a learned share of
 how far the locations around it were from their normals at that very hour. Neighbours are pooled by area, a narrow
-one and a wide one to fall back on, so locations are never paired.
+one and a wide one to fall back on, so locations are never paired. Normals and pools are arrays over the 24 hours of
+a day, so joins move days and periods instead of single hours.
 """
 
 from collections.abc import Callable
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame
 from heliovane.analytics.quality import LONGEST_SHORT_HOLE
 from heliovane.functions import geo, named, over, times
 from heliovane.functions.measures import MEASURES, Measure, per_measure
+from heliovane.operators.keys import join_figures, present_in
 from heliovane.operators.proximity import as_points
 from heliovane.operators.series import hourly_series
-from heliovane.session import concurrently, shuffle_width, stage
+from heliovane.session import COMPACT, concurrently, shuffle_width, stage, task_count
 from heliovane.sources.table import publish
 
 AREA_WIDTHS_KM = (100, 450)
@@ -25,11 +27,16 @@ PERIOD_WEIGHTS = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 MANY_NEIGHBOURS = 4
 
 _HOURS_PER_PIECE = 1000
-_SLOT = ["location_id", "period", "hour"]
-_POOL = ["area_km", "area", "hour_no"]
+_HOURS_PER_TASK = 500_000
+# An area with more locations than this is pooled day by day, in separate tasks.
+_CROWDED_AREA = 1000
+_SPELL = ["location_id", "period"]
+_AREA = ["area_km", "area"]
+_WANTED_DAY = ["location_id", "measure", "day_no"]
 _CASE = ["measure", "area_km", "support"]
-_SLOT_OF_HOUR = (f"floor(hour_no / {24 * PERIOD_DAYS}) AS period", "pmod(hour_no, 24) AS hour")
+_PERIOD_OF_HOUR = f"floor(hour_no / {24 * PERIOD_DAYS}) AS period"
 _DAY_OF_HOUR = "floor(hour_no / 24) AS day_no"
+_HOUR_OF_DAY = "int(pmod(hour_no, 24)) AS hour"
 
 
 def plausible_series(readings: DataFrame) -> DataFrame:
@@ -73,18 +80,23 @@ def estimate_hours(locations: DataFrame, series: DataFrame, wanted: DataFrame, m
     The model is learned where it is used, from `series` in the areas and on the days of the wanted hours, and is
     published at `model_path`. Hours of a location that has no value of the measure at all get no row.
     """
-    series, areas = series.selectExpr("*", *_SLOT_OF_HOUR), _areas(locations)
-    wanted, normals = concurrently(series.sparkSession, lambda: stage(wanted), lambda: stage(_normals(series)))
-    needed = wanted.selectExpr("location_id", _DAY_OF_HOUR).join(areas, "location_id").drop("location_id").distinct()
-    pools = stage(_pooled_anomalies(series, normals, areas.join(needed, ["area_km", "area"])))
+    spark, areas = series.sparkSession, _areas(locations)
+    tasks = task_count(spark, series.count(), _HOURS_PER_TASK)
+    wanted, normals = concurrently(
+        spark, lambda: stage(wanted, **COMPACT), lambda: stage(_normals(series, tasks), **COMPACT)
+    )
+    days = stage(wanted.selectExpr("location_id", "measure", _DAY_OF_HOUR, _PERIOD_OF_HOUR).distinct())
+    sought = days.join(areas, "location_id")
+    pools = stage(_pooled_anomalies(series, normals, _members(normals, areas, sought), tasks), **COMPACT)
     shares = publish(_learn_shares(pools), model_path)
 
-    key = ["location_id", "measure", "hour_no"]
-    around = wanted.join(areas, "location_id").join(pools, [*_POOL, "measure"])
-    around = around.selectExpr("*", f"least(n, {MANY_NEIGHBOURS}) AS support").join(shares, _CASE, "left")
-    # The area that explains most is used. Where nothing could be learned, it is the narrowest, at face value.
-    best = "max_by(struct(coalesce(share, 1) * total / n AS correction, n), struct(explained, -area_km))"
-    estimated = _with_normal(wanted, normals).join(around.groupBy(*key).agg(*named(best=best)), key, "left")
+    around = sought.join(pools, [*_AREA, "day_no", "measure"]).groupBy(*_WANTED_DAY)
+    around = around.agg(
+        *named(**{f"pool_{km}": f"first(struct(n, total)) FILTER (WHERE area_km = {km})" for km in AREA_WIDTHS_KM})
+    )
+    hours = wanted.selectExpr("*", _DAY_OF_HOUR, _HOUR_OF_DAY).join(_with_normals(days, normals), _WANTED_DAY)
+    estimated = _with_best_pool(hours.join(around, _WANTED_DAY, "left"), shares)
+    estimated = estimated.selectExpr("*", "normals[hour] AS normal")
     lowest, highest = _by_measure(lambda m: m.lowest), _by_measure(lambda m: m.highest)
     return estimated.selectExpr(
         *wanted.columns,
@@ -128,32 +140,60 @@ def _by_measure(value: Callable[[Measure], int]) -> str:
     return "CASE measure " + " ".join(f"WHEN '{measure.label}' THEN {value(measure)}" for measure in MEASURES) + " END"
 
 
-def _normals(series: DataFrame) -> DataFrame:
-    """Each measure's normal per location, period and hour of the day, also for empty periods next to full ones."""
-    sums = {f"{name}_{m.label}": f"{name}({m.label})" for m in MEASURES for name in ("sum", "count")}
-    blend = ", ".join(f"{shift}, {weight}" for shift, weight in PERIOD_WEIGHTS.items())
-    shared = series.groupBy(*_SLOT).agg(*named(**sums)).selectExpr("*", f"explode(map({blend})) AS (shift, weight)")
-    means = {
-        f"normal_{m.label}": f"try_divide(sum(weight * sum_{m.label}), sum(weight * count_{m.label}))" for m in MEASURES
-    }
-    return shared.groupBy("location_id", *named(period="period + shift"), "hour").agg(*named(**means))
+def _by_hour(aggregate: str) -> str:
+    """An array of the aggregate's values for each `hour` of the day."""
+    return "array(" + ", ".join(f"{aggregate} FILTER (WHERE hour = {hour})" for hour in range(24)) + ")"
 
 
-def _with_normal(wanted: DataFrame, normals: DataFrame) -> DataFrame:
-    """Add the `normal`. Deep inside a very long outage it is that of the whole record, by hour or else overall."""
-    normals = normals.join(wanted.selectExpr("location_id").distinct(), "location_id")
-    normals = normals.selectExpr(*_SLOT, per_measure(MEASURES, of_period=lambda m: f"normal_{m.label}"))
-    of_hour = normals.groupBy("location_id", "measure", "hour").agg(*named(of_hour="avg(of_period)"))
-    overall = of_hour.groupBy("location_id", "measure").agg(*named(overall="avg(of_hour)"))
+def _normals(series: DataFrame, tasks: int) -> DataFrame:
+    """Each measure's normals by hour of the day per location and period, also for empty periods next to full ones."""
+    sums = {f"{name}_{m.label}": f"{name}({m.label})" for m in MEASURES for name in ("sum", "count")}
+    slots = series.selectExpr("*", _PERIOD_OF_HOUR, _HOUR_OF_DAY).groupBy(*_SPELL, "hour").agg(*named(**sums))
+    blend = ", ".join(f"{shift}, {weight}" for shift, weight in PERIOD_WEIGHTS.items())
+    shared = slots.repartition(tasks, "location_id").selectExpr("*", f"explode(map({blend})) AS (shift, weight)")
+    means = {m.label: f"try_divide(sum(weight * sum_{m.label}), sum(weight * count_{m.label}))" for m in MEASURES}
+    blended = shared.groupBy("location_id", *named(period="period + shift"), "hour").agg(*named(**means))
+    return blended.groupBy(*_SPELL).agg(*named(**{f"normals_{m.label}": _by_hour(f"max({m.label})") for m in MEASURES}))
+
+
+def _with_normals(days: DataFrame, normals: DataFrame) -> DataFrame:
+    """Each day's `normals`. Deep inside a very long outage they are those of the whole record, by hour or overall."""
+    normals = present_in(normals, days, ["location_id"])
+    normals = normals.selectExpr(*_SPELL, per_measure(MEASURES, of_period=lambda m: f"normals_{m.label}"))
+    means = ", ".join(f"avg(of_period[{hour}])" for hour in range(24))
+    records = normals.groupBy("location_id", "measure").agg(*named(of_record=f"array({means})"))
+    records = records.selectExpr("*", "array_compact(of_record) AS known").where("size(known) > 0")
+    records = records.selectExpr("*", "try_divide(aggregate(known, 0D, (a, b) -> a + b), size(known)) AS overall")
     return (
-        wanted.selectExpr("*", *_SLOT_OF_HOUR)
-        .join(normals, [*_SLOT, "measure"], "left")
-        .join(of_hour, ["location_id", "measure", "hour"], "left")
-        .join(overall.where("overall IS NOT NULL"), ["location_id", "measure"])
-        .selectExpr(*wanted.columns, "coalesce(of_period, of_hour, overall) AS normal")
+        days.join(records, ["location_id", "measure"])
+        .join(normals, [*_SPELL, "measure"], "left")
+        .selectExpr(
+            *_WANTED_DAY,
+            "zip_with(coalesce(of_period, of_record), of_record, (a, b) -> coalesce(a, b, overall)) AS normals",
+        )
     )
 
 
+def _with_best_pool(hours: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add `best`: the `correction` and the `n` neighbours of the area that explains most, or null without neighbours.
+
+    Where nothing could be learned, the narrowest area is used, at face value.
+    """
+    options = []
+    for km in AREA_WIDTHS_KM:
+        n, total = f"pool_{km}.n[hour]", f"pool_{km}.total[hour]"
+        learned = shares.where(f"area_km = {km}").selectExpr(
+            "measure", *(f"{column} AS {column}_{km}" for column in ("support", "share", "explained"))
+        )
+        hours = hours.selectExpr("*", f"least({n}, {MANY_NEIGHBOURS}) AS support_{km}")
+        # There is one share per measure and support, so they are broadcast.
+        hours = hours.join(learned.hint("broadcast"), ["measure", f"support_{km}"], "left")
+        merit = f"explained_{km} AS explained, {-km} AS narrowness"
+        correction = f"coalesce(share_{km}, 1) * try_divide({total}, {n}) AS correction"
+        options.append(f"IF({n} > 0, struct({merit}, {correction}, {n} AS n), NULL)")
+    return hours.selectExpr("*", f"array_max(array({', '.join(options)})) AS best")
+
+
 def _areas(locations: DataFrame) -> DataFrame:
     """Each `location_id` on the globe once per width `area_km`, with the number of its `area`."""
     cells = ", ".join(f"{km}, xxhash64({geo.grid_cell(1000 * km)})" for km in AREA_WIDTHS_KM)
@@ -161,18 +201,35 @@ def _areas(locations: DataFrame) -> DataFrame:
     return points.selectExpr("location_id", f"stack({len(AREA_WIDTHS_KM)}, {cells}) AS (area_km, area)")
 
 
-def _pooled_anomalies(series: DataFrame, normals: DataFrame, members: DataFrame) -> DataFrame:
-    """Per area, hour and `measure`: the number `n`, the `total` and the summed `squares` of departures from normal.
+def _members(normals: DataFrame, areas: DataFrame, sought: DataFrame) -> DataFrame:
+    """Per location, period of its own record and area: the `days` on which that area's pools are `sought`."""
+    key, spells = [*_AREA, "period"], normals.select(*_SPELL).join(areas, "location_id")
+    needed = sought.groupBy(*key).agg(*named(days="collect_set(day_no)")).join(spells.groupBy(*key).count(), key)
+    days = f"explode(IF(count > {_CROWDED_AREA}, transform(days, day -> array(day)), array(days))) AS days"
+    return join_figures(spells, needed, key).selectExpr(*_SPELL, *_AREA, days)
+
 
-    `members` lists the locations and days that count towards each area.
+def _pooled_anomalies(series: DataFrame, normals: DataFrame, members: DataFrame, tasks: int) -> DataFrame:
+    """Per area, day and `measure`, by hour: the number `n`, `total` and summed `squares` of departures from normal.
+
+    A member's values go to its area a period at a time, with their normals. These compress far better than their
+    differences, which are taken on arrival.
     """
-    hours = series.selectExpr("*", _DAY_OF_HOUR).join(members, ["location_id", "day_no"]).join(normals, _SLOT)
-    sums = "struct(count({0}) AS n, sum({0}) AS total, sum(pow({0}, 2)) AS squares)"
-    pools = hours.groupBy(*_POOL).agg(
-        *named(**{m.label: sums.format(f"{m.label} - normal_{m.label}") for m in MEASURES})
+    fields, normal_columns = ["hour_no", *(m.label for m in MEASURES)], [f"normals_{m.label}" for m in MEASURES]
+    spells = series.selectExpr("*", _PERIOD_OF_HOUR).repartition(tasks, *_SPELL).groupBy(*_SPELL)
+    spells = spells.agg(*named(hours=f"collect_list(struct({', '.join(fields)}))"))
+    counted = "filter(hours, h -> array_contains(days, floor(h.hour_no / 24))) AS counted"
+    sent = spells.join(normals, _SPELL).join(members, _SPELL).selectExpr("*", counted, "array_min(days) AS first_day")
+    sent = sent.selectExpr(*_AREA, "first_day", *normal_columns, *(f"counted.{field}" for field in fields))
+    hours = sent.repartition(tasks, *_AREA, "first_day").selectExpr(
+        *_AREA, "first_day", *normal_columns, f"inline(arrays_zip({', '.join(fields)})) AS ({', '.join(fields)})"
+    )
+    anomalies = hours.selectExpr("*", _DAY_OF_HOUR, _HOUR_OF_DAY).selectExpr(
+        "*", per_measure(MEASURES, anomaly=lambda m: f"{m.label} - normals_{m.label}[hour]")
     )
-    long_form = pools.selectExpr(*_POOL, per_measure(MEASURES, sums=lambda m: m.label))
-    return long_form.selectExpr(*_POOL, "measure", "sums.*").where("n > 0")
+    sums = dict(n="count(anomaly)", total="sum(anomaly)", squares="sum(anomaly * anomaly)")
+    pools = anomalies.where("anomaly IS NOT NULL").groupBy(*_AREA, "first_day", "day_no", "measure")
+    return pools.agg(*named(**{name: _by_hour(aggregate) for name, aggregate in sums.items()})).drop("first_day")
 
 
 def _learn_shares(pools: DataFrame) -> DataFrame:
@@ -181,6 +238,7 @@ def _learn_shares(pools: DataFrame) -> DataFrame:
     Every member of a pool is an example, with the other members as its neighbours. The sums over these
     leave-one-out examples follow from the pool's own sums, so the readings are not needed again.
     """
+    pools = pools.selectExpr("measure", "area_km", "inline(arrays_zip(n, total, squares)) AS (n, total, squares)")
     cases = pools.where("n > 1").groupBy("measure", "area_km", *named(support=f"least(n - 1, {MANY_NEIGHBOURS})"))
     sums = cases.agg(
         *named(

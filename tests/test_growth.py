@@ -3,12 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
+from heliovane import schemas
 from heliovane.loading.migration import copy_readings
-from heliovane.models import supply_mix
+from heliovane.models import imputation, supply_mix
 from heliovane.operators import keys
 from heliovane.plans.catalog import PLANS
 from heliovane.sources import store, table
-from tests.support import assert_as_stated, assert_same_rows, data_files, hour, readings_frame, rows_of
+from tests.support import assert_as_stated, assert_same_rows, data_files, frame, hour, readings_frame, rows_of
 
 
 def plan_of(result) -> str:
@@ -78,3 +79,17 @@ def test_a_reduction_and_its_join_share_one_shuffle_of_each_side(cluster, monkey
 def test_corrections_in_bulk_give_the_stated_result(cluster, odd_folder, parcelled):
     assert_as_stated(PLANS["hourly_upsert_corrections"](cluster, odd_folder), "hourly_upsert_corrections", odd_folder)
     assert any(newer is not None for (_, _, newer, _), _ in parcelled)
+
+
+def twin_records(spark):
+    """Three neighbours whose wind is the number of the day, for five days. The first lacks the fourth day."""
+    locations = frame(spark, [(id, "Twin", 40.0, -105.0, "UTC") for id in (1, 2, 3)], schemas.LOCATIONS)
+    hours = [(id, h) for id in (1, 2, 3) for h in range(120) if id > 1 or h // 24 != 3]
+    return locations, readings_frame(spark, [(id, hour(h), None, float(h // 24), None) for id, h in hours])
+
+
+def test_normals_and_pools_are_kept_by_the_day_and_not_by_the_hour(cluster, tmp_path, monkeypatch):
+    staged = watch(monkeypatch, imputation, "stage")
+    [errors] = imputation.backtest_imputation(*twin_records(cluster), tmp_path, 1, hidden_share=0.4).collect()
+    assert errors.n_hidden > 0 and errors.n_hidden % 24 == 0
+    assert max(rows.count() for _, rows in staged if "actual" not in rows.columns) < 24
