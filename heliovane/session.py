@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_STAGING_SCOPE = "heliovane.staging.scope"
 
 # No result depends on these settings, on the session's time zone or on ANSI mode.
 RECOMMENDED_SETTINGS = {
@@ -69,16 +70,37 @@ def stage(rows: DataFrame, partition: str | None = None, **write_options: str |
     """Like `materialize`, for results as large as the readings: Parquet is compact and is read by column.
 
     A filter on the `partition` column reads only the files of its values.
-    The new folder that this call makes for them goes away when the application ends.
+    The new folder that this call makes for them goes away when the application or a `staging_scope` ends.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark)
+    scope = spark.sparkContext.getLocalProperty(_STAGING_SCOPE)
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else work_folder(spark)
     rows.write.options(**write_options).parquet(folder, mode="errorifexists", partitionBy=partition)
-    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    if not scope:
+        file_system, made = _on_file_system(spark, folder)
+        file_system.deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Let this thread and its `concurrently` actions `stage` into a new folder, which is removed afterwards."""
+    context, folder = spark.sparkContext, work_folder(spark)
+    (file_system, made), outer = _on_file_system(spark, folder), context.getLocalProperty(_STAGING_SCOPE)
+    file_system.mkdirs(made)
+    context.setLocalProperty(_STAGING_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STAGING_SCOPE, outer)
+        file_system.delete(made, True)
+
+
+def _on_file_system(spark: SparkSession, folder: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several writes use them. Lost blocks are recomputed."""

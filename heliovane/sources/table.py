@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heliovane.operators.keys import absent_from, present_in
-from heliovane.session import materialize
+from heliovane.session import COMPACT, materialize, stage
 from heliovane.sources.files import Folder
 
 # A task sorts the rows of a file in about half a gigabyte of memory.
@@ -99,11 +99,11 @@ class Table:
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Like `rewrite`, but only for the partitions in which a stored row changes. The others are appended to."""
-        rows = materialize(self._conform(rows))
+        rows = stage(self._conform(rows), **COMPACT)
         scope = rows.select(*self._identity) if scope is None else materialize(scope.distinct())
         old = present_in(self.read(self._partitions_of(scope)), scope, scope.columns).select(*self.schema.names)
         has_changes = self._part.isin(self._partitions_of(old.subtract(rows)))
-        self.add(rows.subtract(old).where(~has_changes))
+        self.append(stage(rows.subtract(old).where(~has_changes), **COMPACT))
         self.rewrite(rows.where(has_changes), scope.where(has_changes))
 
     def compact(self, spare_files: int = SPARE_FILES) -> None:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from heliovane.session import staging_scope
 from heliovane.sources.table import Table
 
 
@@ -36,7 +37,8 @@ class StreamJob(ABC):
         """Absorb a batch. Small files are merged as they pile up, so its cost does not grow with the batches before."""
         for table in self.tables():
             table.compact()
-        self.absorb(batch)
+        with staging_scope(self.spark):
+            self.absorb(batch)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for instance with `processingTime="1 minute"`."""

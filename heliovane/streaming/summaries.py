@@ -128,15 +128,17 @@ class LiveDailySummary(FirstOfferSummary):
         return [self.ledger, self.daily, self._late]
 
     def refresh(self, batch: DataFrame) -> None:
-        day = f"{times.DAY} AS day"
-        touched = batch.selectExpr("location_id", day).distinct()
-        nearby = self.ledger.months_near(batch).selectExpr("*", day)
-        readings = materialize(present_in(nearby, touched, touched.columns))
+        day = "substr(timestamp_utc, 1, 10) AS day"
+        touched = materialize(batch.selectExpr("location_id", day).distinct())
+        midnights = touched.selectExpr("location_id", "concat(day, 'T00:00') AS timestamp_utc")
+        nearby, set_aside = (table.months_near(midnights).selectExpr("*", day) for table in (self.ledger, self._late))
+        late = present_in(nearby.where(self._is_late), touched, touched.columns)
         # A punctual offer can displace a late one, so the late readings of these days are replaced as well.
-        late, scope = readings.where(self._is_late), readings.selectExpr("obs_month", *READING_KEY)
-        concurrently(self.spark, lambda: self._refresh_days(readings), lambda: self._late.upsert(late, scope))
+        scope = present_in(set_aside, touched, touched.columns).selectExpr("obs_month", *READING_KEY)
+        concurrently(self.spark, lambda: self._refresh_days(nearby, touched), lambda: self._late.upsert(late, scope))
 
-    def _refresh_days(self, readings: DataFrame) -> None:
+    def _refresh_days(self, readings: DataFrame, touched: DataFrame) -> None:
+        """Readings are reduced to days where they lie, and only then narrowed to the `touched` ones."""
         days = readings.selectExpr("*", f"{self._is_late} AS is_late").groupBy("obs_month", "location_id", "day")
         figures = named(
             n_on_time="count_if(NOT is_late)",
@@ -145,7 +147,7 @@ class LiveDailySummary(FirstOfferSummary):
             avg_wind_ms=f"avg({WIND.column}) FILTER (WHERE NOT is_late)",
             max_wind_ms=f"max({WIND.column}) FILTER (WHERE NOT is_late)",
         )
-        self.daily.upsert(days.agg(*figures))
+        self.daily.upsert(present_in(days.agg(*figures), touched, touched.columns))
 
     def late_readings(self) -> DataFrame:
         """The side output: first offers that came too late to enter the daily figures."""

@@ -1,5 +1,8 @@
 """What keeps tasks and shuffles small as tables grow, tried on small tables. All rows are made up for the test."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,6 +12,8 @@ from heliovane.models import imputation, supply_mix
 from heliovane.operators import keys
 from heliovane.plans.catalog import PLANS
 from heliovane.sources import store, table
+from heliovane.sources.inputs import Inputs
+from heliovane.streaming import summaries
 from tests.support import assert_as_stated, assert_same_rows, data_files, frame, hour, readings_frame, rows_of
 
 
@@ -93,3 +98,13 @@ def test_normals_and_pools_are_kept_by_the_day_and_not_by_the_hour(cluster, tmp_
     [errors] = imputation.backtest_imputation(*twin_records(cluster), tmp_path, 1, hidden_share=0.4).collect()
     assert errors.n_hidden > 0 and errors.n_hidden % 24 == 0
     assert max(rows.count() for _, rows in staged if "actual" not in rows.columns) < 24
+
+
+def test_a_daily_summary_copies_no_readings_and_leaves_no_staged_files(cluster, odd_folder, tmp_path, monkeypatch):
+    copied, staged = watch(monkeypatch, summaries, "materialize"), watch(monkeypatch, table, "stage")
+    job = summaries.LiveDailySummary(cluster, tmp_path)
+    job.run_batch(job.prepare(Inputs(cluster, odd_folder).offers))
+    assert_as_stated(job.result(), "stream_daily_summary", odd_folder)
+    assert not any("timestamp_utc" in rows.columns for _, rows in copied)
+    files = [Path(urlsplit(file).path) for _, rows in staged for file in rows.inputFiles()]
+    assert files and not any(file.exists() for file in files)
