@@ -48,19 +48,26 @@ def reduce_by_key(
     return reduced.drop("_lot")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, whole, the row of each key that comes first by the `order` columns.
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], near: Sequence[str] = (), known: DataFrame | None = None
+) -> DataFrame:
+    """Keep, whole, the row of each key that comes first by the `order` columns, unless the key occurs in `known`.
 
     Rows that are equal in key and order must be copies. Every task reduces its own rows before the shuffle,
-    so a key that is repeated without end costs one row per task.
+    so a key that is repeated without end costs one row per task. Where most keys are rare, give `near`, as for
+    `reduce_by_key`.
     """
     rest = [column for column in rows.columns if column not in (*key, *order)]
-    groups = rows.groupBy(*key)
     if len(order) == 1:
         # Separate numeric buffers let Spark aggregate in a hash table; a struct makes it sort.
         picks = {order[0]: f"min({order[0]})"} | {column: f"min_by({column}, {order[0]})" for column in rest}
-        return groups.agg(*named(**picks))
-    return groups.agg(*named(first=f"min(struct({', '.join([*order, *rest])}))")).selectExpr(*key, "first.*")
+        shown = [*key, *picks]
+    else:
+        picks, shown = {"first": f"min(struct({', '.join([*order, *rest])}))"}, [*key, "first.*"]
+    if near:
+        return reduce_by_key(rows, key, picks, near, known, "left_anti").selectExpr(*shown)
+    first = rows.groupBy(*key).agg(*named(**picks)).selectExpr(*shown)
+    return first if known is None else absent_from(first, known, key)
 
 
 def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from heliovane.functions import times
 from heliovane.operators.keys import absent_from, first_per_key, highest, present_in
 from heliovane.operators.ordering import cut_points, in_parts, with_ids
 from heliovane.operators.parcels import deal
-from heliovane.schemas import READING_KEY
-from heliovane.session import COMPACT, concurrently, materialize, shuffle_width
+from heliovane.schemas import READING_DAY, READING_KEY
+from heliovane.session import COMPACT, concurrently, materialize, shuffle_width, stage
 from heliovane.sources.pruning import Footprint, is_small
 from heliovane.sources.table import Table
 
@@ -107,11 +107,11 @@ class ReadingTable(Table):
 
         `offered` has real times and the column `arrival`.
         """
-        kept = [column for column in offered.columns if column in (*self.schema.names, *order)]
-        first = origin.label(first_per_key(offered.selectExpr(*kept), READING_KEY, order))
+        kept = offered.selectExpr(*(column for column in offered.columns if column in (*self.schema.names, *order)))
         stored = self.near(offered)
-        new = materialize(absent_from(first, stored, READING_KEY))
+        new = stage(origin.label(first_per_key(kept, READING_KEY, order, READING_DAY, known=stored)), **COMPACT)
         if (premature := origin.premature_rows(stored, offered)) is not None:
+            first = origin.label(first_per_key(kept, READING_KEY, order, READING_DAY))
             self.rewrite(materialize(arrived_earlier(first, premature, READING_KEY, *{"id"} & set(stored.columns))))
         self.append_new(new, order)
         return new

@@ -108,3 +108,9 @@ def test_a_daily_summary_copies_no_readings_and_leaves_no_staged_files(cluster,
     assert not any("timestamp_utc" in rows.columns for _, rows in copied)
     files = [Path(urlsplit(file).path) for _, rows in staged for file in rows.inputFiles()]
     assert files and not any(file.exists() for file in files)
+
+
+def test_consolidation_in_bulk_gives_the_stated_ids(cluster, odd_folder, parcelled, monkeypatch):
+    reductions = watch(monkeypatch, keys, "reduce_by_key")
+    assert_as_stated(PLANS["store_consolidation"](cluster, odd_folder), "store_consolidation", odd_folder)
+    assert parcelled and len(reductions) == 2
