@@ -17,8 +17,8 @@ from heliovane.loading.offers import IS_USABLE, unusable
 from heliovane.loading.payloads import decode, flatten
 from heliovane.operators.keys import first_per_key, highest, join_salted
 from heliovane.operators.ordering import with_ids
-from heliovane.schemas import READING_KEY, SITE_KEY
-from heliovane.session import cached, concurrently, materialize
+from heliovane.schemas import READING_DAY, READING_KEY, SITE_KEY
+from heliovane.session import COMPACT, concurrently, stage
 from heliovane.sources.pruning import narrowed
 from heliovane.sources.store import Origin, WeatherStore
 
@@ -61,10 +61,11 @@ class Load:
 
     def add_readings(self, share: float = 1.0) -> DataFrame:
         """Add the new readings, or only those among the earliest `share` of the locations and times on offer."""
-        offered = self.offered_readings()
+        offered = stage(self.offered_readings(), **COMPACT)
         if share < 1:
-            firsts = materialize(first_per_key(offered, READING_KEY, _ORDER))
-            offered = with_ids(firsts, *_ORDER).where(f"id <= {int(share * firsts.count())}").drop("id")
+            firsts = stage(first_per_key(offered, READING_KEY, _ORDER, READING_DAY), **COMPACT)
+            earliest = with_ids(firsts, *_ORDER).where(f"id <= {int(share * firsts.count())}")
+            offered = stage(earliest.drop("id"), **COMPACT)
         return self._store.readings.insert_first(offered, self._origin, _ORDER)
 
     def report_refused_sites(self) -> DataFrame:
@@ -99,9 +100,9 @@ class Load:
 
 @contextmanager
 def open_load(store: WeatherStore, sites: DataFrame, responses: DataFrame, origin: Origin = ARCHIVE) -> Iterator[Load]:
-    """A load to be run step by step. Bodies are parsed once for all steps."""
-    with cached(decode(responses)) as answers:
-        yield Load(store.recover(), sites, answers, origin)
+    """A load to be run step by step. Bodies are parsed once, and each step reads only the columns that it needs."""
+    answers = stage(decode(responses), **COMPACT)
+    yield Load(store.recover(), sites, answers, origin)
 
 
 def ingest(store: WeatherStore, sites: DataFrame, responses: DataFrame, origin: Origin = ARCHIVE) -> LoadReport:

@@ -101,16 +101,6 @@ def _on_file_system(spark: SparkSession, folder: str) -> tuple:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several writes use them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan that feeds costly work. A large scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from heliovane import schemas
+from heliovane.loading import ingest
 from heliovane.loading.migration import copy_readings
 from heliovane.models import imputation, supply_mix
 from heliovane.operators import keys
@@ -114,3 +115,11 @@ def test_consolidation_in_bulk_gives_the_stated_ids(cluster, odd_folder, parcell
     reductions = watch(monkeypatch, keys, "reduce_by_key")
     assert_as_stated(PLANS["store_consolidation"](cluster, odd_folder), "store_consolidation", odd_folder)
     assert parcelled and len(reductions) == 2
+
+
+def test_the_steps_of_a_load_read_parsed_answers_from_files_and_not_from_a_cache(cluster, odd_folder, tmp_path):
+    tables = Inputs(cluster, odd_folder)
+    with ingest.open_load(store.WeatherStore(cluster, tmp_path), tables.sites, tables.responses) as load:
+        load.register_locations()
+        plan = plan_of(load.offered_readings())
+    assert "FileScan" in plan and "InMemoryTableScan" not in plan and "from_json" not in plan
