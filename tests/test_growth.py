@@ -123,3 +123,15 @@ def test_the_steps_of_a_load_read_parsed_answers_from_files_and_not_from_a_cache
         load.register_locations()
         plan = plan_of(load.offered_readings())
     assert "FileScan" in plan and "InMemoryTableScan" not in plan and "from_json" not in plan
+
+
+def assert_loads_from_files(session, plan: str, folder: str, monkeypatch) -> None:
+    """The plan's result is as stated, and its loads take their readings straight from compact files."""
+    inserts = watch(monkeypatch, store.ReadingTable, "insert_first")
+    assert_as_stated(PLANS[plan](session, folder), plan, folder)
+    files = [offered.inputFiles() for (_, offered, *_), _ in inserts]
+    assert files and all(names and all(name.endswith(".zstd.parquet") for name in names) for names in files)
+
+
+def test_both_runs_of_a_restarted_load_read_compact_files(spark, odd_folder, monkeypatch):
+    assert_loads_from_files(spark, "ingest_restart", odd_folder, monkeypatch)
