@@ -135,3 +135,7 @@ def assert_loads_from_files(session, plan: str, folder: str, monkeypatch) -> Non
 
 def test_both_runs_of_a_restarted_load_read_compact_files(spark, odd_folder, monkeypatch):
     assert_loads_from_files(spark, "ingest_restart", odd_folder, monkeypatch)
+
+
+def test_the_load_before_a_ranking_reads_compact_files(spark, odd_folder, monkeypatch):
+    assert_loads_from_files(spark, "ingest_to_ranking", odd_folder, monkeypatch)
