@@ -139,3 +139,7 @@ def test_both_runs_of_a_restarted_load_read_compact_files(spark, odd_folder, mon
 
 def test_the_load_before_a_ranking_reads_compact_files(spark, odd_folder, monkeypatch):
     assert_loads_from_files(spark, "ingest_to_ranking", odd_folder, monkeypatch)
+
+
+def test_a_streamed_load_of_answers_reads_compact_files(spark, odd_folder, monkeypatch):
+    assert_loads_from_files(spark, "stream_ingest_responses", odd_folder, monkeypatch)
