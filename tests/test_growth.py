@@ -143,3 +143,10 @@ def test_the_load_before_a_ranking_reads_compact_files(spark, odd_folder, monkey
 
 def test_a_streamed_load_of_answers_reads_compact_files(spark, odd_folder, monkeypatch):
     assert_loads_from_files(spark, "stream_ingest_responses", odd_folder, monkeypatch)
+
+
+def test_a_crowded_area_is_pooled_day_by_day_with_all_its_neighbours(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(imputation, "_CROWDED_AREA", 2)
+    filled = imputation.impute_outages(*twin_records(cluster), tmp_path)
+    # The location's own normal is 7 / 4, and both twins are 1 above theirs.
+    assert_same_rows(filled, [(1, "wind", hour(h), 2.75, 24, 2) for h in range(72, 96)])
