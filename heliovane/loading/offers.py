@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from heliovane.functions import named, times
 from heliovane.functions.measures import MEASURE_COLUMNS
-from heliovane.operators.keys import absent_from, first_per_key, highest
+from heliovane.operators.keys import first_per_key, highest
 from heliovane.operators.ordering import with_ids
-from heliovane.schemas import READING_KEY
+from heliovane.schemas import READING_DAY, READING_KEY
 from heliovane.session import concurrently, stage
 from heliovane.sources.store import Origin, WeatherStore
 
@@ -35,14 +35,15 @@ def by_arrival(offers: DataFrame) -> DataFrame:
     return usable(offers).withColumnRenamed("seq", "arrival")
 
 
-def first_offers(offers: DataFrame, *columns: str) -> DataFrame:
-    """The key, `seq` and `columns` of the first usable offer of every location and time."""
-    return first_per_key(usable(offers).selectExpr(*READING_KEY, "seq", *columns), READING_KEY, ["seq"])
+def first_offers(offers: DataFrame, *columns: str, known: DataFrame | None = None) -> DataFrame:
+    """The key, `seq` and `columns` of the first usable offer of every location and time that is not `known`."""
+    offered = usable(offers).selectExpr(*READING_KEY, "seq", *columns)
+    return first_per_key(offered, READING_KEY, ["seq"], READING_DAY, known)
 
 
 def additions(offers: DataFrame, readings: DataFrame, *columns: str) -> DataFrame:
     """The `first_offers` that a load would add to `readings`."""
-    return absent_from(first_offers(offers, *columns), readings, READING_KEY)
+    return first_offers(offers, *columns, known=readings)
 
 
 def load_offers(store: WeatherStore, offers: DataFrame, origin: Origin = FEED) -> DataFrame:

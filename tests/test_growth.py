@@ -1,5 +1,6 @@
 """What keeps tasks and shuffles small as tables grow, tried on small tables. All rows are made up for the test."""
 
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from heliovane import schemas
-from heliovane.loading import ingest
+from heliovane.loading import ingest, offers
 from heliovane.loading.migration import copy_readings
 from heliovane.models import imputation, supply_mix
 from heliovane.operators import keys
@@ -150,3 +151,15 @@ def test_a_crowded_area_is_pooled_day_by_day_with_all_its_neighbours(cluster, tm
     filled = imputation.impute_outages(*twin_records(cluster), tmp_path)
     # The location's own normal is 7 / 4, and both twins are 1 above theirs.
     assert_same_rows(filled, [(1, "wind", hour(h), 2.75, 24, 2) for h in range(72, 96)])
+
+
+@pytest.mark.parametrize("n_repeats", [0, 500])
+def test_first_offers_are_found_in_tasks_that_follow_the_rows(cluster, monkeypatch, n_repeats):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 100)
+    places = [(id, hour(h)) for id in range(400) for h in range(4)]
+    delivered = enumerate(places + places[:1] * n_repeats)
+    rows = [(seq, 1, datetime(2024, 2, 1), *place, None, float(seq), None) for seq, place in delivered]
+    first = offers.first_offers(frame(cluster, rows[::-1], schemas.OFFERS), "wind_speed_ms")
+    assert ("Union" in plan_of(first)) == bool(n_repeats)
+    assert_same_rows(first, [(*place, seq, float(seq)) for seq, place in enumerate(places)])
+    assert first.selectExpr("spark_partition_id() AS task").groupBy("task").count().where("count > 200").isEmpty()
