@@ -163,3 +163,10 @@ def test_first_offers_are_found_in_tasks_that_follow_the_rows(cluster, monkeypat
     assert ("Union" in plan_of(first)) == bool(n_repeats)
     assert_same_rows(first, [(*place, seq, float(seq)) for seq, place in enumerate(places)])
     assert first.selectExpr("spark_partition_id() AS task").groupBy("task").count().where("count > 200").isEmpty()
+
+
+def test_a_load_of_offers_in_bulk_adds_each_key_once(cluster, odd_folder, tmp_path, parcelled):
+    for _ in range(2):
+        stored = PLANS["hourly_insert_ignore"](cluster, odd_folder, tmp_path)
+    assert_as_stated(stored, "hourly_insert_ignore", odd_folder)
+    assert parcelled
