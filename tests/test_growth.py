@@ -16,6 +16,7 @@ from heliovane.plans.catalog import PLANS
 from heliovane.sources import store, table
 from heliovane.sources.inputs import Inputs
 from heliovane.streaming import summaries
+from heliovane.streaming.loads import OfferLoader
 from tests.support import assert_as_stated, assert_same_rows, data_files, frame, hour, readings_frame, rows_of
 
 
@@ -170,3 +171,12 @@ def test_a_load_of_offers_in_bulk_adds_each_key_once(cluster, odd_folder, tmp_pa
         stored = PLANS["hourly_insert_ignore"](cluster, odd_folder, tmp_path)
     assert_as_stated(stored, "hourly_insert_ignore", odd_folder)
     assert parcelled
+
+
+def test_an_earlier_batch_displaces_streamed_offers_in_bulk(cluster, odd_folder, tmp_path, parcelled):
+    tables = Inputs(cluster, odd_folder)
+    job = OfferLoader(copy_readings(store.WeatherStore(cluster, tmp_path), tables.readings))
+    for batch in ("seq % 2 = 0", "seq % 2 != 0"):
+        job.run_batch(tables.offers.where(batch))
+    assert_as_stated(job.result(), "stream_hourly_insert_ignore", odd_folder)
+    assert any(newer is not None for (_, _, newer, _), _ in parcelled)
