@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from heliovane import schemas
 from heliovane.analytics.incremental import IndexSummary
-from heliovane.analytics.pooling import with_names
-from heliovane.analytics.reports import TOP_HOURS, best_hours
+from heliovane.analytics.pooling import location_totals, with_names
+from heliovane.analytics.reports import TOP_HOURS, best_hours, hours_above_peaks
 from heliovane.functions import named, over, times
-from heliovane.functions.measures import SOLAR, WIND, Measure
+from heliovane.functions.measures import RESOURCES, SOLAR, WIND, Measure
 from heliovane.loading.offers import by_arrival
 from heliovane.operators.keys import absent_from, present_in
 from heliovane.schemas import READING_KEY
@@ -88,15 +88,16 @@ class LiveTopHours(FirstOfferSummary):
         if seen_again.where(f"value IS DISTINCT FROM IF(measure = 'wind', {WIND.column}, {SOLAR.column})").count():
             # An earlier offer has taken the place of a reading on a board, so the runners-up are needed again.
             entrants, holders = self.ledger.read(), holders.limit(0)
-        leaders = self._leaders(SOLAR, entrants, holders).union(self._leaders(WIND, entrants, holders))
+        peaks = materialize(with_names(location_totals(entrants, RESOURCES), self.locations))
+        leaders = DataFrame.union(*(self._leaders(measure, entrants, peaks, holders) for measure in RESOURCES))
         position = f"row_number() {over(['measure'], 'value DESC, name, timestamp_utc, location_id')} AS position"
         self.boards.replace(leaders.selectExpr("*", position))
 
-    def _leaders(self, measure: Measure, entrants: DataFrame, holders: DataFrame) -> DataFrame:
-        """The best of a board's present holders and the new readings."""
+    def _leaders(self, measure: Measure, entrants: DataFrame, peaks: DataFrame, holders: DataFrame) -> DataFrame:
+        """The best of a board's present holders and the new readings, whose maxima per location are `peaks`."""
         shown = ("name", *READING_KEY)
         old = holders.where(f"measure = '{measure.label}'").selectExpr(*shown, "value")
-        new = with_names(entrants, self.locations).selectExpr(*shown, measure.column)
+        new = hours_above_peaks(self.locations, entrants, peaks, measure, self.k).selectExpr(*shown, measure.column)
         best = best_hours(new.union(old), measure, self.k)
         return best.selectExpr(f"'{measure.label}' AS measure", *shown, f"{measure.column} AS value")
 

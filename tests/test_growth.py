@@ -180,3 +180,11 @@ def test_an_earlier_batch_displaces_streamed_offers_in_bulk(cluster, odd_folder,
         job.run_batch(tables.offers.where(batch))
     assert_as_stated(job.result(), "stream_hourly_insert_ignore", odd_folder)
     assert any(newer is not None for (_, _, newer, _), _ in parcelled)
+
+
+def test_only_a_few_readings_compete_for_the_live_boards(cluster, odd_folder, tmp_path, monkeypatch):
+    contests, tables = watch(monkeypatch, summaries, "best_hours"), Inputs(cluster, odd_folder)
+    job = summaries.LiveTopHours(cluster, tmp_path, tables.locations)
+    job.run_batch(job.prepare(tables.offers))
+    assert_as_stated(job.result(), "stream_top_hours", odd_folder)
+    assert [entrants.count() for (entrants, *_), _ in contests] == [job.k, job.k]
