@@ -1,8 +1,10 @@
 """The spread behind the means: histograms, exact and approximate quantiles, and samples."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliovane.analytics.pooling import name_index, with_both_resources, with_names
 from heliovane.analytics.reports import TOP_HOURS
@@ -35,18 +37,24 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles of solar and of wind per name.
 
-    Equal values are counted together, and a running count gives each its positions in the order. If some name has
-    more than `values_per_task` readings, that count is cut into ranges of values that many tasks share.
+    Equal values are counted together, and a running count gives each its positions in the order. For the names with
+    more than `values_per_task` readings, and no others, that count is cut into ranges of values that many tasks share.
     """
     group = ["name", "measure"]
-    values = with_names(readings, locations).selectExpr("name", per_measure(RESOURCES, value=lambda m: m.column))
-    counts = values.where("value IS NOT NULL").groupBy(*group, "value").agg(*named(n="count(*)"))
+
+    def counts(places: DataFrame) -> DataFrame:
+        values = with_names(readings, places).selectExpr("name", per_measure(RESOURCES, value=lambda m: m.column))
+        return values.where("value IS NOT NULL").groupBy(*group, "value").agg(*named(n="count(*)"))
+
     sizes = with_names(readings.groupBy("location_id").count(), locations).groupBy("name").agg(*named(n="sum(count)"))
-    if sizes.where(f"n > {values_per_task}").isEmpty():
-        so_far, overall = (f"sum(n) {over(group, 'value', frame)}" for frame in (ROWS_SO_FAR, ALL_ROWS))
-        placed = counts.selectExpr("*", f"{so_far} - n AS earlier", f"{overall} AS overall")
-    else:
-        placed = with_running(stage(counts), "sum", "n", order="value", by=group)
+    large = stage(sizes.where(f"n > {values_per_task}").selectExpr("name AS large_name"))
+    is_large = F.expr("name <=> large_name")
+    so_far, overall = (f"sum(n) {over(group, 'value', frame)}" for frame in (ROWS_SO_FAR, ALL_ROWS))
+    of_small = counts(locations.join(large, is_large, "left_anti"))
+    placed = [of_small.selectExpr("*", f"{so_far} - n AS earlier", f"{overall} AS overall")]
+    if not large.isEmpty():
+        of_large = stage(counts(stage(locations.join(large, is_large, "left_semi").select("id", "name"))))
+        placed.append(with_running(of_large, "sum", "n", order="value", by=group))
 
     def value_at(position: str) -> str:
         return f"max(value) FILTER (WHERE earlier <= {position})"
@@ -56,7 +64,8 @@ def exact_percentiles(
         hundredths = f"({percent} * (overall - 1))"
         lower, upper = value_at(f"{hundredths} DIV 100"), value_at(f"{hundredths} DIV 100 + 1")
         percentiles[f"p{percent}"] = f"{lower} + ({upper} - {lower}) * ({hundredths} % 100) / 100"
-    return placed.groupBy(*group, "overall").agg(*named(**percentiles)).withColumnRenamed("overall", "n_values")
+    results = [part.groupBy(*group, "overall").agg(*named(**percentiles)) for part in placed]
+    return reduce(DataFrame.union, results).withColumnRenamed("overall", "n_values")
 
 
 def monthly_quantiles(readings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from heliovane import schemas
+from heliovane.analytics import distributions
 from heliovane.loading import ingest, offers
 from heliovane.loading.migration import copy_readings
 from heliovane.models import imputation, supply_mix
@@ -188,3 +189,13 @@ def test_only_a_few_readings_compete_for_the_live_boards(cluster, odd_folder, tm
     job.run_batch(job.prepare(tables.offers))
     assert_as_stated(job.result(), "stream_top_hours", odd_folder)
     assert [entrants.count() for (entrants, *_), _ in contests] == [job.k, job.k]
+
+
+def test_only_the_large_names_have_their_percentiles_cut_into_ranges(cluster, monkeypatch):
+    ranged = watch(monkeypatch, distributions, "with_running")
+    sizes = {"Large": 101, None: 61, "Small": 11}
+    locations = frame(cluster, [(id, name, 0.0, 0.0, "UTC") for id, name in enumerate(sizes)], schemas.LOCATIONS)
+    rows = [(id, hour(h), None, float(h), None) for id, size in enumerate(sizes.values()) for h in range(size)]
+    medians = distributions.exact_percentiles(locations, readings_frame(cluster, rows), [50], values_per_task=50)
+    assert_same_rows(medians, [(name, "wind", size, (size - 1) / 2) for name, size in sizes.items()])
+    assert {row.name for row in ranged[0][1].collect()} == {"Large", None}
