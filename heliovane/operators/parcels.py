@@ -43,7 +43,8 @@ def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in _portions(batches):
-        portion = portion.sort_by("_part")
+        # All columns become nullable, so that parcels from any source unpack to one schema.
+        portion = pa.table(portion.columns, names=portion.column_names).sort_by("_part")
         for part, start, size in zip(*np.unique(portion["_part"].to_numpy(), return_index=True, return_counts=True)):
             rows, parcel = portion.slice(start, size).drop_columns("_part"), pa.BufferOutputStream()
             texts = [field.name for field in rows.schema if field.type in (pa.string(), pa.large_string())]
