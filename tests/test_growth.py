@@ -151,8 +151,8 @@ def test_a_streamed_load_of_answers_reads_compact_files(spark, odd_folder, monke
 def test_a_crowded_area_is_pooled_day_by_day_with_all_its_neighbours(cluster, tmp_path, monkeypatch):
     monkeypatch.setattr(imputation, "_CROWDED_AREA", 2)
     filled = imputation.impute_outages(*twin_records(cluster), tmp_path)
-    # The location's own normal is 7 / 4, and both twins are 1 above theirs.
-    assert_same_rows(filled, [(1, "wind", hour(h), 2.75, 24, 2) for h in range(72, 96)])
+    # Two days weigh 2 and the next period's weigh 3. So the own normal is 20 / 10, and that of the twins 29 / 13.
+    assert_same_rows(filled, [(1, "wind", hour(h), 20 / 10 + 3 - 29 / 13, 24, 2) for h in range(72, 96)])
 
 
 @pytest.mark.parametrize("n_repeats", [0, 500])
