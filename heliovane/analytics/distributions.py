@@ -54,7 +54,9 @@ def exact_percentiles(
     placed = [of_small.selectExpr("*", f"{so_far} - n AS earlier", f"{overall} AS overall")]
     if not large.isEmpty():
         of_large = stage(counts(stage(locations.join(large, is_large, "left_semi").select("id", "name"))))
-        placed.append(with_running(of_large, "sum", "n", order="value", by=group))
+        # Inside a struct, a missing name matches itself in joins.
+        of_large = of_large.selectExpr("*", "struct(name, measure) AS pool")
+        placed.append(with_running(of_large, "sum", "n", order="value", by=["pool"]))
 
     def value_at(position: str) -> str:
         return f"max(value) FILTER (WHERE earlier <= {position})"
