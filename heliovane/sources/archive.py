@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from heliovane import schemas
@@ -130,13 +131,19 @@ def fetch(
     waiting = with_ids(requests, *REQUEST_KEY, after=last_id).withColumnRenamed("id", "response_id")
     if archive.prepare:
         waiting = archive.prepare(stage(waiting))
-    # Each slice has files of its own, so its cost does not grow with the other slices.
-    waiting = waiting.selectExpr("*", f"(response_id - {last_id + 1}) DIV {per_slice} AS slice_no")
-    waiting = stage(waiting.hint("rebalance", "slice_no"), "slice_no", **COMPACT)
+    # Each slice has a file of its own for each task, so it needs no shuffle and its cost does not grow with the others.
+    place, n_slices = f"(response_id - {last_id + 1})", max(math.ceil(n_requests / per_slice), 1)
+    waiting = waiting.selectExpr("*", f"{place} DIV {per_slice} AS slice_no")
+    file_no = F.expr(f"int(slice_no * {tasks} + {place} % {tasks})")
+    waiting = stage(waiting.repartitionById(n_slices * tasks, file_no), "slice_no", **COMPACT)
     for slice_no, n_sent in enumerate(range(0, n_requests, per_slice)):
         n_calls = min(per_slice, n_requests - n_sent)
-        dealt = waiting.where(f"slice_no = {slice_no}").drop("slice_no").repartition(min(tasks, n_calls))
-        pause = min(tasks, n_calls) / archive.calls_per_second
+        n_senders = min(tasks, n_calls)
+        dealt = waiting.where(f"slice_no = {slice_no}").drop("slice_no").coalesce(n_senders)
+        # Spark reads several files in one task if there are more of them than cores.
+        if dealt.rdd.getNumPartitions() < n_senders:
+            dealt = dealt.repartition(n_senders)
+        pause = n_senders / archive.calls_per_second
         send = partial(_send_all, archive.connect, archive.threads_per_task, timeout, pause)
         log.append(dealt.mapInArrow(send, schemas.RESPONSES), n_calls)
     return log.read().where(f"response_id > {last_id}")

@@ -20,7 +20,7 @@ from heliovane.sources.archive import (
     remote_archive,
     scripted_archive,
 )
-from heliovane.sources.store import WeatherStore
+from heliovane.sources.store import CallLog, WeatherStore
 from tests.support import assert_same_rows, frame, hour, payload, write_tables
 
 SITES = [(1, "Alpha", 10.0, 20.0), (2, "Beta", 11.0, 21.0), (3, "Gamma", 12.0, 22.0)]
@@ -212,3 +212,21 @@ def test_a_script_is_joined_once_per_fetch_and_answers_each_call_in_turn(spark,
         fetch(split_requests(whole, 10), archive, log, tasks=1, calls_per_task=1)
     assert_same_rows(log.read().select("response_id", "body"), enumerate(["first", "second", "third", None], start=1))
     assert len(prepared) == 2
+
+
+def test_a_slice_is_sent_by_all_tasks_without_a_shuffle_and_saved_compactly(spark, tmp_path, monkeypatch):
+    plans, append = [], CallLog.append
+
+    def watched(log, rows, n_rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(log, rows, n_rows)
+
+    monkeypatch.setattr(CallLog, "append", watched)
+    answers = [(site, 200, f"answer {site}") for site in range(1, 9)]
+    recorded = recorded_calls(spark, *answers)
+    log = WeatherStore(spark, tmp_path).call_log
+    saved = fetch(logged_requests(recorded), recorded_archive(recorded), log, tasks=2, calls_per_task=2)
+    assert_same_rows(saved.select("response_id", "http_status", "body"), answers)
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    files = saved.selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+    assert [(file.endswith(".zstd.parquet"), n_calls) for file, n_calls in files] == [(True, 2)] * 4
