@@ -25,6 +25,7 @@ from heliovane.operators.keys import highest
 from heliovane.operators.ordering import top_per_group, with_ids
 from heliovane.schemas import REQUEST_KEY
 from heliovane.session import COMPACT, materialize, stage
+from heliovane.sources.pruning import asked_for
 from heliovane.sources.table import Table
 
 # The public archive's address, the query parameters that it takes, and the time allowed for a call.
@@ -100,7 +101,13 @@ def scripted_archive(responses: DataFrame, log: Table) -> Archive:
 def _stand_in(responses: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Archive:
     """Answers with the row of `responses` that `choose` names as a request's `recorded_id`, or else not at all."""
     recorded = responses.selectExpr("response_id AS recorded_id", "http_status", "body")
-    return Archive(lambda: _replay, lambda requests: choose(requests).join(recorded, "recorded_id", "left"))
+
+    def with_answers(requests: DataFrame) -> DataFrame:
+        chosen = stage(choose(requests))
+        # A run that retries a few calls must not shuffle all recorded bodies again.
+        return chosen.join(asked_for(recorded, chosen, ["recorded_id"]), "recorded_id", "left")
+
+    return Archive(lambda: _replay, with_answers)
 
 
 def _replay(request: dict, timeout: float) -> tuple[int, str | None]:

@@ -21,8 +21,11 @@ def is_small(table: DataFrame) -> bool:
 
 def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `table` whose numeric `key` occurs in `batch`, or all rows where finding those does not pay."""
-    if is_small(table):
-        return table
+    return table if is_small(table) else asked_for(table, batch, key)
+
+
+def asked_for(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Without a shuffle, the rows of `table` whose numeric `key` occurs in `batch`, or all if the keys are too many."""
     keys = materialize(batch.selectExpr(*key).distinct())
     return table.join(F.broadcast(keys), list(key), "left_semi") if keys.count() <= MOST_BROADCAST_KEYS else table
 

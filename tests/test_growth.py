@@ -1,6 +1,6 @@
 """What keeps tasks and shuffles small as tables grow, tried on small tables. All rows are made up for the test."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -14,7 +14,7 @@ from heliovane.loading.migration import copy_readings
 from heliovane.models import imputation, supply_mix
 from heliovane.operators import keys
 from heliovane.plans.catalog import PLANS
-from heliovane.sources import store, table
+from heliovane.sources import archive, store, table
 from heliovane.sources.inputs import Inputs
 from heliovane.streaming import summaries
 from heliovane.streaming.loads import OfferLoader
@@ -25,6 +25,17 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(result, column: str) -> int:
+    """Run `result`, whose session is not adaptive, and count the rows that pass a shuffle with the given column."""
+    result.collect()
+    n_rows, steps = 0, [result._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(step.children().apply(n) for n in range(step.children().size()))
+        if step.nodeName() == "Exchange" and column in step.schema().fieldNames():
+            n_rows += step.metrics().apply("shuffleRecordsWritten").value()
+    return n_rows
+
+
 def watch(monkeypatch, owner, name: str) -> list:
     """The arguments and the result of every call of a function from now on."""
     seen, function = [], getattr(owner, name)
@@ -45,6 +56,14 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def fixed_plans(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture
 def parcelled(monkeypatch):
     """Lets a few hundred rows count as many, and lists the writes that go in parcels."""
@@ -199,3 +218,14 @@ def test_only_the_large_names_have_their_percentiles_cut_into_ranges(cluster, mo
     medians = distributions.exact_percentiles(locations, readings_frame(cluster, rows), [50], values_per_task=50)
     assert_same_rows(medians, [(name, "wind", size, (size - 1) / 2) for name, size in sizes.items()])
     assert {row.name for row in ranged[0][1].collect()} == {"Large", None}
+
+
+def test_a_retry_shuffles_only_the_recorded_bodies_that_it_asks_for(fixed_plans, tmp_path):
+    day = date(2024, 1, 1)
+    calls = [(n, n, day, day, datetime(2024, 1, 2), 200, f"answer {n}", None) for n in range(100)]
+    log = store.WeatherStore(fixed_plans, tmp_path).call_log
+    stand_in = archive.scripted_archive(frame(fixed_plans, calls, schemas.RESPONSES), log)
+    due = frame(fixed_plans, [(1, 7), (2, 8), (3, 500)], schemas.declare(response_id="long", site_seq="long"))
+    answered = stand_in.prepare(due).select("site_seq", "body")
+    assert rows_shuffled(answered, "body") == 2
+    assert_same_rows(answered, [(7, "answer 7"), (8, "answer 8"), (500, None)])
