@@ -16,7 +16,7 @@ from heliovane.loading import sites as site_list
 from heliovane.loading.offers import IS_USABLE, unusable
 from heliovane.loading.payloads import decode, flatten
 from heliovane.operators.keys import first_per_key, highest, join_salted
-from heliovane.operators.ordering import with_ids
+from heliovane.operators.ordering import with_ids_in_bulk
 from heliovane.schemas import READING_DAY, READING_KEY, SITE_KEY
 from heliovane.session import COMPACT, concurrently, stage
 from heliovane.sources.pruning import narrowed
@@ -64,7 +64,8 @@ class Load:
         offered = stage(self.offered_readings(), **COMPACT)
         if share < 1:
             firsts = stage(first_per_key(offered, READING_KEY, _ORDER, READING_DAY), **COMPACT)
-            earliest = with_ids(firsts, *_ORDER).where(f"id <= {int(share * firsts.count())}")
+            n_firsts = firsts.count()
+            earliest = with_ids_in_bulk(firsts, n_firsts, *_ORDER).where(f"id <= {int(share * n_firsts)}")
             offered = stage(earliest.drop("id"), **COMPACT)
         return self._store.readings.insert_first(offered, self._origin, _ORDER)
 

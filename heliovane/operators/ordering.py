@@ -6,12 +6,17 @@ handled by its own window, and then receives the total of all earlier ranges.
 
 import math
 from collections.abc import Sequence
+from functools import partial
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from heliovane.functions import ALL_ROWS, EARLIER_ROWS, comparable, named, over
-from heliovane.session import shuffle_width
+from heliovane.operators import parcels
+from heliovane.session import shuffle_width, task_count
 
 # Up to this k, Spark cuts every task's share of a group to k rows by itself before it shuffles.
 _BUILT_IN_GROUP_LIMIT = 1000
@@ -92,6 +97,26 @@ def with_ids(rows: DataFrame, order: str, *then: str, after: int = 0, cuts: Sequ
     return counted.selectExpr(f"{after}L + earlier + 1 AS id", *rows.columns)
 
 
+def with_ids_in_bulk(rows: DataFrame, n_rows: int, order: str, *then: str, after: int = 0) -> DataFrame:
+    """`with_ids` for `n_rows` narrow rows, which may be as many as the readings.
+
+    Many rows move in parcels, to as many ranges as their number calls for, so no task grows with the table.
+    """
+    if n_rows <= parcels.ROWS_PER_PART:
+        return with_ids(rows, order, *then, after=after, cuts=cut_points(rows, order, n_rows))
+    n_parts = task_count(rows.sparkSession, n_rows, parcels.ROWS_PER_PART)
+    parted = in_parts(rows, order, cut_points(rows, order, n_rows, n_parts))
+    sizes = dict(parted.groupBy("_part").count().collect())
+    first_ids = list(accumulate((sizes.get(part, 0) for part in range(n_parts)), initial=after + 1))
+    schema = rows.selectExpr("0L AS id", "*").schema
+    return parcels.gather(parted, n_parts, partial(_numbered, [order, *then], first_ids), schema)
+
+
+def _numbered(order: Sequence[str], first_ids: Sequence[int], part: int, rows: pa.Table) -> pa.Table:
+    ids = pa.array(first_ids[part] + np.arange(len(rows), dtype=np.int64))
+    return rows.sort_by([(column, "ascending") for column in order]).add_column(0, "id", ids)
+
+
 def with_rank(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `rank`: 1 plus the number of rows of the group with a higher non-null score, compared at six decimals.
 

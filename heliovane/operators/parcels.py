@@ -4,16 +4,22 @@ Row by row, a reading takes several times the space that it has in a Parquet fil
 rows for another task as a few small Parquet buffers.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # A task holds about this many unpacked rows at a time.
 _ROWS_PER_PORTION = 500_000
+# A part that is gathered whole has about this many rows. For fewer rows in all, a plain shuffle is quicker.
+ROWS_PER_PART = 1_500_000
+_ROWS_PER_BATCH = 2**16
+_PARCELS = "part int, parcel binary"
 
 
 def deal(rows: DataFrame, n_parts: int, newer: DataFrame | None = None, key: Sequence[str] = ()) -> DataFrame:
@@ -23,13 +29,19 @@ def deal(rows: DataFrame, n_parts: int, newer: DataFrame | None = None, key: Seq
     """
 
     def packed(unpacked: DataFrame, is_newer: bool) -> DataFrame:
-        return unpacked.mapInArrow(_pack, "part int, parcel binary").selectExpr("*", f"{is_newer} AS is_newer")
+        return unpacked.mapInArrow(_pack, _PARCELS).selectExpr("*", f"{is_newer} AS is_newer")
 
     parcels = packed(rows, False) if newer is None else packed(rows, False).union(packed(newer, True))
     schema = rows.drop("_part").schema.toNullable()
     return parcels.repartitionById(n_parts, "part").mapInArrow(partial(_unpack, list(key)), schema)
 
 
+def gather(rows: DataFrame, n_parts: int, finish: Callable[[int, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    """Bring the rows of each integer `_part` together, and return what `finish` makes of its number and its rows."""
+    parcels = rows.mapInArrow(_pack, _PARCELS).repartitionById(n_parts, "part")
+    return parcels.mapInArrow(partial(_finish_parts, finish), schema.toNullable())
+
+
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, n_rows = [], 0
     for batch in batches:
@@ -68,3 +80,15 @@ def _unpack(key: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         if replaced:
             portion = portion.join(pa.Table.from_batches(replaced), key, join_type="left anti", use_threads=False)
         yield from portion.to_batches()
+
+
+def _finish_parts(
+    finish: Callable[[int, pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    received = defaultdict(list)
+    for batch in batches:
+        for row in batch.to_pylist():
+            received[row["part"]].append(row["parcel"])
+    for part, parcels in received.items():
+        opened = (pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False) for parcel in parcels)
+        yield from finish(part, pa.concat_tables(opened).combine_chunks()).to_batches(_ROWS_PER_BATCH)

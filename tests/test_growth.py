@@ -12,19 +12,34 @@ from heliovane.analytics import distributions
 from heliovane.loading import ingest, offers
 from heliovane.loading.migration import copy_readings
 from heliovane.models import imputation, supply_mix
-from heliovane.operators import keys
+from heliovane.operators import keys, ordering, parcels
+from heliovane.plans import loads
 from heliovane.plans.catalog import PLANS
 from heliovane.sources import archive, store, table
 from heliovane.sources.inputs import Inputs
 from heliovane.streaming import summaries
 from heliovane.streaming.loads import OfferLoader
-from tests.support import assert_as_stated, assert_same_rows, data_files, frame, hour, readings_frame, rows_of
+from tests.support import (
+    assert_as_stated,
+    assert_same_rows,
+    data_files,
+    frame,
+    hour,
+    payload,
+    readings_frame,
+    rows_of,
+    write_tables,
+)
 
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task(rows) -> int:
+    return max(size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+
+
 def rows_shuffled(result, column: str) -> int:
     """Run `result`, whose session is not adaptive, and count the rows that pass a shuffle with the given column."""
     result.collect()
@@ -72,6 +87,13 @@ def parcelled(monkeypatch):
     return watch(monkeypatch, store, "deal")
 
 
+@pytest.fixture
+def gathered(monkeypatch):
+    """Lets a few hundred rows count as many, and lists the steps that gather them in parts."""
+    monkeypatch.setattr(parcels, "ROWS_PER_PART", 500)
+    return watch(monkeypatch, parcels, "gather")
+
+
 def test_a_cell_s_hours_are_gathered_by_the_word_and_not_one_by_one(spark):
     hours = [("a", [63, -1, 64, -65]), ("a", [0, 63, 500_000]), ("b", list(range(128)))]
     calendars = supply_mix._calendars(spark.createDataFrame(hours, "cell string, hour_no array<int>"))
@@ -229,3 +251,27 @@ def test_a_retry_shuffles_only_the_recorded_bodies_that_it_asks_for(fixed_plans,
     answered = stand_in.prepare(due).select("site_seq", "body")
     assert rows_shuffled(answered, "body") == 2
     assert_same_rows(answered, [(7, "answer 7"), (8, "answer 8"), (500, None)])
+
+
+def test_many_rows_are_numbered_in_tasks_that_follow_the_rows(cluster, gathered):
+    rows = cluster.range(7999, -1, -1).selectExpr(f"{2**40} + id DIV 10 AS arrival", "int(id % 10) AS pos")
+    numbered = ordering.with_ids_in_bulk(rows, 8000, "arrival", "pos", after=2**50)
+    assert sorted(rows_of(numbered)) == [(2**50 + n + 1, 2**40 + n // 10, n % 10) for n in range(8000)]
+    assert largest_task(numbered) < 1000
+
+
+def many_answers(n_sites: int = 60, n_hours: int = 50) -> dict:
+    """The tables of sites that each have one answer, in which the wind is the number of the hour."""
+    day, body = date(2024, 1, 1), payload([hour(h) for h in range(n_hours)], list(map(float, range(n_hours))))
+    return dict(
+        sites=[(n, f"Site {n}", 1.0, 2.0) for n in range(n_sites)],
+        archive_responses=[(n, n, day, day, datetime(2024, 2, 1), 200, body, None) for n in range(n_sites)],
+    )
+
+
+def test_a_load_in_bulk_stops_after_exactly_the_earlier_half(cluster, tmp_path, gathered, monkeypatch):
+    monkeypatch.setattr(loads, "ingest", lambda *_: None)
+    stopped = loads.ingest_restart(cluster, write_tables(tmp_path, **many_answers(n_sites=21)))
+    expected = [(f"Site {n}", n_obs) for n, n_obs in enumerate([50] * 10 + [25] + [0] * 10)]
+    assert_same_rows(stopped.select("name", "n_obs"), expected)
+    assert any(result.columns[0] == "id" and result.count() == 21 * 50 for _, result in gathered)
