@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 from heliovane import schemas
 from heliovane.functions import times
 from heliovane.operators.keys import absent_from, first_per_key, highest, present_in
-from heliovane.operators.ordering import cut_points, in_parts, with_ids
+from heliovane.operators.ordering import cut_points, in_parts, with_ids_in_bulk
 from heliovane.operators.parcels import deal
 from heliovane.schemas import READING_DAY, READING_KEY
-from heliovane.session import COMPACT, concurrently, materialize, shuffle_width, stage
+from heliovane.session import COMPACT, concurrently, materialize, stage
 from heliovane.sources.pruning import Footprint, is_small
 from heliovane.sources.table import Table
 
@@ -77,10 +77,13 @@ class ReadingTable(Table):
     def _layout(self) -> list[Column]:
         return list(map(F.expr, ["obs_month", "substr(timestamp_utc, 9, 2)", *READING_KEY]))
 
-    def _dealt(self, rows: DataFrame, newer: DataFrame | None, n_rows: int, n_ranges: int) -> DataFrame:
+    def _dealt(
+        self, rows: DataFrame, newer: DataFrame | None, n_rows: int, n_ranges: int, like: DataFrame | None
+    ) -> DataFrame:
         if n_ranges <= 1:
-            return super()._dealt(rows, newer, n_rows, n_ranges)
-        fine_cuts = cut_points(rows, _PLACE_IN_TABLE, n_rows, n_ranges * _CUTS_PER_FILE)
+            return super()._dealt(rows, newer, n_rows, n_ranges, like)
+        sampled = rows if like is None else with_month(like)
+        fine_cuts = cut_points(sampled, _PLACE_IN_TABLE, n_rows, n_ranges * _CUTS_PER_FILE)
         cuts = fine_cuts[_CUTS_PER_FILE - 1 :: _CUTS_PER_FILE]
         newer = None if newer is None else in_parts(newer, _PLACE_IN_TABLE, cuts)
         return deal(in_parts(rows, _PLACE_IN_TABLE, cuts), n_ranges, newer, READING_KEY)
@@ -137,19 +140,15 @@ class NumberedReadings(ReadingTable):
         return self.marks.read() if self.marks.exists() else self.read()
 
     def append_new(self, new: DataFrame, order: Sequence[str] = ("arrival",)) -> None:
-        parts = shuffle_width(self.spark)
-        shares = ", ".join(f"{part / parts}D" for part in range(1, parts + 1))
-        summary = new.selectExpr("count(*)", "max(location_id)", f"percentile_approx({order[0]}, array({shares}))")
-        (n_rows, location_id, cuts), last = concurrently(
-            self.spark, summary.first, lambda: highest(self.ids_in_use(), "id")
-        )
+        summary = new.selectExpr("count(*)", "max(location_id)")
+        (n_rows, location_id), last = concurrently(self.spark, summary.first, lambda: highest(self.ids_in_use(), "id"))
         if n_rows:
             numbered, _ = concurrently(
                 self.spark,
-                lambda: with_ids(new, *order, after=last, cuts=list(map(float, cuts))),
+                lambda: with_ids_in_bulk(new, n_rows, *order, after=last),
                 lambda: self._mark(last + n_rows, location_id),
             )
-            self.append(numbered, n_rows)
+            self.append(numbered, n_rows, like=new)
 
     def append_numbered(self, new: DataFrame) -> None:
         """Append readings with new keys that bring their own ids. An id that is in use raises."""

@@ -59,11 +59,14 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
-    def append(self, rows: DataFrame, n_rows: int | None = None) -> None:
-        """Add rows, which are read several times unless the table has no key and their number is given."""
+    def append(self, rows: DataFrame, n_rows: int | None = None, like: DataFrame | None = None) -> None:
+        """Add rows, which are read several times unless the table has no key and their number is given.
+
+        `like` has the same keys and is cheaper to read, for a table that plans its files from a sample of its own.
+        """
         n_rows = rows.count() if n_rows is None else n_rows
         if n_rows:
-            self._write(rows, self._name, n_rows)
+            self._write(rows, self._name, n_rows, like=like)
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, append them and return them."""
@@ -147,7 +150,9 @@ class Table:
         """The order of the rows in and among files."""
         return list(map(F.col, self._identity))
 
-    def _dealt(self, rows: DataFrame, newer: DataFrame | None, n_rows: int, n_ranges: int) -> DataFrame:
+    def _dealt(
+        self, rows: DataFrame, newer: DataFrame | None, n_rows: int, n_ranges: int, like: DataFrame | None
+    ) -> DataFrame:
         """`rows`, overridden by the `newer` ones, in `n_ranges` ranges of the layout."""
         if newer is not None:
             rows = absent_from(rows, newer, self._identity).unionByName(newer)
@@ -155,10 +160,12 @@ class Table:
             return rows
         return rows.repartitionByRange(n_ranges, *layout) if n_ranges > 1 else rows.repartition(self._part)
 
-    def _write(self, rows: DataFrame, folder: str, n_rows: int, newer: DataFrame | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, folder: str, n_rows: int, newer: DataFrame | None = None, like: DataFrame | None = None
+    ) -> None:
         """Write `rows` such that each file holds one range of one partition."""
         newer = None if newer is None else self._conform(newer)
-        rows = self._dealt(self._conform(rows), newer, n_rows, math.ceil(n_rows / ROWS_PER_FILE))
+        rows = self._dealt(self._conform(rows), newer, n_rows, math.ceil(n_rows / ROWS_PER_FILE), like)
         rows = rows.selectExpr(*self.schema.names)
         if layout := self._layout():
             rows = rows.sortWithinPartitions(*layout)

@@ -275,3 +275,14 @@ def test_a_load_in_bulk_stops_after_exactly_the_earlier_half(cluster, tmp_path,
     expected = [(f"Site {n}", n_obs) for n, n_obs in enumerate([50] * 10 + [25] + [0] * 10)]
     assert_same_rows(stopped.select("name", "n_obs"), expected)
     assert any(result.columns[0] == "id" and result.count() == 21 * 50 for _, result in gathered)
+
+
+def test_a_load_in_bulk_numbers_its_readings_once_in_small_tasks(cluster, tmp_path, gathered, parcelled, monkeypatch):
+    samples = watch(monkeypatch, store, "cut_points")
+    loads.ingest_to_ranking(cluster, write_tables(tmp_path, **many_answers()), tmp_path / "store")
+    stored = store.WeatherStore(cluster, tmp_path / "store").readings.read()
+    expected = [(n + 1, n // 50 + 1, hour(n % 50), float(n % 50)) for n in range(3000)]
+    assert_same_rows(stored.select("id", *schemas.READING_KEY, "wind_speed_ms"), expected)
+    [numbered] = [result for _, result in gathered if "id" in result.columns]
+    assert largest_task(numbered) < 1000
+    assert samples and not any("Exchange" in plan_of(rows) for (rows, *_), _ in samples)
