@@ -6,6 +6,7 @@ and the store ends with the same locations and readings. Locations are written b
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from heliovane.functions.measures import RESOURCES
 from heliovane.loading import sites as site_list
 from heliovane.loading.offers import IS_USABLE, unusable
 from heliovane.loading.payloads import decode, flatten
-from heliovane.operators.keys import first_per_key, highest, join_salted
+from heliovane.operators.keys import first_per_key, highest, join_salted, tasks_for_rows
 from heliovane.operators.ordering import with_ids_in_bulk
 from heliovane.schemas import READING_DAY, READING_KEY, SITE_KEY
 from heliovane.session import COMPACT, concurrently, stage
@@ -91,7 +92,12 @@ class Load:
         """
         locations = site_list.stored_near(self._store, self._entries)
         ids = site_list.look_up(self._entries, locations).selectExpr("site_seq", "location_id")
-        return flatten(join_salted(answers, ids, ["site_seq"], salt="response_id"), "location_id")
+        return flatten(join_salted(answers, ids, ["site_seq"], salt="response_id", tasks=self._tasks), "location_id")
+
+    @cached_property
+    def _tasks(self) -> int:
+        """The tasks that open the answers follow the number of readings in them."""
+        return tasks_for_rows(self._store.spark, self._answers.selectExpr("coalesce(sum(n_rows), 0)").first()[0])
 
     def _last_location_id(self) -> int:
         """Ids that only orphaned readings still use are not given out again."""

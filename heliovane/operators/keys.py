@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions import named
@@ -16,6 +16,11 @@ _LOTS = 2**16
 ROWS_PER_TASK = 1_000_000
 
 
+def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
+    """As many tasks as `n_rows` narrow rows call for. A few rows are not worth a task on every core."""
+    return min(task_count(spark, n_rows, ROWS_PER_TASK), 20 * n_rows // ROWS_PER_TASK + 1)
+
+
 def reduce_by_key(
     rows: DataFrame,
     key: Sequence[str],
@@ -36,8 +41,7 @@ def reduce_by_key(
     tally = "coalesce(sum(count), 0)", f"collect_list(_lot) FILTER (WHERE count > {ROWS_PER_TASK})"
     n_rows, crowded = rows.groupBy("_lot").count().selectExpr(*tally).first()
     n_rows += 0 if other is None else other.count()
-    # A few rows are not worth a task on every core.
-    tasks = min(task_count(rows.sparkSession, n_rows, ROWS_PER_TASK), 20 * n_rows // ROWS_PER_TASK + 1, _LOTS)
+    tasks = min(tasks_for_rows(rows.sparkSession, n_rows), _LOTS)
 
     is_crowded = F.col("_lot").isin(crowded)
     reduced = rows.where(~is_crowded).repartitionById(tasks, "_lot").groupBy(*key).agg(*named(**figures))
@@ -89,17 +93,24 @@ def join_figures(rows: DataFrame, figures: DataFrame, key: Sequence[str], how: s
     return rows.join(figures.hint("rebalance"), list(key), how)
 
 
-def join_salted(rows: DataFrame, figures: DataFrame, key: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+def join_salted(
+    rows: DataFrame, figures: DataFrame, key: Sequence[str], salt: str, how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Join `rows` to `figures`, which have one row per key, without bringing the rows of a key together.
 
     Unless the figures are small enough to broadcast, the expression `salt` deals the rows into lanes, and each
-    figure is copied to just those lanes in which its key occurs. `rows` are then read twice.
+    figure is copied to just those lanes in which its key occurs. `rows` are then read twice. They go to the given
+    number of `tasks`, or else to as many as Spark chooses.
     """
     if fits_broadcast(figures):
         return rows.join(figures, list(key), how)
     dealt = rows.selectExpr("*", f"pmod(xxhash64({salt}), {shuffle_width(rows.sparkSession)}) AS _lane")
     copies = dealt.select(*key, "_lane").distinct().join(figures, list(key))
-    return dealt.join(copies, [*key, "_lane"], how).drop("_lane")
+    if tasks is None:
+        return dealt.join(copies, [*key, "_lane"], how).drop("_lane")
+    task = f"pmod(hash({', '.join(key)}, _lane), {tasks}) AS _task"
+    dealt, copies = (side.selectExpr("*", task).repartitionById(tasks, "_task") for side in (dealt, copies))
+    return dealt.join(copies, ["_task", *key, "_lane"], how).drop("_task", "_lane")
 
 
 def join_in_blocks(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

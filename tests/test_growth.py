@@ -286,3 +286,17 @@ def test_a_load_in_bulk_numbers_its_readings_once_in_small_tasks(cluster, tmp_pa
     [numbered] = [result for _, result in gathered if "id" in result.columns]
     assert largest_task(numbered) < 1000
     assert samples and not any("Exchange" in plan_of(rows) for (rows, *_), _ in samples)
+
+
+def test_streamed_answers_are_opened_in_tasks_that_follow_their_readings(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 200)
+    widths, flatten = [], ingest.flatten
+
+    def watched(answers, *kept):
+        widths.append(answers.rdd.getNumPartitions())
+        return flatten(answers, *kept)
+
+    monkeypatch.setattr(ingest, "flatten", watched)
+    loaded = PLANS["stream_ingest_responses"](cluster, write_tables(tmp_path, **many_answers()))
+    assert_same_rows(loaded.select("name", "n_obs", "avg_wind_ms"), [(f"Site {n}", 50, 24.5) for n in range(60)])
+    assert max(widths) == 3000 / 200
