@@ -8,11 +8,15 @@ a day, so joins move days and periods instead of single hours.
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from heliovane.analytics.quality import LONGEST_SHORT_HOLE
 from heliovane.functions import geo, named, over, times
 from heliovane.functions.measures import MEASURES, Measure, per_measure
+from heliovane.operators import parcels
 from heliovane.operators.keys import join_figures, present_in
 from heliovane.operators.proximity import as_points
 from heliovane.operators.series import hourly_series
@@ -47,21 +51,22 @@ def plausible_series(readings: DataFrame) -> DataFrame:
 def outage_hours(series: DataFrame, longer_than: int = LONGEST_SHORT_HOLE) -> DataFrame:
     """`location_id`, `measure`, `hour_no` and `gap_hours` for every hour of each long hole inside a record.
 
-    A stretch of `longer_than` + 2 hours cannot hide such a hole, so only its first and last value are compared.
+    Before any shuffle, a record is reduced to words of 64 hours, whose bits tell which of them have a value.
     """
-    stretches = series.groupBy("location_id", *named(stretch=f"floor(hour_no / {longer_than + 2})"))
-    ends = {
-        f"{end}_{m.label}": f"{end}(hour_no) FILTER (WHERE {m.label} IS NOT NULL)"
-        for m in MEASURES
-        for end in ("min", "max")
-    }
-    previous = f"IGNORE NULLS {over(['location_id'], 'stretch')}"
-    linked = stretches.agg(*named(**ends)).selectExpr(
-        "*", *(f"lag(max_{m.label}) {previous} AS before_{m.label}" for m in MEASURES)
-    )
-    holes = linked.selectExpr(
-        "location_id", per_measure(MEASURES, before=lambda m: f"before_{m.label}", after=lambda m: f"min_{m.label}")
+    bits = {m.label: f"bit_or(shiftleft(1L, int(hour_no & 63))) FILTER (WHERE {m.label} IS NOT NULL)" for m in MEASURES}
+    words = series.groupBy("location_id", *named(start="hour_no & -64")).agg(*named(**bits)).repartition("location_id")
+    words = words.selectExpr("location_id", "start", per_measure(MEASURES, bits=lambda m: m.label))
+    runs = words.where("bits IS NOT NULL").selectExpr(
+        "location_id",
+        "measure",
+        f"{_hours_of('bits & ~shiftleft(bits, 1)', of_full_word=0)} AS firsts",
+        f"{_hours_of('bits & ~shiftrightunsigned(bits, 1)', of_full_word=63)} AS lasts",
+        "start",
     )
+    previous = f"lag(start + array_max(lasts)) {over(['location_id', 'measure'], 'start')} - start AS previous"
+    holes = runs.selectExpr("*", previous).where("size(firsts) > 1 OR firsts[0] - previous > 1")
+    holes = holes.selectExpr("*", "inline(arrays_zip(concat(array(previous), lasts), firsts)) AS (before, after)")
+    holes = holes.selectExpr("location_id", "measure", "start + before AS before", "start + after AS after")
     # A hole of any length is cut into pieces, which are dealt out before they become hours.
     pieces = holes.where(f"after - before - 1 > {longer_than}").selectExpr(
         "*", f"explode(sequence(before + 1, after - 1, {_HOURS_PER_PIECE})) AS piece"
@@ -136,6 +141,11 @@ def backtest_imputation(
     )
 
 
+def _hours_of(marks: str, of_full_word: int) -> str:
+    """The places of the set bits of `marks`, rising. Most words are full, and have just one place that is known."""
+    return f"IF(bits = -1, array({of_full_word}), filter(sequence(0, 63), place -> getbit({marks}, place) = 1))"
+
+
 def _by_measure(value: Callable[[Measure], int]) -> str:
     return "CASE measure " + " ".join(f"WHEN '{measure.label}' THEN {value(measure)}" for measure in MEASURES) + " END"
 
@@ -212,15 +222,19 @@ def _members(normals: DataFrame, areas: DataFrame, sought: DataFrame) -> DataFra
 def _pooled_anomalies(series: DataFrame, normals: DataFrame, members: DataFrame, tasks: int) -> DataFrame:
     """Per area, day and `measure`, by hour: the number `n`, `total` and summed `squares` of departures from normal.
 
-    A member's values go to its area a period at a time, with their normals. These compress far better than their
-    differences, which are taken on arrival.
+    Values meet their normals in parcels. Then a member's values go to its area a period at a time, with their
+    normals. These compress far better than their differences, which are taken on arrival.
     """
     fields, normal_columns = ["hour_no", *(m.label for m in MEASURES)], [f"normals_{m.label}" for m in MEASURES]
-    spells = series.selectExpr("*", _PERIOD_OF_HOUR).repartition(tasks, *_SPELL).groupBy(*_SPELL)
-    spells = spells.agg(*named(hours=f"collect_list(struct({', '.join(fields)}))"))
-    counted = "filter(hours, h -> array_contains(days, floor(h.hour_no / 24))) AS counted"
-    sent = spells.join(normals, _SPELL).join(members, _SPELL).selectExpr("*", counted, "array_min(days) AS first_day")
-    sent = sent.selectExpr(*_AREA, "first_day", *normal_columns, *(f"counted.{field}" for field in fields))
+    n_parts = task_count(series.sparkSession, tasks * _HOURS_PER_TASK, parcels.ROWS_PER_PART)
+    part = f"int(pmod(xxhash64({', '.join(_SPELL)}), {n_parts}))"
+    values = series.selectExpr("*", _PERIOD_OF_HOUR).selectExpr("location_id", *fields, f"{part} AS _part")
+    members, normals = (side.selectExpr("*", f"{part} AS part") for side in (members, normals))
+    members = members.repartitionById(n_parts, "part").join(normals.repartitionById(n_parts, "part"), ["part", *_SPELL])
+    lists = [StructField(field, ArrayType(values.schema[field].dataType)) for field in fields]
+    met = parcels.delivered(values, n_parts).groupBy("part").cogroup(members.groupBy("part"))
+    sent = met.applyInArrow(_with_counted_hours, StructType([*members.schema, *lists])).where("size(hour_no) > 0")
+    sent = sent.selectExpr(*_AREA, "array_min(days) AS first_day", *normal_columns, *fields)
     hours = sent.repartition(tasks, *_AREA, "first_day").selectExpr(
         *_AREA, "first_day", *normal_columns, f"inline(arrays_zip({', '.join(fields)})) AS ({', '.join(fields)})"
     )
@@ -232,6 +246,24 @@ def _pooled_anomalies(series: DataFrame, normals: DataFrame, members: DataFrame,
     return pools.agg(*named(**{name: _by_hour(aggregate) for name, aggregate in sums.items()})).drop("first_day")
 
 
+def _with_counted_hours(received: pa.Table, members: pa.Table) -> pa.Table:
+    """Add to each member, as lists, the hours and values that its location has on its `days` in some parcels."""
+    if not len(received) or not len(members):
+        return pa.table({})
+    hours = parcels.unpacked(received["parcel"].to_pylist())
+    day_of_hour = hours["hour_no"].to_numpy().astype(np.int64) // 24
+    held = pa.table(dict(location_id=hours["location_id"], day=day_of_hour, row=np.arange(len(hours))))
+    days = members["days"].combine_chunks()
+    owners = days.value_parent_indices()
+    asked = pa.table(dict(location_id=members["location_id"].take(owners), day=days.flatten(), member=owners))
+    found = held.join(asked, ["location_id", "day"], join_type="inner", use_threads=False).sort_by("member")
+    offsets = pa.array(np.searchsorted(found["member"].to_numpy(), np.arange(len(members) + 1)), pa.int32())
+    for field in hours.drop_columns("location_id").column_names:
+        lists = pa.ListArray.from_arrays(offsets, hours[field].take(found["row"]).combine_chunks())
+        members = members.append_column(field, lists)
+    return members
+
+
 def _learn_shares(pools: DataFrame) -> DataFrame:
     """The least-squares `share` of its neighbours' mean anomaly that a location has, and the variance `explained`.
 

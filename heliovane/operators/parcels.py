@@ -38,8 +38,18 @@ def deal(rows: DataFrame, n_parts: int, newer: DataFrame | None = None, key: Seq
 
 def gather(rows: DataFrame, n_parts: int, finish: Callable[[int, pa.Table], pa.Table], schema: StructType) -> DataFrame:
     """Bring the rows of each integer `_part` together, and return what `finish` makes of its number and its rows."""
-    parcels = rows.mapInArrow(_pack, _PARCELS).repartitionById(n_parts, "part")
-    return parcels.mapInArrow(partial(_finish_parts, finish), schema.toNullable())
+    return delivered(rows, n_parts).mapInArrow(partial(_finish_parts, finish), schema.toNullable())
+
+
+def delivered(rows: DataFrame, n_parts: int) -> DataFrame:
+    """The rows of each integer `_part`, still packed, as `part` and `parcel` in the partition of that number."""
+    return rows.mapInArrow(_pack, _PARCELS).repartitionById(n_parts, "part")
+
+
+def unpacked(parcels: Iterable[bytes]) -> pa.Table:
+    """The rows of one or more parcels."""
+    opened = (pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False) for parcel in parcels)
+    return pa.concat_tables(opened).combine_chunks()
 
 
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -90,5 +100,4 @@ def _finish_parts(
         for row in batch.to_pylist():
             received[row["part"]].append(row["parcel"])
     for part, parcels in received.items():
-        opened = (pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False) for parcel in parcels)
-        yield from finish(part, pa.concat_tables(opened).combine_chunks()).to_batches(_ROWS_PER_BATCH)
+        yield from finish(part, unpacked(parcels)).to_batches(_ROWS_PER_BATCH)

@@ -300,3 +300,20 @@ def test_streamed_answers_are_opened_in_tasks_that_follow_their_readings(cluster
     loaded = PLANS["stream_ingest_responses"](cluster, write_tables(tmp_path, **many_answers()))
     assert_same_rows(loaded.select("name", "n_obs", "avg_wind_ms"), [(f"Site {n}", 50, 24.5) for n in range(60)])
     assert max(widths) == 3000 / 200
+
+
+def test_outages_are_found_in_words_of_hours_wherever_they_begin_and_end(fixed_plans):
+    holes = [(-130, 7), (-70, 6), (-3, 7), (20, 9), (40, 24), (128, 64), (200, 300), (569, 7), (640, 7), (703, 1)]
+    missing = {first + n: size for first, size in holes for n in range(size)}
+    rows = [(1, h, None, None if h in missing else 1.0, 1.0) for h in range(-192, 6400)]
+    schema = "location_id long, hour_no int, temperature double, wind double, solar double"
+    found = imputation.outage_hours(fixed_plans.createDataFrame(rows, schema), longer_than=6)
+    assert rows_shuffled(found, "location_id") < len(rows) / 16
+    assert_same_rows(found, [(1, "wind", size, h) for h, size in missing.items() if size > 6])
+
+
+def test_hours_meet_their_normals_in_parcels_and_not_one_by_one(fixed_plans, tmp_path, monkeypatch):
+    pooled = watch(monkeypatch, imputation, "_pooled_anomalies")
+    filled = imputation.impute_outages(*twin_records(fixed_plans), tmp_path)
+    assert_same_rows(filled, [(1, "wind", hour(h), 20 / 10 + 3 - 29 / 13, 24, 2) for h in range(72, 96)])
+    assert rows_shuffled(pooled[0][1], "wind") == 2 * len(imputation.AREA_WIDTHS_KM)
