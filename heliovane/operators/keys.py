@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions import named
+from heliovane.operators import parcels
 from heliovane.session import fits_broadcast, shuffle_width, stage, task_count
 
 # In a many-to-many join, a block pairs about this many rows of each side, and a task makes this many pairs.
@@ -59,8 +60,10 @@ def first_per_key(
 
     Rows that are equal in key and order must be copies. Every task reduces its own rows before the shuffle,
     so a key that is repeated without end costs one row per task. Where most keys are rare, give `near`, as for
-    `reduce_by_key`.
+    `reduce_by_key`; many such rows move in parcels, and their key has to be made of integers and texts.
     """
+    if near and (n_rows := rows.count() + (0 if known is None else known.count())) > parcels.ROWS_PER_PART:
+        return _first_in_bulk(rows, key, order, near, known, n_rows)
     rest = [column for column in rows.columns if column not in (*key, *order)]
     if len(order) == 1:
         # Separate numeric buffers let Spark aggregate in a hash table; a struct makes it sort.
@@ -74,6 +77,20 @@ def first_per_key(
     return first if known is None else absent_from(first, known, key)
 
 
+def _first_in_bulk(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], near: Sequence[str], known: DataFrame | None, n_rows: int
+) -> DataFrame:
+    """Known keys compete as rows that come before all others, and are dropped once they have won."""
+    shown = [*key, *order, *(column for column in rows.columns if column not in (*key, *order))]
+    rivals = rows.selectExpr("*", "true AS _is_new")
+    if known is not None:
+        held = known.selectExpr(*key, "false AS _is_new").dropna()
+        rivals = rivals.unionByName(held, allowMissingColumns=True)
+    n_parts = task_count(rows.sparkSession, n_rows, parcels.ROWS_PER_PART)
+    rivals = rivals.selectExpr("*", f"pmod(hash({', '.join(near)}), {n_parts}) AS _part")
+    return parcels.firsts(rivals, n_parts, key, ["_is_new", *order]).where("_is_new").selectExpr(*shown)
+
+
 def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `known`."""
     return rows.join(known.selectExpr(*key), list(key), "left_anti")

@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -41,6 +42,21 @@ def gather(rows: DataFrame, n_parts: int, finish: Callable[[int, pa.Table], pa.T
     return delivered(rows, n_parts).mapInArrow(partial(_finish_parts, finish), schema.toNullable())
 
 
+def firsts(rows: DataFrame, n_parts: int, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each `key` that comes first by the `order` columns. The rows of a key must have the same `_part`.
+
+    Rows are reduced before they are packed as well, so a key that is repeated without end costs one row per portion.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches):
+            yield from _pack(_first_rows(portion, key, order).to_batches())
+
+    finish = partial(_finish_parts, lambda _, gathered: _first_rows(gathered, key, order))
+    schema = rows.drop("_part").schema.toNullable()
+    return rows.mapInArrow(pack, _PARCELS).repartitionById(n_parts, "part").mapInArrow(finish, schema)
+
+
 def delivered(rows: DataFrame, n_parts: int) -> DataFrame:
     """The rows of each integer `_part`, still packed, as `part` and `parcel` in the partition of that number."""
     return rows.mapInArrow(_pack, _PARCELS).repartitionById(n_parts, "part")
@@ -52,6 +68,14 @@ def unpacked(parcels: Iterable[bytes]) -> pa.Table:
     return pa.concat_tables(opened).combine_chunks()
 
 
+def _first_rows(rows: pa.Table, key: Sequence[str], order: Sequence[str]) -> pa.Table:
+    rows = rows.combine_chunks()
+    ranked = pc.sort_indices(rows, [(column, "ascending") for column in order])
+    places = rows.select(key).take(ranked).append_column("_place", pa.array(np.arange(len(rows))))
+    best = places.group_by(list(key), use_threads=False).aggregate([("_place", "min")])["_place_min"]
+    return rows.take(ranked.take(np.sort(best.to_numpy())))
+
+
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, n_rows = [], 0
     for batch in batches:
@@ -63,7 +87,7 @@ def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in _portions(batches):
         # All columns become nullable, so that parcels from any source unpack to one schema.
         portion = pa.table(portion.columns, names=portion.column_names).sort_by("_part")

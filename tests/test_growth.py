@@ -317,3 +317,25 @@ def test_hours_meet_their_normals_in_parcels_and_not_one_by_one(fixed_plans, tmp
     filled = imputation.impute_outages(*twin_records(fixed_plans), tmp_path)
     assert_same_rows(filled, [(1, "wind", hour(h), 20 / 10 + 3 - 29 / 13, 24, 2) for h in range(72, 96)])
     assert rows_shuffled(pooled[0][1], "wind") == 2 * len(imputation.AREA_WIDTHS_KM)
+
+
+def test_first_rows_in_bulk_move_in_parcels_and_stay_whole(fixed_plans, gathered):
+    values = [None, float("nan"), float("inf"), -0.0, 1.5]
+    places = [(id, hour(h)) for id in (None, 1, 2**40) for h in range(200)] + [(1, None)]
+    rows = [(*place, n // 7, n % 7, values[n % 5]) for n, place in enumerate(places * 2 + places[-2:] * 1000)]
+    key = "location_id long, timestamp_utc string"
+    offered = fixed_plans.createDataFrame(rows[::-1], f"{key}, arrival long, pos int, value double")
+    known = fixed_plans.createDataFrame([(1, hour(0)), (1, hour(0)), (None, hour(1)), (1, None), (5, "junk")], key)
+    first = keys.first_per_key(offered, schemas.READING_KEY, ["arrival", "pos"], schemas.READING_DAY, known)
+    assert rows_shuffled(first, "timestamp_utc") == 0
+    expected = [row for row in rows[: len(places)] if row[:2] != (1, hour(0))]
+    assert sorted(repr(tuple(row)) for row in first.collect()) == sorted(map(repr, expected))
+
+
+def test_offers_that_move_in_parcels_are_added_once(cluster, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(parcels, "ROWS_PER_PART", 2000)
+    reductions = watch(monkeypatch, parcels, "firsts")
+    for _ in range(2):
+        stored = PLANS["hourly_insert_ignore"](cluster, odd_folder, tmp_path)
+    assert_as_stated(stored, "hourly_insert_ignore", odd_folder)
+    assert len(reductions) == 2
