@@ -87,14 +87,25 @@ def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _encodings(schema: pa.Schema) -> dict:
+    """Ids and times differ little from row to row, and measured values recur. Both hold in small parcels too."""
+    deltas = {}
+    for field in schema:
+        if pa.types.is_integer(field.type) or pa.types.is_timestamp(field.type):
+            deltas[field.name] = "DELTA_BINARY_PACKED"
+        elif field.type in (pa.string(), pa.large_string()):
+            deltas[field.name] = "DELTA_BYTE_ARRAY"
+    return dict(column_encoding=deltas, use_dictionary=[name for name in schema.names if name not in deltas])
+
+
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in _portions(batches):
         # All columns become nullable, so that parcels from any source unpack to one schema.
         portion = pa.table(portion.columns, names=portion.column_names).sort_by("_part")
+        encodings = _encodings(portion.drop_columns("_part").schema)
         for part, start, size in zip(*np.unique(portion["_part"].to_numpy(), return_index=True, return_counts=True)):
             rows, parcel = portion.slice(start, size).drop_columns("_part"), pa.BufferOutputStream()
-            texts = [field.name for field in rows.schema if field.type in (pa.string(), pa.large_string())]
-            pq.write_table(rows, parcel, compression="zstd", use_dictionary=texts, write_statistics=False)
+            pq.write_table(rows, parcel, compression="zstd", write_statistics=False, **encodings)
             yield pa.record_batch({"part": pa.array([part], pa.int32()), "parcel": [parcel.getvalue().to_pybytes()]})
 
 

@@ -4,6 +4,8 @@ from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -339,3 +341,25 @@ def test_offers_that_move_in_parcels_are_added_once(cluster, odd_folder, tmp_pat
         stored = PLANS["hourly_insert_ignore"](cluster, odd_folder, tmp_path)
     assert_as_stated(stored, "hourly_insert_ignore", odd_folder)
     assert len(reductions) == 2
+
+
+def test_a_parcel_takes_a_few_bytes_a_reading_and_keeps_every_value():
+    dice, size = np.random.default_rng(0), 5000
+    columns = dict(seq=2**40 + np.arange(size), timestamp_utc=[None, "", *(hour(h) for h in range(size - 2))])
+    for name in ("temperature_c", "wind_speed_ms"):
+        columns[name] = [0.0, -0.0, None, float("nan"), float("inf"), *(dice.integers(200, size=size - 5) / 10)]
+    rows = pa.table(columns)
+    [packed] = parcels._pack(rows.append_column("_part", pa.array([0] * size)).to_batches())
+    [parcel] = packed["parcel"].to_pylist()
+    assert repr(parcels.unpacked([parcel]).to_pylist()) == repr(rows.to_pylist())
+    assert len(parcel) < 4 * size
+
+
+def test_an_earlier_batch_displaces_offers_that_moved_in_parcels(cluster, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(parcels, "ROWS_PER_PART", 2000)
+    tables, reductions = Inputs(cluster, odd_folder), watch(monkeypatch, parcels, "firsts")
+    job = OfferLoader(copy_readings(store.WeatherStore(cluster, tmp_path), tables.readings))
+    for batch in ("seq % 2 = 0", "seq % 2 != 0"):
+        job.run_batch(tables.offers.where(batch))
+    assert_as_stated(job.result(), "stream_hourly_insert_ignore", odd_folder)
+    assert len(reductions) >= 2
