@@ -66,7 +66,7 @@ class Table:
         """
         n_rows = rows.count() if n_rows is None else n_rows
         if n_rows:
-            self._write(rows, self._name, n_rows, like=like)
+            self._write(rows, self._name, n_rows, None, like)
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, append them and return them."""
